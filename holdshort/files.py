@@ -55,8 +55,8 @@ class Folder:
         """Set a file's modification time."""
         self._fs.setTimes(self._at(name), epoch_millis, -1)
 
-    def remove(self, name: str) -> None:
-        """Delete an entry. Callers pass only what they created themselves in this run."""
+    def remove(self, name: str = "") -> None:
+        """Delete an entry or the folder. Callers pass only what they created themselves in this run."""
         self._fs.delete(self._at(name), True)
 
     def _at(self, name: str):

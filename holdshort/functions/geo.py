@@ -39,14 +39,26 @@ def position() -> Column:
     return F.struct("latitude", "longitude")
 
 
-def haversine_km(start: Column, end: Column) -> Column:
-    """Great-circle distance between two structs with ``latitude`` and ``longitude``; null if one is."""
-    north = F.sin(F.radians(end["latitude"] - start["latitude"]) / 2)
-    east = F.sin(F.radians(end["longitude"] - start["longitude"]) / 2)
+def haversine(start: Column, end: Column) -> Column:
+    """Haversine of the angle between two structs with ``latitude`` and ``longitude``; null if one is.
+
+    It grows with the distance, so it is enough for comparing distances.
+    """
+    north = F.sin(F.radians(end["latitude"] - start["latitude"]) * 0.5)
+    east = F.sin(F.radians(end["longitude"] - start["longitude"]) * 0.5)
     narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
+    return north * north + narrowing * (east * east)
+
+
+def haversine_to_km(value: Column) -> Column:
+    """The great-circle distance that a :func:`haversine` stands for."""
     # Between antipodes, rounding can push the root past 1, where asin gives NaN.
-    half_angle = F.nanvl(F.asin(F.sqrt(north * north + narrowing * (east * east))), F.lit(math.pi / 2))
-    return half_angle * (2 * EARTH_RADIUS_KM)
+    return F.nanvl(F.asin(F.sqrt(value)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
+
+
+def haversine_km(start: Column, end: Column) -> Column:
+    """Great-circle distance between two structs with ``latitude`` and ``longitude``; null if one is."""
+    return haversine_to_km(haversine(start, end))
 
 
 def bearing_degrees(start: Column, end: Column) -> Column:

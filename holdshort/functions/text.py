@@ -13,7 +13,10 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """``text`` without outer Unicode white space; Spark's ``trim`` removes only blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all texts end in visible ASCII once blanks are gone, which spares them the slow general trim.
+    trimmed = F.trim(text)
+    first, last = (F.ascii(end).between(ord("!"), ord("~")) for end in (trimmed, F.substring(trimmed, -1, 1)))
+    return F.when(first & last, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def non_empty(text: Column | str) -> Column:

@@ -49,7 +49,8 @@ def flatten_structs(rows: DataFrame, delimiter: str = "_") -> DataFrame:
             if isinstance(field.dataType, StructType):
                 yield from leaves(field.dataType, names)
             else:
-                yield F.col(".".join(f"`{name}`" for name in names)).alias(delimiter.join(names))
+                leaf = F.col(".".join(f"`{name}`" for name in names))
+                yield leaf.alias(delimiter.join(names)) if path else leaf
 
     return rows.select(*leaves(rows.schema, ()))
 

@@ -76,6 +76,20 @@ def with_upcoming(
     return _scan(sliced, keys, F.desc("_block"), backwards, "upcoming", F.min, F.least)
 
 
+def lend_to_slices(
+    rows: DataFrame, time: str, length: timedelta, back: timedelta = timedelta(0), ahead: timedelta = timedelta(0)
+) -> DataFrame:
+    """Repeat each row for every ``slice`` of time whose rows can see it by looking ``back`` or ``ahead``.
+
+    A window of bounded reach can then be partitioned by slice with nothing to stitch. ``lent`` is
+    false for the copy in the row's own slice.
+    """
+    first, last = (F.unix_micros(floor_time(shift(time, span), length)) for span in (-ahead, back))
+    sliced = rows.withColumn("slice", F.explode(F.sequence(first, last, F.lit(micros(length)))))
+    start = F.timestamp_micros("slice")
+    return sliced.withColumns({"slice": start, "lent": start != floor_time(time, length)})
+
+
 def with_moving(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,22 +98,17 @@ def with_moving(
 ) -> DataFrame:
     """Add moving aggregates, each given with how far it reaches back and ahead, both ends included.
 
-    The work is split by key and day; rows near midnight are lent to the neighbouring day. No reach
-    may exceed a day.
+    This is for series with about a row per key and minute; the work is split by key and day.
     """
-    back = max(before for _, before, _ in measures.values())
-    ahead = max(after for _, _, after in measures.values())
-    if max(back, ahead) > DAY:
-        raise ValueError("a moving aggregate cannot reach further than a day")
-    own_day = floor_time(time, DAY)
-    days = F.array_distinct(F.array(own_day, *(floor_time(shift(time, span), DAY) for span in (back, -ahead))))
-    in_day = Window.partitionBy(*keys, "_day").orderBy("_micros")
+    back = max(timedelta(0), *(before for _, before, _ in measures.values()))
+    ahead = max(timedelta(0), *(after for _, _, after in measures.values()))
+    in_day = Window.partitionBy(*keys, "slice").orderBy("_micros")
     moving = {
         name: aggregate.over(in_day.rangeBetween(-micros(before), micros(after)))
         for name, (aggregate, before, after) in measures.items()
     }
-    lent = rows.withColumns({"_day": F.explode(days), "_micros": F.unix_micros(time)})
-    return lent.withColumns(moving).where(F.col("_day") == own_day).drop("_day", "_micros")
+    days = lend_to_slices(rows, time, DAY, back, ahead).withColumn("_micros", F.unix_micros(time))
+    return days.withColumns(moving).where("NOT lent").select(*rows.columns, *measures)
 
 
 def with_running_max(rows: DataFrame, order: str, value: str, name: str, cuts: Sequence[float]) -> DataFrame:

@@ -8,13 +8,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.functions.geo import EARTH_RADIUS_KM, BoundingBox, haversine_km, position
+from holdshort.functions.geo import EARTH_RADIUS_KM, BoundingBox, haversine, haversine_to_km, position
 from holdshort.functions.numeric import is_finite
-from holdshort.operators.joins import BROADCAST_LIMIT_BYTES, is_broadcastable
+from holdshort.operators.joins import BROADCAST_LIMIT_BYTES
 from holdshort.settings import DEFAULT_RADIUS_KM
+from holdshort.workspace import checkpoint
 
 # Widens each catchment by a few centimetres, so that rounding never hides a cell on its rim.
 _MARGIN_RADIANS = 1e-8
+# What listing an airport under a cell takes, besides its code.
+_ENTRY_BYTES = 72
+_LONGEST_UNROLLED_LIST = 12
 
 
 def filter_boxes(rows: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
@@ -50,16 +54,21 @@ class AirportIndex:
         broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     ):
         self._cells_around = cells_around
-        catchments = airports.select(
+        angle = F.least(radius_km / EARTH_RADIUS_KM, F.lit(math.pi))
+        catchments = airports.where((F.abs("latitude") <= 90) & is_finite("longitude") & (radius_km >= 0))
+        entry = F.struct(
+            (F.lit(0) if priority is None else priority).alias("priority"),
             "icao_code",
             "latitude",
             "longitude",
-            radius_km.cast("double").alias("radius_km"),
-            (F.lit(0) if priority is None else priority).alias("priority"),
-        ).where((F.abs("latitude") <= 90) & is_finite("longitude") & (F.col("radius_km") >= 0))
-        entries = self._list_under_cells(catchments)
-        grid = entries.groupBy("_cell").agg(F.collect_list(F.struct(*catchments.columns)).alias("_listed"))
-        self._grid = grid.hint("broadcast" if is_broadcastable(entries, broadcast_limit_bytes) else "merge")
+            (F.sin(angle * 0.5) ** 2).alias("rim"),
+        )
+        cells = self._list_under_cells(catchments, angle + _MARGIN_RADIANS).groupBy("_cell")
+        cell_bytes = F.sum(F.octet_length("icao_code") + _ENTRY_BYTES).alias("_bytes")
+        grid = checkpoint(cells.agg(F.sort_array(F.collect_list(entry)).alias("_listed"), cell_bytes))
+        [(size, longest)] = grid.agg(F.sum("_bytes"), F.max(F.array_size("_listed"))).fillna(1).collect()
+        self._grid = grid.drop("_bytes").hint("broadcast" if size <= broadcast_limit_bytes else "merge")
+        self._haversines = _haversines_to_listed(longest)
 
     @classmethod
     def tracked(cls, airports: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> "AirportIndex":
@@ -77,43 +86,40 @@ class AirportIndex:
         """Add the nearest covering airport as ``airport_icao``, at the unrounded ``airport_km``.
 
         ``covering`` counts the airports that cover the row. Rows that none covers are dropped, or
-        kept with a null airport if ``keep_uncovered`` is set.
+        kept with nulls if ``keep_uncovered`` is set.
         """
+        least = F.array_min("_haversines")
+        # Each cell lists its airports by priority, so the first at the least distance wins.
+        place = F.array_position("_haversines", least).cast("int") - 1
+        found = F.struct(
+            F.get("_listed", place)["icao_code"].alias("airport_icao"),
+            haversine_to_km(least).alias("airport_km"),
+            F.array_size(F.array_remove("_haversines", math.inf)).cast("long").alias("covering"),
+        )
         # As the output of a generator, the search is not copied into later filters on its result.
         unpack = F.inline_outer if keep_uncovered else F.inline
-        return (
-            self._with_covering(rows, "left" if keep_uncovered else "inner")
-            .withColumn("covering", F.zeroifnull(F.array_size("_covering")).cast("long"))
-            .select(*rows.columns, "covering", unpack(F.slice(F.sort_array("_covering"), 1, 1)))
-            .drop("_priority")
-        )
+        measured = self._measure(rows, "left" if keep_uncovered else "inner")
+        return measured.select(*rows.columns, unpack(F.when(least < math.inf, F.array(found))))
 
     def covering(self, rows: DataFrame) -> DataFrame:
-        """One row per input row and airport that covers it, with ``airport_icao`` and ``airport_km``."""
-        return self._with_covering(rows, "inner").select(*rows.columns, F.inline("_covering")).drop("_priority")
-
-    def _with_covering(self, rows: DataFrame, how: str) -> DataFrame:
-        def measured(airport: Column) -> Column:
-            return F.struct(
-                haversine_km(position(), airport).alias("airport_km"),
-                airport["priority"].alias("_priority"),
-                airport["icao_code"].alias("airport_icao"),
-            )
-
-        listed = F.col("_listed")
-        in_range = F.filter(
-            F.transform(listed, measured), lambda found, i: found["airport_km"] <= listed[i]["radius_km"]
+        """One row per input row and ``airport_icao`` that covers it."""
+        return (
+            self._measure(rows, "inner")
+            .select("*", F.posexplode("_listed.icao_code").alias("_place", "airport_icao"))
+            .where(F.get("_haversines", "_place") < math.inf)
+            .select(*rows.columns, "airport_icao")
         )
+
+    def _measure(self, rows: DataFrame, how: str) -> DataFrame:
         cell = self._cell(self._step(F.col("latitude")), self._step(F.col("longitude")))
-        return rows.withColumn("_cell", cell).join(self._grid, "_cell", how).withColumn("_covering", in_range)
+        return rows.withColumn("_cell", cell).join(self._grid, "_cell", how).withColumn("_haversines", self._haversines)
 
-    def _list_under_cells(self, catchments: DataFrame) -> DataFrame:
-        """Repeat each catchment for the cells of the smallest box around it.
+    def _list_under_cells(self, airports: DataFrame, angle: Column) -> DataFrame:
+        """Repeat each airport for the cells of the smallest box around a catchment of the given angle.
 
         A catchment that holds a pole spans all longitudes; the date line wraps.
         """
         latitude, longitude = F.col("latitude"), F.col("longitude") % 360
-        angle = F.least(F.col("radius_km") / EARTH_RADIUS_KM + _MARGIN_RADIANS, F.lit(math.pi))
         half_height = F.degrees(angle)
         half_width = F.when(F.abs(latitude) + half_height >= 90, 180.0).otherwise(
             F.degrees(F.asin(F.least(F.sin(angle) / F.cos(F.radians(latitude)), F.lit(1.0))))
@@ -123,9 +129,9 @@ class AirportIndex:
         west = self._step(longitude - half_width)
         east = F.least(self._step(longitude + half_width), west + (self._cells_around - 1))
         return (
-            catchments.withColumn("_row", F.explode(F.sequence(south, north)))
+            airports.withColumn("_row", F.explode(F.sequence(south, north)))
             .withColumn("_column", F.explode(F.sequence(west, east)))
-            .select(self._cell(F.col("_row"), F.col("_column")).alias("_cell"), *catchments.columns)
+            .withColumn("_cell", self._cell(F.col("_row"), F.col("_column")))
         )
 
     def _step(self, degrees: Column) -> Column:
@@ -133,3 +139,16 @@ class AirportIndex:
 
     def _cell(self, row: Column, column: Column) -> Column:
         return row * self._cells_around + F.pmod(column, F.lit(self._cells_around))
+
+
+def _haversines_to_listed(longest_list: int) -> Column:
+    """An array with the haversine from the row's position to each listed airport; infinite beyond its rim."""
+
+    def to_airport(airport: Column) -> Column:
+        value = haversine(position(), airport)
+        return F.when(value <= airport["rim"], value).otherwise(math.inf)
+
+    if longest_list > _LONGEST_UNROLLED_LIST:
+        return F.transform("_listed", to_airport)
+    # Spark interprets lambdas; written out, the same loop is compiled and runs several times faster.
+    return F.array(*(to_airport(F.get("_listed", place)) for place in range(longest_list)))

@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.functions.times import micros, micros_between, minutes_between
-from holdshort.operators.ordering import latest_per_key, with_previous, with_upcoming
+from holdshort.functions.times import floor_time, micros, micros_between, minutes_between
+from holdshort.operators.ordering import EVENT_ORDER, TIME_SLICE, latest_per_key, lend_to_slices
 from holdshort.operators.sessions import Sessions
 from holdshort.settings import DEFAULTS
 
@@ -78,12 +78,14 @@ def latest_episodes(observations: DataFrame, gap: timedelta = DEFAULTS.holding_g
 def runway_movements(observations: DataFrame) -> DataFrame:
     """Landings and takeoffs: the observations at which a flight changes between ground and air."""
     flights = observations.where(F.col("callsign").isNotNull()).select("seq", "ts", *FLIGHT_KEY, "on_ground")
-    changed = F.col("on_ground") != F.col("previous.on_ground")
-    seen_just_before = micros_between("previous.ts", "ts") <= micros(MOVEMENT_GAP)
+    in_slice = Window.partitionBy(*FLIGHT_KEY, "slice").orderBy(*EVENT_ORDER)
+    changed = F.col("on_ground") != F.lag("on_ground").over(in_slice)
+    seen_just_before = micros_between(F.lag("ts").over(in_slice), "ts") <= micros(MOVEMENT_GAP)
     movement = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
     return (
-        with_previous(flights.distinct(), FLIGHT_KEY, ["ts", "on_ground"])
-        .where(changed & seen_just_before)
+        lend_to_slices(flights.distinct(), "ts", TIME_SLICE, back=MOVEMENT_GAP)
+        .withColumn("moves", changed & seen_just_before)
+        .where("moves AND NOT lent")
         .select("seq", "ts", *FLIGHT_KEY, movement.alias("movement"))
     )
 
@@ -97,11 +99,16 @@ def with_next_event(
     rows: DataFrame, events: DataFrame, name: str, within: timedelta = APPROACH_TIME
 ) -> DataFrame:
     """Add the time of the flight's first event strictly after each row, null if none is ``within``."""
-    # At equal times an event sorts before the row, which makes the match strict.
-    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        events.select(*FLIGHT_KEY, "ts", F.lit(False).alias("_is_row")), allowMissingColumns=True
+    # Of the events that are lent to an earlier slice, only the first can matter there.
+    visible = (
+        lend_to_slices(events, "ts", TIME_SLICE, ahead=within)
+        .groupBy(*FLIGHT_KEY, "slice", F.when(~F.col("lent"), F.col("ts")))
+        .agg(F.min("ts").alias("ts"))
+        .select(*FLIGHT_KEY, "slice", "ts", F.col("ts").alias(name))
     )
-    matched = with_upcoming(timeline, FLIGHT_KEY, ~F.col("_is_row"), order=("ts", "_is_row"))
-    event_ts = F.col("upcoming.ts")
-    in_time = micros_between("ts", event_ts) <= micros(within)
-    return matched.where("_is_row").select(*rows.columns, F.when(in_time, event_ts).alias(name))
+    timeline = rows.withColumn("slice", floor_time("ts", TIME_SLICE)).unionByName(visible, allowMissingColumns=True)
+    # Going backwards, a row comes before an event at the same time, which makes the match strict.
+    backwards = Window.partitionBy(*FLIGHT_KEY, "slice").orderBy(F.desc("ts"), F.asc_nulls_first(name))
+    matched = timeline.withColumn("_next", F.min(name).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+    in_time = micros_between("ts", "_next") <= micros(within)
+    return matched.where(F.isnull(name)).select(*rows.columns, F.when(in_time, F.col("_next")).alias(name))

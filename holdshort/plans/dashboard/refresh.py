@@ -12,6 +12,7 @@ from holdshort.plans.dashboard import panels
 from holdshort.settings import DEFAULTS
 from holdshort.sinks.store import Store, Table
 from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS
+from holdshort.workspace import short_lived
 
 # The main figure of each panel.
 _FIGURES = {
@@ -51,16 +52,20 @@ def refresh(
         partial(panels.congestion_heatmap, metrics, airports),
     ]
 
-    def write(answer: partial) -> Table:
+    def write(answer: partial) -> None:
         rows = answer()
         table = Table(answer.func.__name__, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
         output.create(table)
         output.replace(table, rows)
-        return table
 
-    with output.transaction():
-        written = side_by_side(output.spark, [partial(write, answer) for answer in answers])
-    return {table.name: output.read(table) for table in written}
+    with short_lived(output.spark), output.transaction():
+        side_by_side(output.spark, [partial(write, answer) for answer in answers])
+    return {name: read_panel(output, name) for name in _FIGURES}
+
+
+def read_panel(output: Store, name: str) -> DataFrame:
+    """A panel as the last refresh wrote it."""
+    return output.read(Table(name, output.schema(name)))
 
 
 def summarize(results: dict[str, DataFrame]) -> DataFrame:

@@ -69,11 +69,8 @@ def match_routes(
 
 def _arrival_shapes(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """Per arrival, the east and north offset in km in each ring; an empty ring copies the nearest one."""
-    fixes = materialize(
-        observations.where(F.isnotnull("callsign"))
-        .select("seq", "ts", *FLIGHT_KEY, "on_ground", "distance_km", "latitude", "longitude")
-        .distinct()
-    )
+    airborne = observations.where("NOT on_ground AND callsign IS NOT NULL")
+    fixes = airborne.select("ts", *FLIGHT_KEY, "distance_km", "latitude", "longitude").distinct()
     fields = airports.select(F.col("icao_code").alias("airport_icao"), position().alias("field"))
     rings = range(len(RING_MIDDLES_KM))
 
@@ -87,7 +84,7 @@ def _arrival_shapes(observations: DataFrame, airports: DataFrame) -> DataFrame:
         offsets += [F.sin(bearing) * radius_km, F.cos(bearing) * radius_km]
     seen = sum(F.isnotnull(f"bearing_{ring}").cast("int") for ring in rings)
     return (
-        with_next_event(fixes.where("NOT on_ground"), landings(fixes), "landed_at")
+        with_next_event(fixes, landings(observations), "landed_at")
         .where(F.isnotnull("landed_at"))
         .join(fields, "airport_icao")
         .withColumn("bearing", F.radians(bearing_degrees(F.col("field"), position())))

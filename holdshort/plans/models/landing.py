@@ -57,11 +57,10 @@ def predict_landing_times(observations: DataFrame, test_from: datetime) -> Evalu
 
 def _descents(observations: DataFrame) -> DataFrame:
     """Airborne inbound observations that a landing of the same flight follows, ``actual_s`` later."""
-    fixes = materialize(
-        observations.where(F.isnotnull("callsign")).select("seq", "ts", *FLIGHT_KEY, "on_ground", "is_inbound", *_STATE)
-    )
+    descending = observations.where("is_inbound AND NOT on_ground AND callsign IS NOT NULL")
+    fixes = descending.select("seq", "ts", *FLIGHT_KEY, *_STATE).distinct()
     return (
-        with_next_event(fixes.where("is_inbound AND NOT on_ground").distinct(), landings(fixes), "landed_at")
+        with_next_event(fixes, landings(observations), "landed_at")
         .where(F.isnotnull("landed_at"))
         .select("seq", "ts", "airport_icao", *_STATE, seconds_between("ts", "landed_at").alias("actual_s"))
     )

@@ -21,7 +21,7 @@ from holdshort.operators.ordering import earliest_per_key
 from holdshort.operators.sessions import Sessions
 from holdshort.operators.tracking import FLIGHT_GAP
 from holdshort.plans.quality.addresses import is_jump, jumping_addresses
-from holdshort.workspace import checkpoint, materialize
+from holdshort.workspace import materialize
 
 MISSING_ADDRESSES = (UNKNOWN_ADDRESS, "")
 # What transponders send before an address has been programmed.
@@ -36,6 +36,8 @@ _MEETING_INTERVAL = timedelta(seconds=45)
 _MEETING_KM = 2.0
 _MEETING_HEIGHT_M = 150.0
 _AXES = ("x", "y", "z", "height")
+# Enough for a chain of 2^40 reports.
+_MAX_HOPS = 40
 
 
 def split_tracks(reports: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     named = materialize(_by_callsign(shared, reports))
     own_name = F.concat_ws("/", "icao24", "seq")
     roots = named.select(F.col("seq").alias("parent"), F.coalesce("track_id", own_name).alias("continued"))
-    links = _follow_to_roots(_motion_links(named)).join(roots, "parent")
+    links = _follow_to_roots(materialize(_motion_links(named))).join(roots, "parent")
     return named.join(links, "seq", "left").select(
         "seq",
         "ts",
@@ -155,9 +157,10 @@ def _projections(named: DataFrame) -> DataFrame:
 
 def _follow_to_roots(links: DataFrame) -> DataFrame:
     """Replace each ``parent`` with the start of its chain, halving the remaining length with every hop."""
-    while True:
+    for _ in range(_MAX_HOPS):
         onward = links.select(F.col("seq").alias("parent"), F.col("parent").alias("further"))
-        hopped = checkpoint(links.join(onward, "parent", "left"))
+        hopped = materialize(links.join(onward, "parent", "left"))
         links = hopped.select("seq", F.coalesce("further", "parent").alias("parent"))
         if hopped.where(F.isnotnull("further")).isEmpty():
             return links
+    raise ValueError("tracks run in a circle, which means that different reports share a seq")

@@ -59,4 +59,5 @@ def nearest_airport_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     positions = inputs.reports.select("seq", "latitude", "longitude").distinct()
     assigned = AirportIndex.worldwide(inputs.airports).nearest(positions, keep_uncovered=True)
-    return assigned.select("seq", "airport_icao", round_exact(F.col("airport_km"), 2).alias("distance_km"), "covering")
+    distance = round_exact(F.col("airport_km"), 2).alias("distance_km")
+    return assigned.select("seq", "airport_icao", distance, F.zeroifnull("covering").alias("covering"))

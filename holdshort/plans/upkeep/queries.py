@@ -50,11 +50,13 @@ def correct_late_windows(spark: SparkSession, data_dir: str, delay: timedelta =
     observations = materialize(flags.join(late_seqs, "seq", "left"))
     timely, late = observations.where(F.isnull("lateness_s")), observations.where(F.isnotnull("lateness_s"))
 
-    def scores_after(rows: DataFrame, name: str) -> DataFrame:
-        metrics.apply_observations(store, rows, inputs.airports)
-        return store.read(METRICS).select(*WINDOW_KEY, F.col("congestion_score").alias(name))
+    def written_scores(name: str) -> DataFrame:
+        return store.last_added(METRICS).select(*WINDOW_KEY, F.col("congestion_score").alias(name))
 
-    before, after = scores_after(timely, "score_before"), scores_after(late, "score_after")
+    import_rows(store, METRICS, window_metrics(timely))
+    before = written_scores("score_before")
+    metrics.correct_windows(store, observations, late)
+    after = written_scores("score_after")
     touched = with_window(late).groupBy(*WINDOW_KEY).agg(F.count("*").alias("late_reports"))
     return touched.join(before, list(WINDOW_KEY), "left").join(after, list(WINDOW_KEY), "left")
 

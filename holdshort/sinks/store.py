@@ -95,6 +95,10 @@ class Store:
                 if stored["schema"] != schema:
                     raise ValueError(f"table {table.name} exists with another schema: {stored['schema']}")
 
+    def schema(self, name: str) -> str:
+        """The schema with which a table was created."""
+        return self._tables[name]["schema"]
+
     def read(
         self,
         table: Table,
@@ -124,7 +128,7 @@ class Store:
             periods = self._entry(table)["periods"]
             crowded = [period for period, folders in periods.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD]
             if crowded:
-                self._rewrite(table, self._current(table, crowded), crowded)
+                self._rewrite(table, self._current(table, crowded).hint("rebalance"), crowded)
             self._last_added[table.name] = self._write(table, self._stamped(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -200,14 +204,13 @@ class Store:
     def _rewrite(self, table: Table, rows: DataFrame, periods: list[str]) -> None:
         for period in periods:
             del self._entry(table)["periods"][period]
-        self._write(table, rows, even_files=True)
+        self._write(table, rows)
 
-    def _write(self, table: Table, rows: DataFrame, even_files: bool = False) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write a new folder per period and list it in the table."""
         target = f"{table.name}/{uuid.uuid4().hex[:16]}"
         labelled = rows.withColumn("period", _period_label(table))
-        sized = labelled.hint("rebalance", "period") if even_files else labelled
-        sized.write.partitionBy("period").parquet(f"{self.path}/{target}")
+        labelled.write.partitionBy("period").parquet(f"{self.path}/{target}")
         folders = []
         for name in self._root.names(target):
             folders.append(f"{target}/{name}")

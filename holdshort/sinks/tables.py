@@ -49,6 +49,7 @@ METADATA_RULES = Rules(
     required=("icao24",), max_lengths={"icao24": 10, "typecode": 100, "operatoricao": 100, "built": 100}
 )
 METRIC_RULES = Rules(required=("airport_icao", "window_start", "window_end"), max_lengths={"airport_icao": 4})
+HISTORY_RULES = Rules(required=("airport_icao", "ts", "congestion_score"), max_lengths={"airport_icao": 4})
 DETAIL_RULES = Rules(
     required=("icao24", "airport_icao"), max_lengths={"icao24": 10, "airport_icao": 4, "callsign": 20}
 )
@@ -66,7 +67,7 @@ def init_store(store: Store, seed: DataFrame) -> None:
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
-    """Take over the rows of an earlier system's table; columns that it lacks stay null."""
+    """Upsert rows from outside the streaming job, creating the table; columns that they lack stay null."""
     lacking = [name for name in StructType.fromDDL(table.schema).names if name not in rows.columns]
     with store.transaction():
         store.create(table)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.functions.evaluation import computed_once
+
 # Each field of a message: its column name, its JSON name and its type.
 FIELDS = (
     ("id", "id", "string"),
@@ -29,9 +31,7 @@ _STRICT_JSON = {
 def with_strict_json(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """Add ``parsed`` and ``readable``, which is true for a strict JSON object with well-typed fields."""
     parsed = F.from_json(text, f"{schema}, {_CORRUPT} string", _STRICT_JSON)
-    # Catalyst would copy a plain projection into every filter on its fields and parse the text
-    # again for each. The output of a generator is computed once.
-    return rows.withColumn("parsed", F.explode(F.array(parsed))).withColumn(
+    return rows.withColumn("parsed", computed_once(parsed)).withColumn(
         "readable", F.col("parsed").isNotNull() & F.col(f"parsed.{_CORRUPT}").isNull()
     )
 

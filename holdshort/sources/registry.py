@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.functions.evaluation import computed_once
 from holdshort.functions.text import non_empty
+from holdshort.workspace import materialize
 
 ATTRIBUTES = ("typecode", "operatoricao", "built")
 COLUMNS = ("icao24", *ATTRIBUTES)
@@ -22,7 +24,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     well_formed = F.col("line_text").rlike(_RECORD)
     fields = F.regexp_extract_all(F.concat("line_text", F.lit("\t")), F.lit(rf"({_FIELD})\t"))
-    split = lines.where(F.col("line_no") != 1).withColumn("fields", F.when(well_formed, fields))
+    split = lines.where(F.col("line_no") != 1).withColumn("fields", computed_once(F.when(well_formed, fields)))
 
     def unquoted(place: int) -> Column:
         raw = F.get("fields", place)
@@ -54,4 +56,5 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
     well_formed = F.col("line_text").isNull()
     fields = [F.when(well_formed, non_empty(name)).alias(name) for name in COLUMNS]
-    return records.select(well_formed.alias("well_formed"), *fields, "line_text")
+    # The CSV reader checks only the columns that a query asks for, so its verdict is written down here.
+    return materialize(records.select(well_formed.alias("well_formed"), *fields, "line_text"))

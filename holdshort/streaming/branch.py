@@ -18,7 +18,7 @@ from holdshort.sinks.store import Store, Table
 
 @dataclass(frozen=True)
 class Batch:
-    """The observations of one micro-batch, cached, with the least and greatest of their times."""
+    """The observations of one micro-batch, with the least and greatest of their times."""
 
     observations: DataFrame
     earliest: datetime

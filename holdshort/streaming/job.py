@@ -23,6 +23,7 @@ from holdshort.streaming.aircraft import HOLDING_BRANCH, INBOUND_BRANCH
 from holdshort.streaming.branch import Batch, Branch
 from holdshort.streaming.windows import HISTORY_STEP, METRICS_BRANCH
 from holdshort.streaming.writers import write_to_store
+from holdshort.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -102,19 +103,16 @@ class CongestionJob:
 
     def _apply(self, index: AirportIndex, pass_no: int, messages: DataFrame) -> None:
         reason = F.col("reason")
-        # Traffic between airports is neither scored nor faulty, so it is not worth caching.
-        relevant = triage(decode(messages), index, self.settings.thresholds).where(~reason.eqNullSafe("no_airport"))
-        checked = DETAIL_RULES.check(relevant, self.airports).persist()
-        try:
-            observations = checked.where(reason.isNull())
-            writes = [partial(self._set_aside, checked)]
-            if span := time_range(observations):
-                log.info("applying observations from %s to %s", *span)
-                batch = Batch(observations, *span, self.airports, self.settings, pass_no)
-                writes += [partial(branch.apply, self.output, batch) for branch in self.branches]
-            side_by_side(self.output.spark, writes)
-        finally:
-            checked.unpersist()
+        triaged = triage(decode(messages), index, self.settings.thresholds)
+        # Traffic between airports is neither scored nor faulty. The rest is written once for all branches.
+        checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport")), self.airports))
+        observations = checked.where(reason.isNull())
+        writes = [partial(self._set_aside, checked)]
+        if span := time_range(observations):
+            log.info("applying observations from %s to %s", *span)
+            batch = Batch(observations, *span, self.airports, self.settings, pass_no)
+            writes += [partial(branch.apply, self.output, batch) for branch in self.branches]
+        side_by_side(self.output.spark, writes)
 
     def _set_aside(self, checked: DataFrame) -> None:
         refusal = F.when(F.col("is_inbound") | F.col("is_holding"), F.col("reject_reason"))

@@ -67,9 +67,11 @@ def _revise_alerts(store: Store, batch: Batch) -> None:
     """Derive the alerts again from the batch's first window on; the last one before tells the band."""
     since = batch.earliest - batch.settings.window
     standing = latest_per_key(store.read(CONGESTION_ALERTS, until=since), ["airport_icao"], ["window_start"])
-    windows = store.read(METRICS, since).withColumn("band", SCORE_BANDS.label(F.col("congestion_score")))
+    # Imported and backfilled windows are history, not news.
+    streamed = store.read(METRICS, since).where(F.isnotnull("pass_no"))
+    windows = streamed.withColumn("band", SCORE_BANDS.label(F.col("congestion_score")))
     columns = [*WINDOW_KEY, "congestion_score", "band"]
-    series = standing.select(*columns).unionByName(windows.select(*columns).dropna())
+    series = standing.select(*columns).unionByName(windows.select(*columns))
     band, before = F.col("band"), F.col("previous_band")
     worsens = SCORE_BANDS.severity(band) > SCORE_BANDS.severity(before)
     alerts = (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdshort.sinks.store import Store
+from holdshort.workspace import short_lived
 
 
 def write_to_files(
@@ -34,7 +35,7 @@ def write_to_store(
     last_batch = f"{name}.last_batch"
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        with store.transaction():
+        with short_lived(store.spark), store.transaction():
             if store.notes.get(last_batch) != batch_id:
                 apply(rows)
                 store.notes[last_batch] = batch_id

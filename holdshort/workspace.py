@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdshort.files import Folder
+
+_to_remove: ContextVar[list[str]] = ContextVar("to_remove")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -31,10 +38,24 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that later steps can prune and measure."""
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
+    _to_remove.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside; for steps that repeat for ever."""
+    made: list[str] = []
+    token = _to_remove.set(made)
+    try:
+        yield
+    finally:
+        _to_remove.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a reliable checkpoint; meant for the state of an iteration."""
     shared_root(rows.sparkSession)

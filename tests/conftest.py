@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from holdshort.plans.inputs import Inputs
 from holdshort.session import build_session
+from holdshort.sinks.store import Store
+from tests.builders import airport, frame
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +19,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> Path:
+    """The smallest generated tables in which every query finds something."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def inputs(spark, data_dir) -> Inputs:
+    return Inputs(spark, str(data_dir))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def vienna(spark):
+    """An airport list with one tracked airport."""
+    return frame(spark, [airport()], "airports")
