@@ -45,12 +45,15 @@ def match_routes(
 
     def measured(route: Column) -> Column:
         squares = F.zip_with("shape", route["shape"], lambda own, usual: (own - usual) * (own - usual))
-        deviation = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / len(RING_MIDDLES_KM))
+        total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        deviation = F.sqrt(total / len(RING_MIDDLES_KM))
         entry = _direction(route["shape"], len(RING_MIDDLES_KM) - 1)
         return F.struct(deviation.alias("deviation_km"), route["route_no"].alias("route_no"), entry.alias("entry"))
 
     fits = F.col("nearest.deviation_km") <= corridor_km
-    verdict = F.when(~judged, "too_short").when(F.isnull("routes"), "no_routes").when(fits, "usual").otherwise("unusual")
+    verdict = (
+        F.when(~judged, "too_short").when(F.isnull("routes"), "no_routes").when(fits, "usual").otherwise("unusual")
+    )
     return (
         shapes.join(choices, "airport_icao", "left")
         .withColumn("nearest", F.when(judged, F.array_min(F.transform("routes", measured))))

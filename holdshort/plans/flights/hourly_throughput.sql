@@ -6,8 +6,9 @@ WITH shown AS (
     FROM airport_window_metrics GROUP BY ALL
 ), moved AS (
     SELECT airport_icao, date_trunc('hour', ts) AS hour_start, movement,
-        (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY airport_icao, hour_start, movement ORDER BY ts))) / 1e6 AS gap
+        (epoch_us(ts) - epoch_us(lag(ts) OVER alike)) / 1e6 AS gap
     FROM runway_movements
+    WINDOW alike AS (PARTITION BY airport_icao, hour_start, movement ORDER BY ts)
 )
 SELECT shown.*, count(*) FILTER (movement = 'landing') AS landings, count(*) FILTER (movement = 'takeoff') AS takeoffs,
     median(gap) FILTER (movement = 'landing') AS median_landing_gap_s

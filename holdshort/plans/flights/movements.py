@@ -27,13 +27,16 @@ def throughput_by_hour(observations: DataFrame, settings: Settings = DEFAULTS) -
             F.max("congestion_score").alias("peak_score"),
         )
     )
-    movements = runway_movements(observations).select(
-        "airport_icao", floor_time("ts", HOUR).alias("hour_start"), (F.col("movement") == "landing").alias("lands"), "ts", "seq"
-    )
-    real = with_previous(movements, [*key, "lands"], ["ts"]).groupBy(key).agg(
-        F.count_if("lands").alias("landings"),
-        F.count_if(~F.col("lands")).alias("takeoffs"),
-        F.median(F.when(F.col("lands"), seconds_between("previous.ts", "ts"))).alias("median_landing_gap_s"),
+    movements = runway_movements(observations).withColumn("hour_start", floor_time("ts", HOUR))
+    lands = F.col("movement") == "landing"
+    real = (
+        with_previous(movements.select(*key, "movement", "ts", "seq"), [*key, "movement"], ["ts"])
+        .groupBy(key)
+        .agg(
+            F.count_if(lands).alias("landings"),
+            F.count_if(~lands).alias("takeoffs"),
+            F.median(F.when(lands, seconds_between("previous.ts", "ts"))).alias("median_landing_gap_s"),
+        )
     )
     return shown.join(real, key, "left").fillna({"landings": 0, "takeoffs": 0})
 

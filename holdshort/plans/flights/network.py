@@ -28,11 +28,12 @@ def rank_airports(
     to routes. If those measure small, one task iterates over them; otherwise each step is a join.
     """
     routes = materialize(between_airports(legs).groupBy(ROUTE_KEY).agg(F.count("*").alias("flights")))
-    leaving = routes.select(F.col("origin").alias("airport_icao"), F.lit(0).alias("into"), F.col("flights").alias("out"))
+    arriving = routes.select(F.col("destination").alias("airport_icao"), F.col("flights").alias("flights_in"))
+    leaving = routes.select(F.col("origin").alias("airport_icao"), F.col("flights").alias("flights_out"))
     nodes = (
-        leaving.union(routes.select("destination", "flights", F.lit(0)))
+        arriving.unionByName(leaving, allowMissingColumns=True)
         .groupBy("airport_icao")
-        .agg(F.sum("into").alias("flights_in"), F.sum("out").alias("flights_out"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("flights_in", "flights_out")))
     )
     moves = routes.join(nodes, F.col("origin") == F.col("airport_icao")).select(
         *ROUTE_KEY, (F.col("flights") / F.col("flights_out") * DAMPING).alias("chance")
@@ -43,8 +44,8 @@ def rank_airports(
         visits = checkpoint(_visits_in_one_task(moves, steps))
     else:
         visits = _visits_by_joins(materialize(moves), nodes, steps)
-    importance = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return visits.join(nodes, "airport_icao").select("airport_icao", importance.alias("importance"), "flights_in", "flights_out")
+    importance = (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("importance")
+    return visits.join(nodes, "airport_icao").select("airport_icao", importance, "flights_in", "flights_out")
 
 
 def spread_from_worst(metrics: DataFrame, legs: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def spread_from_worst(metrics: DataFrame, legs: DataFrame) -> DataFrame:
     """
     flown = materialize(between_airports(legs).select(*ROUTE_KEY, "start_ts", "end_ts"))
     worst = metrics.orderBy(F.desc("congestion_score"), "window_start", "airport_icao").limit(1)
-    reached = materialize(worst.select("airport_icao", F.col("window_start").alias("reached_at"), F.lit(True).alias("improved")))
+    source = worst.select("airport_icao", F.col("window_start").alias("reached_at"))
+    reached = materialize(source.withColumn("improved", F.lit(True)))
     while not (frontier := reached.where("improved")).isEmpty():
         can_board = (F.col("origin") == F.col("airport_icao")) & (F.col("start_ts") >= F.col("reached_at"))
         arrivals = flown.join(frontier, can_board).select("destination", "end_ts", F.lit(True))

@@ -8,6 +8,7 @@ from holdshort.plans.flights.approaches import match_routes
 from holdshort.plans.flights.legs import rebuild_legs, route_traffic
 from holdshort.plans.flights.movements import throughput_by_hour, turnarounds
 from holdshort.plans.flights.network import rank_airports, spread_from_worst
+from holdshort.plans.flights.terminal import additional_times, runway_directions
 from holdshort.plans.inputs import Inputs
 
 
@@ -51,3 +52,13 @@ def discover_approach_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arrival tracks into each airport's usual approach routes and flag those that fit none."""
     inputs = Inputs(spark, data_dir)
     return match_routes(inputs.observations, inputs.airports)
+
+
+def terminal_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the minutes that each approach and taxi-out took beyond the airport's unimpeded time."""
+    return additional_times(Inputs(spark, data_dir).observations)
+
+
+def runways_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each airport's runway direction per hour from headings, and flag the changes."""
+    return runway_directions(Inputs(spark, data_dir).observations)

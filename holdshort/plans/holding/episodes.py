@@ -21,7 +21,8 @@ def with_turns(observations: DataFrame, gap: timedelta = DEFAULTS.holding_gap) -
     """Each episode's net and total turn. A fly-by's wiggles cancel out; a holding pattern's add up."""
     steps = {"net": turn_tenths, "total": lambda before, after: F.abs(turn_tenths(before, after))}
     headings = observations.where("is_holding").select(*VISIT_KEY, "ts", "seq", "heading").distinct()
-    return Sessions(VISIT_KEY, gap, ("heading",), steps).of(headings).select(
+    episodes = Sessions(VISIT_KEY, gap, ("heading",), steps).of(headings)
+    return episodes.select(
         *VISIT_KEY,
         F.col("first.ts").alias("holding_since"),
         F.col("last.ts").alias("last_seen"),
@@ -69,7 +70,8 @@ def by_type(episodes: DataFrame, metadata: DataFrame, from_minutes: float = 1.0)
     key = ["airport_icao", "type"]
     types = Lookup(metadata.select("icao24", F.col("typecode").alias("type")), "icao24")
     long_enough = episodes.where(F.col("holding_duration_min") >= from_minutes)
-    typed = materialize(types.left_join(long_enough, F.col("holding_since")).select(*key, "icao24", "holding_duration_min"))
+    matched = types.left_join(long_enough, spread_by=F.col("holding_since"))
+    typed = materialize(matched.select(*key, "icao24", "holding_duration_min"))
     ranks = {"median_minutes": share_rank(1, 2), "p90_minutes": share_rank(9, 10)}
     quantiles = values_at_ranks(typed, key, "holding_duration_min", ranks)
     totals = typed.groupBy(key).agg(
@@ -78,5 +80,5 @@ def by_type(episodes: DataFrame, metadata: DataFrame, from_minutes: float = 1.0)
         F.sum("holding_duration_min").alias("total_minutes"),
     )
     # Unlike plain columns, structs that hold a null are equal.
-    matched = quantiles.select(F.struct(*key).alias("group"), *ranks)
-    return totals.join(matched, F.struct(*key) == F.col("group")).drop("group")
+    by_group = quantiles.select(F.struct(*key).alias("group"), *ranks)
+    return totals.join(by_group, F.struct(*key) == F.col("group")).drop("group")

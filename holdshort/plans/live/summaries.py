@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import floor_time, shift
@@ -15,12 +15,11 @@ from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS
 def tables_by_airport(store: Store) -> DataFrame:
     """Sizes and totals of all four tables, for each airport that has metrics."""
     key = ["airport_icao"]
-    rows = F.count("*")
-    metrics = store.read(METRICS).groupBy(key).agg(rows.alias("metric_rows"), F.sum("congestion_score").alias("score_sum"))
+    metrics = _totals(store.read(METRICS), key, "metric_rows", score_sum=F.sum("congestion_score"))
     others = [
-        store.read(HISTORY).groupBy(key).agg(rows.alias("history_rows"), F.max("ts").alias("last_history_ts")),
-        store.read(INBOUND).groupBy(key).agg(rows.alias("inbound_rows"), F.count_if("on_ground").alias("on_ground_rows")),
-        _holding_totals(store.read(HOLDING), key),
+        _totals(store.read(HISTORY), key, "history_rows", last_history_ts=F.max("ts")),
+        _totals(store.read(INBOUND), key, "inbound_rows", on_ground_rows=F.count_if("on_ground")),
+        _totals(store.read(HOLDING), key, "holding_rows", holding_minutes=F.sum("holding_duration_min")),
     ]
     return _beside(metrics, others, key)
 
@@ -32,24 +31,21 @@ def tables_by_window(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     inbound, holding = (store.read(table).withColumn("window_start", last_seen_in) for table in (INBOUND, HOLDING))
     others = [
         history_by_window(store, settings),
-        inbound.groupBy(key).agg(F.count("*").alias("inbound_rows")),
-        _holding_totals(holding, key),
+        _totals(inbound, key, "inbound_rows"),
+        _totals(holding, key, "holding_rows", holding_minutes=F.sum("holding_duration_min")),
     ]
     return _beside(store.read(METRICS).select(*key, "congestion_score"), others, key)
 
 
 def history_by_window(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """The number and summed score of the history points of each window."""
-    return (
-        store.read(HISTORY)
-        .groupBy("airport_icao", shift("ts", -settings.window).alias("window_start"))
-        .agg(F.count("*").alias("history_rows"), F.sum("congestion_score").alias("history_score"))
-    )
+    points = store.read(HISTORY).withColumn("window_start", shift("ts", -settings.window))
+    return _totals(points, WINDOW_KEY, "history_rows", history_score=F.sum("congestion_score"))
 
 
-def _holding_totals(holding: DataFrame, key: list[str]) -> DataFrame:
-    minutes = F.sum("holding_duration_min").alias("holding_minutes")
-    return holding.groupBy(key).agg(F.count("*").alias("holding_rows"), minutes)
+def _totals(rows: DataFrame, key: Sequence[str], count_name: str, **measures: Column) -> DataFrame:
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.groupBy(*key).agg(F.count("*").alias(count_name), *named)
 
 
 def _beside(first: DataFrame, others: Sequence[DataFrame], key: list[str]) -> DataFrame:

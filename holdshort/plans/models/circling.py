@@ -56,14 +56,13 @@ def _describe_candidates(observations: DataFrame) -> tuple[DataFrame, list[str]]
     Straightness is the length of the mean heading vector: 1 on a straight line, near 0 over a lap.
     Flights are summed up per minute first, so the moving windows do not grow with the traffic.
     """
-    airborne = (
+    airborne = materialize(
         observations.where("NOT on_ground")
         .withColumn("callsign", F.upper(F.coalesce("callsign", F.lit(""))))
         .select("seq", "ts", *FLIGHT_KEY, "heading", "is_holding", *_OWN_FEATURES)
         .distinct()
         .withColumn("minute", floor_time("ts", MINUTE))
     )
-    airborne = materialize(airborne)
     # A heading of exactly 0 is almost always a missing one.
     heading = F.radians(F.nullif("heading", F.lit(0.0)))
     minutes = airborne.groupBy(*FLIGHT_KEY, "minute").agg(
@@ -82,5 +81,6 @@ def _describe_candidates(observations: DataFrame) -> tuple[DataFrame, list[str]]
         mean_length = F.try_divide(F.hypot(f"east_{name}", f"north_{name}"), f"headings_{name}")
         features[f"straightness_{name}"] = F.coalesce(mean_length, F.lit(1.0))
         features[f"level_{name}"] = F.col(f"level_{name}")
-    stretches = with_moving(minutes, FLIGHT_KEY, "minute", sums).withColumns(features).select(*FLIGHT_KEY, "minute", *features)
+    moving = with_moving(minutes, FLIGHT_KEY, "minute", sums)
+    stretches = moving.withColumns(features).select(*FLIGHT_KEY, "minute", *features)
     return airborne.where("is_holding").join(stretches, [*FLIGHT_KEY, "minute"]), [*_OWN_FEATURES, *features]

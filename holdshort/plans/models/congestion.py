@@ -39,7 +39,8 @@ def forecast_scores(metrics: DataFrame, horizon: timedelta = timedelta(minutes=1
     _, newest = time_range(scores, "window_start") or (EPOCH, EPOCH)
     test_from = floor_instant(newest, DAY)
     described, features = _describe_windows(scores, horizon, test_from)
-    examples = materialize(described.join(_later(scores, "congestion_score", horizon), list(WINDOW_KEY), "left").fillna(0.0))
+    targets = _later(scores, "congestion_score", horizon)
+    examples = materialize(described.join(targets, list(WINDOW_KEY), "left").fillna({"actual": 0.0}))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     train = vectors.where(F.col("window_start") < test_from - horizon)
     test = vectors.where(F.col("window_start").between(test_from, newest - horizon))
@@ -100,7 +101,8 @@ def fit_weights(metrics: DataFrame, horizon: timedelta = timedelta(minutes=10),
 
 def _later(metrics: DataFrame, column: str, horizon: timedelta) -> DataFrame:
     """The value ``horizon`` after each window, as its ``actual``."""
-    return metrics.select("airport_icao", shift("window_start", -horizon).alias("window_start"), F.col(column).alias("actual"))
+    earlier_start = shift("window_start", -horizon).alias("window_start")
+    return metrics.select("airport_icao", earlier_start, F.col(column).alias("actual"))
 
 
 def _describe_windows(scores: DataFrame, horizon: timedelta, test_from: datetime) -> tuple[DataFrame, list[str]]:

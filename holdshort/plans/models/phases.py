@@ -26,7 +26,8 @@ def find_phases(observations: DataFrame, phases: int = 6) -> DataFrame:
     they are settled, and the worst-fitting state starts a new cluster while any is missing.
     """
     states = observations.where("NOT on_ground").select("seq", "is_holding", *UNITS).distinct()
-    points = materialize(states.select("is_holding", *((F.col(name) / unit).alias(name) for name, unit in UNITS.items())))
+    scaled = [(F.col(name) / unit).alias(name) for name, unit in UNITS.items()]
+    points = materialize(states.select("is_holding", *scaled))
     centres = _first_centres(points, phases)
     while True:
         clusters = _assign(points, centres)
@@ -56,7 +57,8 @@ def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     options = []
     for number, centre in enumerate(centres, start=1):
         offsets = [F.col(name) - value for name, value in zip(UNITS, centre)]
-        options.append(F.struct(sum(offset * offset for offset in offsets).alias("gap"), F.lit(number).alias("cluster")))
+        gap = sum(offset * offset for offset in offsets)
+        options.append(F.struct(gap.alias("gap"), F.lit(number).alias("cluster")))
     return (
         points.withColumn("nearest", F.array_min(F.array(*options)))
         .groupBy("nearest.cluster")

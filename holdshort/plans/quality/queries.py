@@ -1,15 +1,11 @@
 """Queries about the health of the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, count_activity, latest_sightings
 from holdshort.plans.inputs import Inputs
 from holdshort.plans.quality.addresses import heavy_addresses, jumping_addresses
 from holdshort.plans.quality.feeds import lateness_by_minute, outages
-from holdshort.plans.quality.tracks import split_tracks, with_tracks_as_addresses
-from holdshort.settings import DEFAULTS
-from holdshort.workspace import materialize
+from holdshort.plans.quality.tracks import split_tracks, windows_changed_by
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +36,4 @@ def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_address_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the windows whose aircraft count or score changes once shared addresses are told apart."""
     inputs = Inputs(spark, data_dir)
-    flags = materialize(inputs.observations.select("seq", "ts", "airport_icao", "icao24", *FLAG_COLUMNS).distinct())
-
-    def scored(observations: DataFrame, prefix: str) -> DataFrame:
-        counted = count_activity(latest_sightings(observations), list(WINDOW_KEY), DEFAULTS.weights)
-        aircraft, score = F.col("aircraft").alias(f"{prefix}_aircraft"), F.col("congestion_score").alias(f"{prefix}_score")
-        return counted.select(*WINDOW_KEY, aircraft, score)
-
-    separated = with_tracks_as_addresses(flags, split_tracks(inputs.reports))
-    both = scored(flags, "reported").join(scored(separated, "separated"), list(WINDOW_KEY))
-    return both.where("reported_aircraft <> separated_aircraft OR reported_score <> separated_score")
+    return windows_changed_by(split_tracks(inputs.reports), inputs.observations)

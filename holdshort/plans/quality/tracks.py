@@ -14,13 +14,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.functions.geo import dead_reckon_km
+from holdshort.functions.geo import EARTH_RADIUS_KM, dead_reckon_km
 from holdshort.functions.times import floor_time, seconds_between, shift
 from holdshort.operators.observations import UNKNOWN_ADDRESS
 from holdshort.operators.ordering import earliest_per_key
+from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, count_activity, latest_sightings
 from holdshort.operators.sessions import Sessions
 from holdshort.operators.tracking import FLIGHT_GAP
 from holdshort.plans.quality.addresses import is_jump, jumping_addresses
+from holdshort.settings import DEFAULTS, Settings
 from holdshort.workspace import materialize
 
 MISSING_ADDRESSES = (UNKNOWN_ADDRESS, "")
@@ -35,7 +37,9 @@ SHARED_FROM_JUMP_SHARE = 0.2
 _MEETING_INTERVAL = timedelta(seconds=45)
 _MEETING_KM = 2.0
 _MEETING_HEIGHT_M = 150.0
-_AXES = ("x", "y", "z", "height")
+_AXES = ("x", "y", "z")
+# Absurd speeds and altitudes project further out than this; such reports meet nothing.
+_FARTHEST_CELL = 1e9
 # Enough for a chain of 2^40 reports.
 _MAX_HOPS = 40
 
@@ -67,6 +71,22 @@ def with_tracks_as_addresses(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     return matched.withColumn("icao24", F.coalesce("track_id", "icao24")).select(*rows.columns)
 
 
+def windows_changed_by(tracks: DataFrame, observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The windows whose aircraft or score differ between the reported addresses and the separated tracks."""
+    flags = materialize(observations.select("seq", "ts", "airport_icao", "icao24", *FLAG_COLUMNS).distinct())
+
+    def scored(rows: DataFrame, prefix: str) -> DataFrame:
+        return count_activity(latest_sightings(rows, settings.window), list(WINDOW_KEY), settings.weights).select(
+            *WINDOW_KEY,
+            F.col("aircraft").alias(f"{prefix}_aircraft"),
+            F.col("congestion_score").alias(f"{prefix}_score"),
+        )
+
+    separated = scored(with_tracks_as_addresses(flags, tracks), "separated")
+    both = scored(flags, "reported").join(separated, list(WINDOW_KEY))
+    return both.where("reported_aircraft <> separated_aircraft OR reported_score <> separated_score")
+
+
 def _looks_shared(jumps: Column, reports: Column) -> Column:
     return (jumps >= SHARED_FROM_JUMPS) & (jumps >= reports * SHARED_FROM_JUMP_SHARE)
 
@@ -75,7 +95,7 @@ def _of_shared_addresses(reports: DataFrame) -> DataFrame:
     """The known hot addresses are picked by a filter, which keeps them out of the join."""
     known = F.col("icao24").isin(*MISSING_ADDRESSES, *DEFAULT_ADDRESSES)
     others = reports.where(~known)
-    found = jumping_addresses(others).where(_looks_shared(F.col("jumps"), F.col("reports")))
+    found = materialize(jumping_addresses(others).where(_looks_shared(F.col("jumps"), F.col("reports"))))
     return reports.where(known).unionByName(others.join(found, "icao24", "left_semi"))
 
 
@@ -138,20 +158,22 @@ def _motion_links(named: DataFrame) -> DataFrame:
 
 
 def _projections(named: DataFrame) -> DataFrame:
-    """Each report carried to the instants before and after it, in units of the meeting distance."""
+    """Each report carried to the instants before and after it, in units of the meeting distance.
+
+    Altitude is stretched until the meeting height is as long as the meeting distance, so that one
+    straight-line distance tests both.
+    """
     before = floor_time("ts", _MEETING_INTERVAL)
     seconds = seconds_between("ts", "instant")
-    place = dead_reckon_km(F.col("latitude"), F.col("longitude"), F.col("heading"), F.col("velocity") * seconds / 1000)
+    flown_km = F.col("velocity") * seconds / 1000
+    place = dead_reckon_km(F.col("latitude"), F.col("longitude"), F.col("heading"), flown_km)
     height = (F.col("altitude") + F.col("vert_rate") * seconds) / _MEETING_HEIGHT_M
-    # Absurd speeds and altitudes are clamped, so that cell numbers cannot overflow.
-    scaled = [F.greatest(F.least(value, F.lit(1e9)), F.lit(-1e9)) for value in (*(km / _MEETING_KM for km in place), height)]
-    return named.withColumn("instant", F.explode(F.array(before, shift(before, _MEETING_INTERVAL)))).select(
-        "icao24",
-        "instant",
-        F.isnull("track_id").alias("unnamed"),
-        "ts",
-        "seq",
-        *(value.alias(axis) for axis, value in zip(_AXES, scaled)),
+    units_per_km = 1 / _MEETING_KM + height / EARTH_RADIUS_KM
+    return (
+        named.withColumn("instant", F.explode(F.array(before, shift(before, _MEETING_INTERVAL))))
+        .withColumns({axis: km * units_per_km for axis, km in zip(_AXES, place)})
+        .where(F.greatest(*map(F.abs, _AXES)) < _FARTHEST_CELL)
+        .select("icao24", "instant", F.isnull("track_id").alias("unnamed"), "ts", "seq", *_AXES)
     )
 
 

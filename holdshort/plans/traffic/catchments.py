@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.observations import classify, near_ground
@@ -21,14 +21,15 @@ def compare_radii(
     the aggregation keeps an aircraft's latest observation within each of them side by side.
     """
     observations = classify(AirportIndex.tracked(airports, max(radii_km)).nearest(reports), settings.thresholds)
-    latest_within = [
-        F.max(F.when(F.col("airport_km") <= radius, F.struct("ts", "seq", F.lit(radius).alias("radius_km"), *FLAG_COLUMNS)))
-        for radius in sorted(set(radii_km))
-    ]
+
+    def latest_within(radius_km: int) -> Column:
+        sighting = F.struct("ts", "seq", F.lit(radius_km).alias("radius_km"), *FLAG_COLUMNS)
+        return F.max(F.when(F.col("airport_km") <= radius_km, sighting))
+
     sightings = materialize(
         with_window(observations, settings.window)
         .groupBy(*SIGHTING_KEY)
-        .agg(F.array(*latest_within).alias("latest"))
+        .agg(F.array(*map(latest_within, set(radii_km))).alias("latest"))
         .select(*SIGHTING_KEY, F.inline("latest"))
         .where(F.isnotnull("radius_km"))
         .drop("ts", "seq")
@@ -60,9 +61,10 @@ def untracked_traffic(reports: DataFrame, airports: DataFrame, settings: Setting
         .distinct()
     )
     credited = AirportIndex.tracked(airports, settings.radius_km).nearest(at_untracked, keep_uncovered=True)
-    return credited.groupBy("field").agg(
+    totals = credited.groupBy("field").agg(
         F.count("*").alias("reports"),
         F.count_distinct("icao24").alias("aircraft"),
         F.count("airport_icao").alias("credited_elsewhere"),
         F.mode("airport_icao", deterministic=True).alias("credited_to"),
-    ).withColumnRenamed("field", "airport_icao")
+    )
+    return totals.withColumnRenamed("field", "airport_icao")

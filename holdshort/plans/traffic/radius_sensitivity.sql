@@ -4,7 +4,9 @@ WITH kept AS (
     SELECT *, date_trunc('minute', ts) AS window_start
     FROM (SELECT *, unnest([10, 20, 35, 50, 80]) AS radius_km FROM classified_reports)
     WHERE km <= radius_km
-    QUALIFY row_number() OVER (PARTITION BY radius_km, airport_icao, window_start, icao24 ORDER BY ts DESC, seq DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY radius_km, airport_icao, window_start, icao24 ORDER BY ts DESC, seq DESC
+    ) = 1
 ), scored AS (
     SELECT radius_km, airport_icao, window_start, count(*) FILTER (is_holding) AS holding,
         sum(2 * is_inbound::INT + 1.5 * is_outbound::INT + 2.5 * is_holding::INT + runway_load + 0.5)::DOUBLE AS score

@@ -3,7 +3,7 @@
 Exact distinct counts group by aircraft first, which spreads a hub or a whole day over the fleet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import DAY, HOUR, floor_time, utc_date
@@ -50,8 +50,12 @@ def density_grid(reports: DataFrame, cells_per_degree: int = 4) -> DataFrame:
 
 def daily_rollup(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """Reports and distinct aircraft per day, at the levels ``airport``, ``country`` and ``all``."""
-    per_aircraft = [F.sum("reports").alias("reports"), *(F.max(flag).alias(flag) for flag in ("is_inbound", "is_holding"))]
-    level = F.when(F.grouping("country") == 1, "all").when(F.grouping("airport_icao") == 1, "country").otherwise("airport")
+    per_aircraft = [
+        F.sum("reports").alias("reports"),
+        F.max("is_inbound").alias("is_inbound"),
+        F.max("is_holding").alias("is_holding"),
+    ]
+    level = _level("airport", "country", "all")
     finest = ["day", "icao24", "country", "airport_icao"]
     return (
         observations.select("seq", utc_date("ts").alias("day"), "icao24", "airport_icao", "is_inbound", "is_holding")
@@ -76,14 +80,15 @@ def write_daily_sketches(store: Store, observations: DataFrame) -> None:
     """Store a HyperLogLog sketch of the aircraft of each airport and whole day in the observations."""
     # Sketches skip empty strings, but the empty address is an aircraft too; its hash is counted instead.
     sketch = F.hll_sketch_agg(F.xxhash64("icao24"), _SKETCH_BITS).alias("sketch")
+    daily = observations.groupBy("airport_icao", floor_time("ts", DAY).alias("day_start")).agg(sketch)
     with store.transaction():
         store.create(DAILY_SKETCHES)
-        store.upsert(DAILY_SKETCHES, observations.groupBy("airport_icao", floor_time("ts", DAY).alias("day_start")).agg(sketch))
+        store.upsert(DAILY_SKETCHES, daily)
 
 
 def estimate_aircraft(sketches: DataFrame) -> DataFrame:
     """Distinct aircraft per airport and day, per airport and overall, from daily sketches alone."""
-    level = F.when(F.grouping("airport_icao") == 1, "all").when(F.grouping("day") == 1, "airport").otherwise("airport_day")
+    level = _level("airport_day", "airport", "all")
     return (
         sketches.withColumn("day", utc_date("day_start"))
         .rollup("airport_icao", "day")
@@ -104,3 +109,8 @@ def approach_profile(observations: DataFrame, ring_km: int = 5) -> DataFrame:
             F.percentile_approx("velocity_ms", 0.5, _QUANTILE_ACCURACY).alias("velocity_p50"),
         )
     )
+
+
+def _level(*names: str) -> Column:
+    """Name a row of a rollup by how many of its columns were rolled up, starting with none."""
+    return F.lit(list(names))[F.bit_count(F.grouping_id())]

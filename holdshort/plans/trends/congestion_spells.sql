@@ -4,7 +4,8 @@ WITH marked AS (
     SELECT *, window_start - lag(window_start) OVER (PARTITION BY airport_icao ORDER BY window_start) AS step
     FROM scored_windows WHERE congestion_score >= 30
 ), numbered AS (
-    SELECT *, count(*) FILTER (step <> INTERVAL 1 MINUTE) OVER (PARTITION BY airport_icao ORDER BY window_start) AS spell
+    SELECT *,
+        count(*) FILTER (step <> INTERVAL 1 MINUTE) OVER (PARTITION BY airport_icao ORDER BY window_start) AS spell
     FROM marked
 )
 SELECT airport_icao, min(window_start) AS spell_start, max(window_start) AS last_start, count(*) AS windows,

@@ -4,7 +4,8 @@ WITH scores AS (
     SELECT airport_icao, date_trunc('minute', window_start) AS minute_start, avg(congestion_score) AS score
     FROM scored_windows GROUP BY ALL
 ), grid AS (
-    SELECT airport_icao, unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start
+    SELECT airport_icao,
+        unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start
     FROM scores GROUP BY airport_icao, scores.minute_start::DATE
 )
 SELECT airport_icao, minute_start, coalesce(s.score, 0) AS score, s.score IS NULL AS filled,

@@ -98,11 +98,11 @@ def gap_free_series(metrics: DataFrame) -> DataFrame:
     )
     minutes = (
         scores.groupBy("airport_icao", floor_time("minute_start", DAY))
-        .agg(F.sequence(F.min(F.unix_seconds("minute_start")), F.max(F.unix_seconds("minute_start")), F.lit(60)).alias("all"))
-        .select("airport_icao", F.explode("all").alias("second"))
+        .agg(F.unix_seconds(F.min("minute_start")).alias("first"), F.unix_seconds(F.max("minute_start")).alias("last"))
+        .select("airport_icao", F.explode(F.sequence("first", "last", F.lit(60))).alias("second"))
         .select("airport_icao", F.timestamp_seconds("second").alias("minute_start"))
     )
-    yesterday = scores.select("airport_icao", shift("minute_start", DAY).alias("minute_start"), F.col("score").alias("before"))
+    yesterday = scores.withColumn("minute_start", shift("minute_start", DAY)).withColumnRenamed("score", "before")
     series = minutes.join(scores, key, "left").join(yesterday, key, "left")
     score = F.zeroifnull("score")
     return with_moving(series, ["airport_icao"], "minute_start", {"recent": (F.sum(score), 14 * MINUTE, _NOW)}).select(

@@ -11,7 +11,10 @@ _DEFAULT_CONF = {
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording Python call sites slows down the planning that every micro-batch repeats.
+    # Every micro-batch plans and compiles the same steps again. These keep the compiled code, share it
+    # between the sessions of streams, and skip the recording of Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,6 @@
 """Branches that keep the per-aircraft tables behind the inbound and holding boards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.joins import Lookup
@@ -49,7 +49,7 @@ def _upsert_episodes(store: Store, episodes: DataFrame) -> None:
 def import_holding(store: Store, rows: DataFrame) -> None:
     """Take over the holding table of an earlier system, so that the job continues its episodes."""
 
-    def report(time: str):
+    def report(time: str) -> Column:
         return F.struct(F.col(time).alias("ts"), F.lit(None).alias("seq"), "callsign", "altitude_m")
 
     with store.transaction():

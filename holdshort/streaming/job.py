@@ -105,7 +105,7 @@ class CongestionJob:
         reason = F.col("reason")
         triaged = triage(decode(messages), index, self.settings.thresholds)
         # Traffic between airports is neither scored nor faulty. The rest is written once for all branches.
-        checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport")), self.airports))
+        checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport"))))
         observations = checked.where(reason.isNull())
         writes = [partial(self._set_aside, checked)]
         if span := time_range(observations):

@@ -68,6 +68,11 @@ def observed(spark: SparkSession, reports: list[dict]) -> DataFrame:
     return enrich(normalized(spark, reports), frame(spark, [airport()], "airports"))
 
 
+def snapshot_body(reports: list[dict]) -> str:
+    """Reports as one answer of the position service."""
+    return json.dumps({"states": [wire_fields(row) | {"location": row["location"]} for row in reports]})
+
+
 def wire_fields(row: dict) -> dict:
     """A report's fields under their JSON names, without the position."""
     same = {name: row[name] for name in ("id", "callsign", "velocity", "heading")}

@@ -1,14 +1,12 @@
 """The whole chain through the command line: landed snapshots in, dashboard panels out."""
 
-import json
-
 import pytest
 
 from holdshort.cli import main
 from holdshort.plans.dashboard.refresh import read_panel
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import HISTORY, INBOUND, METRICS
-from tests.builders import DESCENDING, PARKED, archive, at, frame, report, wire_fields
+from tests.builders import DESCENDING, PARKED, archive, at, frame, report, snapshot_body
 from tests.compare import rows_of
 
 
@@ -20,8 +18,7 @@ def run(spark, tmp_path):
 
 def test_from_snapshots_to_the_dashboard(spark, tmp_path, run):
     polls = {0: [report(0, "gone", **PARKED)], 240: [report(0)], 330: [report(0), report(0, "def456", **DESCENDING)]}
-    bodies = {s: {"states": [wire_fields(row) | {"location": row["location"]} for row in rows]} for s, rows in polls.items()}
-    landed = [(second, 1, at(second), 200, json.dumps(body)) for second, body in bodies.items()]
+    landed = [(second, 1, at(second), 200, snapshot_body(reports)) for second, reports in polls.items()]
     frame(spark, landed, "poll_snapshots").write.parquet(str(tmp_path / "landed"))
     (tmp_path / "register.tsv").write_text("icao24\ttypecode\toperatoricao\tbuilt\nabc123\tA320\tAUA\t2001\n")
 

@@ -51,7 +51,8 @@ def test_turns_take_the_short_way_and_a_half_circle_counts_as_left(spark):
     headings = [(350.0, 10.0), (10.0, 350.0), (0.0, 180.0), (180.0, 0.0), (0.1, 180.0), (-10.0, 730.3)]
     rows = [({"heading": before}, {"heading": after}) for before, after in headings]
     schema = "a struct<heading: double>, b struct<heading: double>"
-    assert evaluate(spark, rows, schema, geo.turn_tenths(F.col("a"), F.col("b"))) == [200, -200, -1800, -1800, 1799, 203]
+    turns = evaluate(spark, rows, schema, geo.turn_tenths(F.col("a"), F.col("b")))
+    assert turns == [200, -200, -1800, -1800, 1799, 203]
 
 
 def test_time_arithmetic_ignores_the_session_time_zone(spark):

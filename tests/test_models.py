@@ -68,7 +68,8 @@ def test_the_forecast_beats_the_unchanged_score_and_never_looks_ahead(inputs):
 
 def test_without_earlier_days_the_forecast_is_the_score(spark):
     scores = {0: 4.0, 60: 5.0, 120: math.nan, 900: 6.0, 1020: 7.0}
-    metrics = frame(spark, [{"airport_icao": "LOWW", "window_start": at(s), "congestion_score": v} for s, v in scores.items()], "stored_metrics")
+    rows = [("LOWW", at(second), score) for second, score in scores.items()]
+    metrics = frame(spark, rows, "airport_icao string, window_start timestamp, congestion_score double")
     assert rows_of(forecast_scores(metrics).predictions, "forecast", "actual") == [(4.0, 6.0), (5.0, 0.0)]
 
 

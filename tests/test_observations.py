@@ -47,7 +47,8 @@ def test_classification_at_every_threshold(spark):
 
 def test_the_radius_sees_the_exact_distance_and_holding_the_rounded_one(spark):
     reports = [report(0, place=(latitude, VIENNA[1])) for latitude in (48.425, 48.42504, 48.55995, 48.55998)]
-    assert rows_of(observed(spark, reports), "distance_km", "is_holding") == [(34.99, True), (35.0, False), (50.0, False)]
+    found = rows_of(observed(spark, reports), "distance_km", "is_holding")
+    assert found == [(34.99, True), (35.0, False), (50.0, False)]
 
 
 def test_identities_are_tidied_and_defaulted_before_stripping(spark):
@@ -87,7 +88,8 @@ def test_a_window_counts_each_aircraft_by_its_latest_report(spark):
 
 
 def test_a_gap_of_exactly_three_minutes_continues_an_episode(spark):
-    reports = [report(0), report(60), report(100, **CLIMBING), report(240), report(420.000001), report(481, callsign=None)]
+    reports = [report(0), report(60), report(100, **CLIMBING), report(240)]
+    reports += [report(420.000001), report(481, callsign=None)]
     copy = reports[1] | {"seq": 1}
     episodes = holding_episodes(observed(spark, [*reports, copy]))
     expected = [(at(0), at(240), 3, "TEST1"), (at(420.000001), at(481), 2, None)]

@@ -72,7 +72,8 @@ def test_watermarked_windows_differ_only_by_late_aircraft(spark, inputs, data_di
     arrivals = inputs.table("state_vectors").toArrow().to_pandas().sort_values("seq")
     late_seqs = arrivals.seq[arrivals.ts.cummax() - arrivals.ts > pd.Timedelta(minutes=2)]
     seen = run_statement("stream_enrich_messages", data_dir).to_pandas()
-    scores = {row[:2]: row[2] for row in rows_of(run_statement("message_metrics", data_dir), "airport_icao", "window_start", "congestion_score")}
+    metrics = run_statement("message_metrics", data_dir).to_pandas()
+    scores = metrics.set_index(["airport_icao", "window_start"]).congestion_score
     rows = rows_of(live.stream_bounded_delay_metrics(spark, inputs.data_dir))
     emitted = {row[:2]: row[3:] for row in rows}
     assert len(emitted) == len(rows)
@@ -93,7 +94,8 @@ def test_on_the_wall_clock_a_backlog_scores_each_aircrafts_last_message(spark, d
 
 
 def test_the_bias_report_starts_from_the_published_scores(spark, data_dir):
-    published = rows_of(run_statement("airport_window_metrics", data_dir), "airport_icao", "window_start", "congestion_score")
+    metrics = run_statement("airport_window_metrics", data_dir)
+    published = rows_of(metrics, "airport_icao", "window_start", "congestion_score")
     bias = shared_address_bias(spark, str(data_dir)).toArrow()
     assert set(rows_of(bias, "airport_icao", "window_start", "reported_score")) <= set(published)
     changes = {np.sign(after - before) for before, after in rows_of(bias, "reported_aircraft", "separated_aircraft")}

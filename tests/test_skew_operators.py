@@ -82,7 +82,8 @@ def test_running_maximum_whatever_the_cuts(table, events, balanced):
 def test_row_numbers_follow_the_order_across_partitions(table, events):
     ordered = table.repartitionByRange(7, "value", "seq").sortWithinPartitions("value", "seq")
     expected = sorted(events, key=lambda event: (event["value"], event["seq"]))
-    assert rows_of(ordering.with_row_number(ordered), "row_no", "seq") == list(enumerate((e["seq"] for e in expected), 1))
+    numbered = rows_of(ordering.with_row_number(ordered), "row_no", "seq")
+    assert numbered == [(place, event["seq"]) for place, event in enumerate(expected, start=1)]
 
 
 @pytest.mark.parametrize("gap", [timedelta(seconds=90), timedelta(minutes=25)])
@@ -98,7 +99,8 @@ def test_sessions(table, by_key, gap):
     expected = []
     for run in runs:
         values = [row["value"] for row in run]
-        expected.append((run[0]["seq"], run[-1]["ts"], len(run), sum(abs(b - a) for a, b in pairwise(values)), max(values)))
+        moved = sum(abs(after - before) for before, after in pairwise(values))
+        expected.append((run[0]["seq"], run[-1]["ts"], len(run), moved, max(values)))
     assert rows_of(sessions.select("first.seq", "last.ts", "reports", "moved", "peak")) == sorted(expected)
 
 

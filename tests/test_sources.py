@@ -43,7 +43,8 @@ def test_only_strict_well_typed_objects_are_parsed(spark):
 
 
 def test_encoding_and_parsing_are_an_exact_round_trip(spark):
-    reports = [report(0, ' "Ab\\\t', (0.1 + 0.2, -1e-300), callsign="Ž\n"), report(1, None, (None, None), on_ground=None)]
+    awkward = report(0, ' "Ab\\\t', (0.1 + 0.2, -1e-300), callsign="Ž\n")
+    reports = [awkward, report(1, None, (None, None), on_ground=None)]
     parsed = parse(messages(spark, reports))
     again = parse(parsed.select("seq", "ts", encode().alias("payload")))
     assert rows_of(again, *FIELD_COLUMNS) == rows_of(parsed, *FIELD_COLUMNS)
@@ -64,8 +65,9 @@ def test_register_lines_follow_the_quoting_rules(spark):
     long_field = ('"' + 'x""' * 20_000 + '"\ta\tb\tc', ('x"' * 20_000, "a", "b", "c"))
     stray = [(text, None) for text in ('a"b\tb\tc\td', '"a"b\tb\tc\td', '"open\tb\tc\td', "a\tb\tc\td\n", "")]
     cases = [*RECORDS, long_field, *stray]
-    lines = [(-1, "file", 1, "the\theader\tis\tskipped"), *((n, "file", n + 2, text) for n, (text, _) in enumerate(cases))]
-    parsed = rows_of(registry.parse_lines(frame(spark, lines, "registry_lines")), "line_id", "well_formed", *registry.COLUMNS)
+    header = (-1, "file", 1, "the\theader\tis\tskipped")
+    lines = frame(spark, [header, *((n, "file", n + 2, text) for n, (text, _) in enumerate(cases))], "registry_lines")
+    parsed = rows_of(registry.parse_lines(lines), "line_id", "well_formed", *registry.COLUMNS)
     assert parsed == [(n, bool(fields), *(fields or [None] * 4)) for n, (_, fields) in enumerate(cases)]
 
 

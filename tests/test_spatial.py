@@ -32,7 +32,8 @@ def scatter(chance, per_area):
 )
 def test_index_agrees_with_a_full_search(spark, airports_per_area, options):
     chance = random.Random(2)
-    fields = [(f"A{n:03}", place, chance.choice([8.0, 50.0, 120.0])) for n, place in enumerate(scatter(chance, airports_per_area))]
+    sites = scatter(chance, airports_per_area)
+    fields = [(f"A{n:03}", site, chance.choice([8.0, 50.0, 120.0])) for n, site in enumerate(sites)]
     places = [*scatter(chance, 200), (90.0, 0.0), (-90.0, 180.0), (-17.0, 180.0), (-17.0, -180.0)]
     airports = frame(spark, [airport(code, place, radius_km=radius) for code, place, radius in fields], "airports")
     index = AirportIndex(airports, F.col("radius_km"), **options)
@@ -65,7 +66,11 @@ def test_only_tracked_seed_airports_attract_reports(spark):
 
 
 def test_airports_without_a_usable_catchment_cover_nothing(spark):
-    broken = [airport("NANS", (math.nan, 0.0)), airport("INFS", (0.0, math.inf)), airport("NEGS", (0.0, 0.0), radius_km=-1.0)]
+    broken = [
+        airport("NANS", (math.nan, 0.0)),
+        airport("INFS", (0.0, math.inf)),
+        airport("NEGS", (0.0, 0.0), radius_km=-1.0),
+    ]
     index = AirportIndex.worldwide(frame(spark, broken, "airports"))
     assert index.nearest(frame(spark, [(0, 0.0, 0.0)], POSITIONS)).isEmpty()
 

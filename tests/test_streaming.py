@@ -20,7 +20,7 @@ from holdshort.streaming.ingest import PUBLISHED_SCHEMA, start_ingestion
 from holdshort.streaming.job import SET_ASIDE, CongestionJob
 from holdshort.streaming.mirror import mirrored_branches
 from holdshort.streaming.watermarked import run_watermarked
-from tests.builders import CLIMBING, DESCENDING, PARKED, at, frame, messages, report, wire_fields
+from tests.builders import CLIMBING, DESCENDING, PARKED, at, frame, messages, report, snapshot_body
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -61,13 +61,14 @@ def forget_last_commit(progress_folder):
 
 
 def test_a_late_report_joins_two_episodes_and_an_imported_one(spark, store, job, send):
-    stored = [("abc123", "LOWW", "OLD", 2000.0, at(-500), None, at(-180)), ("idle", "LOWW", None, None, at(0), None, at(9))]
+    idle = ("idle", "LOWW", None, None, at(0), None, at(9))
+    stored = [("abc123", "LOWW", "OLD", 2000.0, at(-500), None, at(-180)), idle]
     aircraft.import_holding(store, frame(spark, stored, "stored_holding"))
     holding = job(aircraft.HOLDING_BRANCH)
     send(report(181), report(400, callsign=None))
     assert rows_of(holding.run().read(HOLDING), "icao24", "holding_since")[0] == ("abc123", at(400))
     send(report(0), report(1), report(300))
-    assert rows_of(holding.run().read(HOLDING)) == [("abc123", "LOWW", None, 3000.0, at(-500), 15.0, at(400)), stored[1]]
+    assert rows_of(holding.run().read(HOLDING)) == [("abc123", "LOWW", None, 3000.0, at(-500), 15.0, at(400)), idle]
 
 
 def test_a_silence_is_noticed_without_the_aircraft_and_withdrawn_when_filled(job, send):
@@ -95,7 +96,8 @@ def test_a_late_report_can_withdraw_an_alert(job, send):
 def test_faulty_messages_are_set_aside_once_even_if_their_batch_is_retried(job, send, tmp_path):
     inbound = job(aircraft.INBOUND_BRANCH)
     # A made-up cut-off payload; a batch without any observation must pass too.
-    send(report(0, payload='{"id":'), report(0, place=(None, 1.0)), report(0, place=(91.0, 1.0)), report(0, place=(0.0, 0.0)))
+    misplaced = [report(0, place=place) for place in ((None, 1.0), (91.0, 1.0), (0.0, 0.0))]
+    send(report(0, payload='{"id":'), *misplaced)
     send(report(1, "x" * 11, **DESCENDING), report(1, "y" * 11, **CLIMBING), report(1, **DESCENDING))
     inbound.run()
     forget_last_commit(tmp_path / "store" / "_progress" / "congestion-1")
@@ -169,8 +171,7 @@ def test_ingestion_publishes_each_snapshot_once_despite_a_crash(spark, store, tm
             raise ConnectionError
 
     landed, published = str(tmp_path / "landed"), FolderTopic(str(tmp_path / "published"), "json")
-    records = [report(0), report(0, place=(0.0, 0.0)), report(0, place=(49.0, 17.0))]
-    body = json.dumps({"states": [wire_fields(row) | {"location": row["location"]} for row in records]})
+    body = snapshot_body([report(0), report(0, place=(0.0, 0.0)), report(0, place=(49.0, 17.0))])
 
     def land(*snapshot_ids):
         polls = [(number, 1, at(number), 200, body) for number in snapshot_ids]

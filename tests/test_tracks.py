@@ -16,8 +16,9 @@ from tests.compare import rows_of
 def straight_flight(truth, heading, origin=VIENNA, **fields):
     """Ten minutes at 200 m/s, passing over ``origin`` half way."""
     east, north = math.sin(math.radians(heading)), math.cos(math.radians(heading))
+    state = {"heading": heading, "velocity": 200.0, "truth": truth, **fields}
     return [
-        report(15 * n, place=offset(east * km, north * km, origin), heading=heading, velocity=200.0, truth=truth, **fields)
+        report(15 * n, place=offset(east * km, north * km, origin), **state)
         for n, km in enumerate(range(-60, 60, 3))
     ]
 
@@ -67,7 +68,8 @@ def test_motion_alone_keeps_generated_flights_apart(inputs):
 def test_routes_are_found_by_traffic_and_strays_are_flagged(spark, vienna):
     chance = random.Random(5)
     entries = {f"NORTH{n}": 360 + chance.uniform(-4, 4) for n in range(8)} | {f"SOUTH{n}": 170 for n in range(4)}
-    reports = [row for callsign, entry in (entries | {"STRAY": 265}).items() for row in arrival(callsign, entry, chance)]
+    flown = entries | {"STRAY": 265}
+    reports = [row for callsign, entry in flown.items() for row in arrival(callsign, entry, chance)]
     reports += arrival("GLIMPSE", 360, chance, from_km=9)
     matched = match_routes(observed(spark, reports), vienna)
     expected = [(name, "usual", 1 if name.startswith("NORTH") else 2) for name in entries]
