@@ -27,6 +27,7 @@ from holdshort.streaming import detectors, windows
 from holdshort.streaming.ingest import start_ingestion
 from holdshort.streaming.job import MAIN_BRANCHES, CongestionJob
 from holdshort.streaming.mirror import mirrored_branches
+from holdshort.workspace import short_lived
 
 _AFTER_METRICS = {"alerts": windows.ALERTS_STEP, "sliding": windows.sliding_scores()}
 _DETECTORS = {
@@ -62,8 +63,15 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
             scoring = scoring.then(_AFTER_METRICS[name])
         else:
             others.append(_DETECTORS[name])
-    branches = [scoring, *others]
-    job = CongestionJob(_topic(args), store, store.read(AIRPORTS), _settings(args), branches, args.wall_clock)
+    job = CongestionJob(
+        source=_topic(args),
+        output=store,
+        airports=store.read(AIRPORTS),
+        settings=_settings(args),
+        branches=[scoring, *others],
+        wall_clock=args.wall_clock,
+        max_lateness=args.max_lateness_minutes,
+    )
     job.start(args.rewind, args.every_seconds).awaitTermination()
 
 
@@ -129,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(score, _store_option, _stream_options, _scoring_options)
     option("--rewind", action="store_true", help="read the topic again from its earliest message")
     option("--wall-clock", action="store_true", help="time messages by the job's clock")
+    option("--max-lateness-minutes", type=_minutes, help="set later messages aside and drop older state")
     option("--also", nargs="+", default=[], choices=[*_AFTER_METRICS, *_DETECTORS], help="further tables to keep")
     option("--jdbc-url", help="also merge the four tables into this database")
 
@@ -155,7 +164,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdshort").setLevel(args.log_level)
-    args.run(build_session(), args)
+    spark = build_session()
+    with short_lived(spark):
+        args.run(spark, args)
 
 
 def _store_option(options: argparse.ArgumentParser) -> None:

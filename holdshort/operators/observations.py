@@ -1,9 +1,11 @@
 """From raw position reports to observations: cleaned, assigned to an airport and classified.
 
-Every step works row by row, so the same code serves the archive and the live stream.
+Every step works row by row, so the same code serves the archive and the live stream. The larger
+expressions are built once, since every micro-batch needs them again.
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,8 @@ def flatten_location(records: DataFrame) -> DataFrame:
 
 def normalize(reports: DataFrame) -> DataFrame:
     """Drop flat reports without a position on the globe and give the rest tidy, complete values."""
-    return _with_tidy_values(reports.where(_on_globe())).select(
+    tidy = reports.where(_on_globe()).withColumns(_tidy_values())
+    return tidy.select(
         "seq",
         "ts",
         "icao24",
@@ -89,31 +92,7 @@ def classify(assigned: DataFrame, thresholds: Thresholds = DEFAULTS.thresholds)
     Flags see the unrounded altitude but the rounded distance. They overlap: a gently descending
     aircraft can be both inbound and holding, and a parked one is an arrival for as long as it reports.
     """
-    on_ground, altitude, rate = F.col("on_ground"), F.col("altitude"), F.col("vert_rate")
-    low = altitude < thresholds.terminal_ceiling_m
-    inbound = on_ground | (low & (rate < -thresholds.climb_rate_ms))
-    outbound = ~on_ground & low & (rate > thresholds.climb_rate_ms)
-    holding = (
-        ~on_ground
-        & altitude.between(thresholds.holding_floor_m, thresholds.holding_ceiling_m)
-        & (F.abs(rate) < thresholds.holding_rate_ms)
-        & (F.col("distance_km") < thresholds.holding_radius_km)
-    )
-    rounded = {
-        "distance_km": round_exact(F.col("airport_km"), 2),
-        "altitude_m": round_exact(altitude, 1),
-        "velocity_ms": round_exact(F.col("velocity"), 1),
-        "heading": round_exact(F.col("heading"), 1),
-    }
-    flags = {
-        "is_inbound": inbound,
-        "is_outbound": outbound,
-        "is_arrival": inbound & (on_ground | (altitude < thresholds.arrival_ceiling_m)),
-        "is_departure": outbound & (altitude < thresholds.departure_ceiling_m),
-        "is_holding": holding,
-        "runway_load": near_ground(thresholds).cast("int"),
-    }
-    return assigned.withColumns(rounded).withColumns(flags)
+    return assigned.withColumns(_rounded_measures()).withColumns(_flags(thresholds))
 
 
 def enrich(normalized: DataFrame, airports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -141,7 +120,7 @@ def triage(decoded: DataFrame, index: AirportIndex, thresholds: Thresholds = DEF
             "payload": F.when(~F.col("readable"), F.col("payload")),
         }
     )
-    assigned = index.nearest(_with_tidy_values(screened), keep_uncovered=True)
+    assigned = index.nearest(screened.withColumns(_tidy_values()), keep_uncovered=True)
     reason = F.coalesce("reason", F.when(F.col("airport_icao").isNull(), "no_airport"))
     return classify(assigned, thresholds).select(
         *OBSERVATION_COLUMNS, "topic_partition", reason.alias("reason"), "payload"
@@ -152,18 +131,49 @@ def _on_globe() -> Column:
     return GLOBE.contains(F.col("latitude"), F.col("longitude"))
 
 
-def _with_tidy_values(reports: DataFrame) -> DataFrame:
-    """Apply the defaults for missing values. An altimeter that reads exactly 0 counts as missing."""
+@cache
+def _tidy_values() -> dict[str, Column]:
+    """Identifiers and measures with their defaults. An altimeter that reads exactly 0 counts as missing."""
     zero = F.lit(0.0)
     altimeters = [F.nullif(finite(name), zero) for name in ("barometric_altitude", "geometric_altitude")]
-    return reports.withColumns(
-        {
-            "icao24": tidy_address(F.coalesce(non_empty("id"), F.lit(UNKNOWN_ADDRESS))),
-            "callsign": non_empty(strip("callsign")),
-            "altitude": F.coalesce(*altimeters, zero),
-            "velocity": F.coalesce(finite("velocity"), zero),
-            "heading": F.coalesce(finite("heading"), zero),
-            "on_ground": F.coalesce("on_ground", F.lit(False)),
-            "vert_rate": F.coalesce(finite("vertical_rate"), zero),
-        }
+    return {
+        "icao24": tidy_address(F.coalesce(non_empty("id"), F.lit(UNKNOWN_ADDRESS))),
+        "callsign": non_empty(strip("callsign")),
+        "altitude": F.coalesce(*altimeters, zero),
+        "velocity": F.coalesce(finite("velocity"), zero),
+        "heading": F.coalesce(finite("heading"), zero),
+        "on_ground": F.coalesce("on_ground", F.lit(False)),
+        "vert_rate": F.coalesce(finite("vertical_rate"), zero),
+    }
+
+
+@cache
+def _rounded_measures() -> dict[str, Column]:
+    return {
+        "distance_km": round_exact(F.col("airport_km"), 2),
+        "altitude_m": round_exact(F.col("altitude"), 1),
+        "velocity_ms": round_exact(F.col("velocity"), 1),
+        "heading": round_exact(F.col("heading"), 1),
+    }
+
+
+@cache
+def _flags(thresholds: Thresholds) -> dict[str, Column]:
+    on_ground, altitude, rate = F.col("on_ground"), F.col("altitude"), F.col("vert_rate")
+    low = altitude < thresholds.terminal_ceiling_m
+    inbound = on_ground | (low & (rate < -thresholds.climb_rate_ms))
+    outbound = ~on_ground & low & (rate > thresholds.climb_rate_ms)
+    holding = (
+        ~on_ground
+        & altitude.between(thresholds.holding_floor_m, thresholds.holding_ceiling_m)
+        & (F.abs(rate) < thresholds.holding_rate_ms)
+        & (F.col("distance_km") < thresholds.holding_radius_km)
     )
+    return {
+        "is_inbound": inbound,
+        "is_outbound": outbound,
+        "is_arrival": inbound & (on_ground | (altitude < thresholds.arrival_ceiling_m)),
+        "is_departure": outbound & (altitude < thresholds.departure_ceiling_m),
+        "is_holding": holding,
+        "runway_load": near_ground(thresholds).cast("int"),
+    }

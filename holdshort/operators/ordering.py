@@ -10,19 +10,26 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import DAY, floor_time, from_micros, micros, shift
 from holdshort.workspace import materialize
 
 EVENT_ORDER = ("ts", "seq")
-# Shorter slices split a hot key further; longer ones leave fewer rows to stitch.
-TIME_SLICE = timedelta(minutes=10)
+SLICE_SECONDS_SETTING = "spark.holdshort.sliceSeconds"
 # monotonically_increasing_id keeps the place within a partition in its lowest bits.
 _PLACE_BITS = 33
 
 
+def time_slice() -> timedelta:
+    """How much of one key's time a task takes on: ten minutes, unless the session says otherwise.
+
+    Shorter slices split a hot key further; longer ones leave fewer rows to stitch. Results are the same.
+    """
+    return timedelta(seconds=float(SparkSession.active().conf.get(SLICE_SECONDS_SETTING, "600")))
+
+
 def time_range(rows: DataFrame, column: str = "ts") -> tuple[datetime, datetime] | None:
     """The least and greatest value of a timestamp column, or None if it has no values."""
     [(earliest, latest)] = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).collect()
@@ -49,7 +56,7 @@ def with_previous(
     the input is computed once.
     """
     carried = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, floor_time(order[0], TIME_SLICE)).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, floor_time(order[0], time_slice())).orderBy(*order)
     local = rows.withColumns(
         {"previous": F.lag(carried).over(in_slice), "_closes": F.lead(order[0]).over(in_slice).isNull()}
     ).withColumn("_opens", F.col("previous").isNull())
@@ -70,7 +77,7 @@ def with_upcoming(
     and keys must not be null.
     """
     sliced = rows.withColumns(
-        {"_block": floor_time(order[0], TIME_SLICE), "upcoming": F.when(is_target, F.struct(*order))}
+        {"_block": floor_time(order[0], time_slice()), "upcoming": F.when(is_target, F.struct(*order))}
     )
     backwards = [F.desc(name) for name in order]
     return _scan(sliced, keys, F.desc("_block"), backwards, "upcoming", F.min, F.least)

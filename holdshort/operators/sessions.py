@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import floor_time, micros, micros_between
-from holdshort.operators.ordering import EVENT_ORDER, TIME_SLICE
+from holdshort.operators.ordering import EVENT_ORDER, time_slice
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Sessions:
     @property
     def slice_length(self) -> timedelta:
         """How much time one span covers at most."""
-        return min(self.gap, TIME_SLICE)
+        return min(self.gap, time_slice())
 
     def slice(self) -> Column:
         """The slice of a row, by which it can be joined to its span."""

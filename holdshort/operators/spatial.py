@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,8 @@ from holdshort.workspace import checkpoint
 _MARGIN_RADIANS = 1e-8
 # What listing an airport under a cell takes, besides its code.
 _ENTRY_BYTES = 72
-_LONGEST_UNROLLED_LIST = 12
+# The code for a longer list would pass the size up to which the JVM compiles a method.
+_LONGEST_UNROLLED_LIST = 8
 
 
 def filter_boxes(rows: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
@@ -141,6 +142,7 @@ class AirportIndex:
         return row * self._cells_around + F.pmod(column, F.lit(self._cells_around))
 
 
+@cache
 def _haversines_to_listed(longest_list: int) -> Column:
     """An array with the haversine from the row's position to each listed airport; infinite beyond its rim."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import floor_time, micros, micros_between, minutes_between
-from holdshort.operators.ordering import EVENT_ORDER, TIME_SLICE, latest_per_key, lend_to_slices
+from holdshort.operators.ordering import EVENT_ORDER, latest_per_key, lend_to_slices, time_slice
 from holdshort.operators.sessions import Sessions
 from holdshort.settings import DEFAULTS
 
@@ -20,6 +20,7 @@ MOVEMENT_GAP = timedelta(minutes=3)
 APPROACH_TIME = timedelta(minutes=30)
 # After a longer silence, the same address and callsign are another flight.
 FLIGHT_GAP = timedelta(minutes=30)
+_MOST_LOANS_PER_EVENT = 10
 
 
 def latest_inbound(observations: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def runway_movements(observations: DataFrame) -> DataFrame:
     seen_just_before = micros_between(F.lag("ts").over(in_slice), "ts") <= micros(MOVEMENT_GAP)
     movement = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
     return (
-        lend_to_slices(flights.distinct(), "ts", TIME_SLICE, back=MOVEMENT_GAP)
+        lend_to_slices(flights.distinct(), "ts", max(time_slice(), MOVEMENT_GAP), back=MOVEMENT_GAP)
         .withColumn("moves", changed & seen_just_before)
         .where("moves AND NOT lent")
         .select("seq", "ts", *FLIGHT_KEY, movement.alias("movement"))
@@ -99,14 +100,15 @@ def with_next_event(
     rows: DataFrame, events: DataFrame, name: str, within: timedelta = APPROACH_TIME
 ) -> DataFrame:
     """Add the time of the flight's first event strictly after each row, null if none is ``within``."""
+    length = max(time_slice(), within / _MOST_LOANS_PER_EVENT)
     # Of the events that are lent to an earlier slice, only the first can matter there.
     visible = (
-        lend_to_slices(events, "ts", TIME_SLICE, ahead=within)
+        lend_to_slices(events, "ts", length, ahead=within)
         .groupBy(*FLIGHT_KEY, "slice", F.when(~F.col("lent"), F.col("ts")))
         .agg(F.min("ts").alias("ts"))
         .select(*FLIGHT_KEY, "slice", "ts", F.col("ts").alias(name))
     )
-    timeline = rows.withColumn("slice", floor_time("ts", TIME_SLICE)).unionByName(visible, allowMissingColumns=True)
+    timeline = rows.withColumn("slice", floor_time("ts", length)).unionByName(visible, allowMissingColumns=True)
     # Going backwards, a row comes before an event at the same time, which makes the match strict.
     backwards = Window.partitionBy(*FLIGHT_KEY, "slice").orderBy(F.desc("ts"), F.asc_nulls_first(name))
     matched = timeline.withColumn("_next", F.min(name).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))

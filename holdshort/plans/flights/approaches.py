@@ -17,7 +17,7 @@ from holdshort.workspace import materialize
 
 RING_WIDTH_KM = 10
 RING_MIDDLES_KM = (5, 15, 25, 35, 45)
-# A track seen in fewer rings shows too little of its way to be judged.
+# A track seen in fewer rings shows too little of its way to be compared.
 MIN_RINGS = 3
 # The grid divides three rings into this many sectors, which bounds an airport's cells at 24^3.
 _SECTORS = 24
@@ -39,8 +39,8 @@ def match_routes(
     all, ``no_routes`` where the airport has too few arrivals, and ``too_short`` for a glimpse of a track.
     """
     shapes = materialize(_arrival_shapes(observations, airports))
-    judged = F.col("rings") >= MIN_RINGS
-    routes = _grow_routes(_count_on_grid(shapes.where(judged)), corridor_km, min_arrivals, min_share)
+    comparable = F.col("rings") >= MIN_RINGS
+    routes = _grow_routes(_count_on_grid(shapes.where(comparable)), corridor_km, min_arrivals, min_share)
     choices = routes.groupBy("airport_icao").agg(F.collect_list(F.struct("route_no", "shape")).alias("routes"))
 
     def measured(route: Column) -> Column:
@@ -52,11 +52,11 @@ def match_routes(
 
     fits = F.col("nearest.deviation_km") <= corridor_km
     verdict = (
-        F.when(~judged, "too_short").when(F.isnull("routes"), "no_routes").when(fits, "usual").otherwise("unusual")
+        F.when(~comparable, "too_short").when(F.isnull("routes"), "no_routes").when(fits, "usual").otherwise("unusual")
     )
     return (
         shapes.join(choices, "airport_icao", "left")
-        .withColumn("nearest", F.when(judged, F.array_min(F.transform("routes", measured))))
+        .withColumn("nearest", F.when(comparable, F.array_min(F.transform("routes", measured))))
         .select(
             "airport_icao",
             "icao24",

@@ -20,7 +20,7 @@ _OWN_FEATURES = ("distance_km", "altitude_m", "velocity_ms", "vert_rate")
 
 
 def detect_circling(observations: DataFrame, labels: DataFrame, test_from: datetime) -> Evaluated:
-    """Train a forest on the labelled holding reports before ``test_from`` and judge all from then on.
+    """Train a forest on the labelled holding reports before ``test_from`` and classify all from then on.
 
     Both classes weigh the same in training. Without labels of both, every probability is one half.
     """
@@ -35,16 +35,16 @@ def detect_circling(observations: DataFrame, labels: DataFrame, test_from: datet
         weight = F.when(F.col("circling"), straight / circling).otherwise(1.0)
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, weightCol="weight", seed=SEED)
         model = forest.fit(train.withColumns({"label": F.col("circling").cast("double"), "weight": weight}))
-        judged = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+        classified = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
     else:
-        judged = test.withColumn("probability", F.lit(0.5))
+        classified = test.withColumn("probability", F.lit(0.5))
 
     predicted = (F.col("probability") >= 0.5).alias("predicted")
     right = (F.col("predicted") == F.col("circling")).cast("double")
     recall, specificity = F.avg(F.when(F.col("circling"), right)), F.avg(F.when(~F.col("circling"), right))
     return Evaluated.measure(
         "circling detector",
-        judged.select("seq", "icao24", "airport_icao", "probability", predicted, "circling"),
+        classified.select("seq", "icao24", "airport_icao", "probability", predicted, "circling"),
         accuracy=F.avg(right),
         balanced_accuracy=(recall + specificity) / 2,
     )

@@ -11,7 +11,7 @@ from holdshort.plans.models.phases import find_phases
 
 
 def learn_holding_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from labelled reports which holding flags are real circling, and judge the last day's."""
+    """Learn from labelled reports which holding flags are real circling, and classify the last day's."""
     inputs = Inputs(spark, data_dir)
     test_from = last_day(inputs.table("position_reports"), "ts")
     return detect_circling(inputs.observations, inputs.table("holding_labels"), test_from).predictions.drop("circling")

@@ -153,11 +153,11 @@ class Store:
             kept = self._current(table, periods, ~inside)
             self._rewrite(table, kept.unionByName(self._stamped(table, rows).where(inside)), periods)
 
-    def clear(self, *tables: Table) -> None:
-        """Make tables empty."""
+    def clear(self, *tables: Table, before: datetime | None = None) -> None:
+        """Empty tables, or drop only their periods that end by ``before``. No rows are read or written."""
         with self.transaction():
             for table in tables:
-                self._entry(table)["periods"] = {}
+                self._unlist(table, self._periods(table, until=before and floor_instant(before, table.period)))
 
     def _entry(self, table: Table) -> dict:
         if table.name not in self._tables:
@@ -201,9 +201,12 @@ class Store:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in fields]
         return rows.selectExpr(*casts, f"{entry['writes']}L AS _write")
 
-    def _rewrite(self, table: Table, rows: DataFrame, periods: list[str]) -> None:
+    def _unlist(self, table: Table, periods: list[str]) -> None:
         for period in periods:
             del self._entry(table)["periods"][period]
+
+    def _rewrite(self, table: Table, rows: DataFrame, periods: list[str]) -> None:
+        self._unlist(table, periods)
         self._write(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

@@ -77,4 +77,4 @@ def identify_inbound(metadata: DataFrame) -> Branch:
 
 
 INBOUND_BRANCH = Branch(_upsert_inbound, (INBOUND,))
-HOLDING_BRANCH = Branch(_upsert_holding, (HOLDING, EPISODES))
+HOLDING_BRANCH = Branch(_upsert_holding, (HOLDING,), state=(EPISODES,))

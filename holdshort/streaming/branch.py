@@ -38,12 +38,14 @@ class Branch:
     """A step that applies a batch to some tables.
 
     Attributes:
-        tables: All tables that the step writes.
-        cleared_by_rewind: Those of them that must not mix two readings of the same messages.
+        results: The tables that the step writes for others to read.
+        state: The tables that it writes only for itself; their old periods can be dropped.
+        cleared_by_rewind: The state that must not mix two readings of the same messages.
     """
 
     apply: Callable[[Store, Batch], None]
-    tables: tuple[Table, ...] = ()
+    results: tuple[Table, ...] = ()
+    state: tuple[Table, ...] = ()
     cleared_by_rewind: tuple[Table, ...] = ()
 
     def then(self, following: "Branch") -> "Branch":
@@ -53,5 +55,9 @@ class Branch:
             self.apply(store, batch)
             following.apply(store, batch)
 
-        cleared = self.cleared_by_rewind + following.cleared_by_rewind
-        return Branch(apply_both, self.tables + following.tables, cleared)
+        return Branch(
+            apply_both,
+            self.results + following.results,
+            self.state + following.state,
+            self.cleared_by_rewind + following.cleared_by_rewind,
+        )

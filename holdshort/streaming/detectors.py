@@ -139,8 +139,8 @@ def _match_holding_with_ground(store: Store, batch: Batch) -> None:
     store.upsert(HOLDING_WAITS, matched.withColumn("wait_minutes", minutes_between("ts", "ground_ts")))
 
 
-CIRCLING_BRANCH = Branch(_track_turns, (TURNS,), cleared_by_rewind=(TURNS,)).then(
+CIRCLING_BRANCH = Branch(_track_turns, state=(TURNS,), cleared_by_rewind=(TURNS,)).then(
     Branch(_announce_circling, (CIRCLING_ALERTS,))
 )
-LOST_CONTACT_BRANCH = Branch(_find_silences, (CONTACTS, LOST_CONTACTS))
-HOLDING_WAIT_BRANCH = Branch(_match_holding_with_ground, (GROUND_REPORTS, HOLDING_WAITS))
+LOST_CONTACT_BRANCH = Branch(_find_silences, (LOST_CONTACTS,), state=(CONTACTS,))
+HOLDING_WAIT_BRANCH = Branch(_match_holding_with_ground, (HOLDING_WAITS,), state=(GROUND_REPORTS,))

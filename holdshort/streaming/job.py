@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdshort.functions.times import DAY
 from holdshort.operators.observations import triage
 from holdshort.operators.ordering import time_range
 from holdshort.operators.spatial import AirportIndex
@@ -37,6 +38,7 @@ SET_ASIDE = Table(
     time="ts",
 )
 _CURRENT_PASS = "congestion.pass"
+_HORIZON = "congestion.horizon"
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,8 @@ class CongestionJob:
         airports: The known airports; those with a ``tracked_ordinal`` are scored.
         wall_clock: Time each message by the start of its micro-batch instead of its own ``ts``. Nothing
             is ever late then, but a backlog piles into the current window.
+        max_lateness: By default every message counts, however late. With a limit, observations further
+            than this behind the newest of earlier batches are set aside, and old state is dropped.
     """
 
     source: Topic
@@ -57,6 +61,7 @@ class CongestionJob:
     settings: Settings = DEFAULTS
     branches: Sequence[Branch] = MAIN_BRANCHES
     wall_clock: bool = False
+    max_lateness: timedelta | None = None
 
     def start(self, rewind: bool = False, interval: timedelta | None = None) -> StreamingQuery:
         """Start the job: from its saved progress, or at the end of the topic if it has none.
@@ -86,7 +91,7 @@ class CongestionJob:
         """
         store, window_seconds = self.output, self.settings.window.total_seconds()
         with store.transaction():
-            store.create(SET_ASIDE, *(table for branch in self.branches for table in branch.tables))
+            store.create(SET_ASIDE, *(table for branch in self.branches for table in branch.results + branch.state))
             saved = store.notes.get(_CURRENT_PASS)
             if saved and not rewind:
                 if saved["window_seconds"] != window_seconds:
@@ -94,6 +99,7 @@ class CongestionJob:
                 return saved
             for branch in self.branches:
                 store.clear(*branch.cleared_by_rewind)
+            store.notes.pop(_HORIZON, None)
             store.notes[_CURRENT_PASS] = {
                 "number": saved["number"] + 1 if saved else 1,
                 "after": None if rewind else self.source.end(store.spark),
@@ -102,17 +108,34 @@ class CongestionJob:
             return store.notes[_CURRENT_PASS]
 
     def _apply(self, index: AirportIndex, pass_no: int, messages: DataFrame) -> None:
-        reason = F.col("reason")
+        store, reason = self.output, F.col("reason")
         triaged = triage(decode(messages), index, self.settings.thresholds)
         # Traffic between airports is neither scored nor faulty. The rest is written once for all branches.
         checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport"))))
+        if horizon := self._horizon():
+            checked = checked.withColumn("reason", F.coalesce(reason, F.when(F.col("ts") < horizon, "too_late")))
         observations = checked.where(reason.isNull())
         writes = [partial(self._set_aside, checked)]
         if span := time_range(observations):
             log.info("applying observations from %s to %s", *span)
             batch = Batch(observations, *span, self.airports, self.settings, pass_no)
-            writes += [partial(branch.apply, self.output, batch) for branch in self.branches]
-        side_by_side(self.output.spark, writes)
+            writes += [partial(branch.apply, store, batch) for branch in self.branches]
+        side_by_side(store.spark, writes)
+        if span and self.max_lateness is not None:
+            self._advance_horizon(span[1] - self.max_lateness)
+
+    def _horizon(self) -> datetime | None:
+        """The time before which observations are too late. It outlasts the limit, since the state is gone."""
+        saved = self.output.notes.get(_HORIZON)
+        return datetime.fromisoformat(saved) if saved else None
+
+    def _advance_horizon(self, proposed: datetime) -> None:
+        horizon = max(proposed, self._horizon() or proposed)
+        self.output.notes[_HORIZON] = horizon.isoformat()
+        # Branches look back a little from their earliest observation; a day covers all of them.
+        unreachable = horizon - self.settings.window - DAY
+        for branch in self.branches:
+            self.output.clear(*branch.state, before=unreachable)
 
     def _set_aside(self, checked: DataFrame) -> None:
         refusal = F.when(F.col("is_inbound") | F.col("is_holding"), F.col("reject_reason"))

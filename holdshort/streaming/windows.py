@@ -100,7 +100,7 @@ def sliding_scores(length: timedelta = timedelta(minutes=5)) -> Branch:
     return Branch(upsert_sliding, (SLIDING_METRICS,))
 
 
-SIGHTINGS_BRANCH = Branch(_record_sightings, (SIGHTINGS,), cleared_by_rewind=(SIGHTINGS,))
+SIGHTINGS_BRANCH = Branch(_record_sightings, state=(SIGHTINGS,), cleared_by_rewind=(SIGHTINGS,))
 METRICS_BRANCH = SIGHTINGS_BRANCH.then(Branch(_upsert_metrics, (METRICS,)))
 # These two steps follow the metrics branch.
 HISTORY_STEP = Branch(_append_history, (HISTORY,))

@@ -31,21 +31,22 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path under the shared root."""
-    return f"{shared_root(spark)}/holdshort/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/holdshort/{purpose}-{uuid.uuid4().hex}"
+    _to_remove.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table that later steps can prune and measure."""
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    _to_remove.get([]).append(path)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the tables that :func:`materialize` made inside; for steps that repeat for ever."""
+    """On leaving, remove the folders that were made inside, so that repeated steps leave nothing behind."""
     made: list[str] = []
     token = _to_remove.set(made)
     try:

@@ -27,9 +27,9 @@ def test_circling_is_recognised_without_the_labels_of_the_test_day(inputs, test_
     predictions = detect_circling(inputs.observations, earlier, test_from).predictions.drop("circling")
     candidates = inputs.observations.where(F.col("is_holding") & (F.col("ts") >= test_from))
     assert rows_of(predictions, "seq") == rows_of(candidates.select("seq").distinct())
-    judged = predictions.join(labels, "seq").toPandas()
-    assert judged.probability.between(0, 1).all()
-    assert (judged.predicted == judged.circling).groupby(judged.circling).mean().mean() >= 0.9
+    labelled = predictions.join(labels, "seq").toPandas()
+    assert labelled.probability.between(0, 1).all()
+    assert (labelled.predicted == labelled.circling).groupby(labelled.circling).mean().mean() >= 0.9
 
 
 def test_without_labels_of_both_kinds_the_detector_is_undecided(spark):

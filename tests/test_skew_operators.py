@@ -43,18 +43,26 @@ def by_key(events):
     return grouped
 
 
+@pytest.fixture(params=[45, 600], ids=["short slices", "long slices"])
+def any_slice(spark, request):
+    spark.conf.set(ordering.SLICE_SECONDS_SETTING, request.param)
+    assert ordering.time_slice() == timedelta(seconds=request.param)
+    yield
+    spark.conf.unset(ordering.SLICE_SECONDS_SETTING)
+
+
 def test_latest_and_earliest_row(table, by_key):
     for pick, place in ((ordering.latest_per_key, -1), (ordering.earliest_per_key, 0)):
         assert rows_of(pick(table, ["key"])) == sorted(tuple(rows[place].values()) for rows in by_key.values())
 
 
-def test_previous_row(table, by_key):
+def test_previous_row(table, by_key, any_slice):
     found = ordering.with_previous(table, ["key"], ["seq"]).select("seq", F.col("previous.seq").alias("before"))
     pairs = [pair for rows in by_key.values() for pair in pairwise([{"seq": None}, *rows])]
     assert rows_of(found) == sorted((row["seq"], before["seq"]) for before, row in pairs)
 
 
-def test_upcoming_target(table, by_key):
+def test_upcoming_target(table, by_key, any_slice):
     found = ordering.with_upcoming(table, ["key"], F.col("value") > 45)
     assert rows_of(found.select("seq", F.col("upcoming.seq").alias("target"))) == sorted(
         (row["seq"], next((later["seq"] for later in rows[place:] if later["value"] > 45), None))
@@ -87,7 +95,7 @@ def test_row_numbers_follow_the_order_across_partitions(table, events):
 
 
 @pytest.mark.parametrize("gap", [timedelta(seconds=90), timedelta(minutes=25)])
-def test_sessions(table, by_key, gap):
+def test_sessions(table, by_key, gap, any_slice):
     steps = {"moved": lambda before, after: F.abs(after["value"] - before["value"])}
     sessions = Sessions(["key"], gap, ["value"], steps, {"peak": F.col("value")}).of(table)
     runs = []

@@ -121,6 +121,16 @@ def test_a_running_job_skips_the_backlog_and_follows_new_messages(job, send):
         replace(live, settings=Settings(window=5 * MINUTE)).run()
 
 
+def test_a_lateness_limit_drops_old_state_but_no_result(job, send):
+    limited = job(windows.METRICS_BRANCH, max_lateness=10 * MINUTE)
+    send(report(0), report(300_000))
+    send(report(1, "too late"), report(299_400, "in time"))
+    store = limited.run()
+    assert rows_of(store.read(SET_ASIDE), "icao24", "reason") == [("too late", "too_late")]
+    assert rows_of(store.read(METRICS), "window_start") == [(at(0),), (at(299_400),), (at(300_000),)]
+    assert rows_of(store.read(windows.SIGHTINGS), "window_start") == [(at(299_400),), (at(300_000),)]
+
+
 def test_on_the_wall_clock_arrival_decides_and_nothing_is_late(job, send):
     by_clock = job(windows.METRICS_BRANCH, wall_clock=True)
     send(report(500_000), report(0, **PARKED), report(-900_000, "other"))
