@@ -1,5 +1,7 @@
 """How far messages arrive out of order, and when pollers got nothing at all."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,17 @@ from holdshort.sources.snapshots import HTTP_OK, HTTP_RATE_LIMITED
 CANDIDATE_DELAY_MINUTES = (1, 2, 10)
 
 
-def with_lateness(arrivals: DataFrame) -> DataFrame:
-    """Add ``lateness_s``: how far a row's ``ts`` lies behind the greatest one that arrived before it."""
-    leading = with_running_max(arrivals, "seq", "ts", "_newest", even_cuts(arrivals, "seq"))
-    return leading.withColumn("lateness_s", seconds_between("ts", "_newest")).drop("_newest")
+def late_arrivals(records: DataFrame, delay: timedelta) -> DataFrame:
+    """The ``seq`` and ``lateness_s`` of each record that arrived more than ``delay`` late, once."""
+    arrivals = _with_lateness(records.select("seq", "ts").distinct(), even_cuts(records, "seq"))
+    return arrivals.where(F.col("lateness_s") > delay.total_seconds()).drop("ts")
 
 
 def lateness_by_minute(messages: DataFrame) -> DataFrame:
     """Per topic partition and minute: how many messages each candidate delay would not wait for."""
     lateness = F.col("lateness_s")
     return (
-        with_lateness(messages.select("seq", "ts", "topic_partition"))
+        _with_lateness(messages.select("seq", "ts", "topic_partition"), even_cuts(messages, "seq"))
         .groupBy("topic_partition", floor_time("ts", MINUTE).alias("minute_start"))
         .agg(
             F.count("*").alias("messages"),
@@ -56,3 +58,9 @@ def outages(snapshots: DataFrame) -> DataFrame:
             seconds_between("first.polled_at", "upcoming.polled_at").alias("outage_s"),
         )
     )
+
+
+def _with_lateness(arrivals: DataFrame, cuts: list[float]) -> DataFrame:
+    """Add ``lateness_s``: how far a row's ``ts`` lies behind the greatest one that arrived before it."""
+    leading = with_running_max(arrivals, "seq", "ts", "_newest", cuts)
+    return leading.withColumn("lateness_s", seconds_between("ts", "_newest")).drop("_newest")

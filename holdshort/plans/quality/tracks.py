@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.geo import EARTH_RADIUS_KM, dead_reckon_km
 from holdshort.functions.times import floor_time, seconds_between, shift
+from holdshort.operators.joins import Lookup
 from holdshort.operators.observations import UNKNOWN_ADDRESS
 from holdshort.operators.ordering import earliest_per_key
 from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, count_activity, latest_sightings
@@ -31,6 +32,8 @@ DEFAULT_ADDRESSES = ("000000", "000001", "ffffff")
 # Stray fixes make a track jump now and then; several aircraft under one name jump all the time.
 SHARED_FROM_JUMPS = 10
 SHARED_FROM_JUMP_SHARE = 0.2
+# A callsign is unique only among the flights under way, so it identifies an aircraft for about this long.
+_CALLSIGN_PERIOD = timedelta(minutes=10)
 
 # Reports are projected to common instants this far apart. Two projections belong to one aircraft if
 # they meet well inside the separation that aircraft keep: 5.5 km apart, or 300 m above each other.
@@ -50,8 +53,13 @@ def split_tracks(reports: DataFrame) -> DataFrame:
     A track that was traced to a real address has that as its id; any other is named after the shared
     address and its first report, so ids can stand in for addresses without colliding.
     """
-    shared = materialize(_of_shared_addresses(reports).distinct().withColumn("flight", F.upper("callsign")))
-    named = materialize(_by_callsign(shared, reports))
+    marked = _mark_shared(reports).withColumn("flight", F.upper("callsign"))
+    by_callsign = materialize(_name_by_callsign(materialize(marked.where("is_shared").distinct())))
+    missing = F.col("icao24").isin(*MISSING_ADDRESSES)
+    unshared = marked.where("NOT is_shared").withColumn("track_id", F.col("icao24"))
+    senders = unshared.unionByName(by_callsign.where(~missing), allowMissingColumns=True)
+    named = by_callsign.where(~missing).unionByName(materialize(_trace_senders(by_callsign.where(missing), senders)))
+
     own_name = F.concat_ws("/", "icao24", "seq")
     roots = named.select(F.col("seq").alias("parent"), F.coalesce("track_id", own_name).alias("continued"))
     links = _follow_to_roots(materialize(_motion_links(named))).join(roots, "parent")
@@ -91,44 +99,47 @@ def _looks_shared(jumps: Column, reports: Column) -> Column:
     return (jumps >= SHARED_FROM_JUMPS) & (jumps >= reports * SHARED_FROM_JUMP_SHARE)
 
 
-def _of_shared_addresses(reports: DataFrame) -> DataFrame:
-    """The known hot addresses are picked by a filter, which keeps them out of the join."""
+def _mark_shared(reports: DataFrame) -> DataFrame:
+    """Add ``is_shared``: the address is missing, a known default, or keeps jumping."""
     known = F.col("icao24").isin(*MISSING_ADDRESSES, *DEFAULT_ADDRESSES)
-    others = reports.where(~known)
-    found = materialize(jumping_addresses(others).where(_looks_shared(F.col("jumps"), F.col("reports"))))
-    return reports.where(known).unionByName(others.join(found, "icao24", "left_semi"))
+    jumping = jumping_addresses(reports.where(~known)).where(_looks_shared(F.col("jumps"), F.col("reports")))
+    looked_up = Lookup(materialize(jumping.select("icao24", "jumps")), "icao24").left_join(reports, F.col("seq"))
+    return looked_up.withColumn("is_shared", known | F.isnotnull("jumps")).drop("jumps")
 
 
-def _by_callsign(shared: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``track_id`` and ``evidence`` where the callsign settles them."""
+def _name_by_callsign(shared: DataFrame) -> DataFrame:
+    """Add ``track_id`` and ``evidence`` where one aircraft could have sent all of an address's ``flight``."""
     flight = ["icao24", "flight"]
     steps = {"jumps": lambda before, after: is_jump(before, after).cast("int")}
     sessions = Sessions(flight, FLIGHT_GAP, ("latitude", "longitude"), steps)
     session = Window.partitionBy(*flight, "session_start")
     flyable = ~_looks_shared(F.sum("jumps").over(session), F.sum("reports").over(session))
     name = F.concat_ws("/", "icao24", F.min("first").over(session)["seq"])
-    tracks = sessions.link(sessions.spans(shared.where(F.isnotnull("flight")))).select(
-        *flight, "slice", F.when(flyable, name).alias("named")
-    )
-    # Those who send a callsign around a slice, each under the id that their own reports get.
-    senders = (
-        reports.where(~F.col("icao24").isin(*MISSING_ADDRESSES) & F.isnotnull("callsign"))
-        .select("icao24", F.upper("callsign").alias("flight"), sessions.slice().alias("slice"))
-        .distinct()
-        .join(tracks.withColumn("is_shared", F.lit(True)), [*flight, "slice"], "left")
-        .withColumn("sender", F.when(F.col("is_shared"), F.col("named")).otherwise(F.col("icao24")))
-        .withColumn("slice", F.explode(F.array(*(shift("slice", n * sessions.slice_length) for n in (-1, 0, 1)))))
-        .groupBy("flight", "slice")
-        .agg(F.when(F.min("sender") == F.max("sender"), F.min("sender")).alias("sole_sender"))
-    )
-    recovered = F.when(F.col("icao24").isin(*MISSING_ADDRESSES), F.col("sole_sender"))
-    evidence = F.when(recovered.isNotNull(), "address").when(F.isnotnull("named"), "callsign")
+    spans = sessions.link(sessions.spans(shared.where(F.isnotnull("flight"))))
     return (
         shared.withColumn("slice", sessions.slice())
-        .join(tracks, [*flight, "slice"], "left")
-        .join(senders, ["flight", "slice"], "left")
-        .select(*shared.columns, F.coalesce(recovered, "named").alias("track_id"), evidence.alias("evidence"))
+        .join(spans.select(*flight, "slice", F.when(flyable, name).alias("track_id")), [*flight, "slice"], "left")
+        .select(*shared.columns, "track_id", F.when(F.isnotnull("track_id"), "callsign").alias("evidence"))
+    )
+
+
+def _trace_senders(unaddressed: DataFrame, senders: DataFrame) -> DataFrame:
+    """Give reports without an address the track that alone was sending their callsign at about that time."""
+    period = floor_time("ts", _CALLSIGN_PERIOD)
+    nearby_periods = F.array(*(shift(period, step * _CALLSIGN_PERIOD) for step in (-1, 0, 1)))
+    sole_senders = (
+        senders.select("flight", "track_id", period.alias("ts"))
+        .distinct()
+        .withColumn("period", F.explode(nearby_periods))
+        .groupBy("flight", "period")
+        .agg(F.when(F.min("track_id") == F.max("track_id"), F.min("track_id")).alias("sender"))
     )
+    traced = {
+        "track_id": F.coalesce("sender", "track_id"),
+        "evidence": F.when(F.isnotnull("sender"), "address").otherwise(F.col("evidence")),
+    }
+    matched = unaddressed.withColumn("period", period).join(sole_senders, ["flight", "period"], "left")
+    return matched.withColumns(traced).select(*unaddressed.columns)
 
 
 def _motion_links(named: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdshort.functions.times import utc_date
 from holdshort.operators.scoring import FLAG_COLUMNS, METRIC_COLUMNS, WINDOW_KEY, window_metrics, with_window
 from holdshort.plans.inputs import Inputs, new_store
-from holdshort.plans.quality.feeds import with_lateness
+from holdshort.plans.quality.feeds import late_arrivals
 from holdshort.plans.upkeep import metrics
 from holdshort.plans.upkeep.details import TARGETS, purge_stale, route_and_check
 from holdshort.settings import Settings, Weights
@@ -44,8 +44,7 @@ def backfill_metrics(spark: SparkSession, data_dir: str, settings: Settings = TR
 def correct_late_windows(spark: SparkSession, data_dir: str, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """Score the timely reports, apply the late ones afterwards, and list the windows that they touch."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
-    arrivals = with_lateness(inputs.table("position_reports").select("seq", "ts").distinct())
-    late_seqs = arrivals.where(F.col("lateness_s") > delay.total_seconds()).select("seq", "lateness_s")
+    late_seqs = late_arrivals(inputs.table("position_reports"), delay)
     flags = inputs.observations.select("seq", "ts", "airport_icao", "icao24", *FLAG_COLUMNS).distinct()
     observations = materialize(flags.join(late_seqs, "seq", "left"))
     timely, late = observations.where(F.isnull("lateness_s")), observations.where(F.isnotnull("lateness_s"))

@@ -128,7 +128,9 @@ class Store:
             periods = self._entry(table)["periods"]
             crowded = [period for period, folders in periods.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD]
             if crowded:
-                self._rewrite(table, self._current(table, crowded).hint("rebalance"), crowded)
+                # Files that each hold a short range of time let later reads skip most of them.
+                order = [column for column in (table.time, *table.key, "_write") if column]
+                self._rewrite(table, self._current(table, crowded).repartitionByRange(*order), crowded)
             self._last_added[table.name] = self._write(table, self._stamped(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:

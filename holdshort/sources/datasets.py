@@ -30,6 +30,7 @@ SCHEMAS = {
         holding_duration_min double, last_seen timestamp""",
     "holding_labels": "seq bigint, circling boolean",
 }
+_FILES_PER_PARTITION = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,10 +48,10 @@ def stream_files(
 ) -> DataFrame:
     """Stream a folder, or a single file, oldest files first.
 
-    A backlog is worked off in micro-batches of ``files_per_batch``, by default a few files per core.
+    A backlog is worked off in micro-batches of ``files_per_batch``, by default some per shuffle partition.
     """
     parent, separator, name = path.rstrip("/").rpartition("/")
-    limit = files_per_batch or 4 * spark.sparkContext.defaultParallelism
+    limit = files_per_batch or _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, recursiveFileLookup=True)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.load(f"{parent}{separator}{{{name}}}", file_format)

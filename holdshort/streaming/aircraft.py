@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.functions.times import HOUR
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import latest_per_key
 from holdshort.operators.tracking import VISIT_KEY, describe_episodes, holding_sessions, latest_inbound
@@ -24,6 +25,7 @@ IDENTIFIED_INBOUND = Table(
     """seq bigint, ts timestamp, icao24 string, callsign string, airport_icao string, distance_km double,
     known boolean, type string, operator string, built string""",
     time="ts",
+    period=HOUR,
 )
 
 
