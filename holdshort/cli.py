@@ -22,11 +22,12 @@ from holdshort.sinks.tables import AIRPORTS, HISTORY, METADATA, METRICS, init_st
 from holdshort.sources import registry
 from holdshort.sources.alpine import ALPINE_BOX, seed_airports
 from holdshort.sources.datasets import SCHEMAS
+from holdshort.sources.snapshots import stream_polls
 from holdshort.sources.topics import FolderTopic, KafkaTopic, Topic
 from holdshort.streaming import detectors, windows
 from holdshort.streaming.ingest import start_ingestion
 from holdshort.streaming.job import MAIN_BRANCHES, CongestionJob
-from holdshort.streaming.mirror import mirrored_branches
+from holdshort.streaming.mirror import mirror_lookup_tables, mirrored_branches
 from holdshort.workspace import short_lived
 
 _AFTER_METRICS = {"alerts": windows.ALERTS_STEP, "sliding": windows.sliding_scores()}
@@ -51,13 +52,18 @@ def load_register(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the records of landed snapshots as position messages."""
     boxes, progress = args.box or [ALPINE_BOX], Store(spark, args.progress)
-    start_ingestion(args.snapshots, boxes, _topic(args), progress, args.every_seconds).awaitTermination()
+    polls = stream_polls(spark, args.snapshots, args.snapshot_format)
+    start_ingestion(polls, boxes, _topic(args), progress, args.every_seconds).awaitTermination()
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream position messages into the metrics, history, inbound and holding tables."""
     store = Store(spark, args.store)
-    scoring, *others = mirrored_branches(Database(spark, args.jdbc_url)) if args.jdbc_url else MAIN_BRANCHES
+    scoring, *others = MAIN_BRANCHES
+    if args.jdbc_url:
+        database = Database(spark, args.jdbc_url)
+        mirror_lookup_tables(store, database)
+        scoring, *others = mirrored_branches(database)
     for name in dict.fromkeys(args.also):
         if name in _AFTER_METRICS:
             scoring = scoring.then(_AFTER_METRICS[name])
@@ -130,7 +136,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--register", required=True, help="a register file, or a folder of them")
 
     option = command(ingest, _stream_options)
-    option("--snapshots", required=True, help="folder in which polls land as Parquet")
+    option("--snapshots", required=True, help="folder in which polls land")
+    option("--snapshot-format", choices=["parquet", "json"], default="parquet", help="a table, or a file per answer")
     option("--progress", required=True, help="folder for the job's own progress")
     option("--box", action="append", type=BoundingBox.parse, help="'south north west east' (default: the Alps)")
 
@@ -139,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--wall-clock", action="store_true", help="time messages by the job's clock")
     option("--max-lateness-minutes", type=_minutes, help="set later messages aside and drop older state")
     option("--also", nargs="+", default=[], choices=[*_AFTER_METRICS, *_DETECTORS], help="further tables to keep")
-    option("--jdbc-url", help="also merge the four tables into this database")
+    option("--jdbc-url", help="also merge the tables into this database")
 
     option = command(dashboard, _store_option)
     option("--output", required=True, help="store for the panel tables")

@@ -15,6 +15,7 @@ from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, import_ro
 from holdshort.sources.alpine import ALPINE_BOX
 from holdshort.sources.datasets import table_path
 from holdshort.sources.messages import FIELD_COLUMNS, decode
+from holdshort.sources.snapshots import stream_polls
 from holdshort.sources.topics import FolderTopic, replay
 from holdshort.streaming import aircraft, archive, detectors, windows
 from holdshort.streaming.branch import Branch
@@ -34,7 +35,8 @@ def congestion_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_snapshots(spark: SparkSession, data_dir: str, boxes: Sequence[BoundingBox] = (ALPINE_BOX,)) -> DataFrame:
     """Publish the landed records inside the boxes as flat JSON messages, and decode those again."""
     topic = FolderTopic(new_folder(spark, "topic"), file_format="json")
-    start_ingestion(table_path(data_dir, "poll_snapshots"), boxes, topic, new_store(spark)).awaitTermination()
+    polls = stream_polls(spark, table_path(data_dir, "poll_snapshots"))
+    start_ingestion(polls, boxes, topic, new_store(spark)).awaitTermination()
     published = decode(topic.read(spark, PUBLISHED_SCHEMA))
     return published.select("snapshot_id", "record_no", "ts", "topic_partition", *FIELD_COLUMNS)
 

@@ -44,7 +44,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """Stream a folder, or a single file, oldest files first.
 
@@ -54,4 +59,4 @@ def stream_files(
     limit = files_per_batch or _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, recursiveFileLookup=True)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
-    return reader.load(f"{parent}{separator}{{{name}}}", file_format)
+    return reader.load(f"{parent}{separator}{{{name}}}", file_format, **options)

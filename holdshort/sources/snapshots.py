@@ -1,18 +1,36 @@
 """Answers of the position service: one JSON body per poll, with an array of nested records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.sources.datasets import SCHEMAS, stream_files
 from holdshort.sources.messages import FIELDS, with_strict_json
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 429
+_ANSWERS_PER_BATCH = 10_000
 
 # A record has the fields of a message, with one nested location in place of the two coordinates.
 _LOCATION = ("location", "location", "struct<lat: double, lon: double>")
 _RECORD_FIELDS = [_LOCATION if field[0] == "latitude" else field for field in FIELDS if field[0] != "longitude"]
 
 
+def stream_polls(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Stream landed polls: a Parquet table of them, or with ``json`` one file per successful answer.
+
+    Such a file is identified by its path and timed by the ``time`` in it, or else by when it landed.
+    """
+    if file_format == "parquet":
+        return stream_files(spark, path, SCHEMAS["poll_snapshots"])
+    stated = F.timestamp_seconds(F.get_json_object("value", "$.time").try_cast("decimal(11, 0)"))
+    return stream_files(spark, path, "value string", "text", _ANSWERS_PER_BATCH, wholetext="true").select(
+        F.xxhash64("_metadata.file_path").alias("snapshot_id"),
+        F.coalesce(stated, "_metadata.file_modification_time").alias("polled_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def answered(snapshots: DataFrame) -> DataFrame:
     """Each successful poll once, however often it landed."""
     return snapshots.where(F.col("http_status") == HTTP_OK).select("snapshot_id", "polled_at", "body").distinct()

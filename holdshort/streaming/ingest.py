@@ -14,7 +14,6 @@ from holdshort.operators.ordering import time_range, with_row_number
 from holdshort.operators.spatial import filter_boxes
 from holdshort.sinks.store import Store, Table
 from holdshort.sources import messages, snapshots
-from holdshort.sources.datasets import SCHEMAS, stream_files
 from holdshort.sources.topics import MESSAGE_SCHEMA, Topic
 from holdshort.streaming.writers import write_to_store
 
@@ -44,9 +43,9 @@ def to_messages(polls: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
 
 
 def start_ingestion(
-    source: str, boxes: Sequence[BoundingBox], output: Topic, progress: Store, interval: timedelta | None = None
+    source: DataFrame, boxes: Sequence[BoundingBox], output: Topic, progress: Store, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Stream the snapshots that land in ``source`` and publish the records of each once.
+    """Publish the records of each snapshot in ``source``, a stream of landed polls, once.
 
     ``progress`` remembers the snapshots seen and the last ``seq`` given out. A segment is named after
     the ``seq`` it follows, so a batch that is retried after a crash finds its segment published.
@@ -66,5 +65,4 @@ def start_ingestion(
             output.publish(numbered.withColumn("seq", F.col("seq") + last_seq), f"after-{last_seq}")
             progress.notes[_LAST_SEQ] = last_seq + count
 
-    stream = stream_files(progress.spark, source, SCHEMAS["poll_snapshots"])
-    return write_to_store(stream, progress, "ingestion", publish, interval)
+    return write_to_store(source, progress, "ingestion", publish, interval)

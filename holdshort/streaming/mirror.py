@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from holdshort.operators.constraints import Rules
+from holdshort.sinks import tables
 from holdshort.sinks.database import Database
 from holdshort.sinks.store import Store, Table
-from holdshort.sinks.tables import DETAIL_RULES, HISTORY, HISTORY_RULES, HOLDING, INBOUND, METRIC_RULES, METRICS
 from holdshort.streaming.aircraft import HOLDING_BRANCH, INBOUND_BRANCH
 from holdshort.streaming.branch import Batch, Branch
 from holdshort.streaming.windows import HISTORY_STEP, METRICS_BRANCH
@@ -14,16 +14,22 @@ from holdshort.streaming.windows import HISTORY_STEP, METRICS_BRANCH
 _INTERNAL_COLUMNS = ("pass_no", "history_id", "seq")
 
 
+def mirror_lookup_tables(store: Store, database: Database) -> None:
+    """Merge the airports and the aircraft register into ``database``, for the panels to join."""
+    for table, rules in ((tables.AIRPORTS, tables.AIRPORT_RULES), (tables.METADATA, tables.METADATA_RULES)):
+        database.merge(table.name, store.read(table), table.key, rules)
+
+
 def mirrored_branches(database: Database) -> Sequence[Branch]:
     """The metrics, inbound and holding branches, each merging its changes into ``database``.
 
     The database is written before the batch commits. A retried batch merges the same rows again.
     """
-    metrics = METRICS_BRANCH.then(_mirror(database, METRICS, METRIC_RULES))
+    metrics = METRICS_BRANCH.then(_mirror(database, tables.METRICS, tables.METRIC_RULES))
     return (
-        metrics.then(HISTORY_STEP).then(_mirror(database, HISTORY, HISTORY_RULES)),
-        INBOUND_BRANCH.then(_mirror(database, INBOUND, DETAIL_RULES)),
-        HOLDING_BRANCH.then(_mirror(database, HOLDING, DETAIL_RULES)),
+        metrics.then(HISTORY_STEP).then(_mirror(database, tables.HISTORY, tables.HISTORY_RULES)),
+        INBOUND_BRANCH.then(_mirror(database, tables.INBOUND, tables.DETAIL_RULES)),
+        HOLDING_BRANCH.then(_mirror(database, tables.HOLDING, tables.DETAIL_RULES)),
     )
 
 

@@ -69,8 +69,9 @@ def observed(spark: SparkSession, reports: list[dict]) -> DataFrame:
 
 
 def snapshot_body(reports: list[dict]) -> str:
-    """Reports as one answer of the position service."""
-    return json.dumps({"states": [wire_fields(row) | {"location": row["location"]} for row in reports]})
+    """Reports as one answer of the position service, at the time of the first."""
+    states = [wire_fields(row) | {"location": row["location"]} for row in reports]
+    return json.dumps({"time": int(reports[0]["ts"].timestamp()), "states": states}, indent=1)
 
 
 def wire_fields(row: dict) -> dict:

@@ -13,7 +13,7 @@ from tests.builders import airport, frame
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

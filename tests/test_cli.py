@@ -4,9 +4,10 @@ import pytest
 
 from holdshort.cli import main
 from holdshort.plans.dashboard.refresh import read_panel
+from holdshort.sinks.database import Database
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import HISTORY, INBOUND, METRICS
-from tests.builders import DESCENDING, PARKED, archive, at, frame, report, snapshot_body
+from tests.builders import DESCENDING, PARKED, archive, at, report, snapshot_body
 from tests.compare import rows_of
 
 
@@ -17,15 +18,17 @@ def run(spark, tmp_path):
 
 
 def test_from_snapshots_to_the_dashboard(spark, tmp_path, run):
-    polls = {0: [report(0, "gone", **PARKED)], 240: [report(0)], 330: [report(0), report(0, "def456", **DESCENDING)]}
-    landed = [(second, 1, at(second), 200, snapshot_body(reports)) for second, reports in polls.items()]
-    frame(spark, landed, "poll_snapshots").write.parquet(str(tmp_path / "landed"))
+    (tmp_path / "landed").mkdir()
+    answers = [[report(0, "gone", **PARKED)], [report(240)], [report(330), report(330, "def456", **DESCENDING)]]
+    for number, reports in enumerate(answers):
+        (tmp_path / "landed" / f"{number}.json").write_text(snapshot_body(reports))
+    database = Database.embedded(spark)
     (tmp_path / "register.tsv").write_text("icao24\ttypecode\toperatoricao\tbuilt\nabc123\tA320\tAUA\t2001\n")
 
     run("init --store @/store")
     run("load-register --store @/store --register @/register.tsv")
-    run("ingest --snapshots @/landed --topic @/topic --progress @/ingestion")
-    run("score --store @/store --topic @/topic --rewind --also alerts lost-contact")
+    run("ingest --snapshots @/landed --snapshot-format json --topic @/topic --progress @/ingestion")
+    run(f"score --store @/store --topic @/topic --rewind --also alerts lost-contact --jdbc-url {database.url}")
     run("purge --store @/store")
     run("repair-history --store @/store")
     run(f"dashboard --store @/store --output @/panels --now {at(340).isoformat()}")
@@ -35,6 +38,8 @@ def test_from_snapshots_to_the_dashboard(spark, tmp_path, run):
     assert rows_of(tables.read(HISTORY), "ts") == [(at(60),), (at(300),), (at(360),)]
     assert rows_of(read_panel(panels, "busiest_airports")) == [(1, "Vienna International Airport", 5.5, "green")]
     assert rows_of(read_panel(panels, "holding_overview"), "type", "operator", "holding_min") == [("A320", "AUA", 1.5)]
+    mirrored = {name: database.read(name).count() for name in ("airports", "aircraft_metadata", "airport_metrics")}
+    assert mirrored == {"airports": 18, "aircraft_metadata": 1, "airport_metrics": 3}
 
 
 def test_a_backfill_replaces_only_its_days_even_with_nothing(spark, tmp_path, run):

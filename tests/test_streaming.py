@@ -14,6 +14,7 @@ from holdshort.sinks.database import Database
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, RESULT_TABLES
 from holdshort.sources.alpine import ALPINE_BOX
+from holdshort.sources.snapshots import stream_polls
 from holdshort.sources.topics import FolderTopic
 from holdshort.streaming import aircraft, archive, detectors, windows
 from holdshort.streaming.ingest import PUBLISHED_SCHEMA, start_ingestion
@@ -184,14 +185,15 @@ def test_ingestion_publishes_each_snapshot_once_despite_a_crash(spark, store, tm
     body = snapshot_body([report(0), report(0, place=(0.0, 0.0)), report(0, place=(49.0, 17.0))])
 
     def land(*snapshot_ids):
-        polls = [(number, 1, at(number), 200, body) for number in snapshot_ids]
-        frame(spark, polls, "poll_snapshots").write.parquet(landed, "append")
+        rows = [(number, 1, at(number), 200, body) for number in snapshot_ids]
+        frame(spark, rows, "poll_snapshots").write.parquet(landed, "append")
 
     land(1, 1)
+    polls = stream_polls(spark, landed)
     with pytest.raises(Exception, match="ConnectionError"):
-        start_ingestion(landed, [ALPINE_BOX], FailsAfterPublishing(published.path, "json"), store).awaitTermination()
+        start_ingestion(polls, [ALPINE_BOX], FailsAfterPublishing(published.path, "json"), store).awaitTermination()
     land(1, 2)
-    start_ingestion(landed, [ALPINE_BOX], published, store).awaitTermination()
+    start_ingestion(polls, [ALPINE_BOX], published, store).awaitTermination()
 
     sent = published.read(spark, PUBLISHED_SCHEMA)
     assert rows_of(sent, "seq", "snapshot_id", "record_no") == [(1, 1, 1), (2, 1, 3), (3, 2, 1), (4, 2, 3)]
