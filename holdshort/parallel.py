@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time."""
+"""Keeping all cores busy when the pieces of work are few."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,11 +6,22 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 
+def spread(scanned: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a scan with few splits out to all cores before costly work; a wide scan is left as it is.
+
+    A micro-batch is often a single file, or three compressed ones that cannot be split.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores, unique_column)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit actions together, since one alone rarely fills the cluster, and wait for all of them.
 

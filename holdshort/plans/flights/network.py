@@ -82,8 +82,9 @@ def _visits_in_one_task(moves: DataFrame, steps: int) -> DataFrame:
 
 def _visits_by_joins(moves: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     starts = visits = checkpoint(nodes.select("airport_icao", F.lit(1.0).alias("visits")))
+    strategy = "broadcast" if is_broadcastable(starts) else "merge"
     for step in range(1, steps + 1):
-        onward = moves.join(visits, F.col("origin") == F.col("airport_icao"))
+        onward = moves.join(visits.hint(strategy), F.col("origin") == F.col("airport_icao"))
         arriving = onward.select("destination", F.col("visits") * F.col("chance"))
         visits = starts.union(arriving).groupBy("airport_icao").agg(F.sum("visits").alias("visits"))
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:

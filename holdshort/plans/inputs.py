@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.operators.observations import enrich, flatten_location, normalize
+from holdshort.parallel import spread
 from holdshort.sinks.store import Store
 from holdshort.sources.datasets import read_table, table_path
 from holdshort.sources.topics import FolderTopic
@@ -47,7 +48,7 @@ class Inputs:
     @cached_property
     def message_observations(self) -> DataFrame:
         """The observations in the recorded messages, made in batch."""
-        return observe_messages(self.table("state_vectors"), self.airports)
+        return observe_messages(spread(self.table("state_vectors"), "seq"), self.airports)
 
 
 def new_store(spark: SparkSession) -> Store:

@@ -14,7 +14,7 @@ from holdshort.functions.times import DAY
 from holdshort.operators.observations import triage
 from holdshort.operators.ordering import time_range
 from holdshort.operators.spatial import AirportIndex
-from holdshort.parallel import side_by_side
+from holdshort.parallel import side_by_side, spread
 from holdshort.settings import DEFAULTS, Settings
 from holdshort.sinks.store import Store, Table
 from holdshort.sinks.tables import DETAIL_RULES
@@ -109,7 +109,7 @@ class CongestionJob:
 
     def _apply(self, index: AirportIndex, pass_no: int, messages: DataFrame) -> None:
         store, reason = self.output, F.col("reason")
-        triaged = triage(decode(messages), index, self.settings.thresholds)
+        triaged = triage(decode(spread(messages, "seq")), index, self.settings.thresholds)
         # Traffic between airports is neither scored nor faulty. The rest is written once for all branches.
         checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport"))))
         if horizon := self._horizon():

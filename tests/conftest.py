@@ -9,6 +9,7 @@ from holdshort.plans.inputs import Inputs
 from holdshort.session import build_session
 from holdshort.sinks.store import Store
 from tests.builders import airport, frame
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def folders(spark, data_dir, tmp_path_factory) -> dict[str, Path]:
+    """The generated tables, and small odd ones."""
+    odd_dir = tmp_path_factory.mktemp("odd")
+    write_odd_tables(spark, odd_dir)
+    return {"generated": data_dir, "odd": odd_dir}
+
+
 @pytest.fixture(scope="session")
 def inputs(spark, data_dir) -> Inputs:
     return Inputs(spark, str(data_dir))

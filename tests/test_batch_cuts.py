@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdshort.plans.inputs import Inputs
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, import_rows
 from holdshort.sources.topics import FolderTopic
@@ -29,11 +30,14 @@ ARRIVAL_ORDERS = {
     "delayed": "unix_seconds(ts) + pmod(hash(seq), 600), seq",
     "shuffled": "hash(seq), seq",
 }
+FEEDS = [("generated", order) for order in ARRIVAL_ORDERS] + [("odd", "on time"), ("odd", "delayed")]
 
 
-@pytest.fixture(scope="module", params=ARRIVAL_ORDERS)
-def filled_store(request, spark, inputs, tmp_path_factory):
-    """The store after the whole feed, with a restart of the job half way."""
+@pytest.fixture(scope="module", params=FEEDS, ids=" ".join)
+def finished_run(request, spark, folders, tmp_path_factory):
+    """A data folder and the store after its whole feed, with a restart of the job half way."""
+    tables, order = request.param
+    inputs = Inputs(spark, str(folders[tables]))
     folder = tmp_path_factory.mktemp("job")
     topic, store = FolderTopic(str(folder / "topic"), files_per_batch=1), Store(spark, str(folder / "store"))
     for table, name in ((METRICS, "stored_metrics"), (HISTORY, "stored_history"), (INBOUND, "stored_inbound")):
@@ -48,7 +52,7 @@ def filled_store(request, spark, inputs, tmp_path_factory):
         detectors.LOST_CONTACT_BRANCH,
         detectors.HOLDING_WAIT_BRANCH,
     ]
-    dealt = F.expr(f"ntile({BATCHES}) OVER (ORDER BY {ARRIVAL_ORDERS[request.param]})")
+    dealt = F.expr(f"ntile({BATCHES}) OVER (ORDER BY {ARRIVAL_ORDERS[order]})")
     feed = inputs.table("state_vectors").withColumn("batch", dealt)
     CongestionJob(topic, store, inputs.airports, branches=branches).prepare()
     for batch in range(1, BATCHES + 1):
@@ -56,12 +60,13 @@ def filled_store(request, spark, inputs, tmp_path_factory):
         if batch % 2 == 0:
             store = CongestionJob(topic, Store(spark, store.path), inputs.airports, branches=branches).run()
     assert store.notes["congestion-1.last_batch"] == BATCHES - 1
-    return store
+    return folders[tables], store
 
 
 @pytest.mark.parametrize("name", TABLES)
-def test_table_equals_the_result_over_the_whole_feed(filled_store, data_dir, name):
-    expected, written = run_statement(name, data_dir), filled_store.read(TABLES[name])
+def test_table_equals_the_result_over_the_whole_feed(finished_run, name):
+    data_dir, store = finished_run
+    expected, written = run_statement(name, data_dir), store.read(TABLES[name])
     if TABLES[name] is HISTORY:
         written = written.withColumn("is_new", F.isnull("history_id"))
     assert_same_rows(written.select(*expected.column_names), expected)
