@@ -16,6 +16,16 @@ def is_broadcastable(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return (size or 0) <= limit_bytes
 
 
+def join_strategy(table: DataFrame) -> str:
+    """The join hint for a table of this size. Adaptive execution splits the hot keys of a ``merge`` join."""
+    return "broadcast" if is_broadcastable(table) else "merge"
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` with the hint that its measured size allows, so that joining it moves no hub's rows."""
+    return table.hint(join_strategy(table))
+
+
 class Lookup:
     """A table with one row per ``key``, measured once and then joined to any number of batches."""
 

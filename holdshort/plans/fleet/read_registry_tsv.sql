@@ -1,15 +1,12 @@
 -- The four unquoted fields of every well-formed register record.
-WITH grammar AS (
-    SELECT *, '^' || repeat('("(?:[^"]|"")*"|[^"\t\r\n]*)\t', 4) || '$' AS pattern
-    FROM registry_lines WHERE line_no <> 1
-), split AS (
-    SELECT line_id, regexp_matches(line_text || chr(9), pattern) AS well_formed,
-        [
-            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line_text || chr(9), '("(?:[^"]|"")*"|[^"\t\r\n]*)\t', 1)
-            IF regexp_matches(line_text || chr(9), pattern)
-        ] AS fields
-    FROM grammar
+WITH split AS (
+    SELECT line_id, regexp_full_match(line_text || chr(9), '(("([^"]|"")*"|[^"\t\r\n]*)\t){4}') AS well_formed,
+        if(well_formed, regexp_extract_all(line_text || chr(9), '("([^"]|"")*"|[^"\t\r\n]*)\t', 1), []) AS raw
+    FROM registry_lines
+    WHERE line_no <> 1
+), unquoted AS (
+    SELECT *, [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') FOR field IN raw] AS fields
+    FROM split
 )
 SELECT line_id, well_formed, fields[1] AS icao24, fields[2] AS typecode, fields[3] AS operatoricao, fields[4] AS built
-FROM split
+FROM unquoted

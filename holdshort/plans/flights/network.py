@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import minutes_between
-from holdshort.operators.joins import BROADCAST_LIMIT_BYTES, is_broadcastable
+from holdshort.operators.joins import BROADCAST_LIMIT_BYTES, is_broadcastable, join_strategy
 from holdshort.operators.ordering import earliest_per_key
 from holdshort.plans.flights.legs import ROUTE_KEY, between_airports
 from holdshort.workspace import checkpoint, materialize
@@ -52,15 +52,16 @@ def spread_from_worst(metrics: DataFrame, legs: DataFrame) -> DataFrame:
     """The earliest time at which chains of flights from the most congested window reach each airport.
 
     Each step follows the legs out of the airports whose time has just improved, until none improves.
-    The state has one row per airport, so the planner broadcasts it and the legs are only scanned.
+    The state has at most one row per airport; while that is small enough to broadcast, no leg is shuffled.
     """
     flown = materialize(between_airports(legs).select(*ROUTE_KEY, "start_ts", "end_ts"))
     worst = metrics.orderBy(F.desc("congestion_score"), "window_start", "airport_icao").limit(1)
     source = worst.select("airport_icao", F.col("window_start").alias("reached_at"))
     reached = materialize(source.withColumn("improved", F.lit(True)))
+    strategy = join_strategy(flown.groupBy("destination").agg(F.min("end_ts")))
     while not (frontier := reached.where("improved")).isEmpty():
         can_board = (F.col("origin") == F.col("airport_icao")) & (F.col("start_ts") >= F.col("reached_at"))
-        arrivals = flown.join(frontier, can_board).select("destination", "end_ts", F.lit(True))
+        arrivals = flown.join(frontier.hint(strategy), can_board).select("destination", "end_ts", F.lit(True))
         # At equal times the known row sorts first, so only a real improvement goes on.
         candidates = reached.withColumn("improved", F.lit(False)).union(arrivals)
         reached = materialize(earliest_per_key(candidates, ["airport_icao"], ["reached_at", "improved"]))
@@ -82,7 +83,7 @@ def _visits_in_one_task(moves: DataFrame, steps: int) -> DataFrame:
 
 def _visits_by_joins(moves: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
     starts = visits = checkpoint(nodes.select("airport_icao", F.lit(1.0).alias("visits")))
-    strategy = "broadcast" if is_broadcastable(starts) else "merge"
+    strategy = join_strategy(starts)
     for step in range(1, steps + 1):
         onward = moves.join(visits.hint(strategy), F.col("origin") == F.col("airport_icao"))
         arriving = onward.select("destination", F.col("visits") * F.col("chance"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.operators.joins import broadcast_if_small
 from holdshort.operators.observations import classify, near_ground
 from holdshort.operators.scoring import FLAG_COLUMNS, SIGHTING_KEY, WINDOW_KEY, count_activity, with_window
 from holdshort.operators.spatial import AirportIndex
@@ -57,7 +58,7 @@ def untracked_traffic(reports: DataFrame, airports: DataFrame, settings: Setting
         AirportIndex.worldwide(airports)
         .nearest(low)
         .select(*low.columns, F.col("airport_icao").alias("field"))
-        .join(untracked, "field", "left_semi")
+        .join(broadcast_if_small(untracked), "field", "left_semi")
         .distinct()
     )
     credited = AirportIndex.tracked(airports, settings.radius_km).nearest(at_untracked, keep_uncovered=True)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import DAY, HOUR, floor_time, utc_date
+from holdshort.operators.joins import broadcast_if_small
 from holdshort.operators.observations import near_ground
 from holdshort.sinks.store import Store, Table
 
@@ -63,7 +64,7 @@ def daily_rollup(observations: DataFrame, airports: DataFrame) -> DataFrame:
         .withColumn("reports", F.lit(1))
         .groupBy("day", "icao24", "airport_icao")
         .agg(*per_aircraft)
-        .join(airports, F.col("airport_icao") == F.col("icao_code"))
+        .join(broadcast_if_small(airports.select("icao_code", "country")), F.col("airport_icao") == F.col("icao_code"))
         .groupingSets([finest, finest[:3], finest[:2]], *finest)
         .agg(level.alias("level"), *per_aircraft)
         .groupBy("day", "level", "country", "airport_icao")

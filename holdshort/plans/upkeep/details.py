@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.operators.joins import broadcast_if_small
 from holdshort.operators.ordering import time_range
 from holdshort.settings import DEFAULTS
 from holdshort.sinks.store import Store
@@ -19,7 +20,8 @@ TARGETS = {"inbound": INBOUND, "holding": HOLDING}
 def route_and_check(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per observation and ``target`` table that it belongs in, with any ``reject_reason``."""
     targets = F.array_compact(F.array(*(F.when(F.col(f"is_{target}"), target) for target in TARGETS)))
-    return DETAIL_RULES.check(observations.withColumn("target", F.explode(targets)), airports)
+    routed = observations.withColumn("target", F.explode(targets))
+    return DETAIL_RULES.check(routed, broadcast_if_small(airports.select("icao_code")))
 
 
 def purge_stale(store: Store, now: datetime | None = None, keep: timedelta = DEFAULTS.holding_gap) -> dict[str, int]:

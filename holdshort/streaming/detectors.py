@@ -125,7 +125,7 @@ def _revise_contacts(store: Store, batch: Batch, since: datetime) -> DataFrame:
 def _match_holding_with_ground(store: Store, batch: Batch) -> None:
     """Match the new holding reports, and again the stored ones of flights with a new ground report."""
     flights = batch.observations.where(F.col("callsign").isNotNull())
-    store.append(GROUND_REPORTS, flights.where("on_ground"))
+    store.append(GROUND_REPORTS, flights.where("on_ground").select(*FLIGHT_KEY, "ts").distinct())
     since, until = batch.earliest - APPROACH_TIME, batch.latest + APPROACH_TIME + MICROSECOND
 
     def flights_with(condition: str) -> DataFrame:

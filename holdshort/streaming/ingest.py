@@ -58,9 +58,9 @@ def start_ingestion(
             return
         polls = landed.select("snapshot_id", "polled_at").distinct()
         progress.insert_absent(SEEN_SNAPSHOTS, polls, span[0], span[1] + MICROSECOND)
-        unseen = landed.join(progress.last_added(SEEN_SNAPSHOTS), "snapshot_id", "left_semi")
+        unseen = snapshots.answered(landed).join(progress.last_added(SEEN_SNAPSHOTS), "snapshot_id", "left_semi")
         last_seq = progress.notes.get(_LAST_SEQ, 0)
-        numbered = with_row_number(to_messages(snapshots.answered(unseen), boxes), "seq")
+        numbered = with_row_number(to_messages(unseen, boxes), "seq")
         if count := numbered.count():
             output.publish(numbered.withColumn("seq", F.col("seq") + last_seq), f"after-{last_seq}")
             progress.notes[_LAST_SEQ] = last_seq + count

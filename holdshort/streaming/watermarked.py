@@ -4,10 +4,12 @@ This is the cheapest way to score a feed, at the price of ignoring messages that
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import EPOCH, micros
@@ -54,11 +56,21 @@ def closed_windows(
 
 
 def run_watermarked(
-    observations: DataFrame, path: str, delay: timedelta = DEFAULT_DELAY, settings: Settings = DEFAULTS
+    observations: DataFrame,
+    path: str,
+    delay: timedelta = DEFAULT_DELAY,
+    settings: Settings = DEFAULTS,
+    state_partitions: int | None = None,
 ) -> WatermarkedRun:
-    """Append the windows that the available observations close to the table at ``path``."""
+    """Append the windows that the available observations close to the table at ``path``.
+
+    Every state partition is committed in every batch, however empty, so the default is one per core.
+    Spark fixes their number at the first start.
+    """
+    spark = observations.sparkSession
     windows = closed_windows(observations, delay, settings)
-    query = write_to_files(windows, path)
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        query = write_to_files(windows, path)
     dropped_by_batch, closed_until, finished = {}, EPOCH, False
     while not finished:
         # Spark remembers only the latest progress reports, so they are gathered along the way.
@@ -69,4 +81,16 @@ def run_watermarked(
                 closed_until = datetime.fromisoformat(report.eventTime["watermark"])
     dropped = sum(dropped_by_batch.values())
     log.info("windows are closed until %s; %d rows were dropped as late", closed_until, dropped)
-    return WatermarkedRun(observations.sparkSession.read.schema(windows.schema).parquet(path), closed_until, dropped)
+    return WatermarkedRun(spark.read.schema(windows.schema).parquet(path), closed_until, dropped)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back right after."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
