@@ -9,7 +9,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

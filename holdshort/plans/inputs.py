@@ -43,7 +43,7 @@ class Inputs:
     @cached_property
     def topic(self) -> FolderTopic:
         """The recorded position messages, as a topic to stream from."""
-        return FolderTopic(table_path(self.data_dir, "state_vectors"))
+        return FolderTopic(table_path(self.spark, self.data_dir, "state_vectors"))
 
     @cached_property
     def message_observations(self) -> DataFrame:

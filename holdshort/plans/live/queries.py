@@ -35,7 +35,7 @@ def congestion_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_snapshots(spark: SparkSession, data_dir: str, boxes: Sequence[BoundingBox] = (ALPINE_BOX,)) -> DataFrame:
     """Publish the landed records inside the boxes as flat JSON messages, and decode those again."""
     topic = FolderTopic(new_folder(spark, "topic"), file_format="json")
-    polls = stream_polls(spark, table_path(data_dir, "poll_snapshots"))
+    polls = stream_polls(spark, table_path(spark, data_dir, "poll_snapshots"))
     start_ingestion(polls, boxes, topic, new_store(spark)).awaitTermination()
     published = decode(topic.read(spark, PUBLISHED_SCHEMA))
     return published.select("snapshot_id", "record_no", "ts", "topic_partition", *FIELD_COLUMNS)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdshort.files import Folder
+
 SCHEMAS = {
     "position_reports": """
         seq bigint, ts timestamp, id string, callsign string, location struct<lat: double, lon: double>,
@@ -33,14 +35,17 @@ SCHEMAS = {
 _FILES_PER_PARTITION = 16
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them. A stream would take a missing one as empty."""
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    if not folder.exists(entry):
+        raise FileNotFoundError(f"{data_dir} has no {entry}")
+    return f"{folder.path}/{entry}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def stream_files(

@@ -50,7 +50,12 @@ def start_ingestion(
     ``progress`` remembers the snapshots seen and the last ``seq`` given out. A segment is named after
     the ``seq`` it follows, so a batch that is retried after a crash finds its segment published.
     """
-    progress.create(SEEN_SNAPSHOTS)
+    with progress.transaction():
+        progress.create(SEEN_SNAPSHOTS)
+        if _LAST_SEQ not in progress.notes:
+            # A folder topic may hold an earlier job's messages; Kafka numbers its messages itself.
+            end = output.end(progress.spark)
+            progress.notes[_LAST_SEQ] = end if isinstance(end, int) else 0
 
     def publish(landed: DataFrame) -> None:
         span = time_range(landed, "polled_at")
@@ -59,7 +64,7 @@ def start_ingestion(
         polls = landed.select("snapshot_id", "polled_at").distinct()
         progress.insert_absent(SEEN_SNAPSHOTS, polls, span[0], span[1] + MICROSECOND)
         unseen = snapshots.answered(landed).join(progress.last_added(SEEN_SNAPSHOTS), "snapshot_id", "left_semi")
-        last_seq = progress.notes.get(_LAST_SEQ, 0)
+        last_seq = progress.notes[_LAST_SEQ]
         numbered = with_row_number(to_messages(unseen, boxes), "seq")
         if count := numbered.count():
             output.publish(numbered.withColumn("seq", F.col("seq") + last_seq), f"after-{last_seq}")

@@ -9,6 +9,7 @@ from itertools import count
 import pytest
 
 from holdshort.functions.times import MINUTE
+from holdshort.plans.live.queries import stream_dedupe_messages
 from holdshort.settings import Settings
 from holdshort.sinks.database import Database
 from holdshort.sinks.store import Store
@@ -200,3 +201,17 @@ def test_ingestion_publishes_each_snapshot_once_despite_a_crash(spark, store, tm
     with gzip.open(next((tmp_path / "published").glob("*/partition=*/*.json.gz")), "rt") as lines:
         payload = json.loads(json.loads(next(lines))["payload"])
     assert {"latitude", "longitude", "onGround"} <= payload.keys() and "location" not in payload
+
+
+def test_a_new_ingestion_job_continues_the_numbers_of_a_filled_topic(spark, tmp_path):
+    published = FolderTopic(str(tmp_path / "published"), "json")
+    for name in ("old", "new"):
+        (tmp_path / f"{name}.json").write_text(snapshot_body([report(0, name)]))
+        polls = stream_polls(spark, str(tmp_path / f"{name}.json"), "json")
+        start_ingestion(polls, [ALPINE_BOX], published, Store(spark, str(tmp_path / name))).awaitTermination()
+    assert rows_of(published.read(spark), "seq", "message_key") == [(1, "old"), (2, "new")]
+
+
+def test_a_missing_input_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_dedupe_messages(spark, str(tmp_path))
