@@ -36,12 +36,20 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self, name: str = "") -> str:
+        """The full address of an entry or the folder, which means the same on every machine."""
+        return self._fs.makeQualified(self._at(name)).toUri().toASCIIString()
+
     def publish_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file that readers see whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
