@@ -6,13 +6,18 @@ Each returns digests and decisions that can be audited, where the operator itsel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.llm import language, mixing, packing, quality, sharding, token_counts
+from holdshort.llm import extraction, jaccard, language, mixing, packing, quality, sharding, token_counts, warc
 from holdshort.llm.columns import text_or_empty
+from holdshort.llm.neighbours import ProjectionIndex
 from holdshort.sources.datasets import table_path
+from holdshort.workspace import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 TOKEN_LIMIT = 1024
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+CLOSE_COPIES = jaccard.Similarity(n=4, threshold=0.85)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +32,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces, packing.lanes_for(docs))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    texts = extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_shared_lines")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, and whether it lies in the compression bands of prose."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -68,3 +79,33 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.octet_length(text_or_empty("text")).cast("long")
     over_limit = F.col("n_tokens") > TOKEN_LIMIT
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"), "fit_chars")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return ProjectionIndex(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link that have 85 percent of their four-word shingles in common."""
+    return jaccard.similarity_groups(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def copy_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of :func:`copy_groups`, with the number of documents that each document links to directly."""
+    return jaccard.similarity_groups(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES, count_links=True)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to WARC files, with revisit records for repeated payloads, and list what is read back."""
+    pages, folder = read_corpus_table(spark, data_dir, "pages"), new_folder(spark, "archives")
+    warc.archive_pages(pages, folder)
+    id_field, id_type = warc.PAGE_ID_FIELD.lower(), pages.schema["page_id"].dataType
+    return warc.resolve_revisits(warc.read_chunks(spark, folder)).select(
+        F.col("fields")[id_field].cast(id_type).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.col("fields")["warc-type"].alias("record_type"),
+        F.col("original_fields")[id_field].cast(id_type).alias("refers_to"),
+    )

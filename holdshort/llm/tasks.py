@@ -1,6 +1,7 @@
 """Running Arrow and numpy code inside Spark tasks, in bounded memory."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, lru_cache
@@ -54,6 +55,26 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *firsts.tolist(), len(texts)])]
 
 
+def rows_of(batches: Batches, largest_column: str) -> Iterator[tuple]:
+    """The rows as tuples, of which only a slice exists at a time. ``largest_column`` holds no nulls."""
+    for batch in batches:
+        for part in slices(batch[largest_column]):
+            yield from zip(*(column[part].to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    """Gather tuples into batches of about a slice of bytes each."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
+            gathered, size = [], 0
+    if gathered:
+        yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
+
+
 def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut batches wherever one of the numeric ``keys`` changes, and give each part with its key."""
     for batch in batches:
