@@ -101,12 +101,13 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Count through the pre-tokens of a text. Two kinds of prefix are split unlike the whole."""
-        blanks = ""
+        settled, blanks = counts[-1], ""
         for word, (start, end) in self._pre_tokenize(text):
             before = len(counts) - 1
-            counts += self._within_word(word, counts[-1])
+            counts += self._within_word(word, settled)
+            count_before, settled = settled, counts[-1]
             if word in _LONG_CONTRACTIONS:
-                counts[before + 2] = counts[before] + 2
+                counts[before + 2] = count_before + 2
             elif blanks and len(rejoined := self._pre_tokenize(blanks + text[start])) == 1:
                 # A run of blanks gives its last one away only once a word follows.
                 run, run_start = rejoined[0][0], before - len(blanks.encode())
