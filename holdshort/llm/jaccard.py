@@ -266,10 +266,9 @@ class _Block:
         self._leaders, self._links = np.arange(len(residents)), np.zeros(len(residents), np.int64)
 
     def link_residents(self) -> None:
-        """Join the block with itself. Every set matches itself, which is no link."""
+        """Join the block with itself."""
         for first in range(0, len(self._residents), self._tree.probes_at_once):
             self._link(self._residents.slice(first, self._tree.probes_at_once))
-        self._links -= self._copies
 
     def link_guests(self, guests: pa.RecordBatch) -> Batches:
         """Each guest that links here, with one resident that it links to and its number of links."""
@@ -284,9 +283,10 @@ class _Block:
         return _link_rows(self._nodes, self._nodes[self._leaders], self._links)
 
     def _link(self, probes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        paths, sizes, copies = (probes[name].to_numpy(zero_copy_only=False) for name in ("tokens", "size", "copies"))
+        nodes, paths, sizes, copies = (probes[name].to_numpy(False) for name in ("node", "tokens", "size", "copies"))
         partners, links = np.zeros(len(probes), int), np.zeros(len(probes), np.int64)
-        for resident, linked in self._tree.matches(paths, sizes, self._threshold):
+        for resident, similar in self._tree.matches(paths, sizes, self._threshold):
+            linked = similar[nodes[similar] != self._nodes[resident]]
             partners[linked[links[linked] == 0]] = resident
             links[linked] += self._copies[resident]
             self._links[resident] += copies[linked].sum()
