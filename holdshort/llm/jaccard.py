@@ -25,6 +25,7 @@ from holdshort.llm.columns import text_or_empty, uniform
 from holdshort.llm.components import roots_of
 from holdshort.llm.prefix_tree import PrefixTree
 from holdshort.llm.shingles import HASH_BITS, shingle_sets
+from holdshort.llm.steps import run_step
 from holdshort.llm.tasks import Batches, over_batches, over_texts, runs
 from holdshort.workspace import materialize
 
@@ -75,12 +76,13 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), co
     and is its own component. Repeated rows are exact copies. A null id names no component unless all its ids
     are null. Other columns are left behind, and an empty table stays empty.
     """
-    sketches, nodes = _link_texts(docs, similarity, count_links)
+    rows, nodes = _link_texts(docs, similarity, count_links)
     has_words = F.col("size") > 0
     component_id = F.when(has_words, F.col("component.doc_id")).otherwise(F.col("doc_id")).alias("component_id")
-    n_links = [F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")] if count_links else []
-    members = sketches.select("doc_id", "digest").join(nodes, "digest")
-    return members.select("doc_id", F.col("size").alias("n_shingles"), component_id, *n_links)
+    n_links = F.when(has_words, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0).alias("n_links")
+    members = rows.select("doc_id", "digest").join(nodes, "digest")
+    groups = members.select("doc_id", F.col("size").alias("n_shingles"), component_id, n_links)
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,7 +93,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     _, nodes = _link_texts(docs, similarity, count_links=False)
     stays = (F.col("node") == F.col("component.node")) | (F.col("size") == 0)
     leaders = nodes.where(stays).select(F.col("digest").alias("kept"), F.col("component.doc_id").alias("id"), "size")
-    rows = docs.select(_digest().alias("digest"), "doc_id", F.struct("*").alias("row"))
+    rows = docs.select(_digest(), "doc_id", F.struct("*").alias("row"))
     wanted = (F.col("digest") == F.col("kept")) & (F.col("doc_id").eqNullSafe(F.col("id")) | (F.col("size") == 0))
     kept = rows.join(leaders, wanted)
     if nodes.where("repeats_id AND size > 0").isEmpty():
@@ -100,57 +102,51 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha1(text_or_empty("text")))
+    return F.unhex(F.sha1(text_or_empty("text"))).alias("digest")
 
 
 def _link_texts(docs: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """A row for each document, and a row for each distinct text with its ``component`` and its links."""
-    sketches = materialize(_sketch(docs, similarity))
+    spark = docs.sparkSession
+    rows = run_step(spark, lambda: _screen(docs, similarity))
     nodes = materialize(
-        sketches.groupBy("digest", "doc_id")
-        .agg(F.min("node").alias("node"), F.max("size").alias("size"), F.count("*").alias("copies"))
-        .groupBy("digest")
+        rows.groupBy("digest", "size", "hopeful", "doc_id")
+        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        .groupBy("digest", "size", "hopeful")
         .agg(
-            *(F.min(name).alias(name) for name in ("node", "size")),
+            F.min("node").alias("node"),
             F.min("doc_id").alias("least_id"),
             F.sum("copies").alias("copies"),
             (F.max("copies") > 1).alias("repeats_id"),
         )
     )
-    sets = materialize(_ordered_sets(docs, _screen(sketches, nodes, similarity), similarity))
-    roots, degrees = _join(sets, similarity, count_links)
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hopeful = nodes.where("hopeful").select("digest", "node", "size", "copies")
+
+    def join() -> DataFrame:
+        return _join(run_step(spark, lambda: _ordered_sets(docs, hopeful, similarity)), similarity, count_links)
+
+    rooted = nodes.join(run_step(spark, join), "node", "left").withColumn("root", F.coalesce("root", "node"))
     leader = F.struct(F.isnull("least_id").alias("unnamed"), F.col("least_id").alias("doc_id"), "node")
     components = materialize(rooted.groupBy("root").agg(F.min(leader).alias("component")))
-    grouped = rooted.join(components, "root")
-    if count_links:
-        grouped = grouped.join(degrees, "node", "left").withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1)
-    return sketches, grouped
+    return rows, rooted.join(components, "root")
 
 
-def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's number of shingles, and the ``sample`` of those whose hash lies in the counted range."""
+def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``size``, and whether it is ``hopeful``: can link without the counted shingles that only it has."""
     limit = int(min(1.0, _SCREEN_FACTOR * (1 - similarity.threshold)) * 2**HASH_BITS)
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = list(shingle_sets(texts, similarity.n))
-        samples = pa.array([shingles[: shingles.searchsorted(limit)] for shingles in sets], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), samples], ["size", "sample"])
-
-    sketched = over_texts(sketch, "size long, sample array<long>", "text").alias("sketch")
-    return docs.select("doc_id", _digest().alias("digest"), sketched).select(
-        "doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("node")
-    )
-
+        counted = pa.array([shingles[: shingles.searchsorted(limit)] for shingles in sets], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), counted], ["size", "counted"])
 
-def _screen(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that could still link after losing the counted shingles that no other row has."""
-    postings = sketches.select("node", F.explode("sample").alias("shingle"))
+    sketched = docs.select("doc_id", _digest(), over_texts(sketch, "size long, counted array<long>", "text").alias("of"))
+    rows = materialize(sketched.select("doc_id", "digest", "of.*", F.monotonically_increasing_id().alias("node")))
+    postings = rows.select("node", F.explode("counted").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    could_share = F.col("size") - F.zeroifnull("own")
-    hopeful = (F.col("size") > 0) & (could_share >= similarity.least_overlap(F.col("size")))
-    return materialize(nodes.join(own, "node", "left").where(hopeful).select("digest", "node", "size", "copies"))
+    hopeful = (F.col("size") > 0) & (F.col("size") - F.zeroifnull("own") >= similarity.least_overlap(F.col("size")))
+    return rows.join(own, "node", "left").select("doc_id", "digest", "size", "node", hopeful.alias("hopeful"))
 
 
 def _ordered_sets(docs: DataFrame, hopeful: DataFrame, similarity: Similarity) -> DataFrame:
@@ -159,7 +155,7 @@ def _ordered_sets(docs: DataFrame, hopeful: DataFrame, similarity: Similarity) -
     def whole_sets(texts: pa.Array) -> pa.Array:
         return pa.array(list(shingle_sets(texts, similarity.n)), pa.list_(pa.int64()))
 
-    texts = docs.select(_digest().alias("digest"), "text").dropDuplicates(["digest"]).join(hopeful, "digest")
+    texts = docs.select(_digest(), "text").dropDuplicates(["digest"]).join(hopeful, "digest")
     shingled = materialize(texts.select("node", over_texts(whole_sets, "array<long>", "text").alias("shingles")))
     postings = shingled.select("node", F.explode("shingles").alias("shingle"))
     frequency_class = F.least(F.floor(1.5 * F.log2("count")), F.lit(2 ** (63 - HASH_BITS) - 1)).alias("frequency")
@@ -169,8 +165,8 @@ def _ordered_sets(docs: DataFrame, hopeful: DataFrame, similarity: Similarity) -
     return sets.where(F.size("tokens") >= similarity.least_overlap(F.col("size"))).drop("digest")
 
 
-def _join(sets: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
-    """The root of each linked node, and the links found for it: all of them if ``count_links``."""
+def _join(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each linked node's ``root``, null for its own, and the ``links`` found for it: all, if ``count_links``."""
     prefixes = _prefixes(sets, similarity)
     homes = materialize(_homes(prefixes, similarity))
     residents = sets.join(homes.select("node", "block"), "node")
@@ -193,7 +189,7 @@ def _join(sets: DataFrame, similarity: Similarity, count_links: bool) -> tuple[D
     visits = materialize(_visits(prefixes.join(ranked.select("node", "block", "rank"), "node")))
     abroad = probe(visits, residents.join(visits, "block", "left_semi"), with_themselves=False)
     degrees = at_home.union(abroad).groupBy("node").agg(F.sum("links").alias("links"))
-    return roots_of(first_roots.union(abroad.select("node", "leader"))), degrees
+    return degrees.join(roots_of(first_roots.union(abroad.select("node", "leader"))), "node", "left")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -268,34 +264,36 @@ class _Block:
     def link_residents(self) -> None:
         """Join the block with itself."""
         for first in range(0, len(self._residents), self._tree.probes_at_once):
-            self._link(self._residents.slice(first, self._tree.probes_at_once))
+            probes = self._residents.slice(first, self._tree.probes_at_once)
+            self._link(probes, anchors=first + np.arange(len(probes)))
 
     def link_guests(self, guests: pa.RecordBatch) -> Batches:
         """Each guest that links here, with one resident that it links to and its number of links."""
         for first in range(0, len(guests), self._tree.probes_at_once):
             probes = guests.slice(first, self._tree.probes_at_once)
-            partners, links = self._link(probes)
-            if links.any():
-                yield _link_rows(probes["node"].to_numpy(), self._nodes[self._leaders[partners]], links)
+            anchors = np.full(len(probes), -1)
+            if (links := self._link(probes, anchors)).any():
+                yield _link_rows(probes["node"].to_numpy(), self._nodes[self._leaders[anchors]], links)
 
     def linked_residents(self) -> pa.RecordBatch:
         """Each resident with a link, with the least node of its group here and its number of links."""
         return _link_rows(self._nodes, self._nodes[self._leaders], self._links)
 
-    def _link(self, probes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def _link(self, probes: pa.RecordBatch, anchors: np.ndarray) -> np.ndarray:
+        """Count each probe's links. Its anchor is a resident of its group: itself, or the first that it links to."""
         nodes, paths, sizes, copies = (probes[name].to_numpy(False) for name in ("node", "tokens", "size", "copies"))
-        partners, links = np.zeros(len(probes), int), np.zeros(len(probes), np.int64)
+        links = np.zeros(len(probes), np.int64)
         for resident, similar in self._tree.matches(paths, sizes, self._threshold):
             linked = similar[nodes[similar] != self._nodes[resident]]
-            partners[linked[links[linked] == 0]] = resident
+            anchors[linked[anchors[linked] < 0]] = resident
             links[linked] += self._copies[resident]
             self._links[resident] += copies[linked].sum()
-            joined = self._leaders[np.append(partners[linked], resident)]
+            joined = self._leaders[np.append(anchors[linked], resident)]
             if joined.min() < joined.max():
                 renamed = np.arange(len(self._leaders))
                 renamed[joined] = joined.min()
                 self._leaders = renamed[self._leaders]
-        return partners, links
+        return links
 
 
 def _link_rows(nodes: np.ndarray, leaders: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
