@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,9 +22,16 @@ class Folder:
         """The sorted entries of a subfolder, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+        # Joined inside the JVM, since asking for each name would take two calls per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._at(name)))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("//\n")
+        entries = (path.rpartition("/")[2] for path in listing.split("//\n") if path)
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file or below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._at(""))

@@ -32,7 +32,10 @@ SCHEMAS = {
         holding_duration_min double, last_seen timestamp""",
     "holding_labels": "seq bigint, circling boolean",
 }
+SCHEMAS["terminal_reports"] = SCHEMAS["position_reports"]
 _FILES_PER_PARTITION = 16
+# By default a stream silently skips files modified a week before the newest, such as a backlog that is moved in.
+_NEVER_TOO_OLD = "365000d"
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -62,6 +65,7 @@ def stream_files(
     """
     parent, separator, name = path.rstrip("/").rpartition("/")
     limit = files_per_batch or _FILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(maxFilesPerTrigger=limit, maxFileAge=_NEVER_TOO_OLD, recursiveFileLookup=True)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.load(f"{parent}{separator}{{{name}}}", file_format, **options)

@@ -1,25 +1,33 @@
-"""Topics of position messages, in Kafka or in a folder.
+"""Topics of position messages: in Kafka, in a folder of broker records, or in a folder of messages.
 
-A message has ``seq`` (unique, rising with arrival), ``ts``, ``topic_partition``, ``message_key``
-and ``payload``.
+A message has ``seq`` (unique; of two messages with one ``ts``, the greater is the later), ``ts``,
+``topic_partition``, ``message_key`` and ``payload``.
 """
 
+import re
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.files import Folder
+from holdshort.operators.ordering import with_row_number
 from holdshort.sources.datasets import SCHEMAS, stream_files
 
 MESSAGE_SCHEMA = SCHEMAS["state_vectors"]
+# The rows of Spark's Kafka source.
+RECORD_SCHEMA = """key binary, value binary, partition int, offset bigint, timestamp timestamp,
+    headers array<struct<key: string, value: binary>>"""
+MESSAGES_PER_FILE = 250_000
 # Kafka offsets count per partition; the partition fills these low bits of seq to make it unique.
 _PARTITION_BITS = 16
 _JSON_OPTIONS = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_SEGMENT_NAME = re.compile(r"(?P<segment>.*?)(?:\.to(?P<last>-?\d+))?", re.DOTALL)
 
 
 class Topic(Protocol):
@@ -29,18 +37,18 @@ class Topic(Protocol):
         """A position after all present messages, to be saved and passed to :meth:`stream`."""
 
     def stream(self, spark: SparkSession, after: int | str | None = None) -> DataFrame:
-        """The messages after a position, or all retained ones, as a stream."""
+        """The messages after a position, or all retained ones, as a stream of bounded batches."""
 
     def publish(self, messages: DataFrame, segment: str) -> None:
-        """Add messages. A retry passes the same ``segment`` name, which lets the topic ignore it."""
+        """Add messages. Only a retry may pass the same ``segment`` name, which lets the topic ignore it."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages in files: Parquet, or gzip-compressed JSON lines with one subfolder per partition.
 
-    A segment is written under a hidden name and then renamed, so readers see all of it or nothing,
-    and a retry adds nothing twice. For reading, ``path`` may also be any recorded table of messages.
+    Positions are values of ``seq``, which must therefore rise with arrival. For reading, ``path`` may also
+    be any recorded table of messages.
 
     Attributes:
         retained_since: Streams treat older messages as expired, which bounds how far a rewind goes.
@@ -53,75 +61,105 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         """All present messages, in batch."""
-        return spark.read.load(self._folder(spark).path, self.file_format, schema, recursiveFileLookup=True)
+        return self._segments(spark).read(schema)
 
     def end(self, spark: SparkSession) -> int | None:
         """The greatest ``seq`` so far."""
-        [(seq,)] = self.read(spark).agg(F.max("seq")).collect()
-        return seq
+        return self._segments(spark).end()
 
     def stream(self, spark: SparkSession, after: int | None = None) -> DataFrame:
         """The messages with a ``seq`` above ``after``."""
-        path = self._folder(spark).path
-        messages = stream_files(spark, path, MESSAGE_SCHEMA, self.file_format, self.files_per_batch)
-        if self.retained_since:
-            messages = messages.where(F.col("ts") >= self.retained_since)
-        return messages if after is None else messages.where(F.col("seq") > after)
+        messages = self._segments(spark).stream(MESSAGE_SCHEMA, after, self.files_per_batch)
+        return messages.where(F.col("ts") >= self.retained_since) if self.retained_since else messages
 
     def publish(self, messages: DataFrame, segment: str) -> None:
         """Add a segment. Streams take up its Parquet files in the order of the partitions of ``messages``."""
-        folder = self._folder(messages.sparkSession)
-        if folder.exists(segment):
-            return
-        draft = f".draft-{uuid.uuid4().hex}"
-        if self.file_format == "json":
-            by_partition = messages.withColumn("partition", F.col("topic_partition")).write.partitionBy("partition")
-            by_partition.options(**_JSON_OPTIONS).json(f"{folder.path}/{draft}")
-        else:
-            messages.write.parquet(f"{folder.path}/{draft}")
-            for file in folder.names(draft):
-                folder.touch(f"{draft}/{file}", _next_millisecond())
-        folder.rename(draft, segment)
+        self._segments(messages.sparkSession).add(segment, lambda: messages)
 
-    def _folder(self, spark: SparkSession) -> Folder:
-        folder = Folder(spark, self.path)
-        if not folder.exists():
-            folder.create()
-        return folder
+    def _segments(self, spark: SparkSession) -> "_Segments":
+        return _Segments(spark, self.path, self.file_format, "seq")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Messages in Kafka, timed by their record timestamps. Needs the ``spark-sql-kafka`` package."""
+    """Messages in Kafka. Needs the ``spark-sql-kafka`` package.
+
+    Attributes:
+        messages_per_core: A backlog is worked off in batches of this many messages for each core.
+    """
 
     servers: str
     name: str = "state_vectors"
+    messages_per_core: int = 1_000_000
 
     def end(self, spark: SparkSession) -> str:
         """Spark resolves the latest offsets at the first start and keeps them in the checkpoint."""
         return "latest"
 
-    def stream(self, spark: SparkSession, after: str | None = None) -> DataFrame:
-        """The messages from the given starting offsets on, read by all cores however few partitions."""
-        options = {
+    def source_options(self, cores: int, after: str | None) -> dict:
+        """How the topic is read: with headers, in bounded batches, by all cores however few its partitions."""
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": after or "earliest",
-            "minPartitions": spark.sparkContext.defaultParallelism,
+            "includeHeaders": True,
+            "minPartitions": cores,
+            "maxOffsetsPerTrigger": cores * self.messages_per_core,
         }
+
+    def stream(self, spark: SparkSession, after: str | None = None) -> DataFrame:
+        """The messages from the given starting offsets on."""
+        options = self.source_options(spark.sparkContext.defaultParallelism, after)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, segment: str) -> None:
-        """Send messages at least once; scores are not changed by a message that arrives twice."""
+        """Send messages at least once. One that is sent twice keeps its ``ts`` and ``seq``, and so counts once."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "gzip", "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
+@dataclass(frozen=True)
+class RecordFolder:
+    """Broker records in Parquet files, encoded and decoded as for Kafka: a stand-in for a broker, or its dump."""
+
+    path: str
+    files_per_batch: int | None = None
+
+    def end(self, spark: SparkSession) -> int | None:
+        """The greatest offset so far; the partitions share one count."""
+        return self._segments(spark).end()
+
+    def stream(self, spark: SparkSession, after: int | None = None) -> DataFrame:
+        """The messages with an offset above ``after``."""
+        return from_kafka_records(self._segments(spark).stream(RECORD_SCHEMA, after, self.files_per_batch))
+
+    def publish(self, messages: DataFrame, segment: str) -> None:
+        """Add a segment of records, each with an offset and the time of receipt."""
+        segments = self._segments(messages.sparkSession)
+
+        def received() -> DataFrame:
+            stamps = {"offset": F.col("offset") + (segments.end() or 0), "timestamp": F.current_timestamp()}
+            return with_row_number(to_kafka_records(messages), "offset").withColumns(stamps)
+
+        segments.add(segment, received)
+
+    def _segments(self, spark: SparkSession) -> "_Segments":
+        return _Segments(spark, self.path, "parquet", "offset")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's Kafka source into messages."""
+    """Turn the rows of Spark's Kafka source into messages.
+
+    Records of other producers lack the headers; they are ordered by their offsets and timed by the broker.
+    """
+
+    def header(name: str) -> Column:
+        named = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.try_element_at(named, F.lit(-1))["value"].cast("string").try_cast("bigint")
+
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
-        F.col("timestamp").alias("ts"),
+        F.coalesce(header("seq"), F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("seq"),
+        F.coalesce(F.timestamp_micros(header("ts_micros")), "timestamp").alias("ts"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
@@ -129,22 +167,75 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Turn messages into the rows of Spark's Kafka sink."""
+    """Turn messages into the rows of Spark's Kafka sink. ``ts`` and ``seq`` travel as decimal headers."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        for name, number in (("ts_micros", F.unix_micros("ts")), ("seq", F.col("seq")))
+    ]
     return messages.select(
-        F.col("message_key").alias("key"),
-        F.col("payload").alias("value"),
+        F.col("message_key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
         F.col("topic_partition").alias("partition"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def replay(messages: DataFrame, path: str, batches: int) -> FolderTopic:
-    """Publish recorded messages to a new topic that streams them in arrival order, in ``batches``."""
+    """Publish recorded messages to a new topic that streams them in arrival order, in ``batches`` or more."""
     files_per_batch = messages.sparkSession.sparkContext.defaultParallelism
     topic = FolderTopic(path, files_per_batch=files_per_batch)
     topic.publish(messages.repartitionByRange(batches * files_per_batch, "seq"), "replay")
     return topic
 
 
+class _Segments:
+    """A folder that grows by subfolders, each named after its segment and the last ``position`` in it.
+
+    A segment is written under a hidden name and then renamed, so readers see all of it or nothing,
+    and a retry adds nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str, position: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._format, self._position = file_format, position
+        if not self._folder.exists():
+            self._folder.create()
+
+    def read(self, schema: str, *names: str) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in names] or self._folder.path
+        return self._spark.read.load(paths, self._format, schema, recursiveFileLookup=True)
+
+    def end(self) -> int | None:
+        """Only entries that were put there by other means have to be read."""
+        names = list(map(_SEGMENT_NAME.fullmatch, self._folder.names()))
+        ends = [int(name["last"]) for name in names if name["last"]]
+        if foreign := [name[0] for name in names if not name["last"]]:
+            rows = self.read(f"{self._position} bigint", *(foreign if ends else ()))
+            ends += [end for end in rows.agg(F.max(self._position)).first() if end is not None]
+        return max(ends, default=None)
+
+    def stream(self, schema: str, after: int | None, files_per_batch: int | None) -> DataFrame:
+        rows = stream_files(self._spark, self._folder.path, schema, self._format, files_per_batch)
+        return rows if after is None else rows.where(F.col(self._position) > after)
+
+    def add(self, segment: str, make_rows: Callable[[], DataFrame]) -> None:
+        folder, draft, written = self._folder, f".draft-{uuid.uuid4().hex}", Observation()
+        if any(_SEGMENT_NAME.fullmatch(name)["segment"] == segment for name in folder.names()):
+            return
+        rows = make_rows().observe(written, F.max(self._position).alias("last"))
+        if self._format == "json":
+            by_partition = rows.withColumn("partition", F.col("topic_partition")).write.partitionBy("partition")
+            by_partition.options(maxRecordsPerFile=MESSAGES_PER_FILE, **_JSON_OPTIONS).json(f"{folder.path}/{draft}")
+        else:
+            rows.write.options(maxRecordsPerFile=MESSAGES_PER_FILE).parquet(f"{folder.path}/{draft}")
+            for file in folder.names(draft):
+                folder.touch(f"{draft}/{file}", _next_millisecond())
+        if (last := written.get["last"]) is None:
+            folder.remove(draft)
+        else:
+            folder.rename(draft, f"{segment}.to{last}")
+
+
 def _next_millisecond() -> int:
     """A time after all earlier calls; file streams order files by their modification time."""
     time.sleep(0.001)

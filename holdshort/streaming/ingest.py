@@ -1,9 +1,10 @@
 """The ingestion job: landed snapshots in, flat position messages out."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,7 @@ from holdshort.operators.ordering import time_range, with_row_number
 from holdshort.operators.spatial import filter_boxes
 from holdshort.sinks.store import Store, Table
 from holdshort.sources import messages, snapshots
-from holdshort.sources.topics import MESSAGE_SCHEMA, Topic
+from holdshort.sources.topics import MESSAGE_SCHEMA, FolderTopic, Topic
 from holdshort.streaming.writers import write_to_store
 
 TOPIC_PARTITIONS = 3
@@ -24,7 +25,10 @@ PUBLISHED_SCHEMA = f"{MESSAGE_SCHEMA}, snapshot_id bigint, record_no int"
 SEEN_SNAPSHOTS = Table(
     "seen_snapshots", "snapshot_id bigint, polled_at timestamp", key=("snapshot_id",), time="polled_at", period=HOUR
 )
-_LAST_SEQ = "ingestion.last_seq"
+_JOB_ID = "ingestion.job_id"
+_PUBLISHED = "ingestion.published"
+# How the snapshot's id and the record's number share the 62 lower bits of a seq.
+_SNAPSHOT_BITS, _RECORD_BITS = 40, 22
 
 
 def to_messages(polls: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
@@ -47,15 +51,14 @@ def start_ingestion(
 ) -> StreamingQuery:
     """Publish the records of each snapshot in ``source``, a stream of landed polls, once.
 
-    ``progress`` remembers the snapshots seen and the last ``seq`` given out. A segment is named after
-    the ``seq`` it follows, so a batch that is retried after a crash finds its segment published.
+    ``progress`` remembers the snapshots seen, an id of this job and how many messages it has published.
+    These two name each segment: a batch that is retried after a crash finds its own, and never another
+    job's. Any number of jobs may feed a broker; those that share a folder must take turns.
     """
     with progress.transaction():
         progress.create(SEEN_SNAPSHOTS)
-        if _LAST_SEQ not in progress.notes:
-            # A folder topic may hold an earlier job's messages; Kafka numbers its messages itself.
-            end = output.end(progress.spark)
-            progress.notes[_LAST_SEQ] = end if isinstance(end, int) else 0
+        progress.notes.setdefault(_JOB_ID, uuid.uuid4().hex)
+        progress.notes.setdefault(_PUBLISHED, 0)
 
     def publish(landed: DataFrame) -> None:
         span = time_range(landed, "polled_at")
@@ -64,10 +67,25 @@ def start_ingestion(
         polls = landed.select("snapshot_id", "polled_at").distinct()
         progress.insert_absent(SEEN_SNAPSHOTS, polls, span[0], span[1] + MICROSECOND)
         unseen = snapshots.answered(landed).join(progress.last_added(SEEN_SNAPSHOTS), "snapshot_id", "left_semi")
-        last_seq = progress.notes[_LAST_SEQ]
-        numbered = with_row_number(to_messages(unseen, boxes), "seq")
+        numbered = with_row_number(to_messages(unseen.orderBy("snapshot_id"), boxes), "seq")
+        published = progress.notes[_PUBLISHED]
         if count := numbered.count():
-            output.publish(numbered.withColumn("seq", F.col("seq") + last_seq), f"after-{last_seq}")
-            progress.notes[_LAST_SEQ] = last_seq + count
+            if isinstance(output, FolderTopic):
+                seq = F.col("seq") + (output.end(progress.spark) or 0)
+            else:
+                seq = _poll_order(arrival=F.col("seq") + published)
+            output.publish(numbered.withColumn("seq", seq), f"{progress.notes[_JOB_ID]}-{published}")
+            progress.notes[_PUBLISHED] = published + count
 
     return write_to_store(source, progress, "ingestion", publish, interval)
+
+
+def _poll_order(arrival: Column) -> Column:
+    """A ``seq`` that rises with the snapshot and its records, whenever and however often they are sent.
+
+    Ids too large to leave room for the record's number go beyond that range, in the order of their ``arrival``.
+    """
+    snapshot, record = F.col("snapshot_id"), F.col("record_no")
+    fits = snapshot.between(-(2**_SNAPSHOT_BITS), 2**_SNAPSHOT_BITS - 1) & (record < 2**_RECORD_BITS)
+    beyond = F.when(snapshot > 0, 2**62).otherwise(-(2**63) + 1)
+    return F.when(fits, F.shiftleft(snapshot, _RECORD_BITS) + record).otherwise(beyond + arrival)
