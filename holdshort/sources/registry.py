@@ -1,10 +1,11 @@
 """The aircraft register: tab-separated text with CSV quoting, a header and four columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.evaluation import computed_once
 from holdshort.functions.text import non_empty
+from holdshort.operators.ordering import with_row_number
 from holdshort.workspace import materialize
 
 ATTRIBUTES = ("typecode", "operatoricao", "built")
@@ -12,8 +13,11 @@ COLUMNS = ("icao24", *ATTRIBUTES)
 
 # A field is wholly quoted, with doubled quotes inside, or bare. Possessive quantifiers keep the
 # match linear in the length of the field.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^"\t\r\n]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^"\t\r\n]*+'
 _RECORD = r"\A" + r"\t".join([f"(?:{_FIELD})"] * len(COLUMNS)) + r"\z"
+_OPENS_QUOTE = rf'\A(?:(?:{_FIELD})\t){{0,{len(COLUMNS) - 1}}}"{_QUOTED_TEXT}\z'
+_CLOSES_QUOTE = rf'\A{_QUOTED_TEXT}"(?:\t(?:{_FIELD})){{0,{len(COLUMNS) - 1}}}\r?\z'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -40,21 +44,47 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read register files directly into ``well_formed``, four texts and, if malformed, ``line_text``.
+    """Read register files in parallel splits, and give their records to :func:`parse_lines`.
 
-    Quoted fields may hold line breaks, so each file is read by one task; split a large register
-    into several files. Malformed here means another number of fields than four.
+    A record is one line, unless several lines together are well formed. So a quote that never closes
+    makes only its own line malformed, and swallows none of the following ones.
     """
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in (*COLUMNS, "line_text")),
-        sep="\t",
-        header=True,
-        escape='"',
-        multiLine=True,
-        columnNameOfCorruptRecord="line_text",
+    text = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"), "value"
     )
-    well_formed = F.col("line_text").isNull()
-    fields = [F.when(well_formed, non_empty(name)).alias(name) for name in COLUMNS]
-    # The CSV reader checks only the columns that a query asks for, so its verdict is written down here.
-    return materialize(records.select(well_formed.alias("well_formed"), *fields, "line_text"))
+    lines = with_row_number(text.orderBy("file_path", "file_block_start", "place"), "line_id")
+    long_records = materialize(_records_of_several_lines(lines))
+    short_records = lines.join(long_records.select(_each_line_id()), "line_id", "left_anti")
+    records = short_records.unionByName(long_records.withColumn("line_id", F.col("first_id")), allowMissingColumns=True)
+    headers = lines.groupBy("file_path").agg(F.min("line_id").alias("header_id"))
+    line_no = (F.col("line_id") - F.col("header_id") + 1).alias("line_no")
+    return parse_lines(records.join(headers, "file_path").select("line_id", line_no, _line_text()))
+
+
+def _records_of_several_lines(lines: DataFrame) -> DataFrame:
+    """Such a record runs from one line with an odd number of quotes to the next; only those lines are sorted."""
+    in_file = Window.partitionBy("file_path").orderBy("first_id")
+    odd = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).withColumnRenamed("line_id", "first_id")
+    pairs = odd.withColumns({"last_id": F.lead("first_id").over(in_file), "closing": F.lead("value").over(in_file)})
+    text = F.array_join(F.array_sort(F.collect_list(F.struct("line_id", "value")))["value"], "\n")
+    candidates = (
+        pairs.where(F.col("value").rlike(_OPENS_QUOTE) & F.col("closing").rlike(_CLOSES_QUOTE))
+        .select("first_id", "last_id", _each_line_id())
+        .join(lines, "line_id")
+        .groupBy("file_path", "first_id", "last_id")
+        .agg(text.alias("value"))
+        .where(_line_text().rlike(_RECORD))
+    )
+    # A line that closes one record cannot open the next, so every second candidate of a chain is void.
+    starts_chain = ~F.col("first_id").eqNullSafe(F.lag("last_id").over(in_file))
+    numbered = candidates.withColumns({"number": F.row_number().over(in_file), "starts_chain": starts_chain})
+    place_in_chain = F.col("number") - F.max(F.when(F.col("starts_chain"), F.col("number"))).over(in_file)
+    return numbered.withColumn("void", place_in_chain % 2 == 1).where("NOT void").select(*candidates.columns)
+
+
+def _each_line_id() -> Column:
+    return F.explode(F.sequence("first_id", "last_id")).alias("line_id")
+
+
+def _line_text() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("line_text")

@@ -1,12 +1,15 @@
 """Codecs and topics. The corrupted texts below are made up for these tests."""
 
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdshort.sources import registry, snapshots
 from holdshort.sources.messages import FIELD_COLUMNS, encode, parse
-from holdshort.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from holdshort.sources.topics import RECORD_SCHEMA, FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from holdshort.streaming.writers import write_to_files
 from tests.builders import at, frame, messages, report
 from tests.compare import assert_same_rows, rows_of
 
@@ -71,14 +74,29 @@ def test_register_lines_follow_the_quoting_rules(spark):
     assert parsed == [(n, bool(fields), *(fields or [None] * 4)) for n, (_, fields) in enumerate(cases)]
 
 
-def test_register_files_read_like_register_lines(spark, tmp_path):
-    texts = ["\t".join(registry.COLUMNS), *(text for text, _ in RECORDS)]
-    (tmp_path / "register.tsv").write_text("\n".join(texts) + "\n")
-    lines = frame(spark, [(n, "file", n, text) for n, text in enumerate(texts, start=1)], "registry_lines")
-    columns = ["well_formed", *registry.COLUMNS]
-    from_files = registry.read_files(spark, str(tmp_path))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_register_files_read_like_register_lines_in_any_splits(spark, tmp_path, line_end):
+    stray = ['a"b\tb\tc\td', '"a"b\tb\tc\td', '"open\tb\tc\td', "after\tan\topen\tquote"]
+    long = ['a\tb\tc\t"ends with a break\n"', '"\nw\tx\ty\tz\n"\t"and\nmore"\tc\td']
+    texts = ["\t".join(registry.COLUMNS), *stray, *(text for text, _ in RECORDS), *long, stray[2]]
+    for name in ("first.tsv", "second.tsv"):
+        (tmp_path / name).write_text(line_end.join(texts) + line_end, newline="")
+    lines = frame(spark, [(n, "file", n, text) for n, text in enumerate(texts, start=1)] * 2, "registry_lines")
+    in_splits, columns = spark.newSession(), ["well_formed", *registry.COLUMNS, "line_text"]
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    from_files = registry.read_files(in_splits, str(tmp_path))
     assert_same_rows(from_files.select(*columns), registry.parse_lines(lines).select(*columns))
-    assert from_files.where("well_formed").select("icao24").count() == 4
+    assert from_files.where("well_formed").select("icao24").count() == 14
+
+
+def test_a_file_that_lands_with_an_old_time_is_still_streamed(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for name, modified in (("new", None), ("moved in", (1, 1))):
+        (tmp_path / "landed" / name).write_text(name)
+        os.utime(tmp_path / "landed" / name, modified)
+        polls = snapshots.stream_polls(spark, str(tmp_path / "landed"), "json")
+        write_to_files(polls, str(tmp_path / "read")).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "read")), "body") == [("moved in",), ("new",)]
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
@@ -92,10 +110,27 @@ def test_a_folder_topic_keeps_messages_exactly_and_ignores_a_retry(spark, tmp_pa
     assert topic.end(spark) == 2
 
 
-def test_kafka_records_become_messages_with_a_unique_seq(spark):
-    rows = [(b"key", b"{}", partition, offset, at(0)) for offset in (7, 8) for partition in (0, 2)]
-    records = frame(spark, rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
-    received = from_kafka_records(records)
+def test_the_end_of_a_topic_includes_files_of_other_producers(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    messages(spark, [report(0)], first_seq=50).write.parquet(str(tmp_path / "recorded"))
+    assert topic.end(spark) == 50
+    topic.publish(messages(spark, [report(0)], first_seq=7), "lower")
+    assert topic.end(spark) == 50
+    topic.publish(messages(spark, [report(0)], first_seq=90), "higher")
+    assert topic.end(spark) == 90
+
+
+def test_kafka_records_without_headers_get_a_unique_seq_and_the_brokers_time(spark):
+    rows = [(b"key", b"{}", partition, offset, at(0), None) for offset in (7, 8) for partition in (0, 2)]
+    received = from_kafka_records(frame(spark, rows, RECORD_SCHEMA))
     seqs = [row.seq for row in received.collect()]
     assert seqs == sorted(set(seqs))
-    assert rows_of(to_kafka_records(received).distinct()) == [("key", "{}", 0), ("key", "{}", 2)]
+    assert rows_of(received.drop("seq").distinct()) == [(at(0), 0, "key", "{}"), (at(0), 2, "key", "{}")]
+
+
+def test_messages_keep_their_time_and_order_through_kafka_records(spark):
+    sent = messages(spark, [report(0.000001), report(-5, payload=None), report(9, payload="é")], first_seq=-1)
+    stored = to_kafka_records(sent).withColumns({"offset": F.lit(77), "timestamp": F.current_timestamp()})
+    assert_same_rows(from_kafka_records(stored), sent)
+    options = KafkaTopic("broker.example.com:9092", messages_per_core=10).source_options(cores=4, after=None)
+    assert options["includeHeaders"] and options["maxOffsetsPerTrigger"] == 40
