@@ -1,31 +1,25 @@
 """The network of flown routes: which airports matter most, and how fast trouble can travel."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import minutes_between
-from holdshort.operators.joins import BROADCAST_LIMIT_BYTES, is_broadcastable, join_strategy
+from holdshort.operators.joins import join_strategy
 from holdshort.operators.ordering import earliest_per_key
 from holdshort.plans.flights.legs import ROUTE_KEY, between_airports
-from holdshort.workspace import checkpoint, materialize
+from holdshort.workspace import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_ROUND = 8
 
 
-def rank_airports(
-    legs: DataFrame, tolerance: float = TOLERANCE, in_memory_limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def rank_airports(legs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """PageRank over routes weighted by their flights, with each airport's flights in and out.
 
     Importance is proportional to the expected visits of travellers who start at every airport and go
     on with probability 0.85, which also accounts for airports without a way out. Legs are first reduced
-    to routes. If those measure small, one task iterates over them; otherwise each step is a join.
+    to routes, and each step of the travellers is a join with those.
     """
     routes = materialize(between_airports(legs).groupBy(ROUTE_KEY).agg(F.count("*").alias("flights")))
     arriving = routes.select(F.col("destination").alias("airport_icao"), F.col("flights").alias("flights_in"))
@@ -38,12 +32,7 @@ def rank_airports(
     moves = routes.join(nodes, F.col("origin") == F.col("airport_icao")).select(
         *ROUTE_KEY, (F.col("flights") / F.col("flights_out") * DAMPING).alias("chance")
     )
-    # After this many steps, the travellers still under way cannot add more than the tolerance.
-    steps = math.ceil(math.log(tolerance * (1 - DAMPING)) / math.log(DAMPING))
-    if is_broadcastable(routes, in_memory_limit_bytes):
-        visits = checkpoint(_visits_in_one_task(moves, steps))
-    else:
-        visits = _visits_by_joins(materialize(moves), nodes, steps)
+    visits = _expected_visits(materialize(moves), nodes, tolerance)
     importance = (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("importance")
     return visits.join(nodes, "airport_icao").select("airport_icao", importance, "flights_in", "flights_out")
 
@@ -69,25 +58,17 @@ def spread_from_worst(metrics: DataFrame, legs: DataFrame) -> DataFrame:
     return reached.select("airport_icao", "reached_at", minutes_between(began, "reached_at").alias("minutes_after"))
 
 
-def _visits_in_one_task(moves: DataFrame, steps: int) -> DataFrame:
-    def iterate(edges: pd.DataFrame) -> pd.DataFrame:
-        numbers, codes = pd.factorize(pd.concat([edges.origin, edges.destination]))
-        origin, destination = np.split(numbers, 2)
-        visits = np.ones(len(codes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(destination, visits[origin] * edges.chance.to_numpy(), len(codes))
-        return pd.DataFrame({"airport_icao": codes, "visits": visits})
-
-    return moves.groupBy().applyInPandas(iterate, "airport_icao string, visits double")
-
-
-def _visits_by_joins(moves: DataFrame, nodes: DataFrame, steps: int) -> DataFrame:
-    starts = visits = checkpoint(nodes.select("airport_icao", F.lit(1.0).alias("visits")))
-    strategy = join_strategy(starts)
-    for step in range(1, steps + 1):
-        onward = moves.join(visits.hint(strategy), F.col("origin") == F.col("airport_icao"))
-        arriving = onward.select("destination", F.col("visits") * F.col("chance"))
-        visits = starts.union(arriving).groupBy("airport_icao").agg(F.sum("visits").alias("visits"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            visits = checkpoint(visits)
-    return visits
+def _expected_visits(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
+    """Visits only grow, and each round adds at most a fixed share of what the one before added."""
+    starts = visits = materialize(nodes.select("airport_icao", F.lit(1.0).alias("visits")))
+    strategy, decay, total = join_strategy(starts), DAMPING**_STEPS_PER_ROUND, 0.0
+    while True:
+        for _ in range(_STEPS_PER_ROUND):
+            onward = moves.join(visits.hint(strategy), F.col("origin") == F.col("airport_icao"))
+            arriving = onward.select("destination", F.col("visits") * F.col("chance"))
+            visits = starts.union(arriving).groupBy("airport_icao").agg(F.sum("visits").alias("visits"))
+        visits, before = materialize(visits), total
+        [(total,)] = visits.agg(F.zeroifnull(F.sum("visits"))).collect()
+        still_to_come = (total - before) * decay / (1 - decay)
+        if still_to_come <= tolerance * total:
+            return visits

@@ -4,7 +4,7 @@ import pytest
 
 from holdshort.plans.flights.network import rank_airports, spread_from_worst
 from tests.builders import at, frame
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import rows_of
 
 # Origin, destination, and the minutes of departure and arrival.
 FLIGHTS = [
@@ -25,10 +25,11 @@ def legs(spark):
     return frame(spark, rows, "origin string, destination string, start_ts timestamp, end_ts timestamp")
 
 
-def test_a_network_too_large_for_one_task_is_ranked_alike_by_joins(legs):
-    by_joins = rank_airports(legs, tolerance=0.9, in_memory_limit_bytes=0)
-    assert_same_rows(by_joins, rank_airports(legs, tolerance=0.9))
-    assert rows_of(by_joins, "airport_icao") == [(code,) for code in "ABCDE"]
+def test_ranks_solve_the_walk_also_with_a_dead_end(legs):
+    ranks = dict(rows_of(rank_airports(legs), "airport_icao", "importance"))
+    followed = {"A": ranks["D"], "B": ranks["A"] / 3 + ranks["C"], "C": ranks["A"] / 3, "D": ranks["B"], "E": ranks["A"] / 3}
+    jumped = (0.15 + 0.85 * ranks["E"]) / 5
+    assert ranks == pytest.approx({code: jumped + 0.85 * share for code, share in followed.items()}, abs=1e-10)
 
 
 def test_congestion_takes_the_earliest_connection_and_no_flight_that_has_left(spark, legs):
