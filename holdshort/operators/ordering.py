@@ -20,6 +20,7 @@ EVENT_ORDER = ("ts", "seq")
 SLICE_SECONDS_SETTING = "spark.holdshort.sliceSeconds"
 # monotonically_increasing_id keeps the place within a partition in its lowest bits.
 _PLACE_BITS = 33
+_CUTS_PER_PARTITION = 16
 
 
 def time_slice() -> timedelta:
@@ -47,25 +48,49 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = EVENT_ORDER
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str] = EVENT_ORDER,
+    part: str | None = None,
 ) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first.
 
-    ``order`` starts with a timestamp and is unique within a key. Only the first and last row of each
-    time slice meet in the per-key window. Both halves of the union read the same shuffle files, so
-    the input is computed once.
+    ``order`` starts with a timestamp. Rows of a key that are equal in it are copies, and one of them stays.
+    Only the first and last row of each time slice, or of each ``part`` of one (see :func:`with_slice_parts`),
+    meet in the per-key window. Both halves of the union read the same shuffle files, so the input is
+    computed once.
     """
-    carried = F.struct(*columns)
-    in_slice = Window.partitionBy(*keys, floor_time(order[0], time_slice())).orderBy(*order)
+    carried, place = F.struct(*columns), F.struct(*order)
+    in_block = Window.partitionBy(*keys, floor_time(order[0], time_slice()), *filter(None, [part])).orderBy(*order)
     local = rows.withColumns(
-        {"previous": F.lag(carried).over(in_slice), "_closes": F.lead(order[0]).over(in_slice).isNull()}
+        {
+            "previous": F.lag(carried).over(in_block),
+            "_copy": place.eqNullSafe(F.lag(place).over(in_block)),
+            "_closes": F.lead(order[0]).over(in_block).isNull(),
+        }
     ).withColumn("_opens", F.col("previous").isNull())
     stitched = (
         local.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("previous", F.lag(carried).over(Window.partitionBy(*keys).orderBy(*order, "_copy")))
         .where("_opens")
     )
-    return local.where(~F.col("_opens")).unionByName(stitched).drop("_opens", "_closes")
+    return local.where("NOT (_opens OR _copy)").unionByName(stitched).drop("_opens", "_closes", "_copy")
+
+
+def with_slice_parts(rows: DataFrame, keys: Sequence[str], name: str, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Number the parts of each key's time slices, so that a part is a small share of a task's rows at any size.
+
+    A few rows per shuffle partition are drawn at random, and each starts a new part. They fall where the
+    rows are, so a crowded slice is cut often, even within one instant. Drawing them scans ``rows`` once more.
+    """
+    spark, block = rows.sparkSession, [*keys, "_slice"]
+    sliced = rows.withColumn("_slice", floor_time(order[0], time_slice()))
+    wanted = _CUTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drawn = sliced.select(*block, *order).orderBy(F.xxhash64(*order)).limit(wanted)
+    cuts = spark.createDataFrame(drawn.toArrow()).groupBy(block).agg(F.collect_list(F.struct(*order)).alias("_cuts"))
+    part = F.array_size(F.filter("_cuts", lambda cut: cut <= F.struct(*order)))
+    return sliced.join(F.broadcast(cuts), block, "left").select(*rows.columns, part.alias(name))
 
 
 def with_upcoming(

@@ -27,6 +27,7 @@ class Sessions:
         gap: The longest time between two rows that still continues a session.
         columns: What to keep of the first and last row, besides ``ts`` and ``seq``.
         steps: Named measures of the move from one row to the next, such as the distance; they are summed.
+            With steps, rows that are equal in ``seq`` count once.
         peaks: Named expressions whose greatest value is kept.
     """
 
@@ -111,13 +112,14 @@ class Sessions:
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice and its steps from the row before it in that slice."""
+        """Add each row's slice and its steps from the row before it in that slice, skipping copies."""
         sliced = rows.withColumn("slice", self.slice())
         if not self.steps:
             return sliced
         in_slice = Window.partitionBy(*self.keys, "slice").orderBy(*EVENT_ORDER)
         moves = {name: F.zeroifnull(step(F.col("_before"), self._point())) for name, step in self.steps.items()}
-        return sliced.withColumn("_before", F.lag(self._point()).over(in_slice)).withColumns(moves)
+        preceded = sliced.withColumn("_before", F.lag(self._point()).over(in_slice))
+        return preceded.where("_before.seq IS DISTINCT FROM seq").withColumns(moves)
 
     def _point(self) -> Column:
         return F.struct(*EVENT_ORDER, *self.columns)

@@ -1,9 +1,9 @@
-"""Spatial joins between positions and airports, through a grid of map cells."""
+"""Spatial joins of positions with airports and with each other, through grids of cells."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ _MARGIN_RADIANS = 1e-8
 _ENTRY_BYTES = 72
 # The code for a longer list would pass the size up to which the JVM compiles a method.
 _LONGEST_UNROLLED_LIST = 8
+# Wider cells mean fewer copies of each probe, but more pairs to reject.
+_REACHES_PER_CELL = 4
 
 
 def filter_boxes(rows: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
@@ -154,3 +156,21 @@ def _haversines_to_listed(longest_list: int) -> Column:
         return F.transform("_listed", to_airport)
     # Spark interprets lambdas; written out, the same loop is compiled and runs several times faster.
     return F.array(*(to_airport(F.get("_listed", place)) for place in range(longest_list)))
+
+
+def pairs_within(probes: DataFrame, others: DataFrame, keys: Sequence[str], reaches: Mapping[str, float]) -> DataFrame:
+    """Give each probe, as the struct ``other``, every row with its ``keys`` that is within reach on each axis.
+
+    ``reaches`` names the numeric columns that are the axes. The others lie in one grid cell each, and a probe
+    visits only the cells that its reach touches, so no pair is missed or found twice.
+    """
+    cells = {axis: f"_{axis}_cell" for axis in reaches}
+
+    def cell(axis: str, reaches_away: int) -> Column:
+        return F.floor((F.col(axis) / reaches[axis] + reaches_away) / _REACHES_PER_CELL)
+
+    placed = others.select(*keys, *(cell(axis, 0).alias(cells[axis]) for axis in reaches), F.struct("*").alias("other"))
+    for axis in reaches:
+        probes = probes.withColumn(cells[axis], F.explode(F.sequence(cell(axis, -1), cell(axis, 1))))
+    near = reduce(and_, (F.abs(F.col(axis) - F.col("other")[axis]) <= reach for axis, reach in reaches.items()))
+    return probes.join(placed, [*keys, *cells.values()]).where(near).drop(*cells.values())

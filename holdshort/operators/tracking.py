@@ -12,6 +12,8 @@ from holdshort.settings import DEFAULTS
 
 VISIT_KEY = ("icao24", "airport_icao")
 FLIGHT_KEY = ("icao24", "callsign", "airport_icao")
+# What it takes to find landings and takeoffs.
+MOVEMENT_COLUMNS = ("seq", "ts", *FLIGHT_KEY, "on_ground")
 # Three quarters of a circle: more than any fly-by turns, and reached within the first lap of a hold.
 CIRCLING_TENTHS = 2700
 # A change between ground and air counts as a movement only if both reports are this close in time.
@@ -77,14 +79,17 @@ def latest_episodes(observations: DataFrame, gap: timedelta = DEFAULTS.holding_g
 
 
 def runway_movements(observations: DataFrame) -> DataFrame:
-    """Landings and takeoffs: the observations at which a flight changes between ground and air."""
-    flights = observations.where(F.col("callsign").isNotNull()).select("seq", "ts", *FLIGHT_KEY, "on_ground")
+    """Landings and takeoffs: the observations at which a flight changes between ground and air.
+
+    A copy follows its original and so changes nothing, which saves a shuffle to remove it.
+    """
+    flights = observations.where(F.col("callsign").isNotNull()).select(*MOVEMENT_COLUMNS)
     in_slice = Window.partitionBy(*FLIGHT_KEY, "slice").orderBy(*EVENT_ORDER)
     changed = F.col("on_ground") != F.lag("on_ground").over(in_slice)
     seen_just_before = micros_between(F.lag("ts").over(in_slice), "ts") <= micros(MOVEMENT_GAP)
     movement = F.when(F.col("on_ground"), "landing").otherwise("takeoff")
     return (
-        lend_to_slices(flights.distinct(), "ts", max(time_slice(), MOVEMENT_GAP), back=MOVEMENT_GAP)
+        lend_to_slices(flights, "ts", max(time_slice(), MOVEMENT_GAP), back=MOVEMENT_GAP)
         .withColumn("moves", changed & seen_just_before)
         .where("moves AND NOT lent")
         .select("seq", "ts", *FLIGHT_KEY, movement.alias("movement"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.geo import bearing_degrees, position
 from holdshort.operators.joins import broadcast_if_small
-from holdshort.operators.tracking import FLIGHT_KEY, landings, with_next_event
+from holdshort.operators.tracking import FLIGHT_KEY, MOVEMENT_COLUMNS, landings, with_next_event
 from holdshort.workspace import materialize
 
 RING_WIDTH_KM = 10
@@ -73,8 +73,9 @@ def match_routes(
 
 def _arrival_shapes(observations: DataFrame, airports: DataFrame) -> DataFrame:
     """Per arrival, the east and north offset in km in each ring; an empty ring copies the nearest one."""
-    airborne = observations.where("NOT on_ground AND callsign IS NOT NULL")
-    fixes = airborne.select("ts", *FLIGHT_KEY, "distance_km", "latitude", "longitude").distinct()
+    place = ("distance_km", "latitude", "longitude")
+    observations = materialize(observations.where(F.isnotnull("callsign")).select(*MOVEMENT_COLUMNS, *place))
+    fixes = observations.where("NOT on_ground").select("ts", *FLIGHT_KEY, *place).distinct()
     fields = broadcast_if_small(airports).select(F.col("icao_code").alias("airport_icao"), position().alias("field"))
     rings = range(len(RING_MIDDLES_KM))
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from holdshort.functions.times import HOUR, floor_time, minutes_between, seconds_between
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import with_previous
-from holdshort.operators.scoring import window_metrics
-from holdshort.operators.tracking import runway_movements
+from holdshort.operators.scoring import FLAG_COLUMNS, window_metrics
+from holdshort.operators.tracking import MOVEMENT_COLUMNS, runway_movements
 from holdshort.settings import DEFAULTS, Settings
+from holdshort.workspace import materialize
 
 
 def throughput_by_hour(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -18,6 +19,7 @@ def throughput_by_hour(observations: DataFrame, settings: Settings = DEFAULTS) -
     median has to hold, however many landings there are.
     """
     key = ["airport_icao", "hour_start"]
+    observations = materialize(observations.select(*MOVEMENT_COLUMNS, *FLAG_COLUMNS))
     shown = (
         window_metrics(observations, settings)
         .groupBy("airport_icao", floor_time("window_start", HOUR).alias("hour_start"))

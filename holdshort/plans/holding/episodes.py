@@ -10,9 +10,16 @@ from holdshort.functions.times import floor_time, shift
 from holdshort.operators.joins import Lookup
 from holdshort.operators.ordering import with_previous
 from holdshort.operators.quantiles import share_rank, values_at_ranks
-from holdshort.operators.scoring import WINDOW_KEY, window_metrics, with_window
+from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, window_metrics, with_window
 from holdshort.operators.sessions import Sessions
-from holdshort.operators.tracking import APPROACH_TIME, CIRCLING_TENTHS, VISIT_KEY, episode_times, landings
+from holdshort.operators.tracking import (
+    APPROACH_TIME,
+    CIRCLING_TENTHS,
+    MOVEMENT_COLUMNS,
+    VISIT_KEY,
+    episode_times,
+    landings,
+)
 from holdshort.settings import DEFAULTS, Settings
 from holdshort.workspace import materialize
 
@@ -20,7 +27,7 @@ from holdshort.workspace import materialize
 def with_turns(observations: DataFrame, gap: timedelta = DEFAULTS.holding_gap) -> DataFrame:
     """Each episode's net and total turn. A fly-by's wiggles cancel out; a holding pattern's add up."""
     steps = {"net": turn_tenths, "total": lambda before, after: F.abs(turn_tenths(before, after))}
-    headings = observations.where("is_holding").select(*VISIT_KEY, "ts", "seq", "heading").distinct()
+    headings = observations.where("is_holding").select(*VISIT_KEY, "ts", "seq", "heading")
     episodes = Sessions(VISIT_KEY, gap, ("heading",), steps).of(headings)
     return episodes.select(
         *VISIT_KEY,
@@ -34,6 +41,7 @@ def with_turns(observations: DataFrame, gap: timedelta = DEFAULTS.holding_gap) -
 
 def before_landings(observations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per landing: the episodes that ended during its approach, and the airport's last complete score."""
+    observations = materialize(observations.select(*MOVEMENT_COLUMNS, *FLAG_COLUMNS))
     # A landing is itself an observation, so its window exists, and the last complete one precedes it.
     metrics = window_metrics(observations, settings).select(*WINDOW_KEY, "congestion_score")
     last_scores = with_previous(metrics, ["airport_icao"], ["congestion_score"], order=["window_start"]).select(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.times import seconds_between
-from holdshort.operators.tracking import APPROACH_TIME, FLIGHT_KEY, landings, with_next_event
+from holdshort.operators.tracking import APPROACH_TIME, FLIGHT_KEY, MOVEMENT_COLUMNS, landings, with_next_event
 from holdshort.plans.models.evaluation import SEED, Evaluated
 from holdshort.workspace import materialize
 
@@ -57,8 +57,9 @@ def predict_landing_times(observations: DataFrame, test_from: datetime) -> Evalu
 
 def _descents(observations: DataFrame) -> DataFrame:
     """Airborne inbound observations that a landing of the same flight follows, ``actual_s`` later."""
-    descending = observations.where("is_inbound AND NOT on_ground AND callsign IS NOT NULL")
-    fixes = descending.select("seq", "ts", *FLIGHT_KEY, *_STATE).distinct()
+    flights = observations.where(F.isnotnull("callsign"))
+    observations = materialize(flights.select(*MOVEMENT_COLUMNS, "is_inbound", *_STATE))
+    fixes = observations.where("is_inbound AND NOT on_ground").select("seq", "ts", *FLIGHT_KEY, *_STATE).distinct()
     return (
         with_next_event(fixes, landings(observations), "landed_at")
         .where(F.isnotnull("landed_at"))

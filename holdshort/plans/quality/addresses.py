@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.geo import haversine_km
 from holdshort.functions.times import seconds_between
-from holdshort.operators.ordering import with_previous
+from holdshort.operators.ordering import with_previous, with_slice_parts
 
 POSITION_ERROR_KM = 1.0
 TOP_SPEED_KM_PER_S = 0.4
@@ -21,8 +21,9 @@ def jumping_addresses(reports: DataFrame) -> DataFrame:
     """Per address with a jump between consecutive reports: how many, the longest and the first."""
     fix = ["ts", "latitude", "longitude"]
     before, after = F.col("previous"), F.struct(*fix)
+    fixes = with_slice_parts(reports.select("icao24", "seq", *fix), ["icao24"], "part")
     return (
-        with_previous(reports.select("icao24", "seq", *fix).distinct(), ["icao24"], fix)
+        with_previous(fixes, ["icao24"], fix, part="part")
         .withColumn("jump_km", F.when(is_jump(before, after), haversine_km(before, after)))
         .groupBy("icao24")
         .agg(
