@@ -18,9 +18,9 @@ from holdshort.functions.geo import EARTH_RADIUS_KM, dead_reckon_km
 from holdshort.functions.times import floor_time, seconds_between, shift
 from holdshort.operators.joins import Lookup
 from holdshort.operators.observations import UNKNOWN_ADDRESS
-from holdshort.operators.ordering import earliest_per_key
 from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, count_activity, latest_sightings
 from holdshort.operators.sessions import Sessions
+from holdshort.operators.spatial import pairs_within
 from holdshort.operators.tracking import FLIGHT_GAP
 from holdshort.plans.quality.addresses import is_jump, jumping_addresses
 from holdshort.settings import DEFAULTS, Settings
@@ -40,6 +40,13 @@ _CALLSIGN_PERIOD = timedelta(minutes=10)
 _MEETING_INTERVAL = timedelta(seconds=45)
 _MEETING_KM = 2.0
 _MEETING_HEIGHT_M = 150.0
+# Aircraft on the ground keep no such distance. There, projections must meet within the error of a fix
+# and a share of the way rolled, since taxiing aircraft turn and stop.
+_TAXI_SPEED_MS = 30.0
+_FIX_ERROR_KM = 0.15
+_ROLLED_SHARE = 0.5
+_GROUND_MEETING_KM = 0.4
+_MEETING_KEY = ("icao24", "instant", "on_apron")
 _AXES = ("x", "y", "z")
 # Absurd speeds and altitudes project further out than this; such reports meet nothing.
 _FARTHEST_CELL = 1e9
@@ -143,28 +150,26 @@ def _trace_senders(unaddressed: DataFrame, senders: DataFrame) -> DataFrame:
 
 
 def _motion_links(named: DataFrame) -> DataFrame:
-    """For reports without a track, the ``parent`` report that they continue: a named or an earlier one.
+    """For reports without a track, the nearest ``parent`` report that they continue: a named or an earlier one.
 
-    Projections fall into grid cells the size of the meeting distance, which is what the method can
-    resolve: one projection stands for each cell, and a report probes only the cells around its own.
+    An aircraft is in one place at a time. So a parent accepts, of all reports with one ``ts``, only the nearest;
+    at its own ``ts`` that is itself, or a repetition.
     """
-    projected = _projections(named)
-    cell = [f"{axis}_cell" for axis in _AXES]
-    rank = ["unnamed", "ts", "seq"]
-    placed = projected.withColumns({name: F.floor(axis) for name, axis in zip(cell, _AXES)})
-    occupants = earliest_per_key(placed, ["icao24", "instant", *cell], rank).select(
-        "icao24", "instant", *cell, F.struct(*rank).alias("other_rank"), F.struct(*_AXES).alias("other")
+    projected = materialize(_projections(named))
+    apart = F.sqrt(sum((F.col(axis) - F.col(f"other.{axis}")) ** 2 for axis in _AXES))
+    on_ground_km = _FIX_ERROR_KM + _ROLLED_SHARE * (F.col("moved_km") + F.col("other.moved_km"))
+    reach = F.least(F.lit(1.0), F.when(F.col("on_apron"), on_ground_km / _GROUND_MEETING_KM))
+    meetings = (
+        pairs_within(projected.where("on_apron = taxiing"), projected, _MEETING_KEY, dict.fromkeys(_AXES, 1.0))
+        .where(apart <= reach)
+        .select("instant", "on_apron", "rank", F.col("other.rank").alias("parent"), apart.alias("apart"))
     )
-    probes = placed.where("unnamed")
-    for name in cell:
-        probes = probes.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
-    apart = sum((F.col(axis) - F.col(f"other.{axis}")) ** 2 for axis in _AXES)
-    preference = F.struct("other_rank.unnamed", apart, "other_rank.seq")
+    rivals = Window.partitionBy("parent.seq", "instant", "on_apron", "rank.ts")
     return (
-        probes.join(occupants, ["icao24", "instant", *cell])
-        .where((apart <= 1) & (F.col("other_rank") < F.struct(*rank)))
-        .groupBy("seq")
-        .agg(F.min(preference)["seq"].alias("parent"))
+        meetings.withColumn("nearest", F.min("apart").over(rivals))
+        .where("apart = nearest AND rank.unnamed AND parent < rank")
+        .groupBy("rank.seq")
+        .agg(F.min(F.struct("apart", "parent"))["parent"]["seq"].alias("parent"))
     )
 
 
@@ -172,19 +177,29 @@ def _projections(named: DataFrame) -> DataFrame:
     """Each report carried to the instants before and after it, in units of the meeting distance.
 
     Altitude is stretched until the meeting height is as long as the meeting distance, so that one
-    straight-line distance tests both.
+    straight-line distance tests both. Reports from the ground are also placed ``on_apron``: in a finer grid
+    without altitude, the only one that ``taxiing`` aircraft search and that parked ones are found in.
     """
     before = floor_time("ts", _MEETING_INTERVAL)
     seconds = seconds_between("ts", "instant")
     flown_km = F.col("velocity") * seconds / 1000
     place = dead_reckon_km(F.col("latitude"), F.col("longitude"), F.col("heading"), flown_km)
     height = (F.col("altitude") + F.col("vert_rate") * seconds) / _MEETING_HEIGHT_M
-    units_per_km = 1 / _MEETING_KM + height / EARTH_RADIUS_KM
+    in_the_air = 1 / _MEETING_KM + height / EARTH_RADIUS_KM
+    units_per_km = F.when(F.col("on_apron"), 1 / _GROUND_MEETING_KM).otherwise(in_the_air)
+    on_ground, speed = F.col("on_ground"), F.abs("velocity")
+    grids = F.array_compact(F.array(F.when(on_ground, True), F.when(~on_ground | (speed > 0), False)))
     return (
         named.withColumn("instant", F.explode(F.array(before, shift(before, _MEETING_INTERVAL))))
-        .withColumns({axis: km * units_per_km for axis, km in zip(_AXES, place)})
+        .withColumn("on_apron", F.explode(grids))
+        .select(
+            *_MEETING_KEY,
+            F.struct(F.isnull("track_id").alias("unnamed"), "ts", "seq").alias("rank"),
+            (on_ground & (speed < _TAXI_SPEED_MS)).alias("taxiing"),
+            F.abs(flown_km).alias("moved_km"),
+            *((km * units_per_km).alias(axis) for axis, km in zip(_AXES, place)),
+        )
         .where(F.greatest(*map(F.abs, _AXES)) < _FARTHEST_CELL)
-        .select("icao24", "instant", F.isnull("track_id").alias("unnamed"), "ts", "seq", *_AXES)
     )
 
 

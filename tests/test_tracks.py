@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.plans.flights.approaches import match_routes
-from holdshort.plans.quality.tracks import split_tracks
-from tests.builders import PARKED, VIENNA, normalized, observed, offset, report
+from holdshort.plans.quality.tracks import split_tracks, windows_changed_by
+from tests.builders import PARKED, VIENNA, at, normalized, observed, offset, report
 from tests.compare import rows_of
 
 
@@ -56,10 +56,31 @@ def test_every_aircraft_gets_exactly_one_track(spark):
     assert found["identified"] == {"abc123"}
 
 
+@pytest.mark.parametrize("stagger_seconds", [0, 1])
+def test_parked_neighbours_stay_apart_and_each_adds_to_the_score(spark, stagger_seconds):
+    parked = {"address": "000001", "callsign": None, "velocity": 0.0, **PARKED}
+    reports = [
+        report(15 * poll + stand * stagger_seconds, place=offset(0.2 * stand, 0), **parked)
+        for poll in range(4)
+        for stand in range(5)
+    ]
+    tracks = split_tracks(normalized(spark, reports))
+    assert rows_of(tracks, "seq", "track_id") == [(seq, f"000001/{seq % 5}") for seq in range(20)]
+    assert rows_of(windows_changed_by(tracks, observed(spark, reports))) == [("LOWW", at(0), 1, 3.5, 5, 17.5)]
+
+
+def test_an_unnamed_report_joins_the_nearest_track(spark):
+    first = straight_flight("first", 90.0, address="000001", callsign="A")
+    second = straight_flight("second", 90.0, offset(0, 0.3), address="000001", callsign="B")
+    second[20]["callsign"] = None
+    tracks = rows_of(split_tracks(normalized(spark, first + second)), "seq", "track_id")
+    assert tracks == [(seq, f"000001/{seq // 40 * 40}") for seq in range(80)]
+
+
 def test_motion_alone_keeps_generated_flights_apart(inputs):
-    flying = inputs.reports.where("NOT on_ground AND callsign IS NOT NULL").distinct()
-    anonymous = flying.withColumns({"icao24": F.lit("000001"), "callsign": F.lit(None).cast("string")})
-    tracks = split_tracks(anonymous).join(flying.select("seq", F.upper("callsign").alias("truth")), "seq").toPandas()
+    named = inputs.reports.where("callsign IS NOT NULL").distinct()
+    anonymous = named.withColumns({"icao24": F.lit("000001"), "callsign": F.lit(None).cast("string")})
+    tracks = split_tracks(anonymous).join(named.select("seq", F.upper("callsign").alias("truth")), "seq").toPandas()
     purity = tracks.groupby(["track_id", "truth"]).size().groupby("track_id").max().sum() / len(tracks)
     assert purity >= 0.98
     assert (tracks.evidence == "motion").mean() >= 0.7
