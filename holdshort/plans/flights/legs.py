@@ -1,17 +1,23 @@
-"""Flight legs and the routes that they fly."""
+"""Flight legs, their tracks and the routes that they fly."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.geo import haversine_km
-from holdshort.functions.times import minutes_between
+from holdshort.functions.times import ceil_time, micros, micros_between, minutes_between
+from holdshort.operators.ordering import lend_to_slices, time_slice
 from holdshort.operators.quantiles import medians
 from holdshort.operators.sessions import Sessions
 from holdshort.operators.spatial import AirportIndex
 from holdshort.operators.tracking import FLIGHT_GAP
+from holdshort.plans.quality.addresses import is_jump
 from holdshort.workspace import materialize
 
 ROUTE_KEY = ["origin", "destination"]
+TICK = timedelta(seconds=15)
+LONGEST_BRIDGE = timedelta(minutes=3)
 
 
 def rebuild_legs(reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def rebuild_legs(reports: DataFrame, airports: DataFrame) -> DataFrame:
         peaks={"top_altitude": F.col("altitude"), "flew": ~F.col("on_ground")},
     )
     fixes = reports.where(F.isnotnull("callsign")).select(*flight, "ts", "seq", *sessions.columns, "altitude")
-    legs = sessions.of(fixes.distinct()).where("flew")
+    legs = sessions.of(fixes).where("flew")
     index = AirportIndex.worldwide(airports)
     for name, end in (("origin", F.col("first")), ("destination", F.col("last"))):
         parked_at = {axis: F.when(end["on_ground"], end[axis]) for axis in ("latitude", "longitude")}
@@ -38,6 +44,41 @@ def rebuild_legs(reports: DataFrame, airports: DataFrame) -> DataFrame:
     return legs.select(*flight, start, end, "reports", *ROUTE_KEY, "path_km", "top_altitude")
 
 
+def on_common_clock(reports: DataFrame, tick: timedelta = TICK, bridge: timedelta = LONGEST_BRIDGE) -> DataFrame:
+    """Each flight's position at every tick that it reported at, or ``filled`` in between two of its reports.
+
+    Only gaps of at most ``bridge`` that an aircraft could have flown are filled, and nothing is extrapolated.
+    Of reports with one ``ts`` the last to arrive counts. A missing altitude is null.
+    """
+    flight, measures = ["icao24", "callsign"], ("latitude", "longitude", "on_ground")
+    fix = F.struct("ts", *measures, F.nullif("altitude", F.lit(0.0)).alias("altitude"))
+    fixes = reports.where(F.isnotnull("callsign")).select(*flight, "ts", "seq", fix.alias("after"))
+    in_slice = Window.partitionBy(*flight, "slice").orderBy("ts", F.desc("seq"))
+    before, after = F.col("before"), F.col("after")
+    bridged = (micros_between("before.ts", "ts") <= micros(bridge)) & ~is_jump(before, after)
+    since = F.when(bridged, F.timestamp_micros(F.unix_micros("before.ts") + 1)).otherwise(F.col("ts"))
+    first, last = F.unix_micros(ceil_time(since, tick)), F.unix_micros("ts")
+    ticks = (
+        lend_to_slices(fixes, "ts", max(time_slice(), bridge), back=bridge)
+        .withColumn("outdated", F.col("ts").eqNullSafe(F.lag("ts").over(in_slice)))
+        .where("NOT outdated")
+        .withColumn("before", F.lag("after").over(in_slice))
+        .where(~F.col("lent") & (first <= last))
+        .withColumn("tick", F.explode(F.sequence(first, last, F.lit(micros(tick)))))
+        .withColumn("ts", F.timestamp_micros("tick"))
+    )
+    filled = F.col("ts") < after["ts"]
+    share = micros_between("before.ts", "ts") / micros_between("before.ts", "after.ts")
+
+    def at_tick(name: str, wrap=lambda value: value) -> Column:
+        between = wrap(before[name] + share * wrap(after[name] - before[name]))
+        return F.when(filled, between).otherwise(after[name]).alias(name)
+
+    on_ground = F.when(filled, before["on_ground"]).otherwise(after["on_ground"]).alias("on_ground")
+    place = at_tick("latitude"), at_tick("longitude", _within_half_turn), at_tick("altitude")
+    return ticks.select(*flight, "ts", *place, on_ground, filled.alias("filled"))
+
+
 def between_airports(legs: DataFrame) -> DataFrame:
     """The legs that lead from one known airport to another."""
     return legs.where(F.col("origin") != F.col("destination"))
@@ -54,3 +95,7 @@ def route_traffic(legs: DataFrame) -> DataFrame:
         .join(medians(flown, ROUTE_KEY, "minutes", "median_minutes"), ROUTE_KEY)
         .withColumn("return_flights", F.sum("flights").over(both_ways) - F.col("flights"))
     )
+
+
+def _within_half_turn(degrees: Column) -> Column:
+    return degrees - F.when(degrees > 180, 360).when(degrees < -180, -360).otherwise(0)

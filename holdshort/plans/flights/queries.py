@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from holdshort.operators import tracking
 from holdshort.operators.scoring import window_metrics
 from holdshort.plans.flights.approaches import match_routes
-from holdshort.plans.flights.legs import rebuild_legs, route_traffic
+from holdshort.plans.flights.encounters import closest_neighbours
+from holdshort.plans.flights.legs import on_common_clock, rebuild_legs, route_traffic
 from holdshort.plans.flights.movements import throughput_by_hour, turnarounds
 from holdshort.plans.flights.network import rank_airports, spread_from_worst
-from holdshort.plans.flights.terminal import additional_times, runway_directions
+from holdshort.plans.flights.terminal import additional_times, broken_off_approaches, runway_directions
 from holdshort.plans.inputs import Inputs
 
 
@@ -56,9 +57,24 @@ def discover_approach_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the minutes that each approach and taxi-out took beyond the airport's unimpeded time."""
-    return additional_times(Inputs(spark, data_dir).observations)
+    return additional_times(Inputs(spark, data_dir).terminal_observations)
 
 
 def runways_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each airport's runway direction per hour from headings, and flag the changes."""
-    return runway_directions(Inputs(spark, data_dir).observations)
+    return runway_directions(Inputs(spark, data_dir).terminal_observations)
+
+
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the approaches that were broken off below 500 m and flown again, with the minutes lost."""
+    return broken_off_approaches(Inputs(spark, data_dir).terminal_observations)
+
+
+def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the moments at which an aircraft near an airport had another within 5 km and 300 m of height."""
+    return closest_neighbours(Inputs(spark, data_dir).observations)
+
+
+def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every flight on a common 15-second clock, bridging missed polls."""
+    return on_common_clock(Inputs(spark, data_dir).reports)

@@ -1,77 +1,147 @@
-"""How an airport's terminal area is working: the time that flights lose in it, and the runway direction."""
+"""How an airport's terminal area is working: time lost, approaches broken off, and the runway direction."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.functions.times import HOUR, floor_time, minutes_between
-from holdshort.operators.ordering import earliest_per_key
+from holdshort.functions.times import HOUR, floor_time, micros, micros_between, minutes_between
+from holdshort.operators.joins import broadcast_if_small
+from holdshort.operators.ordering import earliest_per_key, with_previous, with_upcoming
 from holdshort.operators.quantiles import share_rank, values_at_ranks
 from holdshort.operators.sessions import Sessions
-from holdshort.operators.tracking import FLIGHT_KEY, MOVEMENT_GAP, with_next_event
+from holdshort.operators.tracking import APPROACH_TIME, FLIGHT_KEY, MOVEMENT_COLUMNS, MOVEMENT_GAP, runway_movements
+from holdshort.settings import DEFAULTS
 from holdshort.workspace import materialize
 
-# A flight's stay in the air or on the ground at an airport ends after this long without a report.
-STAY_GAP = timedelta(minutes=10)
+# An approach or a taxi-out began after the flight's last pause of more than this.
+LONGEST_PAUSE = timedelta(minutes=10)
 # An approach is timed only if it was seen from this far out, so that all cover about the same way.
 APPROACH_FROM_KM = 40.0
+# Slower than the first speed an aircraft stands; faster than the second it is on the runway.
+STANDING_BELOW_MS, TAXIING_BELOW_MS = 1.0, 20.0
 # Climbing or descending this close to the airport, an aircraft flies along the runway's direction.
 ALIGNED_WITHIN_KM = 5.0
+# An hour's direction counts if this many flights, and more than half of all, used it.
+SETTLED_FROM_FLIGHTS = 3
 # Runway numbers, tens of degrees, that differ by no more than this are scatter around one runway.
 _SAME_RUNWAY_WITHIN = 2
 
 
 def additional_times(observations: DataFrame) -> DataFrame:
-    """Per approach and taxi-out: its minutes, and how many of them exceed the unimpeded time.
+    """Per landing and takeoff: the minutes of its approach or taxi-out, and how many exceed the unimpeded time.
 
     The unimpeded time of an airport and phase is the one that its fastest fifth of flights achieve.
     Unlike the congestion score, which counts aircraft, this measures what congestion costs them.
+
+    A taxi-out starts with the first movement after the aircraft last stood for over ten minutes, so time at
+    the gate and the taxi-in do not count, but the stop and go of a queue does. A phase whose start was not
+    seen keeps its row, with a null delay and the reason in ``untimed``.
     """
-    sessions = Sessions((*FLIGHT_KEY, "on_ground"), STAY_GAP, columns=("distance_km",))
-    stays = materialize(sessions.of(observations.where(F.isnotnull("callsign"))))
-
-    def phase(name: str, timed: str, ended_by: str) -> DataFrame:
-        """The stays of one kind that a stay of the other kind directly follows."""
-        ends = stays.where(timed).select(*FLIGHT_KEY, "last.ts", F.col("first.ts").alias("started_at"))
-        matched = with_next_event(ends, stays.where(ended_by).select(*FLIGHT_KEY, "first.ts"), "ended_at", MOVEMENT_GAP)
-        return matched.where(F.isnotnull("ended_at")).withColumn("phase", F.lit(name))
-
-    approaches = phase("approach", f"NOT on_ground AND first.distance_km >= {APPROACH_FROM_KM}", "on_ground")
-    taxi_outs = phase("taxi_out", "on_ground", "NOT on_ground")
-    timed = materialize(approaches.union(taxi_outs).withColumn("minutes", minutes_between("started_at", "ended_at")))
-    key = ["airport_icao", "phase"]
-    unimpeded = values_at_ranks(timed, key, "minutes", {"unimpeded_minutes": share_rank(1, 5)})
-    delay = F.greatest(F.col("minutes") - F.col("unimpeded_minutes"), F.lit(0.0)).alias("delay_minutes")
-    return timed.join(unimpeded, key).select(
-        *key, "icao24", "callsign", "started_at", "ended_at", "minutes", "unimpeded_minutes", delay
+    flights = observations.where(F.isnotnull("callsign")).select(*MOVEMENT_COLUMNS, "distance_km", "velocity_ms")
+    flights = materialize(flights)
+    under_way = flights.where(~F.col("on_ground") | (F.col("velocity_ms") >= STANDING_BELOW_MS))
+    # A movement is put just before the report that shows it, which belongs to the next phase.
+    timeline = under_way.withColumn("is_report", F.lit(True)).unionByName(
+        runway_movements(flights).withColumn("is_report", F.lit(False)), allowMissingColumns=True
+    )
+    order = ["ts", "seq", "is_report", "movement"]
+    leading_up = (
+        with_upcoming(materialize(timeline), FLIGHT_KEY, ~F.col("is_report"), order)
+        .where("is_report AND on_ground = (upcoming.movement = 'takeoff')")
+        .withColumn("ended_at", F.col("upcoming.ts"))
+    )
+    runs = Sessions((*FLIGHT_KEY, "on_ground", "ended_at"), LONGEST_PAUSE, ("distance_km", "velocity_ms"))
+    untimed = F.when(F.col("on_ground") & (F.col("first.velocity_ms") >= TAXIING_BELOW_MS), "first_seen_on_runway")
+    untimed = untimed.when(~F.col("on_ground") & (F.col("first.distance_km") < APPROACH_FROM_KM), "first_seen_close")
+    phases = materialize(
+        runs.of(leading_up)
+        .where(micros_between("last.ts", "ended_at") <= micros(LONGEST_PAUSE))
+        .select(
+            *FLIGHT_KEY,
+            F.when(F.col("on_ground"), "taxi_out").otherwise("approach").alias("phase"),
+            F.col("first.ts").alias("started_at"),
+            "ended_at",
+            minutes_between("first.ts", "ended_at").alias("minutes"),
+            untimed.alias("untimed"),
+        )
+    )
+    key, is_timed = ["airport_icao", "phase"], F.isnull("untimed")
+    unimpeded = values_at_ranks(phases.where(is_timed), key, "minutes", {"unimpeded_minutes": share_rank(1, 5)})
+    delay = F.when(is_timed, F.greatest(F.col("minutes") - F.col("unimpeded_minutes"), F.lit(0.0)))
+    times = ("started_at", "ended_at", "minutes", "unimpeded_minutes", delay.alias("delay_minutes"))
+    compared = phases.join(broadcast_if_small(materialize(unimpeded)), key, "left")
+    return compared.select(*key, "icao24", "callsign", *times, "untimed")
+
+
+def broken_off_approaches(observations: DataFrame) -> DataFrame:
+    """The low, descending observations after which a flight climbed away at once and came back within half an hour.
+
+    Reports that are neither low, climbing out nor on the ground are ignored. A touch-and-go does not count,
+    nor does a flight that leaves for good.
+    """
+    kind = (
+        F.when(F.col("on_ground"), "ground")
+        .when(F.col("is_arrival") & (F.col("altitude_m") != 0), "low")
+        .when(F.col("is_outbound") & (F.col("altitude_m") >= DEFAULTS.thresholds.arrival_ceiling_m), "climbing")
+    )
+    details = ["seq", "ts", "altitude_m", "distance_km", "kind"]
+    kinds = observations.withColumn("kind", kind).dropna(subset=["callsign", "kind"]).select(*FLIGHT_KEY, *details)
+    is_down = F.col("kind") != "climbing"
+    breaks_off = (F.col("previous.kind") == "low") & (micros_between("previous.ts", "ts") <= micros(MOVEMENT_GAP))
+    timeline = materialize(with_previous(kinds, FLIGHT_KEY, details).where(is_down | breaks_off))
+    return (
+        with_upcoming(timeline, FLIGHT_KEY, is_down)
+        .where(~is_down & (micros_between("previous.ts", "upcoming.ts") <= micros(APPROACH_TIME)))
+        .select(
+            "previous.seq",
+            "previous.ts",
+            *FLIGHT_KEY,
+            "previous.altitude_m",
+            "previous.distance_km",
+            F.col("upcoming.ts").alias("retried_at"),
+            minutes_between("previous.ts", "upcoming.ts").alias("lost_minutes"),
+        )
     )
 
 
 def runway_directions(observations: DataFrame) -> DataFrame:
     """Per airport and hour: the runway number that most flights used, and whether that is a change.
 
-    Each flight votes once per hour, with its heading closest to the airport. Turning a runway around
-    stops traffic for a while, so a change often explains a spell of holding.
+    Each flight votes once per hour, with its heading closest to the airport, and also supports the neighbouring
+    numbers. An hour is ``settled`` if enough flights agree. Only a settled hour can be a change, against the
+    hour before, or against the one before that if the traffic in between was divided, as it is during a turn.
+    Turning a runway around stops traffic for a while, so a change often explains a spell of holding.
     """
     key = ["airport_icao", "hour_start"]
     # A heading of exactly 0 is almost always a missing one.
     aligned = observations.where("(is_inbound OR is_outbound) AND NOT on_ground AND heading <> 0").where(
         F.col("distance_km") < ALIGNED_WITHIN_KM
     )
-    runway = (F.pmod(F.floor((F.col("heading") % 360 - 5) / 10), F.lit(36)) + 1).cast("int").alias("runway")
-    votes = aligned.select(*FLIGHT_KEY, floor_time("ts", HOUR).alias("hour_start"), "distance_km", "seq", runway)
-    turned = F.abs(F.col("runway") - F.lag("runway").over(Window.partitionBy("airport_icao").orderBy("hour_start")))
-    changed = turned.between(_SAME_RUNWAY_WITHIN + 1, 35 - _SAME_RUNWAY_WITHIN)
-    return (
+    tens = F.floor((F.col("heading") % 360 + 5) / 10).alias("tens")
+    votes = aligned.select(*FLIGHT_KEY, floor_time("ts", HOUR).alias("hour_start"), "distance_km", "seq", tens)
+    scatter = F.explode(F.sequence(F.lit(-_SAME_RUNWAY_WITHIN), F.lit(_SAME_RUNWAY_WITHIN)))
+    hours = (
         earliest_per_key(votes, [*FLIGHT_KEY, "hour_start"], ["distance_km", "seq"])
-        .groupBy(*key, "runway")
-        .count()
+        .withColumn("off", scatter)
+        .groupBy(*key, (F.pmod(F.col("tens") + F.col("off") - 1, F.lit(36)) + 1).cast("int").alias("runway"))
+        .agg(F.count("*").alias("support"), F.count_if(F.col("off") == 0).alias("votes"))
         .groupBy(key)
         .agg(
-            F.min_by("runway", F.struct(-F.col("count"), "runway")).alias("runway"),
-            F.sum("count").alias("flights"),
-            (F.max("count") / F.sum("count")).alias("share"),
+            F.max_by("runway", F.struct("support", "votes", -F.col("runway"))).alias("runway"),
+            F.sum("votes").alias("flights"),
+            (F.max("support") / F.sum("votes")).alias("share"),
+            ((F.max("support") >= SETTLED_FROM_FLIGHTS) & (2 * F.max("support") > F.sum("votes"))).alias("settled"),
         )
-        .withColumn("changed", F.coalesce(changed, F.lit(False)))
     )
+    turned = F.abs(F.col("runway") - F.coalesce(_settled_runway(hours_ago=1), _settled_runway(hours_ago=2)))
+    changed = F.col("settled") & turned.between(_SAME_RUNWAY_WITHIN + 1, 35 - _SAME_RUNWAY_WITHIN)
+    return hours.withColumn("changed", changed.eqNullSafe(True))
+
+
+def _settled_runway(hours_ago: int) -> Column:
+    """Null unless that hour was settled and every hour since had flights."""
+    by_hour = Window.partitionBy("airport_icao").orderBy("hour_start")
+    earlier = F.lag(F.struct("hour_start", "runway", "settled"), hours_ago).over(by_hour)
+    unbroken = micros_between(earlier["hour_start"], "hour_start") == hours_ago * micros(HOUR)
+    return F.when(unbroken & earlier["settled"], earlier["runway"])

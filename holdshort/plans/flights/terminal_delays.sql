@@ -1,27 +1,38 @@
--- Each approach and taxi-out, timed against the fastest fifth at its airport.
--- uses: enrich_reports
-WITH marked AS (
-    SELECT *, coalesce(ts - lag(ts) OVER alike > INTERVAL 10 MINUTE, true) AS opens
-    FROM (SELECT DISTINCT * FROM enrich_reports WHERE callsign IS NOT NULL)
-    WINDOW alike AS (PARTITION BY icao24, callsign, airport_icao, on_ground ORDER BY ts, seq)
-), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER alike AS stay
-    FROM marked
-    WINDOW alike AS (PARTITION BY icao24, callsign, airport_icao, on_ground ORDER BY ts, seq)
-), stays AS (
-    SELECT icao24, callsign, airport_icao, on_ground, min(ts) AS since, max(ts) AS until,
-        first(distance_km ORDER BY ts, seq) AS entry_km
-    FROM numbered GROUP BY icao24, callsign, airport_icao, on_ground, stay
-), timed AS (
-    SELECT airport_icao, if(a.on_ground, 'taxi_out', 'approach') AS phase, icao24, callsign, a.since AS started_at,
-        min(b.since) AS ended_at, (epoch_us(min(b.since)) - epoch_us(a.since)) / 6e7 AS minutes
-    FROM stays a JOIN stays b USING (icao24, callsign, airport_icao)
-    WHERE a.on_ground <> b.on_ground AND b.since > a.until AND b.since <= a.until + INTERVAL 3 MINUTE
-        AND (a.on_ground OR a.entry_km >= 40)
-    GROUP BY airport_icao, a.on_ground, icao24, callsign, a.since
+-- The approach before each landing and the taxi-out before each takeoff, against the airport's fastest fifth.
+-- uses: terminal_observations
+WITH flights AS (
+    SELECT *, on_ground <> lag(on_ground) OVER flight AND ts - lag(ts) OVER flight <= INTERVAL 3 MINUTE AS moves
+    FROM terminal_observations
+    WHERE callsign IS NOT NULL
+    WINDOW flight AS (PARTITION BY icao24, callsign, airport_icao ORDER BY ts, seq)
+), leading_up AS (
+    SELECT *, min(if(moves, {ts: ts, seq: seq, lands: on_ground}, NULL)) OVER (
+        PARTITION BY icao24, callsign, airport_icao ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    ) AS ending
+    FROM flights
+), paused AS (
+    SELECT *, coalesce(lead(ts) OVER (phase ORDER BY ts, seq), ending.ts) - ts > INTERVAL 10 MINUTE AS pauses
+    FROM leading_up
+    WHERE on_ground <> ending.lands AND (NOT on_ground OR velocity_ms >= 1)
+    WINDOW phase AS (PARTITION BY icao24, callsign, airport_icao, on_ground, ending.ts)
+), unbroken AS (
+    SELECT * FROM paused
+    QUALIFY NOT bool_or(pauses) OVER (
+        PARTITION BY icao24, callsign, airport_icao, on_ground, ending.ts ORDER BY ts DESC, seq DESC
+    )
+), phases AS (
+    SELECT airport_icao, if(on_ground, 'taxi_out', 'approach') AS phase, icao24, callsign, min(ts) AS started_at,
+        ending.ts AS ended_at, (epoch_us(ending.ts) - epoch_us(min(ts))) / 6e7 AS minutes,
+        CASE
+            WHEN on_ground AND first(velocity_ms ORDER BY ts, seq) >= 20 THEN 'first_seen_on_runway'
+            WHEN NOT on_ground AND first(distance_km ORDER BY ts, seq) < 40 THEN 'first_seen_close'
+        END AS untimed
+    FROM unbroken
+    GROUP BY airport_icao, on_ground, icao24, callsign, ending.ts
 )
-SELECT timed.*, sorted[(len(sorted) + 4) // 5] AS unimpeded_minutes,
-    greatest(timed.minutes - unimpeded_minutes, 0) AS delay_minutes
-FROM timed
-JOIN (SELECT airport_icao, phase, list_sort(list(timed.minutes)) AS sorted FROM timed GROUP BY ALL)
-    USING (airport_icao, phase)
+SELECT phases.* EXCLUDE (untimed), sorted[(len(sorted) + 4) // 5] AS unimpeded_minutes,
+    if(untimed IS NULL, greatest(phases.minutes - unimpeded_minutes, 0), NULL) AS delay_minutes, untimed
+FROM phases
+LEFT JOIN (
+    SELECT airport_icao, phase, list_sort(list(phases.minutes)) AS sorted FROM phases WHERE untimed IS NULL GROUP BY ALL
+) USING (airport_icao, phase)

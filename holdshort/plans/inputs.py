@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from holdshort.operators.observations import enrich, flatten_location, normalize
 from holdshort.parallel import spread
@@ -40,6 +40,11 @@ class Inputs:
         """The archive's reports near a tracked airport, classified."""
         return enrich(self.reports, self.airports)
 
+    @cached_property
+    def terminal_observations(self) -> DataFrame:
+        """The observations of the feed that is recorded around the airports themselves."""
+        return enrich(normalize(flatten_location(self.table("terminal_reports"))), self.airports)
+
     @cached_property
     def topic(self) -> FolderTopic:
         """The recorded position messages, as a topic to stream from."""
@@ -48,7 +53,11 @@ class Inputs:
     @cached_property
     def message_observations(self) -> DataFrame:
         """The observations in the recorded messages, made in batch."""
-        return observe_messages(spread(self.table("state_vectors"), "seq"), self.airports)
+        return self.observe_messages("true")
+
+    def observe_messages(self, wanted: Column | str) -> DataFrame:
+        """The observations in some of the recorded messages; the others are not even parsed."""
+        return observe_messages(spread(self.table("state_vectors").where(wanted), "seq"), self.airports)
 
 
 def new_store(spark: SparkSession) -> Store:

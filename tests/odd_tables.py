@@ -31,6 +31,7 @@ def write_odd_tables(spark: SparkSession, folder: Path, seed: int = 8) -> None:
     metadata = [("000001", "A320", None, None), ("aaaaaa", None, "AUA", "1999"), ("BBBBBB ", "B738", "X", None)]
     tables = {
         "position_reports": archive(spark, reports + chance.choices(reports, k=200)),
+        "terminal_reports": archive(spark, [_lowered(row) for row in reports + reports[::9]]),
         "state_vectors": messages(spark, live + live[::10]),
     }
     rows = {
@@ -62,6 +63,11 @@ def _report(chance: random.Random) -> dict:
     )
 
 
+def _lowered(row: dict) -> dict:
+    """Descents happen just above the runway."""
+    return row | {"barometric_altitude": 300.0} if row["rate"] == DESCENDING["rate"] else row
+
+
 def _poll(chance: random.Random, number: int) -> tuple:
     return number, chance.randrange(3), at(300 * chance.randrange(40)), chance.choice([200, 429, 503, None]), None
 
