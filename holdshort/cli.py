@@ -10,27 +10,33 @@ from pyspark.sql import SparkSession
 
 from holdshort.functions.geo import BoundingBox
 from holdshort.functions.times import HOUR
+from holdshort.operators.scoring import window_metrics
 from holdshort.plans.catalog import all_queries
 from holdshort.plans.dashboard.refresh import refresh, summarize
 from holdshort.plans.fleet import register
+from holdshort.plans.inputs import Inputs
+from holdshort.plans.upkeep import database as database_upkeep
 from holdshort.plans.upkeep import details, metrics
 from holdshort.session import build_session
 from holdshort.settings import DEFAULTS, Settings, Weights
-from holdshort.sinks.database import Database
-from holdshort.sinks.store import Store
-from holdshort.sinks.tables import AIRPORTS, HISTORY, METADATA, METRICS, init_store
+from holdshort.sinks.database import CREDENTIAL_VARIABLES, Database
+from holdshort.sinks.published import RELATIONS, as_published
+from holdshort.sinks.store import KEPT_VERSIONS, Store
+from holdshort.sinks.tables import AIRPORTS, HISTORY, METADATA, METRICS, RESULT_TABLES, init_store
 from holdshort.sources import registry
 from holdshort.sources.alpine import ALPINE_BOX, seed_airports
 from holdshort.sources.datasets import SCHEMAS
 from holdshort.sources.snapshots import stream_polls
-from holdshort.sources.topics import FolderTopic, KafkaTopic, Topic
+from holdshort.sources.topics import FolderTopic, KafkaTopic, RecordFolder, Topic
 from holdshort.streaming import detectors, windows
 from holdshort.streaming.ingest import start_ingestion
 from holdshort.streaming.job import MAIN_BRANCHES, CongestionJob
-from holdshort.streaming.mirror import mirror_lookup_tables, mirrored_branches
+from holdshort.streaming.mirror import mirrored_branches, prepare_mirror
+from holdshort.streaming.system import catch_up
 from holdshort.workspace import short_lived
 
 _AFTER_METRICS = {"alerts": windows.ALERTS_STEP, "sliding": windows.sliding_scores()}
+_CREDENTIALS_HELP = f"credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}"
 _DETECTORS = {
     "circling": detectors.CIRCLING_BRANCH,
     "lost-contact": detectors.LOST_CONTACT_BRANCH,
@@ -58,27 +64,12 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream position messages into the metrics, history, inbound and holding tables."""
-    store = Store(spark, args.store)
-    scoring, *others = MAIN_BRANCHES
-    if args.jdbc_url:
-        database = Database(spark, args.jdbc_url)
-        mirror_lookup_tables(store, database)
-        scoring, *others = mirrored_branches(database)
-    for name in dict.fromkeys(args.also):
-        if name in _AFTER_METRICS:
-            scoring = scoring.then(_AFTER_METRICS[name])
-        else:
-            others.append(_DETECTORS[name])
-    job = CongestionJob(
-        source=_topic(args),
-        output=store,
-        airports=store.read(AIRPORTS),
-        settings=_settings(args),
-        branches=[scoring, *others],
-        wall_clock=args.wall_clock,
-        max_lateness=args.max_lateness_minutes,
-    )
-    job.start(args.rewind, args.every_seconds).awaitTermination()
+    _job(spark, args).start(args.rewind, args.every_seconds).awaitTermination()
+
+
+def ingest_and_score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take all snapshots that have landed since the last call through the topic into the tables."""
+    catch_up(stream_polls(spark, args.snapshots, args.snapshot_format), args.box or [ALPINE_BOX], _job(spark, args))
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,11 +84,24 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     records = spark.read.schema(SCHEMAS["position_reports"]).parquet(args.archive)
     metrics.backfill(store, records, store.read(AIRPORTS), _settings(args), args.first_day, args.last_day)
+    if database := _mirror(store, args):
+        days = metrics.day_range(args.first_day, args.last_day)
+        backfilled = as_published(store.read(METRICS, *days))
+        database.replace(RELATIONS[METRICS], backfilled, database.during(METRICS.time, *days))
 
 
 def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the aircraft that no board can show any more."""
-    details.purge_stale(Store(spark, args.store), args.now)
+    store = Store(spark, args.store)
+    details.purge_stale(store, args.now)
+    if database := _mirror(store, args):
+        database_upkeep.purge_stale(database, args.now)
+
+
+def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a store that no recent state needs; with the jobs stopped they can be deleted."""
+    for folder in Store(spark, args.store).release_space(args.kept_versions):
+        print(folder)
 
 
 def repair_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,6 +109,18 @@ def repair_history(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     with store.transaction():
         metrics.write_repaired_history(store, store.read(HISTORY), store.read(METRICS))
+    if database := _mirror(store, args):
+        database_upkeep.repair_history(database)
+
+
+def maintain_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backfill the metrics, repair the history and purge stale aircraft in a database that mirrors no store."""
+    inputs, refusals = Inputs(spark, args.data), Store(spark, args.refusals)
+    database = Database.from_environment(spark, args.jdbc_url)
+    if args.load:
+        stored = (inputs.table(f"stored_{name}") for name in ("metrics", "history", "inbound", "holding"))
+        database_upkeep.load_tables(database, inputs.airports, dict(zip(RESULT_TABLES, stored)), refusals)
+    database_upkeep.run_upkeep(database, window_metrics(inputs.observations), refusals)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,33 +151,37 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(load_register, _store_option)
     option("--register", required=True, help="a register file, or a folder of them")
 
-    option = command(ingest, _stream_options)
-    option("--snapshots", required=True, help="folder in which polls land")
-    option("--snapshot-format", choices=["parquet", "json"], default="parquet", help="a table, or a file per answer")
+    option = command(ingest, _snapshot_options, _topic_options, _interval_option)
     option("--progress", required=True, help="folder for the job's own progress")
-    option("--box", action="append", type=BoundingBox.parse, help="'south north west east' (default: the Alps)")
 
-    option = command(score, _store_option, _stream_options, _scoring_options)
+    option = command(score, _job_options, _interval_option)
     option("--rewind", action="store_true", help="read the topic again from its earliest message")
-    option("--wall-clock", action="store_true", help="time messages by the job's clock")
-    option("--max-lateness-minutes", type=_minutes, help="set later messages aside and drop older state")
-    option("--also", nargs="+", default=[], choices=[*_AFTER_METRICS, *_DETECTORS], help="further tables to keep")
-    option("--jdbc-url", help="also merge the tables into this database")
+
+    command(ingest_and_score, _snapshot_options, _job_options)
 
     option = command(dashboard, _store_option)
     option("--output", required=True, help="store for the panel tables")
     option("--now", type=_instant, help="the present as an ISO time (default: the clock)")
     option("--range-minutes", type=_minutes, default=HOUR, help="reach of the time series (default: 60)")
 
-    option = command(backfill, _store_option, _scoring_options)
+    option = command(backfill, _store_option, _scoring_options, _mirror_option)
     option("--archive", required=True, help="Parquet table of position reports")
     option("--first-day", type=date.fromisoformat, help="default: the start of the archive")
     option("--last-day", type=date.fromisoformat, help="default: the end of the archive")
 
-    option = command(purge, _store_option)
+    option = command(purge, _store_option, _mirror_option)
     option("--now", type=_instant, help="the present as an ISO time (default: the newest row)")
 
-    command(repair_history, _store_option)
+    option = command(unused_folders, _store_option)
+    option("--kept-versions", type=int, default=KEPT_VERSIONS, help="earlier states that readers may still use")
+
+    option = command(maintain_database)
+    option("--jdbc-url", required=True, help=f"the database; {_CREDENTIALS_HELP}")
+    option("--data", required=True, help="folder of the airports and the archive")
+    option("--refusals", required=True, help="store for the rows that the database refuses")
+    option("--load", action="store_true", help="first create the tables from the folder's stored ones")
+
+    command(repair_history, _store_option, _mirror_option)
     command(query, _query_options)
     return parser
 
@@ -180,13 +200,37 @@ def _store_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--store", required=True, help="folder of the result tables")
 
 
-def _stream_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--topic", required=True, help="a folder, or with --kafka the name of a topic")
-    options.add_argument("--topic-format", choices=["json", "parquet"], default="json", help="of a folder's files")
-    options.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+def _mirror_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--jdbc-url", help=f"a database that mirrors the store; {_CREDENTIALS_HELP}")
+
+
+def _interval_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("--every-seconds", type=_seconds, help="keep running (default: stop when caught up)")
 
 
+def _snapshot_options(options: argparse.ArgumentParser) -> None:
+    option = options.add_argument
+    option("--snapshots", required=True, help="folder in which polls land")
+    option("--snapshot-format", choices=["parquet", "json"], default="parquet", help="a table, or a file per answer")
+    option("--box", action="append", type=BoundingBox.parse, help="'south north west east' (default: the Alps)")
+
+
+def _topic_options(options: argparse.ArgumentParser) -> None:
+    option = options.add_argument
+    option("--topic", required=True, help="a folder, or with --kafka the name of a topic")
+    option("--topic-format", choices=["json", "parquet", "records"], default="json", help="of a folder's files")
+    option("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+
+
+def _job_options(options: argparse.ArgumentParser) -> None:
+    for add_to in (_store_option, _topic_options, _scoring_options, _mirror_option):
+        add_to(options)
+    option = options.add_argument
+    option("--wall-clock", action="store_true", help="time messages by the job's clock")
+    option("--max-lateness-minutes", type=_minutes, help="set later messages aside and drop older state")
+    option("--also", nargs="+", default=[], choices=[*_AFTER_METRICS, *_DETECTORS], help="further tables to keep")
+
+
 def _scoring_options(options: argparse.ArgumentParser) -> None:
     weights = ("INBOUND", "OUTBOUND", "HOLDING", "RUNWAY", "AIRCRAFT")
     options.add_argument("--window-minutes", type=_minutes, default=DEFAULTS.window, help="default: 1")
@@ -204,8 +248,38 @@ def _query_options(options: argparse.ArgumentParser) -> None:
         named.add_argument("--output", help="new folder for the result (default: show its first rows)")
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> CongestionJob:
+    store = Store(spark, args.store)
+    database = _mirror(store, args)
+    scoring, *others = mirrored_branches(database) if database else MAIN_BRANCHES
+    for name in dict.fromkeys(args.also):
+        if name in _AFTER_METRICS:
+            scoring = scoring.then(_AFTER_METRICS[name])
+        else:
+            others.append(_DETECTORS[name])
+    return CongestionJob(
+        source=_topic(args),
+        output=store,
+        airports=store.read(AIRPORTS),
+        settings=_settings(args),
+        branches=[scoring, *others],
+        wall_clock=args.wall_clock,
+        max_lateness=args.max_lateness_minutes,
+    )
+
+
+def _mirror(store: Store, args: argparse.Namespace) -> Database | None:
+    if not args.jdbc_url:
+        return None
+    database = Database.from_environment(store.spark, args.jdbc_url)
+    prepare_mirror(store, database)
+    return database
+
+
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic, args.topic_format)
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic)
+    return RecordFolder(args.topic) if args.topic_format == "records" else FolderTopic(args.topic, args.topic_format)
 
 
 def _settings(args: argparse.Namespace) -> Settings:

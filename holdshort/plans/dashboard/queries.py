@@ -14,7 +14,8 @@ from holdshort.plans.dashboard.playback import board_playback
 from holdshort.plans.dashboard.refresh import refresh, summarize
 from holdshort.plans.dashboard.series import pivot_series
 from holdshort.plans.inputs import Inputs, new_store
-from holdshort.sinks.tables import DETAIL_RULES
+from holdshort.settings import DEFAULTS
+from holdshort.sinks.tables import AIRCRAFT_RULES
 from holdshort.streaming.job import CongestionJob
 from holdshort.workspace import materialize
 
@@ -54,21 +55,23 @@ def congestion_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the congestion of the last hour, per minute and airport name."""
     inputs = Inputs(spark, data_dir)
-    history, now = history_rows(window_metrics(inputs.message_observations)), _present(inputs)
+    now = _present(inputs)
+    history = history_rows(window_metrics(inputs.observe_messages(F.col("ts") >= now - HOUR - DEFAULTS.window)))
     return panels.congestion_over_time(history, inputs.airports, now - HOUR, now)
 
 
 def inbound_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the aircraft inbound right now, with type and operator."""
     inputs = Inputs(spark, data_dir)
-    inbound = latest_inbound(DETAIL_RULES.accepted(inputs.message_observations))
-    return panels.inbound_overview(inbound, inputs.airports, inputs.table("aircraft_metadata"), _present(inputs))
+    now = _present(inputs)
+    inbound = latest_inbound(AIRCRAFT_RULES.accepted(inputs.observe_messages(F.col("ts") > now - DEFAULTS.freshness)))
+    return panels.inbound_overview(inbound, inputs.airports, inputs.table("aircraft_metadata"), now)
 
 
 def holding_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the aircraft that have been holding for a minute or more, longest first."""
     inputs = Inputs(spark, data_dir)
-    holding = latest_episodes(DETAIL_RULES.accepted(inputs.message_observations))
+    holding = latest_episodes(AIRCRAFT_RULES.accepted(inputs.message_observations))
     return panels.holding_overview(holding, inputs.airports, inputs.table("aircraft_metadata"), _present(inputs))
 
 

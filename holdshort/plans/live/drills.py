@@ -1,5 +1,6 @@
 """Rehearsals of the congestion job's ways to start, on a recorded feed: crash, rewind and late join."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
@@ -22,6 +23,8 @@ from holdshort.streaming.job import CongestionJob
 from holdshort.streaming.windows import HISTORY_STEP, METRICS_BRANCH
 from holdshort.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 TOPIC_RETENTION = timedelta(hours=2)
 
 
@@ -29,8 +32,11 @@ class PlannedStop(Exception):
     """Ends a rehearsal's job in the middle of a batch."""
 
 
-def run_until_stopped(job: CongestionJob, completed_batches: int) -> None:
-    """Run the job from the start and stop it within a batch, between its metrics and its history."""
+def run_until_stopped(job: CongestionJob, completed_batches: int) -> bool:
+    """Run the job from the start and stop it within a batch, between its metrics and its history.
+
+    Returns whether it was stopped; a feed with too few batches of observations ends first.
+    """
     remaining = iter(range(completed_batches))
 
     def stop_when_due(store: Store, batch: Batch) -> None:
@@ -43,6 +49,8 @@ def run_until_stopped(job: CongestionJob, completed_batches: int) -> None:
     except StreamingQueryException as error:
         if PlannedStop.__name__ not in str(error):
             raise
+        return True
+    return False
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +58,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     topic = replay(inputs.table("state_vectors"), new_folder(spark, "topic"), batches=3)
     job = CongestionJob(topic, new_store(spark), inputs.airports)
-    run_until_stopped(job, completed_batches=1)
+    if run_until_stopped(job, completed_batches=1):
+        log.info("stopped the job inside its second batch")
+    else:
+        log.warning("the feed ended before the planned stop")
     restarted = replace(job, output=Store(spark, job.output.path))
-    return tables_by_window(restarted.run())
+    return tables_by_window(restarted.run(), [*WINDOW_KEY, "congestion_score"])
 
 
 def rewind_replay(spark: SparkSession, data_dir: str, radius_km: float = 30.0) -> DataFrame:

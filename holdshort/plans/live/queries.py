@@ -9,18 +9,19 @@ from holdshort.functions.geo import BoundingBox
 from holdshort.functions.times import MINUTE
 from holdshort.operators.scoring import METRIC_COLUMNS, WINDOW_KEY
 from holdshort.plans.inputs import Inputs, new_store
-from holdshort.plans.live.summaries import tables_by_airport
+from holdshort.plans.live.summaries import tables_by_airport, tables_by_window
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, import_rows
 from holdshort.sources.alpine import ALPINE_BOX
 from holdshort.sources.datasets import table_path
 from holdshort.sources.messages import FIELD_COLUMNS, decode
 from holdshort.sources.snapshots import stream_polls
-from holdshort.sources.topics import FolderTopic, replay
+from holdshort.sources.topics import FolderTopic, RecordFolder, replay
 from holdshort.streaming import aircraft, archive, detectors, windows
 from holdshort.streaming.branch import Branch
 from holdshort.streaming.ingest import PUBLISHED_SCHEMA, start_ingestion
 from holdshort.streaming.job import CongestionJob
+from holdshort.streaming.system import catch_up
 from holdshort.streaming.watermarked import run_watermarked
 from holdshort.streaming.writers import write_to_files
 from holdshort.workspace import new_folder
@@ -41,6 +42,13 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, boxes: Sequence[Boundin
     return published.select("snapshot_id", "record_no", "ts", "topic_partition", *FIELD_COLUMNS)
 
 
+def snapshots_to_scores(spark: SparkSession, data_dir: str, boxes: Sequence[BoundingBox] = (ALPINE_BOX,)) -> DataFrame:
+    """Send the landed records through a topic of broker records into the four tables, scored at their poll time."""
+    job = CongestionJob(RecordFolder(new_folder(spark, "broker")), new_store(spark), Inputs(spark, data_dir).airports)
+    store = catch_up(stream_polls(spark, table_path(spark, data_dir, "poll_snapshots")), boxes, job)
+    return tables_by_window(store, METRIC_COLUMNS).drop("history_score")
+
+
 def stream_enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, assign and classify each message of the stream into a table of observations."""
     inputs = Inputs(spark, data_dir)

@@ -24,8 +24,8 @@ def tables_by_airport(store: Store) -> DataFrame:
     return _beside(metrics, others, key)
 
 
-def tables_by_window(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each metrics window beside its history points and the aircraft last seen in it."""
+def tables_by_window(store: Store, shown: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``shown`` columns of each metrics window beside its history points and the aircraft last seen in it."""
     key = list(WINDOW_KEY)
     last_seen_in = floor_time("last_seen", settings.window)
     inbound, holding = (store.read(table).withColumn("window_start", last_seen_in) for table in (INBOUND, HOLDING))
@@ -34,7 +34,7 @@ def tables_by_window(store: Store, settings: Settings = DEFAULTS) -> DataFrame:
         _totals(inbound, key, "inbound_rows"),
         _totals(holding, key, "holding_rows", holding_minutes=F.sum("holding_duration_min")),
     ]
-    return _beside(store.read(METRICS).select(*key, "congestion_score"), others, key)
+    return _beside(store.read(METRICS).select(*shown), others, key)
 
 
 def history_by_window(store: Store, settings: Settings = DEFAULTS) -> DataFrame:

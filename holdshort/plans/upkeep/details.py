@@ -11,6 +11,7 @@ from holdshort.operators.ordering import time_range
 from holdshort.settings import DEFAULTS
 from holdshort.sinks.store import Store
 from holdshort.sinks.tables import DETAIL_RULES, HOLDING, INBOUND
+from holdshort.streaming.aircraft import EPISODES
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def purge_stale(store: Store, now: datetime | None = None, keep: timedelta = DEF
     """Drop the aircraft last seen more than ``keep`` before ``now``; return how many each table lost.
 
     The default keeps every row that a board can still show or an episode can still continue. Without
-    ``now``, the newest row of both tables tells the time.
+    ``now``, the newest row of both tables tells the time. :meth:`Store.release_space` frees the files.
     """
     lost = dict.fromkeys(TARGETS, 0)
     with store.transaction():
@@ -37,6 +38,8 @@ def purge_stale(store: Store, now: datetime | None = None, keep: timedelta = DEF
                 before = store.read(table).count()
                 store.replace(table, store.read(table, since=now - keep))
                 lost[target] = before - store.read(table).count()
+            if store.has(EPISODES):
+                store.replace(EPISODES, store.read(EPISODES, since=now - keep))
     log.info("purged stale aircraft: %s", lost)
     return lost
 

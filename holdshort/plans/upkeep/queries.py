@@ -1,6 +1,7 @@
 """Queries that run an upkeep job on a fresh store and return what it wrote."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from holdshort.operators.scoring import FLAG_COLUMNS, METRIC_COLUMNS, WINDOW_KEY
 from holdshort.plans.inputs import Inputs, new_store
 from holdshort.plans.quality.feeds import late_arrivals
 from holdshort.plans.upkeep import metrics
+from holdshort.plans.upkeep.database import load_tables, read_back, run_upkeep
 from holdshort.plans.upkeep.details import TARGETS, purge_stale, route_and_check
 from holdshort.settings import Settings, Weights
-from holdshort.sinks.database import Database
-from holdshort.sinks.tables import AIRPORTS, METRIC_RULES, METRICS, import_rows, init_store
+from holdshort.sinks.database import Database, Relation
+from holdshort.sinks.store import Table
+from holdshort.sinks.tables import AIRPORTS, HISTORY, HOLDING, INBOUND, METRIC_RULES, METRICS, import_rows, init_store
 from holdshort.streaming.watermarked import DEFAULT_DELAY
 from holdshort.workspace import materialize
 
@@ -21,6 +24,12 @@ from holdshort.workspace import materialize
 TREND_SETTINGS = Settings(radius_km=30.0, window=timedelta(minutes=5))
 # A weighting that stresses delay: holding and runway load count for more than plain traffic.
 DELAY_WEIGHTS = Weights(inbound=1.5, outbound=1.0, holding=4.0, runway=2.0, aircraft=0.25)
+_LISTED_VALUES = {
+    "metrics": (METRICS, "congestion_score"),
+    "history": (HISTORY, "congestion_score"),
+    "inbound": (INBOUND, "distance_km"),
+    "holding": (HOLDING, "holding_duration_min"),
+}
 
 
 def init_airport_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +78,29 @@ def database_metrics_merge(spark: SparkSession, data_dir: str, database: Databas
     database = database or Database.embedded(spark)
     scored = materialize(window_metrics(inputs.message_observations))
     for rows in (inputs.table("stored_metrics"), scored, scored):
-        database.merge(METRICS.name, METRIC_RULES.accepted(rows), METRICS.key, METRIC_RULES)
-    return database.read(METRICS.name, split_by="window_start")
+        database.merge(Relation(METRICS.name, METRICS.key, METRIC_RULES), rows)
+    return read_back(database, METRICS)
+
+
+def database_upkeep(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Load the stored tables into a database, backfill, repair and purge them there twice, and list what is left.
+
+    Without a ``database`` an embedded one is used, which only a single-machine session can reach.
+    """
+    inputs, refusals = Inputs(spark, data_dir), new_store(spark)
+    database = database or Database.embedded(spark)
+    stored = {table: inputs.table(f"stored_{target}") for target, (table, _) in _LISTED_VALUES.items()}
+    load_tables(database, inputs.airports, stored, refusals)
+    backfilled = materialize(window_metrics(inputs.observations))
+    for _ in range(2):
+        run_upkeep(database, backfilled, refusals)
+
+    def listed(target: str, table: Table, value: str) -> DataFrame:
+        aircraft = F.col("icao24") if "icao24" in table.key else F.lit(None).cast("string")
+        rows = read_back(database, table).select(F.lit(target), "airport_icao", aircraft, table.time, value)
+        return rows.toDF("target", "airport_icao", "icao24", "ts", "value")
+
+    return reduce(DataFrame.union, (listed(target, *shown) for target, shown in _LISTED_VALUES.items()))
 
 
 def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from holdshort.files import Folder
 from holdshort.functions.times import DAY, HOUR, MICROSECOND, floor_instant, floor_time, period_of_day, utc_date
 
-# A period spread over this many folders is rewritten into one before it takes another write.
+# A period spread over this many folders has its small ones merged before it takes another write.
 MAX_FOLDERS_PER_PERIOD = 12
 # Superseded folders stay for this many commits, so that running readers can finish.
 KEPT_VERSIONS = 240
@@ -39,6 +39,8 @@ class Table:
         key: Identifies a row. Without a key, rows only accumulate.
         newest_by: Of two rows with one key the greater by these columns wins, and then the later write.
         time: The timestamp that partitions the table into periods of length ``period``.
+        withdrawn_if: A boolean column that readers never see. A row that has it set hides its key, which
+            must determine the row's period.
     """
 
     name: str
@@ -47,6 +49,7 @@ class Table:
     newest_by: tuple[str, ...] = ()
     time: str | None = None
     period: timedelta = DAY
+    withdrawn_if: str | None = None
 
 
 class Store:
@@ -111,7 +114,12 @@ class Store:
         ``matching`` holds values of some key columns and narrows the read to those.
         """
         periods = self._periods(table, since, until)
-        return self._current(table, periods, _within(table, since, until), matching).drop("_write")
+        rows = self._current(table, self._folders(table, periods), _within(table, since, until), matching)
+        return _standing(table, rows).drop("_write", table.withdrawn_if or "_write")
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has been created."""
+        return table.name in self._tables
 
     def newest_period(self, table: Table) -> datetime | None:
         """Start of the last period that has rows."""
@@ -125,12 +133,9 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows; if the table has a key, theirs must be new."""
         with self.transaction():
-            periods = self._entry(table)["periods"]
-            crowded = [period for period, folders in periods.items() if len(folders) >= MAX_FOLDERS_PER_PERIOD]
-            if crowded:
-                # Files that each hold a short range of time let later reads skip most of them.
-                order = [column for column in (table.time, *table.key, "_write") if column]
-                self._rewrite(table, self._current(table, crowded).repartitionByRange(*order), crowded)
+            for folders in list(self._entry(table)["periods"].values()):
+                if len(folders) >= MAX_FOLDERS_PER_PERIOD:
+                    self._merge_small_folders(table, folders)
             self._last_added[table.name] = self._write(table, self._stamped(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -152,8 +157,9 @@ class Store:
         """Make ``rows`` the content of a time range, by default of the whole table."""
         with self.transaction():
             periods, inside = self._periods(table, since, until), _within(table, since, until)
-            kept = self._current(table, periods, ~inside)
-            self._rewrite(table, kept.unionByName(self._stamped(table, rows).where(inside)), periods)
+            kept = self._current(table, self._folders(table, periods), ~inside)
+            self._unlist(table, periods)
+            self._write(table, kept.unionByName(self._stamped(table, rows).where(inside)))
 
     def clear(self, *tables: Table, before: datetime | None = None) -> None:
         """Empty tables, or drop only their periods that end by ``before``. No rows are read or written."""
@@ -161,6 +167,19 @@ class Store:
             for table in tables:
                 self._unlist(table, self._periods(table, until=before and floor_instant(before, table.period)))
 
+    def release_space(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+        """Give up all but the last ``kept_versions`` earlier states; readers that still use one will fail.
+
+        Folders that only those states listed are removed if this object wrote them. Those of earlier runs
+        are returned instead, for whoever runs the store to delete.
+        """
+        with self.transaction():
+            self._remove_superseded(kept_versions)
+            states = (json.loads(self._versions.read_text(name)) for name in self._versions.names()[-1 - kept_versions :])
+            needed = set().union(*(_writes_in(state["tables"]) for state in states))
+            present = (f"{table}/{write}" for table in self._tables for write in self._root.names(table))
+            return [f"{self.path}/{write}" for write in present if write not in needed]
+
     def _entry(self, table: Table) -> dict:
         if table.name not in self._tables:
             raise LookupError(f"{self.path} has no table {table.name}")
@@ -173,12 +192,14 @@ class Store:
         first, last = label(since) if since else "", label(until - MICROSECOND) if until else _OPEN
         return [period for period in self._entry(table)["periods"] if first <= period <= last]
 
+    def _folders(self, table: Table, periods: list[str]) -> list[str]:
+        return [folder for period in periods for folder in self._entry(table)["periods"][period]]
+
     def _current(
-        self, table: Table, periods: list[str], wanted: Column | None = None, matching: DataFrame | None = None
+        self, table: Table, folders: list[str], wanted: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        """The wanted rows of some periods, without those that were superseded."""
+        """The wanted rows of some folders, without those that were superseded."""
         entry = self._entry(table)
-        folders = [folder for period in periods for folder in entry["periods"][period]]
         rows = self._scan(table, folders)
         if wanted is not None:
             rows = rows.where(wanted)
@@ -207,14 +228,27 @@ class Store:
         for period in periods:
             del self._entry(table)["periods"][period]
 
-    def _rewrite(self, table: Table, rows: DataFrame, periods: list[str]) -> None:
-        self._unlist(table, periods)
-        self._write(table, rows)
+    def _merge_small_folders(self, table: Table, folders: list[str]) -> None:
+        """Merge a period's folders, except those larger than all smaller ones together.
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write a new folder per period and list it in the table."""
+        A merge thus at least doubles the folder that a row is in, and a batch rarely rewrites old rows.
+        """
+        sizes = {folder: self._root.size(folder) for folder in folders}
+        small = sorted(folders, key=sizes.get)
+        while len(small) > 2 and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        folders[:] = [folder for folder in folders if folder not in small]
+        merged = self._current(table, small)
+        # Files that each hold a short range of time let later reads skip most of them.
+        order = [column for column in (table.time, *table.key, "_write") if column]
+        self._write(table, (merged if folders else _standing(table, merged)).repartitionByRange(*order), gather=False)
+
+    def _write(self, table: Table, rows: DataFrame, gather: bool = True) -> list[str]:
+        """Write a new folder per period and list it. ``gather`` avoids a file per task and period."""
         target = f"{table.name}/{uuid.uuid4().hex[:16]}"
         labelled = rows.withColumn("period", _period_label(table))
+        if gather and table.time:
+            labelled = labelled.hint("rebalance", "period")
         labelled.write.partitionBy("period").parquet(f"{self.path}/{target}")
         folders = []
         for name in self._root.names(target):
@@ -236,19 +270,14 @@ class Store:
         state = {"version": version, "tables": self._tables, "notes": self.notes}
         self._versions.publish_text(name, json.dumps(state))
         self._version = self._created[f"_versions/{name}"] = version
-        self._remove_superseded()
-
-    def _remove_superseded(self) -> None:
-        in_use = {
-            _write_of(folder)
-            for entry in self._tables.values()
-            for folders in entry["periods"].values()
-            for folder in folders
-        }
+        self._remove_superseded(KEPT_VERSIONS)
+
+    def _remove_superseded(self, kept_versions: int) -> None:
+        in_use = _writes_in(self._tables)
         for name, last_needed in list(self._created.items()):
             if name in in_use:
                 self._created[name] = self._version
-            elif self._version - last_needed > KEPT_VERSIONS:
+            elif self._version - last_needed > kept_versions:
                 self._root.remove(name)
                 del self._created[name]
 
@@ -257,6 +286,15 @@ def _write_of(folder: str) -> str:
     return folder.rpartition("/")[0]
 
 
+def _writes_in(tables: dict[str, dict]) -> set[str]:
+    periods = (folders for entry in tables.values() for folders in entry["periods"].values())
+    return {_write_of(folder) for folders in periods for folder in folders}
+
+
+def _standing(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(table.withdrawn_if)) if table.withdrawn_if else rows
+
+
 def _period_label(table: Table) -> Column:
     if table.time is None:
         return F.lit(_OPEN)

@@ -48,11 +48,13 @@ AIRPORT_RULES = Rules(
 METADATA_RULES = Rules(
     required=("icao24",), max_lengths={"icao24": 10, "typecode": 100, "operatoricao": 100, "built": 100}
 )
-METRIC_RULES = Rules(required=("airport_icao", "window_start", "window_end"), max_lengths={"airport_icao": 4})
-HISTORY_RULES = Rules(required=("airport_icao", "ts", "congestion_score"), max_lengths={"airport_icao": 4})
 DETAIL_RULES = Rules(
     required=("icao24", "airport_icao"), max_lengths={"icao24": 10, "airport_icao": 4, "callsign": 20}
 )
+# The result tables take any airport that is known, so that they agree with each other and with the panels.
+METRIC_RULES = Rules(required=("airport_icao", "window_start", "window_end"), max_lengths={})
+HISTORY_RULES = Rules(required=("airport_icao", "ts", "congestion_score"), max_lengths={})
+AIRCRAFT_RULES = Rules(required=("icao24", "airport_icao"), max_lengths={"icao24": 10, "callsign": 20})
 
 
 def init_store(store: Store, seed: DataFrame) -> None:
@@ -60,10 +62,15 @@ def init_store(store: Store, seed: DataFrame) -> None:
 
     Stored airports win, so this is safe to run at every start.
     """
-    valid = AIRPORT_RULES.accepted(seed).withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
     with store.transaction():
         store.create(AIRPORTS, METADATA, *RESULT_TABLES)
-        store.insert_absent(AIRPORTS, valid.dropDuplicates(list(AIRPORTS.key)))
+        store.insert_absent(AIRPORTS, valid_airports(seed))
+
+
+def valid_airports(seed: DataFrame) -> DataFrame:
+    """Each airport that keeps the rules once, with the default radius where it has none."""
+    valid = AIRPORT_RULES.accepted(seed).dropDuplicates(list(AIRPORTS.key))
+    return valid.withColumn("radius_km", F.coalesce("radius_km", F.lit(DEFAULT_RADIUS_KM)))
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> None:

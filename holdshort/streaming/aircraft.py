@@ -24,6 +24,7 @@ IDENTIFIED_INBOUND = Table(
     "identified_inbound",
     """seq bigint, ts timestamp, icao24 string, callsign string, airport_icao string, distance_km double,
     known boolean, type string, operator string, built string""",
+    key=("seq",),
     time="ts",
     period=HOUR,
 )
@@ -71,11 +72,11 @@ def identify_inbound(metadata: DataFrame) -> Branch:
     )
     lookup = Lookup(details, "icao24")
 
-    def append_identified(store: Store, batch: Batch) -> None:
-        rows = lookup.left_join(batch.observations.where("is_inbound"), spread_by=F.col("seq"))
-        store.append(IDENTIFIED_INBOUND, rows.withColumn("known", F.col("known").isNotNull()))
+    def upsert_identified(store: Store, batch: Batch) -> None:
+        rows = lookup.left_join(batch.observations.where("is_inbound").dropDuplicates(["seq"]), F.col("seq"))
+        store.upsert(IDENTIFIED_INBOUND, rows.withColumn("known", F.col("known").isNotNull()))
 
-    return Branch(append_identified, (IDENTIFIED_INBOUND,))
+    return Branch(upsert_identified, (IDENTIFIED_INBOUND,))
 
 
 INBOUND_BRANCH = Branch(_upsert_inbound, (INBOUND,))

@@ -5,15 +5,18 @@ branch keeps its state in tables partitioned by event time. A batch reads only t
 own times, and older state costs nothing until a message that late really comes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdshort.operators.joins import broadcast_if_small
 from holdshort.settings import Settings
 from holdshort.sinks.store import Store, Table
+from holdshort.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -23,7 +26,6 @@ class Batch:
     observations: DataFrame
     earliest: datetime
     latest: datetime
-    airports: DataFrame
     settings: Settings
     pass_no: int | None = None
 
@@ -61,3 +63,18 @@ class Branch:
             self.state + following.state,
             self.cleared_by_rewind + following.cleared_by_rewind,
         )
+
+
+def first_changes(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
+    """The keys that some rows touch, each with the time ``since`` when, ready to be joined several times."""
+    return broadcast_if_small(materialize(rows.groupBy(*keys).agg(F.min(time).alias("since"))))
+
+
+def revise(store: Store, table: Table, before: DataFrame, after: DataFrame) -> None:
+    """Let ``after`` take the place of the stored rows ``before``, writing only what differs."""
+    values = [name for name in StructType.fromDDL(table.schema).names if name not in (*table.key, table.withdrawn_if)]
+    old, new = (rows.select(*table.key, F.struct(*values).alias(age)) for rows, age in ((before, "old"), (after, "new")))
+    paired = old.unionByName(new, allowMissingColumns=True).groupBy(*table.key)
+    changed = paired.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("old IS DISTINCT FROM new")
+    outcome = {"row": F.coalesce("new", "old"), table.withdrawn_if: F.isnull("new")}
+    store.upsert(table, changed.withColumns(outcome).select(*table.key, "row.*", table.withdrawn_if))

@@ -1,7 +1,7 @@
 """Branches that follow single aircraft over time: circling, lost contact and the wait to get down.
 
-A late report can change a finding, for instance by filling a silence. Each batch therefore derives
-the findings again from its own earliest time on, starting from the state stored just before that.
+A late report can change a finding, for instance by filling a silence. Each batch therefore derives the
+findings of the aircraft in it again, each from its own earliest report on, and writes only what differs.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.functions.geo import turn_tenths
-from holdshort.functions.times import HOUR, MICROSECOND, minutes_between
+from holdshort.functions.times import HOUR, MICROSECOND, minutes_between, shift
 from holdshort.operators.ordering import earliest_per_key, latest_per_key
 from holdshort.operators.sessions import Sessions
 from holdshort.operators.tracking import (
@@ -21,34 +21,48 @@ from holdshort.operators.tracking import (
     with_next_event,
 )
 from holdshort.sinks.store import Store, Table
-from holdshort.streaming.branch import Batch, Branch
+from holdshort.streaming.branch import Batch, Branch, first_changes, revise
+from holdshort.workspace import materialize
 
-# Every holding observation, with the start of its episode and the net turn so far in tenths of a degree.
+# Every holding observation, with the start of its episode, the net turn so far in tenths of a degree,
+# and whether the episode has been announced by then.
 TURNS = Table(
     "holding_turns",
     """seq bigint, ts timestamp, icao24 string, airport_icao string, callsign string, heading double,
-    session_start timestamp, turned bigint""",
+    session_start timestamp, turned bigint, announced boolean""",
+    key=(*VISIT_KEY, "seq"),
     time="ts",
     period=HOUR,
 )
 CIRCLING_ALERTS = Table(
     "circling_alerts",
     """seq bigint, ts timestamp, icao24 string, airport_icao string, callsign string, holding_since timestamp,
-    net_turn_deg double""",
+    net_turn_deg double, withdrawn boolean""",
+    key=("seq", "ts"),
     time="ts",
+    withdrawn_if="withdrawn",
 )
 
 _FIX = """struct<ts: timestamp, seq: bigint, airport_icao: string, altitude_m: double, distance_km: double,
     descending: boolean>"""
 # The spells in which an aircraft was heard without a silence.
-CONTACTS = Table("contacts", f"icao24 string, ended timestamp, first {_FIX}, last {_FIX}", time="ended", period=HOUR)
+CONTACTS = Table(
+    "contacts",
+    f"icao24 string, ended timestamp, first {_FIX}, last {_FIX}, withdrawn boolean",
+    key=("icao24", "ended"),
+    time="ended",
+    period=HOUR,
+    withdrawn_if="withdrawn",
+)
 # Partitioned by their end, so the silences that a batch can still change are the latest and the open ones.
 LOST_CONTACTS = Table(
     "lost_contacts",
     """seq bigint, icao24 string, airport_icao string, altitude_m double, distance_km double,
-    last_seen timestamp, resumed_at timestamp""",
+    last_seen timestamp, resumed_at timestamp, withdrawn boolean""",
+    key=("icao24", "seq", "resumed_at"),
     time="resumed_at",
     period=HOUR,
+    withdrawn_if="withdrawn",
 )
 _NEWEST_CONTACT = "contacts.newest"
 
@@ -65,61 +79,71 @@ HOLDING_WAITS = Table(
 )
 
 
-def _track_turns(store: Store, batch: Batch) -> None:
-    since, gap = batch.earliest, batch.settings.holding_gap
-    open_episodes = latest_per_key(store.read(TURNS, since - gap, since), VISIT_KEY).select(
-        *VISIT_KEY,
+def _announce_circling(store: Store, batch: Batch) -> None:
+    gap, visit, episode = batch.settings.holding_gap, list(VISIT_KEY), [*VISIT_KEY, "session_start"]
+    holding = batch.observations.where("is_holding").select("seq", "ts", *visit, "callsign", "heading")
+    touched = first_changes(holding, visit)
+    stored = store.read(TURNS, batch.earliest - gap, matching=touched.select(visit)).join(touched, visit)
+    open_episodes = materialize(latest_per_key(stored.where("ts < since"), visit))
+    so_far = open_episodes.select(
+        *visit,
         F.struct(F.col("session_start").alias("ts"), "seq", "heading").alias("first"),
         F.struct("ts", "seq", "heading").alias("last"),
         "turned",
     )
-    stored = store.read(TURNS, since).drop("session_start", "turned")
-    reports = stored.unionByName(batch.observations.where("is_holding").select(*stored.columns))
-    episodes = Sessions(VISIT_KEY, gap, ("heading",), steps={"turned": turn_tenths})
-    store.replace(TURNS, episodes.running_totals(reports, open_episodes), since)
-
-
-def _announce_circling(store: Store, batch: Batch) -> None:
-    episode = [*VISIT_KEY, "holding_since"]
-    circling = (
-        store.read(TURNS, batch.earliest)
-        .where(F.abs("turned") >= CIRCLING_TENTHS)
-        .withColumns({"holding_since": F.col("session_start"), "net_turn_deg": F.col("turned") / 10})
+    reports = holding.union(stored.where("ts >= since").select(holding.columns))
+    turns = materialize(Sessions(visit, gap, ("heading",), {"turned": turn_tenths}).running_totals(reports, so_far))
+
+    # The report that stands for an episode announced earlier comes before all of its new ones.
+    circling = turns.where(F.abs("turned") >= CIRCLING_TENTHS).withColumn("announced", F.lit(False))
+    earlier = open_episodes.where("announced").select(circling.columns)
+    firsts = materialize(earliest_per_key(circling.union(earlier), episode))
+    alerts = firsts.where("NOT announced").withColumns(
+        {"holding_since": F.col("session_start"), "net_turn_deg": F.col("turned") / 10}
     )
-    announced = store.read(CIRCLING_ALERTS, until=batch.earliest)
-    alerts = earliest_per_key(circling, episode).join(announced, episode, "left_anti")
-    store.replace(CIRCLING_ALERTS, alerts, batch.earliest)
+    raised = store.read(CIRCLING_ALERTS, batch.earliest).join(touched, visit).where("ts >= since")
+    revise(store, CIRCLING_ALERTS, raised, alerts)
+    marked = turns.join(firsts.select(*episode, F.struct("ts", "seq").alias("alert")), episode, "left")
+    store.upsert(TURNS, marked.withColumn("announced", (F.struct("ts", "seq") >= F.col("alert")).eqNullSafe(True)))
 
 
 def _find_silences(store: Store, batch: Batch) -> None:
-    """Time passes with the newest observation of any aircraft, so a silence needs no report to end it."""
+    """Time passes with the newest observation of any aircraft, so a silence needs no report to be noticed."""
     silence = batch.settings.freshness
     newest_before = datetime.fromisoformat(store.notes.get(_NEWEST_CONTACT, batch.earliest.isoformat()))
     newest = max(newest_before, batch.latest)
-    since = min(newest_before, batch.earliest) - silence
+    newly_due = store.read(CONTACTS, newest_before - silence, newest - silence + MICROSECOND).where("last.descending")
+    changes = batch.observations.select("icao24", "ts").union(newly_due.select("icao24", "ended"))
+    touched = first_changes(changes.withColumn("ts", shift("ts", -silence)), ["icao24"])
 
-    ends = _revise_contacts(store, batch, since).select(
+    def within_reach(table: Table) -> DataFrame:
+        rows = store.read(table, min(newest_before, batch.earliest) - 2 * silence, matching=touched.select("icao24"))
+        return rows.join(touched, "icao24").where(F.isnull(table.time) | (F.col(table.time) >= F.col("since")))
+
+    ends = _revise_contacts(store, batch, within_reach(CONTACTS)).select(
         "icao24", F.col("first.ts").alias("started"), F.col("ended").alias("last_seen"), "last.*"
     )
-    ongoing = store.read(LOST_CONTACTS, since).where(F.col("last_seen") < since)
+    reported = within_reach(LOST_CONTACTS)
+    ongoing = reported.where("last_seen < since").withColumn("descending", F.lit(True))
     # Contacts lie a silence apart, which bounds their number per aircraft by the time covered.
     next_start = F.lead("started").over(Window.partitionBy("icao24").orderBy("last_seen"))
     findings = (
-        ends.unionByName(ongoing.withColumn("descending", F.lit(True)), allowMissingColumns=True)
+        ends.unionByName(ongoing, allowMissingColumns=True)
         .withColumn("resumed_at", next_start)
         .where(F.col("descending") & (F.col("last_seen") <= newest - silence))
     )
-    store.replace(LOST_CONTACTS, findings, since)
+    revise(store, LOST_CONTACTS, reported, findings)
     store.notes[_NEWEST_CONTACT] = newest.isoformat()
 
 
-def _revise_contacts(store: Store, batch: Batch, since: datetime) -> DataFrame:
+def _revise_contacts(store: Store, batch: Batch, stored: DataFrame) -> DataFrame:
     details = ("airport_icao", "altitude_m", "distance_km", "descending")
     sessions = Sessions(["icao24"], batch.settings.freshness - MICROSECOND, details)
     fixes = batch.observations.withColumn("descending", F.col("is_inbound") & ~F.col("on_ground"))
-    spans = sessions.spans(fixes).unionByName(store.read(CONTACTS, since), allowMissingColumns=True)
-    store.replace(CONTACTS, sessions.merge(spans).withColumn("ended", F.col("last.ts")), since)
-    return store.read(CONTACTS, since)
+    spans = sessions.spans(fixes).unionByName(stored, allowMissingColumns=True)
+    contacts = materialize(sessions.merge(spans).withColumn("ended", F.col("last.ts")))
+    revise(store, CONTACTS, stored, contacts)
+    return contacts
 
 
 def _match_holding_with_ground(store: Store, batch: Batch) -> None:
@@ -139,8 +163,6 @@ def _match_holding_with_ground(store: Store, batch: Batch) -> None:
     store.upsert(HOLDING_WAITS, matched.withColumn("wait_minutes", minutes_between("ts", "ground_ts")))
 
 
-CIRCLING_BRANCH = Branch(_track_turns, state=(TURNS,), cleared_by_rewind=(TURNS,)).then(
-    Branch(_announce_circling, (CIRCLING_ALERTS,))
-)
+CIRCLING_BRANCH = Branch(_announce_circling, (CIRCLING_ALERTS,), state=(TURNS,), cleared_by_rewind=(TURNS,))
 LOST_CONTACT_BRANCH = Branch(_find_silences, (LOST_CONTACTS,), state=(CONTACTS,))
 HOLDING_WAIT_BRANCH = Branch(_match_holding_with_ground, (HOLDING_WAITS,), state=(GROUND_REPORTS,))

@@ -3,21 +3,23 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdshort.functions.times import DAY
+from holdshort.functions.times import DAY, from_micros
+from holdshort.operators.constraints import Rules
+from holdshort.operators.joins import broadcast_if_small
 from holdshort.operators.observations import triage
 from holdshort.operators.ordering import time_range
 from holdshort.operators.spatial import AirportIndex
 from holdshort.parallel import side_by_side, spread
 from holdshort.settings import DEFAULTS, Settings
 from holdshort.sinks.store import Store, Table
-from holdshort.sinks.tables import DETAIL_RULES
+from holdshort.sinks.tables import AIRCRAFT_RULES
 from holdshort.sources.messages import decode
 from holdshort.sources.topics import Topic
 from holdshort.streaming.aircraft import HOLDING_BRANCH, INBOUND_BRANCH
@@ -30,13 +32,16 @@ log = logging.getLogger(__name__)
 
 MAIN_BRANCHES = (METRICS_BRANCH.then(HISTORY_STEP), INBOUND_BRANCH, HOLDING_BRANCH)
 
-# Faulty messages, and observations that the per-aircraft tables refuse.
+# Faulty messages, and observations that a table refuses: each once, however often it is read.
 SET_ASIDE = Table(
     "set_aside",
     """seq bigint, ts timestamp, topic_partition int, reason string, payload string, icao24 string,
     callsign string, airport_icao string""",
+    key=("seq",),
     time="ts",
 )
+# The windows of observations that keep these rules, at a known airport, keep those of the metrics table.
+_SCORING_RULES = Rules(required=("airport_icao", "ts"), max_lengths={})
 _CURRENT_PASS = "congestion.pass"
 _HORIZON = "congestion.horizon"
 
@@ -52,7 +57,8 @@ class CongestionJob:
         wall_clock: Time each message by the start of its micro-batch instead of its own ``ts``. Nothing
             is ever late then, but a backlog piles into the current window.
         max_lateness: By default every message counts, however late. With a limit, observations further
-            than this behind the newest of earlier batches are set aside, and old state is dropped.
+            than this behind the present are set aside, and old state is dropped. The present is the time that
+            most aircraft of an earlier batch had reached, so no single faulty clock moves it.
     """
 
     source: Topic
@@ -63,6 +69,11 @@ class CongestionJob:
     wall_clock: bool = False
     max_lateness: timedelta | None = None
 
+    @property
+    def has_started(self) -> bool:
+        """Whether the store holds a position in the topic."""
+        return _CURRENT_PASS in self.output.notes
+
     def start(self, rewind: bool = False, interval: timedelta | None = None) -> StreamingQuery:
         """Start the job: from its saved progress, or at the end of the topic if it has none.
 
@@ -75,7 +86,7 @@ class CongestionJob:
         if self.wall_clock:
             messages = messages.withColumn("ts", F.current_timestamp())
         index = AirportIndex.tracked(self.airports, self.settings.radius_km)
-        apply = partial(self._apply, index, current["number"])
+        apply = partial(self._apply, index, broadcast_if_small(self.airports.select("icao_code")), current["number"])
         return write_to_store(messages, self.output, f"congestion-{current['number']}", apply, interval)
 
     def run(self, rewind: bool = False) -> Store:
@@ -107,29 +118,36 @@ class CongestionJob:
             }
             return store.notes[_CURRENT_PASS]
 
-    def _apply(self, index: AirportIndex, pass_no: int, messages: DataFrame) -> None:
+    def _apply(self, index: AirportIndex, known: DataFrame, pass_no: int, messages: DataFrame) -> None:
         store, reason = self.output, F.col("reason")
         triaged = triage(decode(spread(messages, "seq")), index, self.settings.thresholds)
         # Traffic between airports is neither scored nor faulty. The rest is written once for all branches.
-        checked = materialize(DETAIL_RULES.check(triaged.where(~reason.eqNullSafe("no_airport"))))
+        screened = _SCORING_RULES.check(triaged.where(~reason.eqNullSafe("no_airport")), known)
+        screened = screened.withColumn("reason", F.coalesce(reason, "reject_reason")).drop("reject_reason")
+        checked = materialize(AIRCRAFT_RULES.check(screened))
         if horizon := self._horizon():
             checked = checked.withColumn("reason", F.coalesce(reason, F.when(F.col("ts") < horizon, "too_late")))
         observations = checked.where(reason.isNull())
         writes = [partial(self._set_aside, checked)]
         if span := time_range(observations):
             log.info("applying observations from %s to %s", *span)
-            batch = Batch(observations, *span, self.airports, self.settings, pass_no)
+            batch = Batch(observations, *span, self.settings, pass_no)
             writes += [partial(branch.apply, store, batch) for branch in self.branches]
         side_by_side(store.spark, writes)
         if span and self.max_lateness is not None:
-            self._advance_horizon(span[1] - self.max_lateness)
+            self._advance_horizon(observations)
 
     def _horizon(self) -> datetime | None:
         """The time before which observations are too late. It outlasts the limit, since the state is gone."""
         saved = self.output.notes.get(_HORIZON)
         return datetime.fromisoformat(saved) if saved else None
 
-    def _advance_horizon(self, proposed: datetime) -> None:
+    def _advance_horizon(self, observations: DataFrame) -> None:
+        reached = observations.groupBy("icao24").agg(F.unix_micros(F.max("ts")).alias("reached"))
+        [(aircraft, median)] = reached.agg(F.count("*"), F.percentile_approx("reached", 0.5)).collect()
+        if aircraft < 2:
+            return
+        proposed = min(from_micros(median), datetime.now(UTC)) - self.max_lateness
         horizon = max(proposed, self._horizon() or proposed)
         self.output.notes[_HORIZON] = horizon.isoformat()
         # Branches look back a little from their earliest observation; a day covers all of them.
@@ -140,4 +158,4 @@ class CongestionJob:
     def _set_aside(self, checked: DataFrame) -> None:
         refusal = F.when(F.col("is_inbound") | F.col("is_holding"), F.col("reject_reason"))
         faulty = checked.withColumn("reason", F.coalesce("reason", refusal)).where(F.col("reason").isNotNull())
-        self.output.append(SET_ASIDE, faulty)
+        self.output.upsert(SET_ASIDE, faulty.dropDuplicates(["seq"]))

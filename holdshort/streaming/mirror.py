@@ -1,46 +1,47 @@
 """The job's main branches with a copy of their tables in a relational database."""
 
 from collections.abc import Sequence
+from threading import Lock
 
-from holdshort.operators.constraints import Rules
 from holdshort.sinks import tables
 from holdshort.sinks.database import Database
+from holdshort.sinks.published import RELATIONS, as_published
 from holdshort.sinks.store import Store, Table
 from holdshort.streaming.aircraft import HOLDING_BRANCH, INBOUND_BRANCH
 from holdshort.streaming.branch import Batch, Branch
 from holdshort.streaming.windows import HISTORY_STEP, METRICS_BRANCH
 
-# Bookkeeping of the store that dashboards have no use for.
-_INTERNAL_COLUMNS = ("pass_no", "history_id", "seq")
+# The branches run side by side, but staging tables that are made and dropped at once can deadlock a catalog.
+_ONE_MERGE_AT_A_TIME = Lock()
 
 
-def mirror_lookup_tables(store: Store, database: Database) -> None:
-    """Merge the airports and the aircraft register into ``database``, for the panels to join."""
-    for table, rules in ((tables.AIRPORTS, tables.AIRPORT_RULES), (tables.METADATA, tables.METADATA_RULES)):
-        database.merge(table.name, store.read(table), table.key, rules)
+def prepare_mirror(store: Store, database: Database) -> None:
+    """Merge the airports and the aircraft register into ``database``, and copy the result tables that it lacks."""
+    for table, relation in RELATIONS.items():
+        if table not in tables.RESULT_TABLES or not database.has(relation):
+            database.merge(relation, as_published(store.read(table)))
 
 
 def mirrored_branches(database: Database) -> Sequence[Branch]:
-    """The metrics, inbound and holding branches, each merging its changes into ``database``.
+    """The metrics, inbound and holding branches, each merging its changes into a prepared ``database``.
 
     The database is written before the batch commits. A retried batch merges the same rows again.
     """
-    metrics = METRICS_BRANCH.then(_mirror(database, tables.METRICS, tables.METRIC_RULES))
+    metrics = METRICS_BRANCH.then(_mirror(database, tables.METRICS))
     return (
-        metrics.then(HISTORY_STEP).then(_mirror(database, tables.HISTORY, tables.HISTORY_RULES)),
-        INBOUND_BRANCH.then(_mirror(database, tables.INBOUND, tables.DETAIL_RULES)),
-        HOLDING_BRANCH.then(_mirror(database, tables.HOLDING, tables.DETAIL_RULES)),
+        metrics.then(HISTORY_STEP).then(_mirror(database, tables.HISTORY)),
+        INBOUND_BRANCH.then(_mirror(database, tables.INBOUND)),
+        HOLDING_BRANCH.then(_mirror(database, tables.HOLDING)),
     )
 
 
-def _mirror(database: Database, table: Table, rules: Rules) -> Branch:
-    key = [column for column in table.key if column not in _INTERNAL_COLUMNS]
-
+def _mirror(database: Database, table: Table) -> Branch:
     def merge_changes(store: Store, batch: Batch) -> None:
         changed = store.last_added(table)
         if table.newest_by:
             # A late row may have lost against a stored one.
-            changed = store.read(table, batch.earliest, matching=changed.select(*key))
-        database.merge(table.name, changed.drop(*_INTERNAL_COLUMNS), key, rules)
+            changed = store.read(table, batch.earliest, matching=changed.select(*table.key))
+        with _ONE_MERGE_AT_A_TIME:
+            database.merge(RELATIONS[table], as_published(changed))
 
     return Branch(merge_changes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdshort.functions.bands import SCORE_BANDS
 from holdshort.functions.times import HOUR
-from holdshort.operators.ordering import latest_per_key, with_previous
+from holdshort.operators.ordering import earliest_per_key, latest_per_key, with_previous
 from holdshort.operators.scoring import (
     SIGHTING_KEY,
     WINDOW_KEY,
@@ -21,9 +21,9 @@ from holdshort.operators.scoring import (
     spread_over_windows,
 )
 from holdshort.sinks.store import Store, Table
-from holdshort.sinks.tables import HISTORY, METRIC_RULES, METRICS
+from holdshort.sinks.tables import HISTORY, METRICS
 from holdshort.sources.datasets import SCHEMAS
-from holdshort.streaming.branch import Batch, Branch
+from holdshort.streaming.branch import Batch, Branch, first_changes, revise
 
 SIGHTINGS = Table(
     "sightings",
@@ -39,9 +39,12 @@ SLIDING_METRICS = Table("sliding_metrics", SCHEMAS["stored_metrics"], key=WINDOW
 CONGESTION_ALERTS = Table(
     "congestion_alerts",
     """airport_icao string, window_start timestamp, congestion_score double, previous_band string, band string,
-    direction string""",
+    direction string, withdrawn boolean""",
+    key=WINDOW_KEY,
     time="window_start",
+    withdrawn_if="withdrawn",
 )
+CURRENT_BANDS = Table("current_bands", "airport_icao string, window_start timestamp, band string", key=("airport_icao",))
 
 
 def _record_sightings(store: Store, batch: Batch) -> None:
@@ -55,7 +58,7 @@ def _touched_windows(store: Store) -> DataFrame:
 def _upsert_metrics(store: Store, batch: Batch) -> None:
     window = batch.settings.window
     sightings = store.read(SIGHTINGS, batch.earliest - window, batch.latest + window, _touched_windows(store))
-    metrics = METRIC_RULES.accepted(score_sightings(sightings, window, batch.settings.weights), batch.airports)
+    metrics = score_sightings(sightings, window, batch.settings.weights)
     store.upsert(METRICS, metrics.withColumn("pass_no", F.lit(batch.pass_no)))
 
 
@@ -64,23 +67,35 @@ def _append_history(store: Store, batch: Batch) -> None:
 
 
 def _revise_alerts(store: Store, batch: Batch) -> None:
-    """Derive the alerts again from the batch's first window on; the last one before tells the band."""
-    since = batch.earliest - batch.settings.window
-    standing = latest_per_key(store.read(CONGESTION_ALERTS, until=since), ["airport_icao"], ["window_start"])
+    """Derive each touched airport's alerts again from its first touched window on.
+
+    The band before that window is the one that the next stored alert left, or else the current one,
+    so no earlier row is read.
+    """
+    airport = ["airport_icao"]
+    touched = first_changes(store.last_added(METRICS), airport, "window_start")
+
+    def from_then_on(table: Table) -> DataFrame:
+        return store.read(table, batch.earliest - batch.settings.window).join(touched, airport).where("window_start >= since")
+
+    raised = from_then_on(CONGESTION_ALERTS)
+    left_bands = raised.withColumns({"band": F.col("previous_band"), "is_current": F.lit(False)})
+    current = store.read(CURRENT_BANDS, matching=touched.select(airport)).withColumn("is_current", F.lit(True))
+    standing = earliest_per_key(current.union(left_bands.select(current.columns)), airport, ["is_current", "window_start"])
     # Imported and backfilled windows are history, not news.
-    streamed = store.read(METRICS, since).where(F.isnotnull("pass_no"))
-    windows = streamed.withColumn("band", SCORE_BANDS.label(F.col("congestion_score")))
-    columns = [*WINDOW_KEY, "congestion_score", "band"]
-    series = standing.select(*columns).unionByName(windows.select(*columns))
+    streamed = from_then_on(METRICS).where(F.isnotnull("pass_no"))
+    windows = streamed.select(*WINDOW_KEY, "congestion_score", SCORE_BANDS.label(F.col("congestion_score")).alias("band"))
     band, before = F.col("band"), F.col("previous_band")
     worsens = SCORE_BANDS.severity(band) > SCORE_BANDS.severity(before)
     alerts = (
-        with_previous(series, ["airport_icao"], ["band"], order=["window_start"])
-        .withColumn("previous_band", F.coalesce("previous.band", F.lit(SCORE_BANDS.base)))
+        with_previous(windows, airport, ["band"], order=["window_start"])
+        .join(standing.select(*airport, band.alias("standing")), airport, "left")
+        .withColumn("previous_band", F.coalesce("previous.band", "standing", F.lit(SCORE_BANDS.base)))
         .where(band != before)
         .withColumn("direction", F.when(worsens, "up").otherwise("down"))
     )
-    store.replace(CONGESTION_ALERTS, alerts, since)
+    revise(store, CONGESTION_ALERTS, raised, alerts)
+    store.upsert(CURRENT_BANDS, latest_per_key(windows, airport, ["window_start"]))
 
 
 def sliding_scores(length: timedelta = timedelta(minutes=5)) -> Branch:
@@ -104,4 +119,4 @@ SIGHTINGS_BRANCH = Branch(_record_sightings, state=(SIGHTINGS,), cleared_by_rewi
 METRICS_BRANCH = SIGHTINGS_BRANCH.then(Branch(_upsert_metrics, (METRICS,)))
 # These two steps follow the metrics branch.
 HISTORY_STEP = Branch(_append_history, (HISTORY,))
-ALERTS_STEP = Branch(_revise_alerts, (CONGESTION_ALERTS,))
+ALERTS_STEP = Branch(_revise_alerts, (CONGESTION_ALERTS, CURRENT_BANDS))

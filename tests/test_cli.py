@@ -29,8 +29,8 @@ def test_from_snapshots_to_the_dashboard(spark, tmp_path, run):
     run("load-register --store @/store --register @/register.tsv")
     run("ingest --snapshots @/landed --snapshot-format json --topic @/topic --progress @/ingestion")
     run(f"score --store @/store --topic @/topic --rewind --also alerts lost-contact --jdbc-url {database.url}")
-    run("purge --store @/store")
-    run("repair-history --store @/store")
+    run(f"purge --store @/store --jdbc-url {database.url}")
+    run(f"repair-history --store @/store --jdbc-url {database.url}")
     run(f"dashboard --store @/store --output @/panels --now {at(340).isoformat()}")
 
     tables, panels = Store(spark, str(tmp_path / "store")), Store(spark, str(tmp_path / "panels"))
@@ -40,15 +40,27 @@ def test_from_snapshots_to_the_dashboard(spark, tmp_path, run):
     assert rows_of(read_panel(panels, "holding_overview"), "type", "operator", "holding_min") == [("A320", "AUA", 1.5)]
     mirrored = {name: database.read(name).count() for name in ("airports", "aircraft_metadata", "airport_metrics")}
     assert mirrored == {"airports": 18, "aircraft_metadata": 1, "airport_metrics": 3}
+    assert rows_of(database.read(INBOUND.name), "icao24") == [("def456",)]
+
+
+def test_snapshots_are_scored_in_one_command(spark, tmp_path, run):
+    (tmp_path / "answer.json").write_text(snapshot_body([report(0)]))
+    run("init --store @/store")
+    for _ in range(2):
+        run("ingest-and-score --snapshots @/answer.json --snapshot-format json --store @/store "
+            "--topic @/broker --topic-format records")
+    assert rows_of(Store(spark, str(tmp_path / "store")).read(HISTORY), "ts") == [(at(60),)]
 
 
 def test_a_backfill_replaces_only_its_days_even_with_nothing(spark, tmp_path, run):
     archive(spark, [report(0), report(86_400), report(2 * 86_400)]).write.parquet(str(tmp_path / "archive"))
     run("init --store @/store")
-    run("backfill --store @/store --archive @/archive --weights 0 0 1 0 0")
-    run("backfill --store @/store --archive @/archive --radius-km 5 --first-day 2025-03-02 --last-day 2025-03-02")
-    metrics = Store(spark, str(tmp_path / "store")).read(METRICS)
-    assert rows_of(metrics, "window_start", "congestion_score") == [(at(0), 1.0), (at(2 * 86_400), 1.0)]
+    database = Database.embedded(spark)
+    backfill = f"backfill --store @/store --archive @/archive --jdbc-url {database.url}"
+    run(f"{backfill} --weights 0 0 1 0 0")
+    run(f"{backfill} --radius-km 5 --first-day 2025-03-02 --last-day 2025-03-02")
+    for metrics in (Store(spark, str(tmp_path / "store")).read(METRICS), database.read(METRICS.name)):
+        assert rows_of(metrics, "window_start", "congestion_score") == [(at(0), 1.0), (at(2 * 86_400), 1.0)]
 
 
 def test_a_query_is_run_by_name(spark, tmp_path, data_dir, run):

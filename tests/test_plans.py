@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from holdshort.operators.ordering import with_slice_parts
+from holdshort.operators.tracking import runway_movements
+from holdshort.plans.dashboard import panels
+from holdshort.plans.dashboard import queries as dashboard
 from holdshort.plans.dashboard.panels import latest_window
+from holdshort.plans.holding.episodes import before_landings
 from holdshort.plans.quality.addresses import jumping_addresses
 from holdshort.plans.reports.queries import filter_bounding_boxes
 from holdshort.workspace import materialize, short_lived
@@ -47,6 +52,32 @@ def test_the_latest_window_is_picked_before_the_shuffle(inputs, plan_of):
     assert "WindowGroupLimit" in below_shuffle
 
 
+@pytest.mark.parametrize("panel", [dashboard.congestion_over_time, dashboard.inbound_overview])
+def test_a_panels_time_range_reaches_the_scan(spark, data_dir, plan_of, monkeypatch, panel):
+    monkeypatch.setattr(panels, "with_row_number", lambda rows: rows)
+    assert re.search(r"PushedFilters: .*GreaterThan(OrEqual)?\(ts,", plan_of(panel(spark, str(data_dir)), "formatted"))
+
+
+def test_the_series_comes_in_order_of_time(spark, data_dir):
+    times = dashboard.congestion_over_time(spark, str(data_dir)).toArrow()["time"].to_pylist()
+    assert len(set(times)) > 1 and times == sorted(times)
+
+
+def test_holding_before_landings_reads_the_archive_only_into_one_narrow_table(inputs):
+    assert not [file for file in before_landings(inputs.observations).inputFiles() if "position_reports" in file]
+
+
+def test_movements_take_one_shuffle(inputs, plan_of):
+    assert len(re.findall(r"\bExchange", plan_of(runway_movements(inputs.observations)))) == 1
+
+
+@pytest.mark.parametrize("size", [2_000, 200_000])
+def test_a_hot_key_is_cut_finer_as_it_grows_even_within_one_instant(spark, size):
+    flood = spark.range(size).selectExpr("'000001' AS icao24", "timestamp'2025-03-01' AS ts", "id AS seq")
+    parts = with_slice_parts(flood, ["icao24"], "part").groupBy("part").count()
+    assert max(row["count"] for row in parts.collect()) < size / 8
+
+
 def test_short_lived_tables_are_removed_and_others_kept(spark):
     kept = materialize(spark.range(3))
     with short_lived(spark):

@@ -1,15 +1,17 @@
 """The Parquet store and the relational database."""
 
+import math
+
 import pytest
 
 from holdshort.functions.times import HOUR
 from holdshort.operators.constraints import Rules
 from holdshort.sinks import store as store_module
-from holdshort.sinks.database import Database
+from holdshort.sinks.database import Database, Relation
 from holdshort.sinks.store import Store, Table
 from holdshort.sinks.tables import AIRPORTS, DETAIL_RULES, RESULT_TABLES, init_store
 from tests.builders import airport, at, frame
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 SCHEMA = "id string, ts timestamp, value int"
 LOG = Table("log", SCHEMA, time="ts", period=HOUR)
@@ -85,6 +87,36 @@ def test_crowded_periods_are_compacted_and_only_own_folders_removed(spark, store
     assert len(list(foreign.parent.iterdir())) == 5
 
 
+def test_compaction_leaves_a_large_folder_alone(spark, store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 3)
+    store.upsert(LATEST, rows(*((f"old{number}", 10, number) for number in range(5000))))
+    [large] = store.read(LATEST).inputFiles()
+    for value in range(5):
+        store.upsert(LATEST, rows(("old0", 10, -value)))
+    assert large in store.read(LATEST).inputFiles() and len(store.read(LATEST).inputFiles()) == 3
+    assert values(store, LATEST)[:2] == [("old0", -4), ("old1", 1)]
+
+
+def test_a_withdrawn_key_is_hidden_and_gone_after_a_full_merge(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
+    table = Table("findings", "id string, withdrawn boolean", key=("id",), withdrawn_if="withdrawn")
+    store.create(table)
+    for change in ([("a", False), ("b", False)], [("a", True)], [("c", False)]):
+        store.upsert(table, frame(spark, change, table.schema))
+    assert rows_of(store.read(table)) == [("b",), ("c",)]
+    assert spark.read.parquet(*store.read(table).inputFiles()).count() == 2
+
+
+def test_releasing_space_removes_own_folders_and_lists_those_of_earlier_runs(spark, store, rows, tmp_path):
+    Store(spark, store.path).append(LOG, rows(("earlier run", 10, 0)))
+    [foreign] = (tmp_path / "store" / "log").iterdir()
+    store.append(LOG, rows(("stale", 10, 1)))
+    store.replace(LOG, rows(("fresh", 10, 2)))
+    assert store.release_space() == [] and len(list(foreign.parent.iterdir())) == 3
+    assert store.release_space(kept_versions=0) == [str(foreign)] and len(list(foreign.parent.iterdir())) == 2
+    assert values(store, LOG) == [("fresh", 2)]
+
+
 def test_a_table_cannot_be_declared_with_another_schema(store):
     store.create(LOG)
     with pytest.raises(ValueError):
@@ -113,9 +145,31 @@ def test_rules_name_the_first_fault(spark, vienna):
 
 
 def test_database_merge_overwrites_and_keeps_instants_and_nulls(spark, rows):
-    database, rules = Database.embedded(spark), Rules(required=("ts",), max_lengths={"id": 10})
+    database, relation = Database.embedded(spark), Relation("latest", ("id",), Rules(("ts",), {"id": 10}))
     changes = rows(("b", 2.000001, None), ("é", 90_000, 3))
     for batch in (rows(("a", 1, 1), ("b", 2, 2)), changes, changes):
-        database.merge("latest", batch, ["id"], rules)
+        database.merge(relation, batch)
     expected = [("a", at(1), 1), ("b", at(2.000001), None), ("é", at(90_000), 3)]
     assert rows_of(database.read("latest", split_by="ts")) == expected
+
+
+def test_the_database_keeps_any_double_and_enforces_foreign_keys(spark):
+    database, schema = Database.embedded(spark), "id string, score double"
+    parents = Relation("parents", ("id",), Rules(("score",), {"id": 1}))
+    children = Relation("children", ("id",), Rules((), {}), references={"id": parents})
+    scores = frame(spark, list(zip("abc\N{AIRPLANE DEPARTURE}", [math.nan, math.inf, -math.inf, 0.1])), schema)
+    for _ in range(2):
+        database.merge(parents, scores)
+    assert_same_rows(database.read("parents"), scores)
+    database.merge(children, frame(spark, [("a", None)], schema))
+    with pytest.raises(Exception, match="foreign key"):
+        database.replace(children, frame(spark, [("z", 1.0)], schema))
+    assert rows_of(database.read("children")) == [("a", None)]
+
+
+def test_credentials_come_from_the_environment_and_are_not_shown(spark, monkeypatch):
+    # Made-up credentials.
+    monkeypatch.setenv("HOLDSHORT_DB_USER", "tower")
+    monkeypatch.setenv("HOLDSHORT_DB_PASSWORD", "made-up")
+    database = Database.from_environment(spark, "jdbc:postgresql://db.example.com/air")
+    assert database.properties == {"user": "tower", "password": "made-up"} and "made-up" not in repr(database)

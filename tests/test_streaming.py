@@ -9,20 +9,23 @@ from itertools import count
 import pytest
 
 from holdshort.functions.times import MINUTE
+from holdshort.plans.live.drills import run_until_stopped
 from holdshort.plans.live.queries import stream_dedupe_messages
 from holdshort.settings import Settings
 from holdshort.sinks.database import Database
+from holdshort.sinks.published import as_published
 from holdshort.sinks.store import Store
-from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, RESULT_TABLES
+from holdshort.sinks.tables import HISTORY, HOLDING, INBOUND, METRICS, RESULT_TABLES, init_store
 from holdshort.sources.alpine import ALPINE_BOX
 from holdshort.sources.snapshots import stream_polls
-from holdshort.sources.topics import FolderTopic
+from holdshort.sources.topics import FolderTopic, RecordFolder, from_kafka_records
 from holdshort.streaming import aircraft, archive, detectors, windows
 from holdshort.streaming.ingest import PUBLISHED_SCHEMA, start_ingestion
 from holdshort.streaming.job import SET_ASIDE, CongestionJob
-from holdshort.streaming.mirror import mirrored_branches
+from holdshort.streaming.mirror import mirrored_branches, prepare_mirror
+from holdshort.streaming.system import catch_up
 from holdshort.streaming.watermarked import run_watermarked
-from tests.builders import CLIMBING, DESCENDING, PARKED, at, frame, messages, report, snapshot_body
+from tests.builders import CLIMBING, DESCENDING, PARKED, airport, at, frame, messages, report, snapshot_body
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -125,12 +128,79 @@ def test_a_running_job_skips_the_backlog_and_follows_new_messages(job, send):
 
 def test_a_lateness_limit_drops_old_state_but_no_result(job, send):
     limited = job(windows.METRICS_BRANCH, max_lateness=10 * MINUTE)
-    send(report(0), report(300_000))
+    send(report(0), report(300_000), report(300_000, "witness"))
     send(report(1, "too late"), report(299_400, "in time"))
     store = limited.run()
     assert rows_of(store.read(SET_ASIDE), "icao24", "reason") == [("too late", "too_late")]
     assert rows_of(store.read(METRICS), "window_start") == [(at(0),), (at(299_400),), (at(300_000),)]
-    assert rows_of(store.read(windows.SIGHTINGS), "window_start") == [(at(299_400),), (at(300_000),)]
+    assert rows_of(store.read(windows.SIGHTINGS), "window_start") == [(at(299_400),), (at(300_000),), (at(300_000),)]
+
+
+def test_one_report_from_the_future_does_not_shut_the_feed_out(job, send):
+    limited = job(windows.METRICS_BRANCH, max_lateness=10 * MINUTE)
+    send(report(0), report(9_000_000, "fast clock"))
+    send(report(9_000_001, "fast clock"))
+    send(report(60))
+    store = limited.run()
+    assert store.read(SET_ASIDE).isEmpty() and (at(60),) in rows_of(store.read(METRICS), "window_start")
+
+
+def test_a_rewind_adds_no_second_row(spark, job, send):
+    logging = job(aircraft.identify_inbound(frame(spark, [], "aircraft_metadata")))
+    send(report(0, payload=""), report(0, **DESCENDING))
+    logging.run()
+    store = logging.run(rewind=True)
+    assert (store.read(SET_ASIDE).count(), store.read(aircraft.IDENTIFIED_INBOUND).count()) == (1, 1)
+
+
+def test_an_airport_with_a_long_code_fills_every_table(spark, topic, store, send):
+    send(report(0, rate=-1.5))
+    CongestionJob(topic, store, frame(spark, [airport("LOWWX")], "airports")).run(rewind=True)
+    assert [rows_of(store.read(table), "airport_icao") for table in RESULT_TABLES] == [[("LOWWX",)]] * 4
+
+
+def test_a_batch_reads_no_old_findings_and_writes_only_its_own_aircraft(job, send, tmp_path):
+    watch = job(windows.METRICS_BRANCH.then(windows.ALERTS_STEP), detectors.CIRCLING_BRANCH, detectors.LOST_CONTACT_BRANCH)
+
+    def traffic(start):
+        circling = [report(start + 20 * n, f"c{start}-{k}", heading=90.0 * n) for n in range(4) for k in range(12)]
+        return circling + [report(start, f"s{start}-{k}", **DESCENDING) for k in range(12)]
+
+    send(*traffic(0), *traffic(200_000), report(200_500, "clock"))
+    watch.run()
+    # Deliberately corrupted, so that reading any row of the first day fails the batch.
+    for file in (tmp_path / "store").glob("*/*/period=2025-03-01*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    send(report(199_900, "late", rate=-1.5))
+    store = watch.run()
+    written = [detectors.TURNS, detectors.CIRCLING_ALERTS, detectors.CONTACTS, detectors.LOST_CONTACTS]
+    assert [store.last_added(table).count() for table in written] == [1, 0, 1, 1]
+    alerts = rows_of(store.last_added(windows.CONGESTION_ALERTS), "window_start", "previous_band", "band")
+    assert alerts == [(at(199_860), "yellow", "green"), (at(199_980), "green", "orange")]
+
+
+def test_the_planned_stop_happens_between_two_writes(topic, store, vienna, send):
+    send(report(0))
+    send(report(60))
+    interrupted = CongestionJob(topic, store, vienna)
+    assert run_until_stopped(interrupted, completed_batches=1)
+    assert (store.read(METRICS).count(), store.read(HISTORY).count()) == (1, 1)
+    assert interrupted.run().read(HISTORY).count() == 2
+
+
+def test_snapshots_are_scored_in_poll_order_however_they_land(spark, store, vienna, tmp_path):
+    landed, broker = str(tmp_path / "landed"), RecordFolder(str(tmp_path / "broker"))
+    scoring = CongestionJob(broker, store, vienna)
+    refused = report(0, "x" * 11, **PARKED)
+    for snapshot_id, reports in ((8, [report(0), report(0, **PARKED), refused]), (7, [report(0, **CLIMBING)])):
+        poll = (snapshot_id, 1, at(30), 200, snapshot_body(reports))
+        frame(spark, [poll], "poll_snapshots").write.parquet(landed, "append")
+        catch_up(stream_polls(spark, landed), [ALPINE_BOX], scoring)
+    resent = from_kafka_records(spark.read.parquet(broker.path, recursiveFileLookup=True))
+    broker.publish(resent.union(resent), "resent")
+    scoring.run()
+    assert rows_of(store.read(METRICS), "window_start", "congestion_score") == [(at(0), 7.0)]
+    assert rows_of(store.read(SET_ASIDE), "reason") == [("icao24_too_long",)]
 
 
 def test_on_the_wall_clock_arrival_decides_and_nothing_is_late(job, send):
@@ -142,15 +212,16 @@ def test_on_the_wall_clock_arrival_decides_and_nothing_is_late(job, send):
     assert score == 3.5 + 3.0
 
 
-def test_the_database_mirrors_all_four_tables(spark, job, send):
+def test_the_database_mirrors_all_four_tables(spark, store, vienna, job, send):
     database = Database.embedded(spark)
+    init_store(store, vienna)
+    prepare_mirror(store, database)
     mirrored = job(*mirrored_branches(database))
     send(report(70, rate=-1.5, callsign=None), report(70, "other"))
     send(report(10, rate=-1.5), report(75, "third", **PARKED))
     store = mirrored.run()
     for table in RESULT_TABLES:
-        copied = database.read(table.name)
-        assert_same_rows(copied, store.read(table).select(*copied.columns))
+        assert_same_rows(database.read(table.name), as_published(store.read(table)))
 
 
 def test_a_watermark_closes_windows_once_and_counts_what_it_drops(spark, topic, send, vienna, tmp_path):
@@ -203,13 +274,14 @@ def test_ingestion_publishes_each_snapshot_once_despite_a_crash(spark, store, tm
     assert {"latitude", "longitude", "onGround"} <= payload.keys() and "location" not in payload
 
 
-def test_a_new_ingestion_job_continues_the_numbers_of_a_filled_topic(spark, tmp_path):
+def test_ingestion_jobs_that_take_turns_lose_nothing(spark, tmp_path):
     published = FolderTopic(str(tmp_path / "published"), "json")
-    for name in ("old", "new"):
-        (tmp_path / f"{name}.json").write_text(snapshot_body([report(0, name)]))
-        polls = stream_polls(spark, str(tmp_path / f"{name}.json"), "json")
-        start_ingestion(polls, [ALPINE_BOX], published, Store(spark, str(tmp_path / name))).awaitTermination()
-    assert rows_of(published.read(spark), "seq", "message_key") == [(1, "old"), (2, "new")]
+    for name in ("a1", "b1", "a2"):
+        landed, progress = tmp_path / name[0], Store(spark, str(tmp_path / f"progress-{name[0]}"))
+        landed.mkdir(exist_ok=True)
+        (landed / name).write_text(snapshot_body([report(0, name)]))
+        start_ingestion(stream_polls(spark, str(landed), "json"), [ALPINE_BOX], published, progress).awaitTermination()
+    assert rows_of(published.read(spark), "seq", "message_key") == [(1, "a1"), (2, "b1"), (3, "a2")]
 
 
 def test_a_missing_input_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
