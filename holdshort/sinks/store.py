@@ -115,7 +115,7 @@ class Store:
         """
         periods = self._periods(table, since, until)
         rows = self._current(table, self._folders(table, periods), _within(table, since, until), matching)
-        return _standing(table, rows).drop("_write", table.withdrawn_if or "_write")
+        return _standing(table, rows).drop("_write", *filter(None, [table.withdrawn_if]))
 
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
@@ -175,8 +175,8 @@ class Store:
         """
         with self.transaction():
             self._remove_superseded(kept_versions)
-            states = (json.loads(self._versions.read_text(name)) for name in self._versions.names()[-1 - kept_versions :])
-            needed = set().union(*(_writes_in(state["tables"]) for state in states))
+            states = map(self._versions.read_text, self._versions.names()[-1 - kept_versions :])
+            needed = set().union(*(_writes_in(json.loads(state)["tables"]) for state in states))
             present = (f"{table}/{write}" for table in self._tables for write in self._root.names(table))
             return [f"{self.path}/{write}" for write in present if write not in needed]
 

@@ -73,7 +73,8 @@ def first_changes(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> Dat
 def revise(store: Store, table: Table, before: DataFrame, after: DataFrame) -> None:
     """Let ``after`` take the place of the stored rows ``before``, writing only what differs."""
     values = [name for name in StructType.fromDDL(table.schema).names if name not in (*table.key, table.withdrawn_if)]
-    old, new = (rows.select(*table.key, F.struct(*values).alias(age)) for rows, age in ((before, "old"), (after, "new")))
+    old = before.select(*table.key, F.struct(*values).alias("old"))
+    new = after.select(*table.key, F.struct(*values).alias("new"))
     paired = old.unionByName(new, allowMissingColumns=True).groupBy(*table.key)
     changed = paired.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("old IS DISTINCT FROM new")
     outcome = {"row": F.coalesce("new", "old"), table.withdrawn_if: F.isnull("new")}

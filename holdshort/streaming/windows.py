@@ -44,7 +44,9 @@ CONGESTION_ALERTS = Table(
     time="window_start",
     withdrawn_if="withdrawn",
 )
-CURRENT_BANDS = Table("current_bands", "airport_icao string, window_start timestamp, band string", key=("airport_icao",))
+CURRENT_BANDS = Table(
+    "current_bands", "airport_icao string, window_start timestamp, band string", key=("airport_icao",)
+)
 
 
 def _record_sightings(store: Store, batch: Batch) -> None:
@@ -76,15 +78,17 @@ def _revise_alerts(store: Store, batch: Batch) -> None:
     touched = first_changes(store.last_added(METRICS), airport, "window_start")
 
     def from_then_on(table: Table) -> DataFrame:
-        return store.read(table, batch.earliest - batch.settings.window).join(touched, airport).where("window_start >= since")
+        recent = store.read(table, batch.earliest - batch.settings.window)
+        return recent.join(touched, airport).where("window_start >= since")
 
     raised = from_then_on(CONGESTION_ALERTS)
     left_bands = raised.withColumns({"band": F.col("previous_band"), "is_current": F.lit(False)})
     current = store.read(CURRENT_BANDS, matching=touched.select(airport)).withColumn("is_current", F.lit(True))
-    standing = earliest_per_key(current.union(left_bands.select(current.columns)), airport, ["is_current", "window_start"])
+    known_bands = current.union(left_bands.select(current.columns))
+    standing = earliest_per_key(known_bands, airport, ["is_current", "window_start"])
     # Imported and backfilled windows are history, not news.
-    streamed = from_then_on(METRICS).where(F.isnotnull("pass_no"))
-    windows = streamed.select(*WINDOW_KEY, "congestion_score", SCORE_BANDS.label(F.col("congestion_score")).alias("band"))
+    streamed, score = from_then_on(METRICS).where(F.isnotnull("pass_no")), F.col("congestion_score")
+    windows = streamed.select(*WINDOW_KEY, score, SCORE_BANDS.label(score).alias("band"))
     band, before = F.col("band"), F.col("previous_band")
     worsens = SCORE_BANDS.severity(band) > SCORE_BANDS.severity(before)
     alerts = (

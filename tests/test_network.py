@@ -27,7 +27,8 @@ def legs(spark):
 
 def test_ranks_solve_the_walk_also_with_a_dead_end(legs):
     ranks = dict(rows_of(rank_airports(legs), "airport_icao", "importance"))
-    followed = {"A": ranks["D"], "B": ranks["A"] / 3 + ranks["C"], "C": ranks["A"] / 3, "D": ranks["B"], "E": ranks["A"] / 3}
+    from_a = ranks["A"] / 3
+    followed = {"A": ranks["D"], "B": from_a + ranks["C"], "C": from_a, "D": ranks["B"], "E": from_a}
     jumped = (0.15 + 0.85 * ranks["E"]) / 5
     assert ranks == pytest.approx({code: jumped + 0.85 * share for code, share in followed.items()}, abs=1e-10)
 

@@ -160,7 +160,8 @@ def test_an_airport_with_a_long_code_fills_every_table(spark, topic, store, send
 
 
 def test_a_batch_reads_no_old_findings_and_writes_only_its_own_aircraft(job, send, tmp_path):
-    watch = job(windows.METRICS_BRANCH.then(windows.ALERTS_STEP), detectors.CIRCLING_BRANCH, detectors.LOST_CONTACT_BRANCH)
+    alerting = windows.METRICS_BRANCH.then(windows.ALERTS_STEP)
+    watch = job(alerting, detectors.CIRCLING_BRANCH, detectors.LOST_CONTACT_BRANCH)
 
     def traffic(start):
         circling = [report(start + 20 * n, f"c{start}-{k}", heading=90.0 * n) for n in range(4) for k in range(12)]

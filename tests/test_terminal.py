@@ -13,14 +13,14 @@ LOW = {"altitude": 300.0, "rate": -4.0}
 
 def on_the_ground(callsign, speeds):
     """A report a minute at each speed, and then a takeoff."""
-    rolling = [report(60 * n, place=VIENNA, callsign=callsign, velocity=speed, **PARKED) for n, speed in enumerate(speeds)]
+    rolling = [report(60 * n, callsign=callsign, velocity=speed, **PARKED) for n, speed in enumerate(speeds)]
     return [*rolling, report(60 * len(speeds), callsign=callsign, **CLIMBING)]
 
 
 def approach(callsign, from_km, minutes):
     """A descent that lands at the start of the day."""
     places = [offset(from_km * left / minutes, 0) for left in range(minutes, 0, -1)]
-    descent = [report(60 * (n - minutes), place=place, callsign=callsign, **DESCENDING) for n, place in enumerate(places)]
+    descent = [report(60 * n, place=place, callsign=callsign, **DESCENDING) for n, place in enumerate(places, -minutes)]
     return [*descent, report(0, place=VIENNA, callsign=callsign, **PARKED)]
 
 
@@ -36,7 +36,8 @@ def test_the_gate_and_the_taxi_in_are_no_delay_but_a_queue_is(spark):
         *approach("HELD", 45, 20),
         *approach("GLIMPSE", 10, 2),
     ]
-    assert rows_of(additional_times(observed(spark, reports)), "callsign", "phase", "minutes", "delay_minutes", "untimed") == [
+    phases = additional_times(observed(spark, reports))
+    assert rows_of(phases, "callsign", "phase", "minutes", "delay_minutes", "untimed") == [
         ("GATE", "taxi_out", 5.0, 0.0, None),
         ("GLIMPSE", "approach", 2.0, None, "first_seen_close"),
         ("HELD", "approach", 20.0, 12.0, None),
