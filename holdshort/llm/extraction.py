@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from holdshort.llm.columns import shuffle_width, text_or_empty
 from holdshort.llm.markup import Standing, read_page
-from holdshort.llm.tasks import Batches, batches_of, over_batches, rows_of
+from holdshort.llm.tasks import Batches, into_rows, rows_of
 from holdshort.operators.ordering import with_row_number
 from holdshort.workspace import short_lived
 
@@ -85,9 +85,8 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS) -> DataFrame:
             yield page.page_id, page.url, "\n".join(page.lines[place] for place in kept), int(shared.sum())
 
     keyed = pages.select(key, "page_id", F.make_valid_utf8("url"), text_or_empty("html").alias("html"))
-    lined = over_batches(keyed, lambda batches: batches_of(parse(batches), parsed), from_arrow_schema(parsed))
-    ranges = lined.repartitionById(len(starts) + 1, "range").sortWithinPartitions("key")
-    return over_batches(ranges, lambda batches: batches_of(difference(batches), extracted), from_arrow_schema(extracted))
+    ranges = into_rows(keyed, parse, parsed).repartitionById(len(starts) + 1, "range").sortWithinPartitions("key")
+    return into_rows(ranges, difference, extracted)
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ own cell, and then only the shards whose cells the stopping test cannot rule out
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from itertools import groupby
@@ -96,16 +97,8 @@ class ProjectionIndex:
         [(total, width, max_norm)] = rows.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).collect()
         matrix = np.random.default_rng(seed).standard_normal(((width or 0) + 1, dimensions))
         layout = _lay_out(rows, total, Projection(matrix, max_norm or 1.0), shard_rows)
-        shared = self._layout = vectors.sparkSession.sparkContext.broadcast(layout)
-
-        def assign(batches: Batches) -> Batches:
-            projection = shared.value.projection
-            for batch in batches:
-                points = projection.of_vectors(projection.unpack(batch["vector"]))
-                shards = shared.value.shard_of(points, batch["draw"].to_numpy())
-                yield batch.select(["id", "vector"]).append_column("shard", pa.array(shards, pa.int32()))
-
-        self._rows = over_batches(rows, assign, "id long, vector array<double>, shard int")
+        self._layout = vectors.sparkSession.sparkContext.broadcast(layout)
+        self._rows = _with_shards(rows, self._layout, Projection.of_vectors)
 
     def search(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE, skip_own_id: bool = True) -> DataFrame:
         """The ``k`` best found for each usable query: ``query_id``, ``rank`` from 1, the row's id and ``score``.
@@ -118,13 +111,6 @@ class ProjectionIndex:
         stretch = chi_square_quantile(confidence, shared.value.projection.matrix.shape[1])
         visits = "id long, vector array<double>, shard int, ids array<long>, scores array<double>"
 
-        def go_home(batches: Batches) -> Batches:
-            projection = shared.value.projection
-            for batch in batches:
-                points = projection.of_queries(projection.unpack(batch["vector"]))
-                shards = shared.value.shard_of(points, batch["draw"].to_numpy())
-                yield batch.select(["id", "vector"]).append_column("shard", pa.array(shards, pa.int32()))
-
         def visit(visitors: DataFrame) -> DataFrame:
             both = self._rows.withColumn("asks", F.lit(False)).unionByName(
                 visitors.withColumn("asks", F.lit(True)), allowMissingColumns=True
@@ -132,17 +118,18 @@ class ProjectionIndex:
             queued = both.repartitionById(int(shared.value.first_shards[-1]), "shard").sortWithinPartitions("asks")
             return over_batches(queued, lambda batches: _visit(batches, shared, k, stretch, skip_own_id), visits)
 
-        at_home = over_batches(_usable(queries, *self._columns), go_home, self._rows.schema)
+        at_home = _with_shards(_usable(queries, *self._columns), shared, Projection.of_queries)
         nothing = {"ids": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")}
         first = materialize(visit(at_home.withColumns(nothing)))
         further = visit(over_batches(first, lambda batches: _route_on(batches, shared, k, stretch), visits))
-        hits = first.union(further).select("id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "id", "score")
+        hits = first.union(further).select("id", F.inline(F.arrays_zip("ids", "scores")))
+        hits = hits.toDF("query_id", "id", "score")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
         ranked = hits.select("query_id", rank.alias("rank"), F.col("id").alias(self._columns[0]), "score")
         return ranked.where(F.col("rank") <= k)
 
     def recall(self, queries: DataFrame, k: int, confidence: float = CONFIDENCE) -> float:
-        """The share of the true neighbours, found by verifying every row, that a search returns; 1 if there are none."""
+        """The share of the true neighbours, found by verifying every row, that a search returns; 1 without any."""
         pair = ["query_id", self._columns[0]]
         found = self.search(queries, k, confidence).select(*pair, F.lit(1).alias("found"))
         [(share,)] = self.search(queries, k, 1.0).join(found, pair, "left").agg(F.avg(F.zeroifnull("found"))).collect()
@@ -193,6 +180,19 @@ def _lay_out(rows: DataFrame, total: int, projection: Projection, shard_rows: in
     return _Layout(projection, cells, np.append(0, shards.cumsum()))
 
 
+def _with_shards(rows: DataFrame, shared: Broadcast, project: Callable) -> DataFrame:
+    """Give each row a shard of the cell into which its vector is projected."""
+
+    def assign(batches: Batches) -> Batches:
+        projection = shared.value.projection
+        for batch in batches:
+            points = project(projection, projection.unpack(batch["vector"]))
+            shards = shared.value.shard_of(points, batch["draw"].to_numpy())
+            yield batch.select(["id", "vector"]).append_column("shard", pa.array(shards, pa.int32()))
+
+    return over_batches(rows, assign, "id long, vector array<double>, shard int")
+
+
 def _reach(scores: np.ndarray, k: int, best_possible: float, stretch: float) -> float:
     """The stopping test: the projected squared distance within which a rival of the k-th score is expected."""
     if len(scores) < k:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdshort.files import Folder
 from holdshort.llm.columns import text_or_empty
@@ -48,6 +49,11 @@ def over_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) ->
     return rows.mapInArrow(work, schema)
 
 
+def into_rows(rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition through ``work``, which gives tuples."""
+    return over_batches(rows, lambda batches: _batches_of(work(batches), schema), from_arrow_schema(schema))
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut an array into runs of whole texts that exceed ``slice_bytes`` by their last text at most."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -62,19 +68,6 @@ def rows_of(batches: Batches, largest_column: str) -> Iterator[tuple]:
             yield from zip(*(column[part].to_pylist() for column in batch.columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
-    """Gather tuples into batches of about a slice of bytes each."""
-    gathered, size = [], 0
-    for row in rows:
-        gathered.append(row)
-        size += sum(map(sys.getsizeof, row))
-        if size >= SLICE_BYTES:
-            yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
-            gathered, size = [], 0
-    if gathered:
-        yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
-
-
 def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Cut batches wherever one of the numeric ``keys`` changes, and give each part with its key."""
     for batch in batches:
@@ -91,6 +84,19 @@ def per_worker(build: Callable[[Any], T], shared: Broadcast) -> T:
     return build(shared.value)
 
 
+def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    """Gather tuples into batches of about a slice of bytes each."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
+            gathered, size = [], 0
+    if gathered:
+        yield pa.RecordBatch.from_struct_array(pa.array(gathered, pa.struct(schema)))
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Make this package importable in the workers, unless it was submitted as an archive already."""

@@ -24,11 +24,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from holdshort.files import Folder
 from holdshort.llm.columns import text_or_empty
-from holdshort.llm.tasks import Batches, batches_of, over_batches, rows_of
+from holdshort.llm.tasks import Batches, into_rows, rows_of
 from holdshort.operators.joins import broadcast_if_small
 from holdshort.workspace import materialize, short_lived
 
@@ -132,8 +131,7 @@ def write_chunks(chunks: DataFrame, folder: str, in_order: bool = False) -> int:
     if not in_order:
         chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     ordered = chunks.select("record_id", "chunk_no", "data", "fields", "http_head", "payload_bytes", "sha1")
-    written = over_batches(ordered, lambda batches: batches_of(write(batches), _ARCHIVES), from_arrow_schema(_ARCHIVES))
-    [(total,)] = written.agg(F.sum("n_records")).collect()
+    [(total,)] = into_rows(ordered, write, _ARCHIVES).agg(F.sum("n_records")).collect()
     return total or 0
 
 
@@ -154,8 +152,7 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
                     yield from _read_block(stream, fields, archive, chunk_bytes)
 
     listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    archives = listed.select(F.col("_metadata.file_path").alias("archive"))
-    return over_batches(archives, lambda batches: batches_of(read(batches), _CHUNKS), from_arrow_schema(_CHUNKS))
+    return into_rows(listed.select(F.col("_metadata.file_path").alias("archive")), read, _CHUNKS)
 
 
 def resolve_revisits(chunks: DataFrame) -> DataFrame:
@@ -167,11 +164,11 @@ def resolve_revisits(chunks: DataFrame) -> DataFrame:
     read_back = (F.col("bytes_so_far").alias("payload_bytes"), F.col("sha1_so_far").alias("payload_digest"))
     records = materialize(chunks.where("is_last").select("record_id", "fields", *read_back))
     is_revisit = F.col("fields")["warc-type"].eqNullSafe("revisit")
-    originals = records.where(~is_revisit).dropDuplicates(["record_id"])
+    originals = materialize(records.where(~is_revisit).dropDuplicates(["record_id"]))
     revisits = (
         records.where(is_revisit)
         .select("record_id", "fields", F.col("fields")["warc-refers-to"].alias("original_id"))
-        .join(materialize(originals.toDF("original_id", "original_fields", *records.columns[2:])), "original_id", "left")
+        .join(originals.toDF("original_id", "original_fields", *records.columns[2:]), "original_id", "left")
     )
     return records.where(~is_revisit).unionByName(revisits.drop("original_id"), allowMissingColumns=True)
 

@@ -85,7 +85,8 @@ def test_copies_revisions_and_odd_rows_keep_their_text(spark):
         (5, "http://c.example.com/x", plain_page(story, "first", title="News")),
         (6, "HTTP://C.example.com/x?v=2", plain_page(story, "second", title="News")),
     ]
-    texts = ["Shared\nb", "Shared\na", "", "\n".join(long_lines), "twice", "twice", f"{story}\nfirst", f"{story}\nsecond"]
+    texts = ["Shared\nb", "Shared\na", "", "\n".join(long_lines), "twice", "twice"]
+    texts += [f"{story}\nfirst", f"{story}\nsecond"]
     assert [text for _, text in extract(spark, rows)] == texts
     assert extract(spark, []) == []
 
@@ -96,5 +97,5 @@ def test_generated_pages_give_their_articles(spark, data_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)))
 
     pages = queries.read_corpus_table(spark, str(data_dir), "pages").collect()
-    found = {row.page_id: (row.url, row.text, row.n_chars) for row in queries.page_texts(spark, str(data_dir)).collect()}
+    found = {row.page_id: row[1:4] for row in queries.page_texts(spark, str(data_dir)).collect()}
     assert found == {row.page_id: (row.url, article(row.html), len(article(row.html))) for row in pages}

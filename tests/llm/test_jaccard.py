@@ -100,7 +100,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, texts, doc_id=[9, 4, 4, None, None, 1, 2]), "row", "kept", "id", "size")
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, other), (1, None), (2, None), (4, story)]
+    survivors = sorted((row.doc_id or 0, row.text) for row in kept.collect())
+    assert survivors == [(0, other), (1, None), (2, None), (4, story)]
 
 
 def test_generated_documents(spark, data_dir, generated):

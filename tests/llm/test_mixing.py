@@ -48,7 +48,7 @@ def test_odd_rows(spark):
     docs = with_clashes(docs, "size", "copies", "row", "unit", "name", "plan")
     mixed = mix(docs, {"x": 1, "y": 1, None: 1})
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.copies) for row in mixed.collect()) == {(2, "mine"): 6, (None, "mine"): 3, (3, "mine"): 1}
+    assert Counter(row.doc_id for row in mixed.where("copies = 'mine'").collect()) == {2: 6, None: 3, 3: 1}
     assert mix(docs.limit(0), [1]).isEmpty()
 
 

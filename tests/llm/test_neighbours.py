@@ -38,11 +38,12 @@ def test_the_tree_gives_the_points_within_reach_nearest_first():
 
 def test_recall_over_many_shards_with_uneven_norms_and_a_hot_vector(spark):
     draw = np.random.default_rng(1)
-    matrix = (draw.standard_normal((12, 24))[draw.integers(12, size=1500)] + draw.normal(0, 0.3, (1500, 24)))
+    matrix = draw.standard_normal((12, 24))[draw.integers(12, size=1500)] + draw.normal(0, 0.3, (1500, 24))
     matrix *= draw.uniform(0.5, 2, (1500, 1))
     matrix[::3] = 3 * matrix[0]
     table = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
-    index, asking, vectors = ProjectionIndex(table, shard_rows=200), table.where("vec_id % 25 = 0"), dict(enumerate(matrix))
+    index = ProjectionIndex(table, shard_rows=200)
+    asking, vectors = table.where("vec_id % 25 = 0"), dict(enumerate(matrix))
     rows = index.search(asking, 10).collect()
     assert recall(rows, vectors, range(0, 1500, 25), 10) >= 0.9
     assert index.recall(asking, 10) == pytest.approx(recall(rows, vectors, range(0, 1500, 25), 10))

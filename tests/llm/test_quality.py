@@ -68,6 +68,7 @@ def test_limits_follow_the_length(spark):
 
 def test_generated_documents(spark, data_dir, generated):
     verdicts = queries.quality_verdicts(spark, str(data_dir)).collect()
-    assert {row.doc_id: statistics(row) for row in verdicts} == {key: brute_force(row.text) for key, row in generated.items()}
+    expected = {doc_id: brute_force(row.text) for doc_id, row in generated.items()}
+    assert {row.doc_id: statistics(row) for row in verdicts} == expected
     good = {row.doc_id for row in spark.read.parquet(str(data_dir / "labels.parquet")).where("quality = 1").collect()}
     assert all(row.kept for row in verdicts if row.doc_id in good and not row.base_failed)

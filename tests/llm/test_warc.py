@@ -71,7 +71,8 @@ def test_a_record_is_spelt_as_the_standard_says(spark, tmp_path):
 def test_a_payload_that_exists_only_as_scattered_chunks(spark, tmp_path):
     parts = [random.Random(seed).randbytes(1000) for seed in range(40)]
     whole = b"".join(parts)
-    rows = [("<urn:x>", n, part, {"WARC-Type": "resource"}, None, len(whole), sha1(whole)) for n, part in enumerate(parts)]
+    header = ({"WARC-Type": "resource"}, None, len(whole), sha1(whole))
+    rows = [("<urn:x>", n, part, *header) for n, part in enumerate(parts)]
     chunks = spark.createDataFrame(rows[::-1], CHUNKS)
     write_chunks(chunks, str(tmp_path / "whole"))
     [record] = resolve_revisits(read_chunks(spark, str(tmp_path / "whole"))).collect()
