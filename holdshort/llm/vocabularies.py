@@ -5,6 +5,10 @@ import json
 import os
 from pathlib import Path
 
+import pyarrow as pa
+
+from holdshort.llm.words import split_spans
+
 BYTE_BPE = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
 
@@ -20,11 +24,7 @@ def read_byte_bpe(path: str | None = None) -> str:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
     merges_plainly = model["type"] == "BPE" and not model.get("dropout") and not model.get("ignore_merges")
-    specials_take_blanks = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
-        for token in definition["added_tokens"]
-    )
-    if not splits_words or alters_text or not merges_plainly or specials_take_blanks:
+    if not splits_words or alters_text or not merges_plainly or any(map(_crosses_spans, definition["added_tokens"])):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return json.dumps(definition | {"truncation": None, "padding": None})
 
@@ -36,6 +36,12 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     return sorted(pieces - {b""})
 
 
+def _crosses_spans(special: dict) -> bool:
+    spans, _ = split_spans(pa.array([f"a{special['content']}!"]))
+    takes_context = special["lstrip"] or special["rstrip"] or special["single_word"]
+    return takes_context or not any(special["content"] in span for span in spans.to_pylist())
+
+
 def _locate(path: str | None, default_name: str) -> Path:
     if path:
         return Path(path)

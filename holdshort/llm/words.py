@@ -1,5 +1,6 @@
 """Splitting Arrow arrays of texts into words, without a Python object per word."""
 
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -11,6 +12,9 @@ _ENTRY_BYTES = 130
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _MAY_BE_WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+# ASCII punctuation, without the characters that special tokens are spelt with.
+_IS_MARK = np.isin(np.arange(256), list(set(string.punctuation.encode()) - set(b"<|>[]/_-")))
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,14 +44,15 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def split_spans(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts into *spans*, words with the white space before them, and say where each text's spans start.
 
-    No piece of a byte-level vocabulary runs from a word on into white space, so spans are tokenised
-    independently of each other. Where the character before a blank might itself be one, there is no cut.
+    No piece of a byte-level vocabulary runs from a word on into white space or punctuation, so spans are
+    tokenised independently of each other. Where a character's kind is in doubt, there is no cut.
     """
     data, offsets = buffers(texts)
+    before, after = data[:-1], data[1:]
     ends_word = data > 0x20
-    ends_word[1:] &= (data[1:] < 0x80) | ~_MAY_BE_WIDE_BLANK[data[:-1]]
+    ends_word[1:] &= (after < 0x80) | ~_MAY_BE_WIDE_BLANK[before]
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = _IS_BLANK[data[1:]] & ends_word[:-1]
+    opens[1:-1] = (ends_word[:-1] & _IS_BLANK[after]) | (_IS_ALPHANUMERIC[before] & _IS_MARK[after])
     opens[offsets] = True
     cuts = np.flatnonzero(opens)
     return from_buffers(data, cuts, pa.large_string()).dictionary_encode(), np.searchsorted(cuts, offsets)
