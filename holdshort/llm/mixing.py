@@ -65,11 +65,13 @@ def plan_mix(
     [(most_units,)] = sources.agg(F.max("n_units")).collect()
     one_more = (2 * F.col("mass") > F.col("words")).cast("int")
     decided = F.col("plan").withField("copies", (F.col("plan.copies") + one_more).cast("int"))
-    plan = spare_name("plan")
+    plan, own_unit = spare_name("plan"), spare_name("unit")
     plans = _reduce_in_tree(leaves, most_units or 0, fan_in, seed).select(decided.alias(plan))
-    joined = docs.join(plans, (unit == F.col(plan)["unit"]) & source.eqNullSafe(F.col(plan)["source"]))
+    # Hashed before the join, so that a caller who does not need the texts does not shuffle them.
+    is_own = (F.col(own_unit) == F.col(plan)["unit"]) & source.eqNullSafe(F.col(plan)["source"])
+    joined = docs.withColumn(own_unit, unit).join(plans, is_own)
     added = {name: F.col(plan)[name] for name in ("size", "source_size", "target", "copies")}
-    return joined.withColumns(added).drop(plan)
+    return joined.withColumns(added).drop(plan, own_unit)
 
 
 def mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
