@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.llm.steps import totals_by
 from holdshort.workspace import materialize
 
 
@@ -12,23 +13,22 @@ def roots_of(edges: DataFrame) -> DataFrame:
     The number of rounds grows with the logarithm of the components' size, even for chains. A hub's edges
     meet only in aggregations that combine before their shuffle, and in joins that Spark can split.
     """
-    edges = _tidy(edges)
+    edges = materialize(_tidy(edges))
     while not _is_star_forest(edges):
         both_ways = edges.union(edges.select("root", "node"))
         large_star = _with_least(both_ways).where("root > node").select("root", F.least("node", "least"))
         pointing_down = _with_least(_tidy(large_star))
-        edges = _tidy(pointing_down.select(F.explode(F.array("node", "root")), "least"))
+        edges = materialize(_tidy(pointing_down.select(F.explode(F.array("node", "root")), "least")))
     return edges
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a != b")
-    return materialize(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    # Adaptive execution splits a hub only in a join that no aggregation directly feeds.
-    return edges.join(materialize(edges.groupBy("node").agg(F.min("root").alias("least"))), "node")
+    return edges.join(totals_by(edges, "node", F.min("root").alias("least")), "node")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

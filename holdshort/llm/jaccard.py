@@ -25,7 +25,7 @@ from holdshort.llm.columns import text_or_empty, uniform
 from holdshort.llm.components import roots_of
 from holdshort.llm.prefix_tree import PrefixTree
 from holdshort.llm.shingles import HASH_BITS, shingle_sets
-from holdshort.llm.steps import run_step
+from holdshort.llm.steps import run_step, totals_by
 from holdshort.llm.tasks import Batches, over_batches, over_texts, runs
 from holdshort.workspace import materialize
 
@@ -33,6 +33,8 @@ from holdshort.workspace import materialize
 _SCREEN_FACTOR = 1.6
 # How many sets of a crowded home visit all its blocks at first, to connect them.
 _SCOUTS = 8
+# A tree's join with itself takes the square of its sets, so trees stay this small unless every link is wanted.
+_SETS_PER_BLOCK = 100
 _ROWS_PER_BATCH = 8192
 
 
@@ -127,8 +129,7 @@ def _link_texts(docs: DataFrame, similarity: Similarity, count_links: bool) -> t
 
     rooted = nodes.join(run_step(spark, join), "node", "left").withColumn("root", F.coalesce("root", "node"))
     leader = F.struct(F.isnull("least_id").alias("unnamed"), F.col("least_id").alias("doc_id"), "node")
-    components = materialize(rooted.groupBy("root").agg(F.min(leader).alias("component")))
-    return rows, rooted.join(components, "root")
+    return rows, rooted.join(totals_by(rooted, "root", F.min(leader).alias("component")), "root")
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,8 +141,9 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
         counted = pa.array([shingles[: shingles.searchsorted(limit)] for shingles in sets], pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), counted], ["size", "counted"])
 
-    sketched = docs.select("doc_id", _digest(), over_texts(sketch, "size long, counted array<long>", "text").alias("of"))
-    rows = materialize(sketched.select("doc_id", "digest", "of.*", F.monotonically_increasing_id().alias("node")))
+    sketches = over_texts(sketch, "size long, counted array<long>", "text").alias("sketch")
+    sketched = docs.select("doc_id", _digest(), sketches)
+    rows = materialize(sketched.select("doc_id", "digest", "sketch.*", F.monotonically_increasing_id().alias("node")))
     postings = rows.select("node", F.explode("counted").alias("shingle"))
     holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
@@ -158,8 +160,8 @@ def _ordered_sets(docs: DataFrame, hopeful: DataFrame, similarity: Similarity) -
     texts = docs.select(_digest(), "text").dropDuplicates(["digest"]).join(hopeful, "digest")
     shingled = materialize(texts.select("node", over_texts(whole_sets, "array<long>", "text").alias("shingles")))
     postings = shingled.select("node", F.explode("shingles").alias("shingle"))
-    frequency_class = F.least(F.floor(1.5 * F.log2("count")), F.lit(2 ** (63 - HASH_BITS) - 1)).alias("frequency")
-    shared = materialize(postings.groupBy("shingle").count().where("count > 1").select("shingle", frequency_class))
+    frequency_class = F.least(F.floor(1.5 * F.log2(F.count("*"))), F.lit(2 ** (63 - HASH_BITS) - 1))
+    shared = totals_by(postings, "shingle", frequency_class.alias("frequency")).where("frequency > 0")
     tokens = F.sort_array(F.collect_list(F.shiftleft("frequency", HASH_BITS) + F.col("shingle")))
     sets = postings.join(shared, "shingle").groupBy("node").agg(tokens.alias("tokens")).join(hopeful, "node")
     return sets.where(F.size("tokens") >= similarity.least_overlap(F.col("size"))).drop("digest")
@@ -168,7 +170,7 @@ def _ordered_sets(docs: DataFrame, hopeful: DataFrame, similarity: Similarity) -
 def _join(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Each linked node's ``root``, null for its own, and the ``links`` found for it: all, if ``count_links``."""
     prefixes = _prefixes(sets, similarity)
-    homes = materialize(_homes(prefixes, similarity))
+    homes = materialize(_homes(prefixes, similarity, count_links))
     residents = sets.join(homes.select("node", "block"), "node")
 
     def probe(visits: DataFrame, blocks: DataFrame, with_themselves: bool) -> DataFrame:
@@ -201,12 +203,14 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return exploded.select("node", "size", "token", reach.alias("reach"))
 
 
-def _homes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _homes(prefixes: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """The ``block`` of each set whose prefix meets another. A crowded home token has several ``parts``."""
-    crowds = prefixes.groupBy("token").agg(F.count("*").alias("crowd"), F.sum("size").alias("load"))
+    crowds = totals_by(prefixes, "token", F.count("*").alias("crowd"), F.sum("size").alias("load"))
     favourite = F.max(F.struct("crowd", (-F.col("token")).alias("home"), "load")).alias("favourite")
-    chosen = prefixes.join(materialize(crowds.where("crowd > 1")), "token").groupBy("node").agg(favourite)
+    chosen = prefixes.join(crowds.where("crowd > 1"), "token").groupBy("node").agg(favourite)
     parts = F.least(F.ceil(F.col("load") / similarity.block_shingles), "crowd")
+    if not count_links:
+        parts = F.greatest(parts, F.ceil(F.col("crowd") / _SETS_PER_BLOCK))
     block = F.xxhash64("home", F.floor(uniform("node") * parts))
     return chosen.select("node", "favourite.*").withColumns({"parts": parts, "block": block})
 
@@ -215,8 +219,8 @@ def _rank_by_group(homes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add a ``rank`` that is equal within a connected group, and greater for larger groups."""
     rooted = homes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Node numbers leave the top of a long free, as long as a table has under 16 million partitions.
-    rank = F.shiftleft(F.floor(F.log2("count")), HASH_BITS) + F.col("root")
-    return rooted.join(materialize(rooted.groupBy("root").count().select("root", rank.alias("rank"))), "root")
+    rank = F.shiftleft(F.floor(F.log2(F.count("*"))), HASH_BITS) + F.col("root")
+    return rooted.join(totals_by(rooted, "root", rank.alias("rank")), "root")
 
 
 def _visits(prefixes: DataFrame) -> DataFrame:
@@ -225,9 +229,9 @@ def _visits(prefixes: DataFrame) -> DataFrame:
     best = [F.max("rank").alias("top_rank"), F.max("reach").alias("top_reach"), F.min("size").alias("least_size")]
     worthwhile = F.expr("rank < top_rank AND size <= top_reach AND reach >= least_size")
     # Asking each token first keeps a large group's members from meeting the list of all its blocks.
-    askers = prefixes.join(materialize(prefixes.groupBy("token").agg(*best)), "token").where(worthwhile)
-    hosts = materialize(prefixes.groupBy("token", F.col("block").alias("host")).agg(*best))
-    met = materialize(askers.select(prefixes.columns)).join(hosts, "token").where(worthwhile & F.expr("host != block"))
+    askers = prefixes.join(totals_by(prefixes, "token", *best), "token").where(worthwhile)
+    hosts = prefixes.groupBy("token", F.col("block").alias("host")).agg(*best)
+    met = askers.select(prefixes.columns).join(hosts, "token").where(worthwhile & F.expr("host != block"))
     return met.select("node", F.col("host").alias("block")).distinct()
 
 

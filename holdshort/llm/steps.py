@@ -1,8 +1,9 @@
-"""Long jobs as steps that leave only their results on disk."""
+"""Building blocks of jobs with many shuffles."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdshort.workspace import new_folder, short_lived
 
@@ -23,3 +24,12 @@ def run_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregate by ``key``, ready to be joined to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join. Passing the key through
+    a function keeps the planner from reusing the aggregation's shuffle for it.
+    """
+    return rows.groupBy(key).agg(*measures).withColumn(key, F.greatest(key, key))
