@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-_LEAF_POINTS = 64
+_LEAF_POINTS = 128
+_BATCH_GROWTH = 16
 
 
 class KdTree:
@@ -44,7 +45,7 @@ class PointTree:
 
     def __init__(self, points: np.ndarray):
         self._tree = KdTree(points, (len(points) // _LEAF_POINTS).bit_length())
-        self._points = points
+        self._points, self._norms = points, squared_norms(points)
         leaves = self._tree.box_of(points)
         self._members = np.split(np.argsort(leaves, kind="stable"), np.bincount(leaves, None, len(self._tree)).cumsum())
 
@@ -61,15 +62,16 @@ class PointTree:
             opening, closed = np.split(closed, [batch])
             if len(opening):
                 found = np.concatenate([self._members[leaf] for leaf in opening.tolist()])
-                numbers = np.append(numbers, found)
-                distances = np.append(distances, squared_norms(self._points.take(found, axis=0) - point))
+                away = self._norms.take(found) + (point @ point - self._points.take(found, axis=0) @ (2 * point))
+                within = np.flatnonzero(away <= reach())
+                numbers, distances = np.append(numbers, found.take(within)), np.append(distances, away.take(within))
             frontier = min(reach(), gaps[closed[0]] if len(closed) else np.inf)
             if len(distances) > batch:
                 frontier = min(frontier, np.partition(distances, batch)[batch])
-            if len(due := numbers[distances <= frontier]):
-                yield due
-            waiting = (distances > frontier) & (distances <= reach())
-            numbers, distances, batch = numbers[waiting], distances[waiting], 4 * batch
+            if len(due := np.flatnonzero(distances <= frontier)):
+                yield numbers.take(due)
+            waiting = np.flatnonzero((distances > frontier) & (distances <= reach()))
+            numbers, distances, batch = numbers.take(waiting), distances.take(waiting), _BATCH_GROWTH * batch
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:

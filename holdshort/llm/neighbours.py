@@ -218,32 +218,46 @@ def _route_on(batches: Batches, shared: Broadcast, k: int, stretch: float) -> Ba
 
 def _visit(batches: Batches, shared: Broadcast, k: int, stretch: float, skip_own_id: bool) -> Batches:
     """Build one shard's tree from its rows, then stream its visitors past; each leaves with its new finds only."""
-    projection = shared.value.projection
-    ids, vectors = np.zeros(0, np.int64), np.zeros((0, len(projection.matrix) - 1))
-
-    def improve(query_id: int, query: np.ndarray, known_ids: np.ndarray, scores: np.ndarray) -> tuple:
-        best_ids, limit = known_ids, _norms(query[None])[0] * projection.max_norm
-        [point] = projection.of_queries(query[None])
-        for numbers in tree.nearest_first(point, lambda: _reach(scores, k, limit, stretch), 2 * k):
-            verified = np.einsum("ij,j->i", vectors.take(numbers, axis=0), query)
-            enters = verified >= (scores[-1] if len(scores) == k else -math.inf)
-            if skip_own_id:
-                enters &= ids[numbers] != query_id
-            best_ids, scores = np.append(best_ids, ids[numbers[enters]]), np.append(scores, verified[enters])
-            best = np.lexsort((best_ids, -scores))[:k]
-            best_ids, scores = best_ids[best], scores[best]
-        is_new = (best_ids[:, None] != known_ids).all(axis=1)
-        return best_ids[is_new], scores[is_new]
-
+    projection, shard = shared.value.projection, None
     for (asks,), keyed_parts in groupby(runs(batches, "asks"), lambda keyed: keyed[0]):
         parts = (part for _, part in keyed_parts)
         if not asks:
-            shard = pa.concat_batches(parts)
-            ids, vectors = shard["id"].to_numpy(), projection.unpack(shard["vector"])
+            shard = _Shard(pa.concat_batches(parts), projection, k, stretch, skip_own_id)
             continue
-        tree = PointTree(projection.of_vectors(vectors))
         for part in parts:
-            known = (part[name].to_numpy(zero_copy_only=False) for name in ("ids", "scores"))
-            new_ids, new_scores = zip(*map(improve, part["id"].to_pylist(), projection.unpack(part["vector"]), *known))
+            shard = shard or _Shard(part.slice(0, 0), projection, k, stretch, skip_own_id)
+            query_ids, known_ids, scores = (part[name].to_numpy(False) for name in ("id", "ids", "scores"))
+            queries = projection.unpack(part["vector"])
+            new_ids, new_scores = zip(*map(shard.improve, query_ids, queries, known_ids, scores))
             found = [pa.array(new_ids, pa.list_(pa.int64())), pa.array(new_scores, pa.list_(pa.float64()))]
             yield pa.record_batch([*part.columns[:3], *found], [*part.column_names[:3], "ids", "scores"])
+
+
+class _Shard:
+    """The rows of one task, with the lower levels of the tree."""
+
+    def __init__(self, rows: pa.RecordBatch, projection: Projection, k: int, stretch: float, skip_own_id: bool):
+        self._projection, self._k, self._stretch, self._skip_own_id = projection, k, stretch, skip_own_id
+        self._ids, self._vectors = rows["id"].to_numpy(), projection.unpack(rows["vector"])
+        self._tree = PointTree(projection.of_vectors(self._vectors))
+        # Most candidates fail by far more than single precision can err, and that reads half the memory.
+        self._rough = (self._vectors / projection.max_norm).astype(np.float32)
+        self._rough_error = (self._vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+    def improve(self, query_id: int, query: np.ndarray, known_ids: np.ndarray, scores: np.ndarray) -> tuple:
+        """The ids and scores of the rows here that enter a query's results so far."""
+        k, best_ids, [norm] = self._k, known_ids, _norms(query[None])
+        best_possible, direction = norm * self._projection.max_norm, (query / norm).astype(np.float32)
+        [point] = self._projection.of_queries(query[None])
+        for numbers in self._tree.nearest_first(point, lambda: _reach(scores, k, best_possible, self._stretch), 2 * k):
+            if len(scores) == k:
+                rough_scores = self._rough.take(numbers, axis=0) @ direction
+                numbers = numbers[rough_scores >= scores[-1] / best_possible - self._rough_error]
+            if self._skip_own_id:
+                numbers = numbers[self._ids[numbers] != query_id]
+            best_ids = np.append(best_ids, self._ids[numbers])
+            scores = np.append(scores, np.einsum("ij,j->i", self._vectors[numbers], query))
+            best = np.lexsort((best_ids, -scores))[:k]
+            best_ids, scores = best_ids[best], scores[best]
+        is_new = (best_ids[:, None] != known_ids).all(axis=1)
+        return best_ids[is_new], scores[is_new]
