@@ -13,18 +13,19 @@ def roots_of(edges: DataFrame) -> DataFrame:
     The number of rounds grows with the logarithm of the components' size, even for chains. A hub's edges
     meet only in aggregations that combine before their shuffle, and in joins that Spark can split.
     """
-    edges = materialize(_tidy(edges))
-    while not _is_star_forest(edges):
+    edges = _pointing_down(edges)
+    while True:
         both_ways = edges.union(edges.select("root", "node"))
         large_star = _with_least(both_ways).where("root > node").select("root", F.least("node", "least"))
-        pointing_down = _with_least(_tidy(large_star))
-        edges = materialize(_tidy(pointing_down.select(F.explode(F.array("node", "root")), "least")))
-    return edges
+        small_star = _with_least(_pointing_down(large_star)).select(F.explode(F.array("node", "root")), "least")
+        edges = materialize(_pointing_down(small_star).distinct())
+        if _is_star_forest(edges):
+            return edges
 
 
-def _tidy(edges: DataFrame) -> DataFrame:
+def _pointing_down(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a != b")
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
 
 
 def _with_least(edges: DataFrame) -> DataFrame:

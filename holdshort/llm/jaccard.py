@@ -6,6 +6,7 @@
    Two linked sets then share a shingle near the start of both: in their *prefixes*.
 3. Each set lives in one *block* of bounded size, chosen by the most popular shingle of its prefix, so that near
    copies live together. A task stores a block in a :class:`PrefixTree` and probes it with the block itself.
+   A few *scouts* join all blocks of a crowded shingle.
 4. A set then visits every other block where its prefix meets that of a set in a greater group. So the members
    of a large group of near copies, once connected, are not compared pair by pair.
 
@@ -31,8 +32,8 @@ from holdshort.workspace import materialize
 
 # The share of the hash range that step 1 counts, as a multiple of the share that a linked set can have to itself.
 _SCREEN_FACTOR = 1.6
-# How many sets of a crowded home visit all its blocks at first, to connect them.
-_SCOUTS = 8
+# How many holders of a crowded home token are put into all its blocks at first, to connect them.
+_SCOUTS = 4
 # A tree's join with itself takes the square of its sets, so trees stay this small unless every link is wanted.
 _SETS_PER_BLOCK = 100
 _ROWS_PER_BATCH = 8192
@@ -171,27 +172,26 @@ def _join(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
     """Each linked node's ``root``, null for its own, and the ``links`` found for it: all, if ``count_links``."""
     prefixes = _prefixes(sets, similarity)
     homes = materialize(_homes(prefixes, similarity, count_links))
-    residents = sets.join(homes.select("node", "block"), "node")
+    residents = homes.select("node", "block", F.lit(False).alias("guest"))
+    threshold = similarity.fraction
 
-    def probe(visits: DataFrame, blocks: DataFrame, with_themselves: bool) -> DataFrame:
-        guests = visits.select("node", "block").join(sets, "node").withColumn("guest", F.lit(True))
-        both = blocks.withColumn("guest", F.lit(False)).unionByName(guests)
-        queued = both.repartition("block").sortWithinPartitions("block", "guest", "node")
-        threshold = similarity.fraction
+    def probe(placed: DataFrame, with_themselves: bool) -> DataFrame:
+        queued = placed.join(sets, "node").repartition("block").sortWithinPartitions("block", "guest", "node")
         schema = "node long, leader long, links long"
         return materialize(over_batches(queued, lambda batches: _probe(batches, threshold, with_themselves), schema))
 
-    is_scout = (uniform("node", "home") * F.col("crowd") < _SCOUTS) & F.lit(not count_links)
-    all_parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    scouts = homes.where(is_scout & (F.col("parts") > 1)).select("node", "home", all_parts)
-    at_home = probe(scouts.withColumn("block", F.xxhash64("home", "part")), residents, with_themselves=True)
-    first_roots = roots_of(at_home.select("node", "leader"))
-
-    ranked = homes.withColumn("rank", F.col("block")) if count_links else _rank_by_group(homes, first_roots)
+    if count_links:
+        at_home = probe(residents, with_themselves=True)
+        ranked = homes.withColumn("rank", F.col("block"))
+    else:
+        scouts = homes.select(F.explode("scouts"), "block", F.lit(False))
+        at_home = probe(residents.union(scouts).distinct(), with_themselves=True)
+        ranked = _rank_by_group(homes, at_home)
     visits = materialize(_visits(prefixes.join(ranked.select("node", "block", "rank"), "node")))
-    abroad = probe(visits, residents.join(visits, "block", "left_semi"), with_themselves=False)
-    degrees = at_home.union(abroad).groupBy("node").agg(F.sum("links").alias("links"))
-    return degrees.join(roots_of(first_roots.union(abroad.select("node", "leader"))), "node", "left")
+    hosts = residents.join(visits, "block", "left_semi")
+    links = at_home.union(probe(hosts.unionByName(visits.withColumn("guest", F.lit(True))), with_themselves=False))
+    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
+    return degrees.join(roots_of(links.select("node", "leader")), "node", "left")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,19 +204,29 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _homes(prefixes: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """The ``block`` of each set whose prefix meets another. A crowded home token has several ``parts``."""
-    crowds = totals_by(prefixes, "token", F.count("*").alias("crowd"), F.sum("size").alias("load"))
-    favourite = F.max(F.struct("crowd", (-F.col("token")).alias("home"), "load")).alias("favourite")
-    chosen = prefixes.join(crowds.where("crowd > 1"), "token").groupBy("node").agg(favourite)
+    """The ``block`` of each set whose prefix meets another, and the ``scouts`` of a home with several blocks.
+
+    Scouts are the least nodes of random shares of the token's holders, so the blocks tend to agree on a leader.
+    """
+    least = [F.min(F.when(F.pmod(F.hash("node"), F.lit(_SCOUTS)) == share, F.col("node"))) for share in range(_SCOUTS)]
+    measures = F.count("*").alias("crowd"), F.sum("size").alias("load"), F.array(*least).alias("scouts")
+    favourite = F.max(F.struct("crowd", (-F.col("token")).alias("home"), "load", "scouts")).alias("favourite")
+    crowds = totals_by(prefixes, "token", *measures).where("crowd > 1")
+    chosen = prefixes.join(crowds, "token").groupBy("node").agg(favourite).select("node", "favourite.*")
     parts = F.least(F.ceil(F.col("load") / similarity.block_shingles), "crowd")
     if not count_links:
         parts = F.greatest(parts, F.ceil(F.col("crowd") / _SETS_PER_BLOCK))
-    block = F.xxhash64("home", F.floor(uniform("node") * parts))
-    return chosen.select("node", "favourite.*").withColumns({"parts": parts, "block": block})
+    block = F.xxhash64("home", F.floor(uniform("node") * parts)).alias("block")
+    return chosen.select("node", block, F.when(parts > 1, F.array_compact("scouts")).alias("scouts"))
 
 
-def _rank_by_group(homes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add a ``rank`` that is equal within a connected group, and greater for larger groups."""
+def _rank_by_group(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a ``rank`` that only connected sets share, and that is greater for larger groups.
+
+    A group is named after its leader's least leader. Should that leave it in parts, they merely visit each other.
+    """
+    leaders = totals_by(links, "node", F.min("leader").alias("leader"))
+    roots = leaders.join(leaders.toDF("leader", "root"), "leader")
     rooted = homes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     # Node numbers leave the top of a long free, as long as a table has under 16 million partitions.
     rank = F.shiftleft(F.floor(F.log2(F.count("*"))), HASH_BITS) + F.col("root")
