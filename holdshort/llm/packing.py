@@ -5,10 +5,8 @@ together. Token ids travel as binaries of little-endian unsigned 32-bit numbers,
 """
 
 import math
-import os
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -18,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from holdshort.llm.tasks import Batches, over_batches, over_texts, per_worker
-from holdshort.llm.vocabularies import read_byte_bpe
+from holdshort.llm.vocabularies import as_pre_token, read_byte_bpe
 from holdshort.llm.words import SpanMemo, from_buffers
 
 SEQUENCE_TOKENS = 2048
@@ -26,7 +24,6 @@ OPEN_BINS = 1024
 DOCUMENTS_PER_LANE = 50_000
 _ID_BYTES = 4
 _SEQUENCE_BITS = 32
-_SPANS_PER_CALL = 4096
 
 
 class BestFit:
@@ -144,16 +141,17 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _encoder(definition: str) -> SpanMemo:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    merge = tokenizer.model.tokenize
 
-    def encode(spans: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(spans), _SPANS_PER_CALL):
-            for encoded in tokenizer.encode_batch_fast(spans[first : first + _SPANS_PER_CALL], False, False):
-                yield struct.pack(f"<{len(encoded)}I", *encoded.ids)
+    def encode(span: str) -> bytes:
+        if word := as_pre_token(span):
+            ids = [token.id for token in merge(word)]
+        else:
+            ids = tokenizer.encode(span, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return SpanMemo(encode)
+    return SpanMemo(lambda spans: map(encode, spans))
 
 
 def _lowest_bit(bits: int) -> int:

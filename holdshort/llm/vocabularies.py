@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,11 @@ from holdshort.llm.words import split_spans
 
 BYTE_BPE = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES = "byte_bpe_multi_50k.tiktoken"
+# Latin, Greek and Cyrillic letters, which every version of Unicode counts as letters.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Byte-level vocabularies spell the bytes that Latin-1 does not print with the characters from 256 on.
+_UNPRINTED_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = [256 + _UNPRINTED_BYTES.index(byte) if byte in _UNPRINTED_BYTES else byte for byte in range(256)]
 
 
 def read_byte_bpe(path: str | None = None) -> str:
@@ -24,11 +30,16 @@ def read_byte_bpe(path: str | None = None) -> str:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
     merges_plainly = model["type"] == "BPE" and not model.get("dropout") and not model.get("ignore_merges")
-    if not splits_words or alters_text or not merges_plainly or any(map(_crosses_spans, definition["added_tokens"])):
+    if not splits_words or alters_text or not merges_plainly or any(map(_is_awkward, definition["added_tokens"])):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
+def as_pre_token(span: str) -> str | None:
+    """A plain word, which a byte-level tokenizer would not split, in that tokenizer's alphabet; else None."""
+    return span.encode().decode("latin-1").translate(_SPELLING) if _PLAIN_WORD.fullmatch(span) else None
+
+
 def read_pieces(path: str | None = None) -> list[bytes]:
     """The pieces of a rank file, by default ``MULTILINGUAL_PIECES`` in ``$TOKENIZER_DIR``, and all single bytes."""
     lines = _locate(path, MULTILINGUAL_PIECES).read_bytes().splitlines()
@@ -36,9 +47,10 @@ def read_pieces(path: str | None = None) -> list[bytes]:
     return sorted(pieces - {b""})
 
 
-def _crosses_spans(special: dict) -> bool:
+def _is_awkward(special: dict) -> bool:
+    """Whether a special token could reach over the end of a span, or hide in a plain word."""
     spans, _ = split_spans(pa.array([f"a{special['content']}!"]))
-    takes_context = special["lstrip"] or special["rstrip"] or special["single_word"]
+    takes_context = special["lstrip"] or special["rstrip"] or special["single_word"] or special["content"].isalpha()
     return takes_context or not any(special["content"] in span for span in spans.to_pylist())
 
 

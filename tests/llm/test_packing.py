@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from holdshort.llm import queries
 from holdshort.llm.packing import BestFit, assemble, cut_pieces, pack
+from holdshort.llm.vocabularies import as_pre_token
 from holdshort.llm.words import SpanMemo, split_spans
 from tests.llm.samples import ODD_TEXTS, TRICKY_TEXTS, documents, prose, with_clashes
 
@@ -55,6 +56,13 @@ def test_spans_tokenise_like_the_whole_text(tokenizer, text):
     assert [token for span in spans.to_pylist() for token in tokenizer.encode(span).ids] == tokenizer.encode(text).ids
 
 
+def test_plain_words_are_spelt_as_the_tokenizer_would(tokenizer):
+    words = {word: as_pre_token(word) for word in (f" a{chr(point)}b" for point in range(0x600))}
+    assert words[" aéb"] and not words[" a×b"]
+    for word, spelt in words.items():
+        assert spelt is None or [spelt] == [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+
+
 def test_a_full_memo_forgets_without_changing_results():
     memo, texts = SpanMemo(lambda spans: (span.encode() for span in spans), 1000), [prose(1, 200), "", prose(2, 50)]
     for _ in range(3):
