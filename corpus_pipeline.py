@@ -18,8 +18,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
-    return quality.judge_quality(docs.select("text", F.struct("*").alias("row"))).where("kept").select("row.*")
+    """Drop the documents that are too short, incompressible, or far more repetitive than others of their length."""
+    judged = quality.judge_quality(docs.select("text", F.struct("*").alias("row")), quality.fit_bands(docs))
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,15 +3,20 @@
 Prose shrinks under zstandard by a ratio that depends mostly on its length. Text that shrinks much more is
 repetitive, and text that shrinks much less is encoded data or noise. Chunks of a fixed size are judged
 too, since the two faults cancel out over a whole document, and prose around a bad stretch dilutes it.
+
+The default bands are wide enough for any prose. :func:`fit_bands` narrows them to a corpus, which also
+catches text that is padded with separators or symbols but repeats no words.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,6 +25,12 @@ from holdshort.llm.columns import with_fields
 from holdshort.llm.tasks import over_texts
 from holdshort.llm.words import split_words
 
+# Tukey's outer fence, in interquartile ranges below the first quartile.
+FENCE = 3.0
+MIN_MARGIN = 0.08
+MIN_CLASS_TEXTS = 30
+_CLASSES_PER_DOUBLING = 3
+_SMOOTHING_REACH = 2
 _SYMBOLS = b"#*$%&|<>"
 _MEASURES = pa.struct(
     dict.fromkeys(("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes"), pa.int64())
@@ -33,7 +44,7 @@ class QualityRules:
 
     # Length in bytes, with the least and the greatest ratio of prose. Limits between two lengths are
     # interpolated on a logarithmic scale; beyond the table its ends hold.
-    bands: tuple[tuple[int, float, float], ...] = (
+    bands: tuple[tuple[float, float, float], ...] = (
         (1, 0.50, 12.0),
         (64, 0.50, 1.25),
         (256, 0.36, 0.98),
@@ -54,6 +65,41 @@ class QualityRules:
         return _interpolate(n_bytes, lengths, least), _interpolate(n_bytes, lengths, greatest)
 
 
+def fit_bands(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    fence: float = FENCE,
+    min_margin: float = MIN_MARGIN,
+    text: str = "text",
+) -> QualityRules:
+    """``rules`` with the least ratios raised to where the outliers among all texts of each length begin.
+
+    That is ``fence`` interquartile ranges below the first quartile, and at least ``min_margin`` of the median
+    below it. A group of copies can take over one class of lengths but not its neighbours, so each limit is the
+    median of five classes. A class of under ``MIN_CLASS_TEXTS`` texts votes for the given limit; null and empty
+    texts are in none, and an empty table changes no limit. Noise is alike in every corpus, so the greatest
+    ratios stay. Scripts that compress very differently, such as Latin and Cyrillic, are best fitted apart.
+    """
+    quartiles = _quartiles_by_length(docs, rules.level, text)
+    if not quartiles:
+        return rules
+    classes = np.arange(max(quartiles) + _SMOOTHING_REACH + 1)
+    lengths = np.exp2(classes / _CLASSES_PER_DOUBLING)
+    first, median, third = np.transpose([quartiles.get(number, [0.0] * 3) for number in classes])
+    fences = np.minimum(first - fence * (third - first), (1 - min_margin) * median)
+    smoothed = np.median(sliding_window_view(np.pad(fences, _SMOOTHING_REACH), 2 * _SMOOTHING_REACH + 1), axis=1)
+
+    given_lengths, given_least, given_greatest = zip(*rules.bands)
+    knots = np.union1d(lengths, given_lengths)
+
+    def at_knots(at_lengths, limits) -> np.ndarray:
+        return np.interp(np.log(knots), np.log(at_lengths), limits)
+
+    least = np.maximum(at_knots(given_lengths, given_least), at_knots(lengths, smoothed))
+    greatest = at_knots(given_lengths, given_greatest)
+    return replace(rules, bands=tuple(zip(knots.tolist(), least.tolist(), greatest.tolist())))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """Add each whole text's measures, ``base_failed``, the first ``reason`` against it, and ``kept``.
 
@@ -81,12 +127,28 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: s
     return measured.withColumns({"base_failed": too_short | repeats, "reason": reason, "kept": reason.isNull()})
 
 
-def _interpolate(n_bytes: Column, lengths: tuple[int, ...], limits: tuple[float, ...]) -> Column:
-    place, limit = F.log(F.greatest(n_bytes, F.lit(lengths[0]))), F.lit(limits[-1])
-    for (left, at_left), (right, at_right) in reversed(list(pairwise(zip(np.log(lengths).tolist(), limits)))):
-        between = at_left + (at_right - at_left) / (right - left) * (place - left)
-        limit = F.when(place < right, between).otherwise(limit)
-    return limit
+def _interpolate(n_bytes: Column, lengths: tuple[float, ...], limits: tuple[float, ...]) -> Column:
+    length, limit = F.log(n_bytes), F.when(n_bytes <= lengths[0], limits[0])
+    for (left, at_left), (right, at_right) in pairwise(zip(lengths, limits)):
+        slope = (at_right - at_left) / math.log(right / left)
+        limit = limit.when(n_bytes < right, at_left + slope * (length - math.log(left)))
+    return limit.otherwise(limits[-1])
+
+
+def _quartiles_by_length(docs: DataFrame, level: int, text: str) -> dict[int, list[float]]:
+    """The quartiles of the ratio in each class of lengths; there are under 100. Only a histogram is shuffled."""
+
+    def ratios(texts: pa.Array) -> pa.Array:
+        compress, encoded = zstandard.ZstdCompressor(level).compress, texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([len(compress(data)) / max(1, len(data)) for data in encoded], pa.float64())
+
+    length_class = F.round(_CLASSES_PER_DOUBLING * F.log2(F.octet_length(text))).cast("int")
+    measured = docs.where(F.octet_length(text) > 0).select(
+        length_class.alias("class"), F.round(over_texts(ratios, "double", text), 3).alias("ratio")
+    )
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles")
+    classes = measured.groupBy("class", "ratio").count().groupBy("class").agg(quartiles, F.sum("count").alias("n"))
+    return dict(classes.where(F.col("n") >= MIN_CLASS_TEXTS).select("class", "quartiles").collect())
 
 
 def _measure(texts: pa.Array, rules: QualityRules) -> pa.Array:

@@ -39,8 +39,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics, and whether it lies in the compression bands of prose."""
-    judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"))
+    """Each document's word statistics, and whether it lies in the compression bands of the corpus's prose."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    judged = quality.judge_quality(docs, quality.fit_bands(docs))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 

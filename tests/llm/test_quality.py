@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from holdshort.llm import queries
-from holdshort.llm.quality import QualityRules, judge_quality
+from holdshort.llm.quality import QualityRules, fit_bands, judge_quality
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -66,9 +66,25 @@ def test_limits_follow_the_length(spark):
     assert limits == [(0.4, 1.0), (0.4, 1.0), (0.3, 0.8), (0.2, 0.6)]
 
 
+def test_fitted_bands_catch_padding_and_are_not_led_by_a_group_of_copies(spark):
+    clean = [prose(seed, round(100 * 1.004**seed)) for seed in range(600)]
+    # Made-up spam, and a text that compresses worse than the rest and makes up half of the table.
+    padded, copied = prose(0, 150).replace(" ", " ||| "), prose(1, 350, "ta ko ri men sul ve da nor pi la xu fy qe zob")
+    docs = with_clashes(documents(spark, [padded, *clean, *[copied] * 600, None, ""]), "class", "ratio", "count")
+    assert judge_quality(docs).first().kept
+    reasons = [row.reason for row in judge_quality(docs, fit_bands(docs)).collect()]
+    assert reasons == ["repetitive", *[None] * 1200, "too_short", "too_short"]
+
+
+def test_too_few_texts_leave_the_bands_as_given(spark):
+    docs = documents(spark, ODD_TEXTS)
+    assert fit_bands(docs) == fit_bands(docs.limit(0)) == QualityRules()
+
+
 def test_generated_documents(spark, data_dir, generated):
     verdicts = queries.quality_verdicts(spark, str(data_dir)).collect()
     expected = {doc_id: brute_force(row.text) for doc_id, row in generated.items()}
     assert {row.doc_id: statistics(row) for row in verdicts} == expected
     good = {row.doc_id for row in spark.read.parquet(str(data_dir / "labels.parquet")).where("quality = 1").collect()}
     assert all(row.kept for row in verdicts if row.doc_id in good and not row.base_failed)
+    assert any(not row.kept and not row.base_failed for row in verdicts)
