@@ -59,12 +59,16 @@ def spread_from_worst(metrics: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def _expected_visits(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
-    """Visits only grow, and each round adds at most a fixed share of what the one before added."""
+    """Visits only grow, and each round adds at most a fixed share of what the one before added.
+
+    Visits are summed by airport, which is how the next step joins them. So a step takes one shuffle, and
+    all steps of a round share one shuffle of the moves.
+    """
     starts = visits = materialize(nodes.select("airport_icao", F.lit(1.0).alias("visits")))
-    strategy, decay, total = join_strategy(starts), DAMPING**_STEPS_PER_ROUND, 0.0
+    decay, total = DAMPING**_STEPS_PER_ROUND, 0.0
     while True:
         for _ in range(_STEPS_PER_ROUND):
-            onward = moves.join(visits.hint(strategy), F.col("origin") == F.col("airport_icao"))
+            onward = moves.join(visits.hint("shuffle_hash"), F.col("origin") == F.col("airport_icao"))
             arriving = onward.select("destination", F.col("visits") * F.col("chance"))
             visits = starts.union(arriving).groupBy("airport_icao").agg(F.sum("visits").alias("visits"))
         visits, before = materialize(visits), total
