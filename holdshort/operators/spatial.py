@@ -1,10 +1,15 @@
 """Spatial joins of positions with airports and with each other, through grids of cells."""
 
+import inspect
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, reduce
 from operator import and_, or_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +25,12 @@ _MARGIN_RADIANS = 1e-8
 _ENTRY_BYTES = 72
 # The code for a longer list would pass the size up to which the JVM compiles a method.
 _LONGEST_UNROLLED_LIST = 8
-# Wider cells mean fewer copies of each probe, but more pairs to reject.
-_REACHES_PER_CELL = 4
+# Wider cells mean fewer rows to copy from their rims, but more rows that a task holds at once.
+_REACHES_PER_CELL = 16
+_COMPARISONS_AT_ONCE = 2**16
+ROWS_PER_GROUP = 20_000
+
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def filter_boxes(rows: DataFrame, boxes: Sequence[BoundingBox]) -> DataFrame:
@@ -158,19 +167,82 @@ def _haversines_to_listed(longest_list: int) -> Column:
     return F.array(*(to_airport(F.get("_listed", place)) for place in range(longest_list)))
 
 
-def pairs_within(probes: DataFrame, others: DataFrame, keys: Sequence[str], reaches: Mapping[str, float]) -> DataFrame:
-    """Give each probe, as the struct ``other``, every row with its ``keys`` that is within reach on each axis.
+def pairs_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reaches: Mapping[str, float],
+    summarize: Callable[[pa.Table, Pairs], pa.Table],
+    schema: str,
+    order_by: str,
+    rows_per_group: int = ROWS_PER_GROUP,
+) -> DataFrame:
+    """Pair each distinct row with every row that has its ``keys`` and is within reach on each axis, itself included.
+
+    Pairs grow with the square of the density, so they are never shuffled or stored. Rows are dealt out by grid
+    cell, each cell with its surroundings, and the task that finds the pairs also reduces them.
 
-    ``reaches`` names the numeric columns that are the axes. The others lie in one grid cell each, and a probe
-    visits only the cells that its reach touches, so no pair is missed or found twice.
+    Args:
+        rows: Without nulls in keys and axes. They are counted first, so they should be cheap to read.
+        reaches: The numeric columns that are the axes, and the reach along each.
+        summarize: Makes rows of ``schema`` from a group's rows and their pairs, which come as sorted batches of
+            row numbers: own and near. All pairs of an own row are in one batch of one group.
+        order_by: The column by which a group's rows are numbered.
+        rows_per_group: Sizes the work and does not change the pairs.
     """
+    columns = rows.columns
+
+    def summarize_group(dealt: pa.Table) -> pa.Table:
+        distinct = dealt.group_by(columns, use_threads=False).aggregate([("_at_home", "any")])
+        group = distinct.sort_by(order_by).combine_chunks()
+        key_no = np.zeros(len(group), np.int64)
+        for key in keys:
+            key_no = dense_ranks(pa.array(key_no * len(group) + dense_ranks(group[key])))
+        # The keys are one more axis, on which no row reaches the next whole number.
+        points = np.array([key_no, *(group[axis].to_numpy() for axis in reaches)], dtype=float)
+        at_home = np.flatnonzero(group["_at_home_any"].to_numpy())
+        return summarize(group, _pairs_in_reach(points, np.array([0.5, *reaches.values()])[:, None], at_home))
+
+    # The task code travels with the job, so executors need not have this package.
+    for code in (pairs_within, summarize):
+        cloudpickle.register_pickle_by_value(inspect.getmodule(code))
+    dealt = _with_surroundings(rows, keys, reaches, groups=rows.count() // rows_per_group + 1)
+    return dealt.groupBy("_group").applyInArrow(summarize_group, schema)
+
+
+def dense_ranks(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Whole numbers from 0 that compare as the values do, nulls first."""
+    return pc.rank(values, null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64) - 1
+
+
+def _with_surroundings(rows: DataFrame, keys: Sequence[str], reaches: Mapping[str, float], groups: int) -> DataFrame:
+    """Put each row ``_at_home`` in the ``_group`` of its cell, and copy it to the other cells that it reaches."""
     cells = {axis: f"_{axis}_cell" for axis in reaches}
 
     def cell(axis: str, reaches_away: int) -> Column:
         return F.floor((F.col(axis) / reaches[axis] + reaches_away) / _REACHES_PER_CELL)
 
-    placed = others.select(*keys, *(cell(axis, 0).alias(cells[axis]) for axis in reaches), F.struct("*").alias("other"))
+    copies = rows
     for axis in reaches:
-        probes = probes.withColumn(cells[axis], F.explode(F.sequence(cell(axis, -1), cell(axis, 1))))
-    near = reduce(and_, (F.abs(F.col(axis) - F.col("other")[axis]) <= reach for axis, reach in reaches.items()))
-    return probes.join(placed, [*keys, *cells.values()]).where(near).drop(*cells.values())
+        copies = copies.withColumn(cells[axis], F.explode(F.sequence(cell(axis, -1), cell(axis, 1))))
+    at_home = reduce(and_, (F.col(cells[axis]) == cell(axis, 0) for axis in reaches))
+    group = F.pmod(F.xxhash64(*keys, *cells.values()), F.lit(groups))
+    return copies.select(*rows.columns, group.alias("_group"), at_home.alias("_at_home"))
+
+
+def _pairs_in_reach(points: np.ndarray, reaches: np.ndarray, wanted: np.ndarray) -> Pairs:
+    """Halve the ``wanted`` points along their longest extent until they and those around them are few to compare."""
+    pending = [(wanted, np.arange(points.shape[1]))] if len(wanted) else []
+    while pending:
+        own, near = pending.pop()
+        here, there = points.take(own, axis=1), points.take(near, axis=1)
+        low, high = here.min(axis=1, keepdims=True), here.max(axis=1, keepdims=True)
+        near = near[((there >= low - reaches) & (there <= high + reaches)).all(axis=0)]
+        if len(own) > 1 and len(own) * len(near) > _COMPARISONS_AT_ONCE:
+            half = len(own) // 2
+            order = np.argpartition(here[np.argmax(high / reaches - low / reaches)], half)
+            pending += [(np.sort(own[part]), near) for part in (order[:half], order[half:])]
+        else:
+            there = points.take(near, axis=1)[:, None, :]
+            in_reach = (there >= (here - reaches)[:, :, None]) & (there <= (here + reaches)[:, :, None])
+            row, column = np.divmod(np.flatnonzero(in_reach.all(axis=0)), len(near))
+            yield own[row], near[column]

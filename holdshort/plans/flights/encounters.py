@@ -1,51 +1,86 @@
 """Aircraft that come close to each other: crowding that counts per airport cannot show."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.functions.geo import dead_reckon_km, haversine_km, position
-from holdshort.functions.times import micros, micros_between
-from holdshort.operators.spatial import pairs_within
+from holdshort.functions.geo import EARTH_RADIUS_KM, dead_reckon_km
+from holdshort.functions.times import micros
+from holdshort.operators.spatial import ROWS_PER_GROUP, Pairs, dense_ranks, pairs_within
 from holdshort.workspace import materialize
 
 CLOSE_IN_TIME = timedelta(seconds=15)
 CLOSE_IN_HEIGHT_M = 300
 CLOSE_IN_DISTANCE_M = 5000
+_CLOSE_IN_MICROS = micros(CLOSE_IN_TIME)
 # The grid reaches a little further than the limits, so that rounding there cannot lose a pair.
 _MARGIN = 1.001
 
 
-def closest_neighbours(observations: DataFrame) -> DataFrame:
+def closest_neighbours(observations: DataFrame, fixes_per_group: int = ROWS_PER_GROUP) -> DataFrame:
     """For each airborne observation with another flight close by: how many aircraft are, and the closest report.
 
     Pairs meet in a grid over time, height and earth-centred coordinates. It has no edge at the date line or
-    between airports, and spreads a hub over as many cells as its traffic fills.
+    between airports, and spreads a hub over as many cells as its traffic fills. ``fixes_per_group`` sizes the
+    work and does not change the result.
     """
     zero = F.lit(0.0)
     axes = dict(zip("xyz", dead_reckon_km(F.col("latitude"), F.col("longitude"), zero, zero)))
-    flying = observations.where("NOT on_ground AND callsign IS NOT NULL AND altitude_m <> 0")
-    own = ["seq", "ts", "icao24", "airport_icao"]
+    flying = observations.where("NOT on_ground AND altitude_m <> 0").dropna(subset=["ts", "icao24", "callsign"])
+    own = ["seq", F.unix_micros("ts").alias("micros"), "icao24", "airport_icao"]
     fixes = materialize(flying.select(*own, "callsign", "latitude", "longitude", "altitude_m"))
-    placed = fixes.withColumns(axes | {"micros": F.unix_micros("ts")})
-    limits = {"micros": micros(CLOSE_IN_TIME), "altitude_m": CLOSE_IN_HEIGHT_M}
+    limits = {"micros": _CLOSE_IN_MICROS, "altitude_m": CLOSE_IN_HEIGHT_M}
     limits |= dict.fromkeys(axes, CLOSE_IN_DISTANCE_M / 1000)
-    gap_m = F.round(haversine_km(position(), F.col("other")) * 1000).cast("bigint")
-    is_close = (
-        F.expr("icao24 <> other.icao24 AND callsign <> other.callsign")
-        & (F.abs(micros_between("ts", "other.ts")) <= micros(CLOSE_IN_TIME))
-        & (F.rint(10 * F.abs(F.col("altitude_m") - F.col("other.altitude_m"))) < 10 * CLOSE_IN_HEIGHT_M)
+    reaches = {axis: limit * _MARGIN for axis, limit in limits.items()}
+    schema = """seq bigint, micros bigint, icao24 string, airport_icao string,
+        neighbours bigint, other_seq bigint, other_icao24 string, gap_m bigint"""
+    found = pairs_within(fixes.withColumns(axes), [], reaches, _encounters, schema, "icao24", fixes_per_group)
+    return found.withColumn("micros", F.timestamp_micros("micros")).withColumnRenamed("micros", "ts")
+
+
+def _encounters(fixes: pa.Table, pairs: Pairs) -> pa.Table:
+    """Count the aircraft and pick the closest report among the pairs of each fix."""
+    values = {name: fixes[name].to_numpy() for name in ("micros", "altitude_m", "latitude", "longitude")}
+    values |= {name: dense_ranks(fixes[name]) for name in ("icao24", "callsign")}
+    values["narrowing"] = np.cos(np.radians(values["latitude"]))
+    by_seq = np.argsort(dense_ranks(fixes["seq"]), kind="stable")
+    seq_rank, count = np.argsort(by_seq), len(fixes)
+
+    neighbours, closest = np.zeros((2, count), np.int64)
+    for batch in pairs:
+        own, near, gap_m = _close_pairs(values, *batch)
+        # Fixes are numbered by aircraft, so the pairs of a fix with one aircraft follow each other.
+        next_fix = np.diff(own, prepend=-1) != 0
+        next_aircraft = next_fix | (np.diff(values["icao24"][near], prepend=-1) != 0)
+        starts = np.flatnonzero(next_fix)
+        neighbours[own[starts]] = np.add.reduceat(next_aircraft, starts)
+        closest[own[starts]] = np.minimum.reduceat(gap_m * count + seq_rank[near], starts)
+
+    met = np.flatnonzero(neighbours)
+    gap_m, other_rank = np.divmod(closest[met], count)
+    columns = {name: fixes[name].take(met) for name in ("seq", "micros", "icao24", "airport_icao")}
+    others = {f"other_{name}": fixes[name].take(by_seq[other_rank]) for name in ("seq", "icao24")}
+    return pa.table({**columns, "neighbours": neighbours[met], **others, "gap_m": gap_m})
+
+
+def _close_pairs(values: Mapping[str, np.ndarray], own: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Those pairs of row numbers that meet the exact limits, and their gaps in whole metres."""
+
+    def apart(name: str) -> np.ndarray:
+        return values[name][near] - values[name][own]
+
+    north, east = (np.sin(np.radians(apart(name)) * 0.5) for name in ("latitude", "longitude"))
+    haversine = north * north + values["narrowing"][own] * values["narrowing"][near] * (east * east)
+    gap_m = (np.arcsin(np.sqrt(haversine)) * (2 * EARTH_RADIUS_KM) * 1000 + 0.5).astype(np.int64)
+    close = np.flatnonzero(
+        (apart("icao24") != 0)
+        & (apart("callsign") != 0)
+        & (np.abs(apart("micros")) <= _CLOSE_IN_MICROS)
+        & (np.rint(10 * np.abs(apart("altitude_m"))) < 10 * CLOSE_IN_HEIGHT_M)
         & (gap_m < CLOSE_IN_DISTANCE_M)
     )
-    other = F.col("other.seq").alias("other_seq"), F.col("other.icao24").alias("other_icao24")
-    return (
-        pairs_within(placed, placed.drop("airport_icao"), [], {axis: limit * _MARGIN for axis, limit in limits.items()})
-        .where(is_close)
-        .groupBy(own)
-        .agg(
-            F.count_distinct("other.icao24").alias("neighbours"),
-            F.min(F.struct(gap_m.alias("gap_m"), *other)).alias("closest"),
-        )
-        .select(*own, "neighbours", "closest.other_seq", "closest.other_icao24", "closest.gap_m")
-    )
+    return own[close], near[close], gap_m[close]

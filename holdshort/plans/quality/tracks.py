@@ -11,6 +11,8 @@ A report that continues nothing has the evidence ``none`` and starts a track.
 
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from holdshort.operators.joins import Lookup
 from holdshort.operators.observations import UNKNOWN_ADDRESS
 from holdshort.operators.scoring import FLAG_COLUMNS, WINDOW_KEY, count_activity, latest_sightings
 from holdshort.operators.sessions import Sessions
-from holdshort.operators.spatial import pairs_within
+from holdshort.operators.spatial import Pairs, dense_ranks, pairs_within
 from holdshort.operators.tracking import FLIGHT_GAP
 from holdshort.plans.quality.addresses import is_jump, jumping_addresses
 from holdshort.settings import DEFAULTS, Settings
@@ -48,6 +50,7 @@ _ROLLED_SHARE = 0.5
 _GROUND_MEETING_KM = 0.4
 _MEETING_KEY = ("icao24", "instant", "on_apron")
 _AXES = ("x", "y", "z")
+_RANK = ("unnamed", "micros", "seq")
 # Absurd speeds and altitudes project further out than this; such reports meet nothing.
 _FARTHEST_CELL = 1e9
 # Enough for a chain of 2^40 reports.
@@ -156,21 +159,38 @@ def _motion_links(named: DataFrame) -> DataFrame:
     at its own ``ts`` that is itself, or a repetition.
     """
     projected = materialize(_projections(named))
-    apart = F.sqrt(sum((F.col(axis) - F.col(f"other.{axis}")) ** 2 for axis in _AXES))
-    on_ground_km = _FIX_ERROR_KM + _ROLLED_SHARE * (F.col("moved_km") + F.col("other.moved_km"))
-    reach = F.least(F.lit(1.0), F.when(F.col("on_apron"), on_ground_km / _GROUND_MEETING_KM))
-    meetings = (
-        pairs_within(projected.where("on_apron = taxiing"), projected, _MEETING_KEY, dict.fromkeys(_AXES, 1.0))
-        .where(apart <= reach)
-        .select("instant", "on_apron", "rank", F.col("other.rank").alias("parent"), apart.alias("apart"))
-    )
-    rivals = Window.partitionBy("parent.seq", "instant", "on_apron", "rank.ts")
-    return (
-        meetings.withColumn("nearest", F.min("apart").over(rivals))
-        .where("apart = nearest AND rank.unnamed AND parent < rank")
-        .groupBy("rank.seq")
-        .agg(F.min(F.struct("apart", "parent"))["parent"]["seq"].alias("parent"))
-    )
+    schema = "seq bigint, apart double, parent_unnamed boolean, parent_micros bigint, parent_seq bigint"
+    offers = pairs_within(projected, _MEETING_KEY, dict.fromkeys(_AXES, 1.0), _nearest_parents, schema, "micros")
+    nearest = F.min(F.struct("apart", *(f"parent_{name}" for name in _RANK)))
+    return offers.groupBy("seq").agg(nearest["parent_seq"].alias("parent"))
+
+
+def _nearest_parents(projections: pa.Table, pairs: Pairs) -> pa.Table:
+    """For each unnamed projection, the nearest of a group's parents that accept it; ties go to the lower rank."""
+    values = {name: projections[name].to_numpy() for name in (*_AXES, *_RANK, "moved_km", "on_apron", "taxiing")}
+    ranked = np.column_stack([dense_ranks(projections[name]) for name in _RANK])
+    _, by_rank, rank = np.unique(ranked, axis=0, return_index=True, return_inverse=True)
+    rank, searching = rank.ravel(), values["on_apron"] == values["taxiing"]
+
+    least, best = np.full(len(rank), np.inf), np.zeros_like(rank)
+    for parent, child in pairs:
+        apart = np.sqrt(sum((values[axis][child] - values[axis][parent]) ** 2 for axis in _AXES))
+        on_ground_km = _FIX_ERROR_KM + _ROLLED_SHARE * (values["moved_km"][child] + values["moved_km"][parent])
+        reach = np.where(values["on_apron"][child], np.minimum(1.0, on_ground_km / _GROUND_MEETING_KM), 1.0)
+        meets = searching[child] & (apart <= reach)
+        # Projections are numbered by time, so the rivals for a parent follow each other.
+        next_rivals = (np.diff(parent, prepend=-1) != 0) | (np.diff(values["micros"][child], prepend=0) != 0)
+        nearest = np.minimum.reduceat(np.where(meets, apart, np.inf), np.flatnonzero(next_rivals))
+        accepted = meets & (apart == nearest[np.cumsum(next_rivals) - 1])
+        accepted &= values["unnamed"][child] & (rank[parent] < rank[child])
+        parent, child, apart = parent[accepted], child[accepted], apart[accepted]
+        best[child[apart < least[child]]] = len(rank)
+        np.minimum.at(least, child, apart)
+        np.minimum.at(best, child, np.where(apart == least[child], rank[parent], len(rank)))
+
+    linked = np.flatnonzero(least < np.inf)
+    parents = {f"parent_{name}": projections[name].take(by_rank[best[linked]]) for name in _RANK}
+    return pa.table({"seq": projections["seq"].take(linked), "apart": least[linked], **parents})
 
 
 def _projections(named: DataFrame) -> DataFrame:
@@ -194,7 +214,9 @@ def _projections(named: DataFrame) -> DataFrame:
         .withColumn("on_apron", F.explode(grids))
         .select(
             *_MEETING_KEY,
-            F.struct(F.isnull("track_id").alias("unnamed"), "ts", "seq").alias("rank"),
+            F.isnull("track_id").alias("unnamed"),
+            F.unix_micros("ts").alias("micros"),
+            "seq",
             (on_ground & (speed < _TAXI_SPEED_MS)).alias("taxiing"),
             F.abs(flown_km).alias("moved_km"),
             *((km * units_per_km).alias(axis) for axis, km in zip(_AXES, place)),
