@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,7 +36,12 @@ def over_texts(
     """
 
     def measure_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(texts[part]) for part in slices(texts, slice_bytes)])
+        _enter_stage(TaskContext.get().stageId())
+        measured = []
+        for part in slices(texts, slice_bytes):
+            measured.append(measure(texts[part]))
+            _release_freed_memory()
+        return pa.concat_arrays(measured)
 
     _ship_package(SparkSession.active().sparkContext)
     # Otherwise the optimizer copies the call into each filter on its result, and the texts are measured twice.
@@ -45,8 +50,13 @@ def over_texts(
 
 def over_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """Stream each partition through ``work``."""
+
+    def work_partition(batches: Batches) -> Batches:
+        _enter_stage(TaskContext.get().stageId())
+        return work(batches)
+
     _ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_partition, schema)
 
 
 def into_rows(rows: DataFrame, work: Callable[[Batches], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
@@ -80,10 +90,23 @@ def runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]
 
 @lru_cache(maxsize=1)
 def per_worker(build: Callable[[Any], T], shared: Broadcast) -> T:
-    """Build an object from a broadcast once per Python worker. The next operator's object displaces it."""
+    """Build an object from a broadcast once per Python worker and stage. Another operator's object displaces it."""
     return build(shared.value)
 
 
+@lru_cache(maxsize=1)
+def _enter_stage(stage_id: int) -> None:
+    """Free, once per change of stage, what the stage before left in this worker. Workers outlive their jobs."""
+    per_worker.cache_clear()
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Arrow and numpy have separate allocators, and each would hold on to freed pages that the other cannot use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
     """Gather tuples into batches of about a slice of bytes each."""
     gathered, size = [], 0

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MEMO_BYTES = 144 * 1024 * 1024
-# What a dictionary entry of a short text and a short value costs beyond their content.
-_ENTRY_BYTES = 130
+# A lookup passes over all remembered spans, so their number is bounded too.
+MEMO_SPANS = 1_000_000
+_MEMO_ENTRY = pa.schema({"span": pa.large_string(), "value": pa.large_binary()})
+_MEMO_BLOCKS = 64
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 _MAY_BE_WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -61,28 +64,42 @@ def split_spans(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class SpanMemo:
     """Computes a byte string once per distinct span, and strings these together for each text.
 
+    Entries lie in Arrow blocks, since Python objects would take several times the size of their content.
     A full memo forgets its newer half: the spans that it met first are mostly the frequent ones.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity_bytes: int = MEMO_BYTES):
         self._compute = compute
         self._capacity = capacity_bytes
-        self._known: dict[str, bytes] = {}
-        self._used = 0
+        self._blocks: list[pa.RecordBatch] = []
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The values of all spans in order, as bytes, and the offset of each text's share."""
         spans, firsts = split_spans(texts)
-        data, offsets = buffers(self._values(spans.dictionary.to_numpy(False).tolist()).take(spans.indices))
+        data, offsets = buffers(self._values(spans.dictionary).take(spans.indices))
         return data, offsets[firsts]
 
-    def _values(self, spans: list[str]) -> pa.Array:
-        values = list(map(self._known.get, spans))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([spans[place] for place in missing])):
-            values[place] = self._known[spans[place]] = value
-            self._used += _ENTRY_BYTES + len(spans[place]) + len(value)
-        if self._used > self._capacity:
-            while self._used > self._capacity // 2:
-                self._used -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
-        return pa.array(values, pa.large_binary())
+    def _values(self, spans: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._blocks, _MEMO_ENTRY)
+        # Looking the memo up in the spans, not the reverse, builds the hash table on the smaller side.
+        places = pc.index_in(known["span"], value_set=spans)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(spans)), found)
+        unknown = spans.take(missing)
+        values = known["value"].filter(places.is_valid()).chunks
+        if len(unknown):
+            values.append(pa.array(list(self._compute(unknown.to_numpy(False).tolist())), pa.large_binary()))
+            self._remember(pa.record_batch([unknown, values[-1]], schema=_MEMO_ENTRY))
+        return pa.chunked_array(values, pa.large_binary()).combine_chunks().take(np.append(found, missing).argsort())
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        has_room = self._blocks and self._fill(self._blocks[-1:]) < 1 / _MEMO_BLOCKS
+        # Concatenating also gives the entries buffers of their exact size.
+        self._blocks.append(pa.concat_batches([self._blocks.pop(), entries] if has_room else [entries]))
+        if self._fill(self._blocks) > 1:
+            while self._fill(self._blocks) > 0.5:
+                self._blocks.pop()
+
+    def _fill(self, blocks: list[pa.RecordBatch]) -> float:
+        """The share of the memo that these blocks take."""
+        return max(sum(block.nbytes for block in blocks) / self._capacity, sum(map(len, blocks)) / MEMO_SPANS)
