@@ -35,7 +35,8 @@ def detect_circling(observations: DataFrame, labels: DataFrame, test_from: datet
         weight = F.when(F.col("circling"), straight / circling).otherwise(1.0)
         forest = RandomForestClassifier(numTrees=20, maxDepth=6, weightCol="weight", seed=SEED)
         model = forest.fit(train.withColumns({"label": F.col("circling").cast("double"), "weight": weight}))
-        classified = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
+        # A copy lacks the training summary, whose session cannot be sent to tasks once it has observed metrics.
+        classified = model.copy().transform(test).withColumn("probability", vector_to_array("probability")[1])
     else:
         classified = test.withColumn("probability", F.lit(0.5))
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from holdshort.plans.models.circling import detect_circling
@@ -38,6 +39,13 @@ def test_without_labels_of_both_kinds_the_detector_is_undecided(spark):
     assert rows_of(result.predictions, "seq", "probability", "predicted") == [(1, 0.5, True)]
 
 
+def test_the_detector_works_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    observations = observed(spark, [report(-20), report(-10), report(10)])
+    result = detect_circling(observations, frame(spark, [(0, True), (1, False)], "holding_labels"), at(0))
+    assert rows_of(result.predictions, "seq") == [(2,)]
+
+
 def test_landing_times_beat_the_training_median_by_far(inputs, test_from):
     result = predict_landing_times(inputs.observations, test_from)
     predictions = result.predictions.toPandas()
